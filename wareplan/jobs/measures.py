@@ -284,8 +284,10 @@ terms AS (SELECT site, week, CAST(floor(sum(headcount) * 0.05 * 8.57 / 13 + 1e-9
 SELECT gap.site, gap.week, hc_gap, forecast_terms, hc_gap + coalesce(forecast_terms, 0) AS recruiting_need
 FROM gap LEFT JOIN terms ON gap.site = terms.site AND gap.week = terms.week"""
 
-STAFFING_GAP_SLICE_SQL = f"""WITH {LABOR_FACT_CTE},
-{DRIVERS_CTE.replace('FROM labor_rows GROUP BY ALL),', 'FROM labor_fact GROUP BY ALL),', 1)}
+STAFFING_SLICE_CTE = f"""{LABOR_FACT_CTE},
+{DRIVERS_CTE.replace('FROM labor_rows GROUP BY ALL),', 'FROM labor_fact GROUP BY ALL),', 1)}"""
+
+STAFFING_GAP_SLICE_SQL = f"""WITH {STAFFING_SLICE_CTE}
 SELECT site, week, activity, volume, pph, volume / (pph_used * 40) AS required_hc, current_hc,
        coalesce(volume / (pph_used * 40), 0) - current_hc AS hc_gap
 FROM drivers WHERE week = DATE '2026-03-21'"""
