@@ -11,6 +11,7 @@ from ..plans import lineage as graph
 from ..plans import sheets as sh
 from ..session import work_path
 from ..sources.sheets import export_sheets
+from .facts import LABOR_ROWS_CTE
 from .inputs import Inputs
 
 
@@ -101,3 +102,86 @@ def custom_measures(spark: SparkSession, base: str) -> DataFrame:
     }
     families = {"capacity": ([40, 45, 50, 55], lambda h: F.col("headcount") * F.col("pph_avg") * F.lit(h))}
     return evaluate_measures(rows, ["site", "week"], aggregates, derived, families)
+
+
+# --- SQL statements of the same results -------------------------------------------------------------
+
+def _pos(name: str) -> str:
+    return f"list_position(list_transform(hcells, lambda x: trim(x)), '{name}')"
+
+
+def _cell(*names: str) -> str:
+    return "coalesce(" + ", ".join(f"cells[{_pos(n)}]" for n in names) + ")" if len(names) > 1 \
+        else f"cells[{_pos(names[0])}]"
+
+
+def _num(*names: str) -> str:
+    return f"TRY_CAST(trim({_cell(*names)}) AS DECIMAL(38,10))::DOUBLE"
+
+
+def _week() -> str:
+    return (f"TRY_CAST(try_strptime(nullif(regexp_extract(trim({_cell('Week')}), '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), ''),"
+            " '%Y-%m-%d') AS DATE)")
+
+
+HC_ROWS_CTE = """s AS (SELECT * FROM sheet_rows WHERE sheet LIKE '%HC Review'),
+h AS (SELECT file, min(row_no) FILTER (WHERE trim(cells[1]) = 'Week') AS header_row FROM s GROUP BY file),
+e AS (SELECT s.file, min(s.row_no) AS end_row FROM s JOIN h USING (file)
+      WHERE s.row_no > h.header_row AND (cells[1] IS NULL OR trim(cells[1]) = '') GROUP BY s.file),
+hdr AS (SELECT s.file, s.cells AS hcells FROM s JOIN h ON s.file = h.file AND s.row_no = h.header_row),
+d AS (SELECT s.*, hdr.hcells FROM s JOIN h USING (file) LEFT JOIN e USING (file) JOIN hdr USING (file)
+      WHERE s.row_no > h.header_row AND (e.end_row IS NULL OR s.row_no < e.end_row))"""
+
+HC_SHEET_CONSOLIDATION_SQL = f"""WITH {HC_ROWS_CTE}
+SELECT file, row_no, split_part(regexp_extract(file, '([^/]*)$', 1), ' HC Review', 1) AS site,
+       {_week()} AS week, {_cell('Period')} AS period, {_num('Dept HC')} AS dept_hc,
+       {_num('Terminations', 'Terms')} AS terminations, {_num('Hires')} AS hires, {_num('WC/LOA')} AS leave,
+       {_num('Labor Share')} AS labor_share, {_num('Final HC')} AS final_hc, {_num('HC Need')} AS hc_need
+FROM d"""
+
+OUTBOUND_SHEET_CONSOLIDATION_SQL = f"""WITH s AS (
+  SELECT *, cells[1] IS NOT NULL AND trim(cells[1]) <> ''
+            AND len(list_filter(cells, lambda c: c IS NOT NULL AND trim(c) <> '')) = 1 AS is_title
+  FROM sheet_rows WHERE sheet LIKE '%Outbound'),
+t AS (SELECT *, max(CASE WHEN is_title THEN row_no END) OVER (PARTITION BY file ORDER BY row_no
+                                                              ROWS UNBOUNDED PRECEDING) AS block_row FROM s),
+b AS (SELECT file, block_row, max(trim(cells[1])) FILTER (WHERE row_no = block_row) AS block,
+             min(row_no) FILTER (WHERE trim(cells[1]) = 'Week') AS header_row
+      FROM t WHERE block_row IS NOT NULL GROUP BY file, block_row),
+hdr AS (SELECT t.file, t.block_row, t.cells AS hcells FROM t JOIN b ON b.file = t.file AND b.block_row = t.block_row
+        AND t.row_no = b.header_row),
+d AS (SELECT t.*, b.block, hdr.hcells FROM t JOIN b ON b.file = t.file AND b.block_row = t.block_row
+      JOIN hdr ON hdr.file = t.file AND hdr.block_row = t.block_row
+      WHERE t.row_no > b.header_row AND regexp_matches(trim(t.cells[1]), '^\\d{{4}}-\\d{{2}}-\\d{{2}}'))
+SELECT file, row_no, split_part(regexp_extract(file, '([^/]*)$', 1), ' Outbound', 1) AS site, block,
+       {_week()} AS week, {_cell('Period')} AS period, {_num('PCS FCST')} AS pcs_fcst, {_num('CG')} AS cg,
+       {_num('UPH')} AS uph, {_num('UPH %')} AS uph_pct, {_num('Dept HC')} AS dept_hc,
+       {_num('Terminations', 'Terms')} AS terminations, {_num('Hires')} AS hires, {_num('WC/LOA')} AS leave,
+       {_num('Labor Share')} AS labor_share, {_num('Absenteeism')} AS absenteeism,
+       {_num('Working HC')} AS working_hc, {_num('PPH')} AS pph, {_num('Capacity (40)')} AS capacity_40
+FROM d"""
+
+SHEET_COLUMN_TYPES_SQL = f"""WITH {HC_ROWS_CTE},
+hp AS (SELECT file, trim(name) AS name, min(pos) AS pos
+       FROM (SELECT file, unnest(hcells) AS name, generate_subscripts(hcells, 1) AS pos FROM hdr)
+       WHERE name IS NOT NULL AND trim(name) <> '' GROUP BY ALL),
+c AS (SELECT CASE WHEN hp.name = 'Terms' THEN 'Terminations' ELSE hp.name END AS header,
+             trim(d.cells[hp.pos]) AS v FROM d JOIN hp ON hp.file = d.file)
+SELECT header, count(*) FILTER (WHERE v IS NOT NULL AND v <> '') AS filled,
+       count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND TRY_CAST(v AS DECIMAL(38,10)) IS NULL) AS failed,
+       CASE WHEN count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND TRY_CAST(v AS DECIMAL(38,10)) IS NULL) = 0
+            THEN 'double' ELSE 'string' END AS inferred_type
+FROM c GROUP BY header"""
+
+SHEET_EXPORT_SQL = """SELECT file, sheet, rtrim(regexp_replace(any_value(sheet), '[^A-Za-z0-9 ]', '', 'g')) AS name,
+       count(*) AS lines, max(len(cells))::BIGINT AS width
+FROM sheet_rows GROUP BY file, sheet"""
+
+CUSTOM_MEASURES_SQL = f"""WITH {LABOR_ROWS_CTE},
+a AS (SELECT site, week, sum(hours_total) AS hours, sum(hours_ot) AS ot_hours, sum(units_gross) AS units,
+             sum(headcount) AS headcount, avg(pph) AS pph_avg FROM labor_rows GROUP BY ALL)
+SELECT *, CASE WHEN hours <> 0 THEN ot_hours / hours ELSE 0.0 END AS ot_rate,
+       CASE WHEN hours <> 0 THEN units / hours ELSE 0.0 END AS blended_pph,
+       headcount * pph_avg * 40 AS capacity_40, headcount * pph_avg * 45 AS capacity_45,
+       headcount * pph_avg * 50 AS capacity_50, headcount * pph_avg * 55 AS capacity_55
+FROM a"""
