@@ -173,6 +173,12 @@ def top_department_needs(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+def site_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: overtime and productivity against goals, absenteeism, attendance and turnover target."""
+    i = Inputs(spark, base)
+    return r.site_scorecard(i.labor_rows, i.raw("site_targets"))
+
+
 # --- SQL statements of the same results -------------------------------------------------------------
 # The roll-forward is stated as a recursive query (week by week), independent of
 # the segmented running sum the Spark plan uses.
@@ -464,3 +470,38 @@ k AS (SELECT site, CASE WHEN hc_gap > 0 THEN 'shortage' ELSE 'surplus' END AS ki
       FROM sl WHERE hc_gap <> 0),
 r AS (SELECT *, row_number() OVER (PARTITION BY site, kind ORDER BY abs(hc_gap) DESC, activity) AS rank FROM k)
 SELECT site, kind, CAST(rank AS INTEGER) AS rank, activity, hc_gap FROM r WHERE rank <= 3"""
+
+SITE_SCORECARD_SQL = f"""WITH {LABOR_ROWS_CTE},
+lab AS (SELECT site,
+          CASE WHEN count(*) FILTER (WHERE week = DATE '2026-03-21') = 0 THEN NULL
+               WHEN coalesce(sum(hours_total) FILTER (WHERE week = DATE '2026-03-21'), 0) = 0 THEN 0.0
+               ELSE sum(hours_ot) FILTER (WHERE week = DATE '2026-03-21')
+                    / sum(hours_total) FILTER (WHERE week = DATE '2026-03-21') END AS ot_last,
+          CASE WHEN count(*) FILTER (WHERE week = DATE '2026-03-14') = 0 THEN NULL
+               WHEN coalesce(sum(hours_total) FILTER (WHERE week = DATE '2026-03-14'), 0) = 0 THEN 0.0
+               ELSE sum(hours_ot) FILTER (WHERE week = DATE '2026-03-14')
+                    / sum(hours_total) FILTER (WHERE week = DATE '2026-03-14') END AS ot_prev,
+          CASE WHEN count(*) FILTER (WHERE week = DATE '2026-03-21') = 0 THEN NULL
+               WHEN coalesce(sum(hours_total) FILTER (WHERE week = DATE '2026-03-21'), 0) = 0 THEN 0.0
+               ELSE sum(units_gross) FILTER (WHERE week = DATE '2026-03-21')
+                    / sum(hours_total) FILTER (WHERE week = DATE '2026-03-21') END AS pph_last
+        FROM labor_rows GROUP BY site),
+pr AS (SELECT trim(site) AS site, ot_goal, pph_goal,
+         CASE WHEN trim(target_absenteeism) LIKE '%\\%' ESCAPE '\\'
+              THEN TRY_CAST(trim(rtrim(trim(target_absenteeism), '%')) AS DECIMAL(38,10))::DOUBLE / 100
+              ELSE TRY_CAST(trim(target_absenteeism) AS DECIMAL(38,10))::DOUBLE END AS ab,
+         CASE WHEN trim(target_turnover) LIKE '%\\%' ESCAPE '\\'
+              THEN TRY_CAST(trim(rtrim(trim(target_turnover), '%')) AS DECIMAL(38,10))::DOUBLE / 100
+              ELSE TRY_CAST(trim(target_turnover) AS DECIMAL(38,10))::DOUBLE END AS tt
+       FROM site_targets),
+ps AS (SELECT site, avg(ot_goal) AS og, avg(pph_goal) AS pg, avg(ab) AS ab, avg(tt) AS tt FROM pr
+       WHERE site IS NOT NULL GROUP BY site),
+nt AS (SELECT avg(ot_goal) AS og, avg(pph_goal) AS pg FROM pr WHERE site IS NULL),
+sr AS (SELECT lab.site, ot_last, ot_prev, coalesce(ps.og, (SELECT og FROM nt)) AS ot_goal, pph_last,
+              coalesce(ps.pg, (SELECT pg FROM nt)) AS pph_goal, coalesce(ps.ab, 0.10) AS absenteeism,
+              1 - coalesce(ps.ab, 0.10) AS attendance, ps.tt AS turnover_target
+       FROM lab LEFT JOIN ps ON ps.site = lab.site)
+SELECT * FROM sr
+UNION ALL
+SELECT NULL, avg(ot_last), avg(ot_prev), avg(ot_goal), avg(pph_last), avg(pph_goal), avg(absenteeism),
+       avg(attendance), avg(turnover_target) FROM sr"""

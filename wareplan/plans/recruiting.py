@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import add_nullable, ratio_or_null, week_ending
+from ..functions.columns import parse_rate, ratio_or_null, week_ending
 from ..functions.constants import AS_OF
 from ..operators.joins import flow_of
 from ..operators.series import trailing_average
@@ -245,3 +245,41 @@ def top_department_needs(gaps: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("site", "kind").orderBy(F.desc("score"), F.asc("activity"))
     return (kinds.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("site", "kind", F.col("rank").cast("int").alias("rank"), "activity", "hc_gap"))
+
+
+def site_scorecard(rows: DataFrame, targets: DataFrame, as_of: dt.date = AS_OF,
+                   default_absenteeism: float = 0.10) -> DataFrame:
+    """Per site: last two weeks' OT against goal, PPH against goal, absenteeism, attendance, turnover target.
+
+    Goals are the plain means of the site's targets, falling back to the
+    network-wide (null-site) targets; a network row holds plain means of the
+    site rows.
+    """
+    prior = as_of - dt.timedelta(days=7)
+    is_last, is_prev = F.col("week") == F.lit(as_of), F.col("week") == F.lit(prior)
+
+    def rate(num, den, cond):
+        n, d = F.sum(F.when(cond, F.col(num))), F.sum(F.when(cond, F.col(den)))
+        has_rows = F.count_if(cond) > 0
+        return F.when(has_rows, F.when(d.isNull() | (d == 0), F.lit(0.0)).otherwise(F.try_divide(n, d)))
+
+    labor = rows.groupBy("site").agg(rate("hours_ot", "hours_total", is_last).alias("ot_last"),
+                                     rate("hours_ot", "hours_total", is_prev).alias("ot_prev"),
+                                     rate("units_gross", "hours_total", is_last).alias("pph_last"))
+    tg = targets.withColumn("site", F.trim("site"))
+    per_site = tg.where(F.col("site").isNotNull()).groupBy("site").agg(
+        F.avg("ot_goal").alias("site_ot_goal"), F.avg("pph_goal").alias("site_pph_goal"),
+        F.avg(parse_rate("target_absenteeism")).alias("absenteeism"),
+        F.avg(parse_rate("target_turnover")).alias("turnover_target"))
+    network = tg.where(F.col("site").isNull())
+    net_ot, net_pph = network.select(F.avg("ot_goal")).scalar(), network.select(F.avg("pph_goal")).scalar()
+    sites = (labor.join(per_site, "site", "left")
+             .select("site", "ot_last", "ot_prev",
+                     F.coalesce("site_ot_goal", net_ot).alias("ot_goal"), "pph_last",
+                     F.coalesce("site_pph_goal", net_pph).alias("pph_goal"),
+                     F.coalesce("absenteeism", F.lit(default_absenteeism)).alias("absenteeism"),
+                     "turnover_target")
+             .withColumn("attendance", 1 - F.col("absenteeism")))
+    cols = ["ot_last", "ot_prev", "ot_goal", "pph_last", "pph_goal", "absenteeism", "attendance", "turnover_target"]
+    total = sites.agg(*[F.avg(c).alias(c) for c in cols]).select(F.lit(None).cast("string").alias("site"), *cols)
+    return sites.select("site", *cols).unionByName(total)
