@@ -41,7 +41,9 @@ def trailing_terminations(events: DataFrame, start: dt.date = HISTORY_START, as_
     moves = weekly_moves(events)
     weeks = F.sequence(F.lit(start), F.lit(as_of), F.expr("interval 7 days"))
     spine = events.select("site").distinct().select("site", F.explode(weeks).alias("week"))
-    filled = (spine.join(moves, ["site", "week"], "left")
+    m = moves.withColumnRenamed("site", "m_site").withColumnRenamed("week", "m_week")
+    joined = spine.join(m, spine["site"].eqNullSafe(m["m_site"]) & (spine["week"] == m["m_week"]), "left")
+    filled = (joined.drop("m_site", "m_week")
               .withColumn("terms", F.coalesce("terms", F.lit(0)).cast("long"))
               .withColumn("hires", F.coalesce("hires", F.lit(0)).cast("long")))
     filled = trailing_average(filled, ["site"], "terms", 13, "terms_13")
