@@ -45,8 +45,7 @@ def _walk(edges: DataFrame, targets: DataFrame, forward: bool) -> DataFrame:
             else edges.select(F.col("src").alias("from_node"), F.col("dst").alias("to_node")))
     step = step.distinct()
     seeds = targets.select("target").distinct()
-    frontier = seeds.select("target", F.col("target").alias("node"), F.lit(0).alias("depth"))
-    reached = frontier.checkpoint()
+    reached = seeds.select("target", F.col("target").alias("node"), F.lit(0).alias("depth")).checkpoint()
     frontier = reached
     depth = 0
     while True:
@@ -59,7 +58,7 @@ def _walk(edges: DataFrame, targets: DataFrame, forward: bool) -> DataFrame:
                .checkpoint())
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = reached.unionByName(nxt)
         frontier = nxt
     return reached.where(F.col("depth") > 0)
 

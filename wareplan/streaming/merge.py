@@ -56,12 +56,20 @@ def commit_log(spark: SparkSession, store: str) -> DataFrame:
         raise
 
 
+def _committed(spark: SparkSession, store: str) -> list:
+    """The commit log's rows, oldest first; one small row per merged batch."""
+    return sorted(commit_log(spark, store).collect(), key=lambda r: r["seq"])
+
+
+def _read_version(spark: SparkSession, committed: list) -> DataFrame:
+    if not committed:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).parquet(committed[-1]["version"])
+
+
 def current_version(spark: SparkSession, store: str) -> DataFrame:
     """The latest committed version of the fact (empty before the first merge)."""
-    last = commit_log(spark, store).orderBy(F.desc("seq")).limit(1).collect()
-    if not last:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.schema(FACT_SCHEMA).parquet(last[0]["version"])
+    return _read_version(spark, _committed(spark, store))
 
 
 def _null_aware_add(a, b):
@@ -71,11 +79,11 @@ def _null_aware_add(a, b):
 
 def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str) -> bool:
     """Merge one batch of invoice lines into the store; False when the batch was merged before."""
-    log = commit_log(spark, store)
-    if not log.where(F.col("batch_id") == batch_id).isEmpty():
+    committed = _committed(spark, store)
+    if any(r["batch_id"] == batch_id for r in committed):
         return False
-    seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
-    current = current_version(spark, store)
+    seq = (committed[-1]["seq"] if committed else 0) + 1
+    current = _read_version(spark, committed)
     incoming = invoicing_fact(lines)
     old = current.select(*KEYS, *[F.col(c).alias(f"old_{c}") for c in INVOICE_MEASURES])
     new = incoming.select(*KEYS, *[F.col(c).alias(f"new_{c}") for c in INVOICE_MEASURES])
