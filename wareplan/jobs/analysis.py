@@ -10,6 +10,7 @@ from ..operators.joins import enrich_items as enrich
 from ..plans import forecast as fc
 from ..plans import overtime as ot
 from ..plans import reports as rp
+from ..plans.measures import pph_trend
 from ..plans.model import report_slice, star_join, volume_across
 from .facts import (DEMAND_FACT_CTE, INVOICING_FACT_CTE, LABOR_FACT_CTE, LABOR_ROWS_CTE, PLANNED_SITES_SQL,
                     RECEIPTS_FACT_CTE)
@@ -169,6 +170,21 @@ def drill_across_volume(spark: SparkSession, base: str) -> DataFrame:
     return volume_across(i.labor_fact, i.demand_fact, i.receipts_fact, i.invoicing_fact)
 
 
+def planning_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Planning day calendar for the whole years the payroll roll-up spans."""
+    return cal.calendar_for(Inputs(spark, base).raw("labor_rollups"), "week")
+
+
+def fiscal_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Fiscal (4-4-5) month of every day from the fiscal start through the last planned week."""
+    return cal.fiscal_calendar_until(Inputs(spark, base).site_plan, "week")
+
+
+def pph_trailing(spark: SparkSession, base: str) -> DataFrame:
+    """Five-week trailing productivity per site and activity on a gap-free week spine."""
+    return pph_trend(Inputs(spark, base).labor_rows)
+
+
 # --- SQL statements of the same results -------------------------------------------------------------
 
 YTD_CTE = f"""{LABOR_ROWS_CTE},
@@ -440,3 +456,38 @@ k AS (SELECT site, week FROM ob UNION SELECT site, week FROM ib UNION SELECT sit
 SELECT k.site, k.week, ob_volume, ib_volume, billable_units, ecomm_units, labor_hours, headcount
 FROM k LEFT JOIN ob USING (site, week) LEFT JOIN ib USING (site, week) LEFT JOIN inv USING (site, week)
 LEFT JOIN lab USING (site, week)"""
+
+PLANNING_CALENDAR_SQL = """WITH b AS (SELECT year(min(week)) AS y1, year(max(week)) AS y2 FROM labor_rollups),
+d AS (SELECT CAST(unnest(generate_series(make_date(y1, 1, 1)::TIMESTAMP, make_date(y2, 12, 31)::TIMESTAMP,
+                                          INTERVAL 1 DAY)) AS DATE) AS date FROM b)
+SELECT date, date + CAST((6 - dayofweek(date) + 7) % 7 AS INTEGER) AS week, dayname(date) AS weekday,
+       year(date)::BIGINT AS year, strftime(date, '%b.%Y') AS month_year, strftime(date, '%b') AS month_short,
+       (year(date) * 100 + month(date))::BIGINT AS year_month,
+       CAST((dayofyear(date) - 1 + dayofweek(date_trunc('year', date))) // 7 + 1 AS BIGINT) AS week_number,
+       (year(date) * 100 + (dayofyear(date) - 1 + dayofweek(date_trunc('year', date))) // 7 + 1)::BIGINT AS year_week,
+       dayofweek(date)::BIGINT AS day_index
+FROM d"""
+
+FISCAL_CALENDAR_SQL = """WITH d AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2024-12-29', (SELECT max(week) FROM site_plan)::TIMESTAMP,
+                                     INTERVAL 1 DAY)) AS DATE) AS date),
+f AS (SELECT date, (date - DATE '2024-12-29') AS n FROM d)
+SELECT date, CAST(floor(n / 364) AS BIGINT) AS fiscal_year_index,
+       ['JAN','FEB','MAR','APR','MAY','JUN','JUL','AUG','SEP','OCT','NOV','DEC'][
+         CAST(floor(((n % 364) // 7) / 13) * 3
+              + CASE WHEN ((n % 364) // 7) % 13 < 4 THEN 0 WHEN ((n % 364) // 7) % 13 < 8 THEN 1 ELSE 2 END
+              AS INTEGER) + 1] AS fiscal_month,
+       upper(strftime(date, '%b')) AS calendar_month
+FROM f"""
+
+PPH_TRAILING_SQL = f"""WITH {LABOR_ROWS_CTE},
+s AS (SELECT site, activity, min(week) AS lo, max(week) AS hi FROM labor_rows GROUP BY ALL),
+sp AS (SELECT site, activity, CAST(unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 7 DAY)) AS DATE)
+         AS week FROM s),
+w AS (SELECT site, activity, week,
+             CASE WHEN sum(hours_total) IS NULL OR sum(hours_total) = 0 THEN 0.0
+                  ELSE sum(units_gross) / sum(hours_total) END AS pph FROM labor_rows GROUP BY ALL)
+SELECT sp.site, sp.activity, sp.week, w.pph,
+       avg(w.pph) OVER (PARTITION BY sp.site, sp.activity ORDER BY sp.week
+                        ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS pph_5wk
+FROM sp LEFT JOIN w ON w.site = sp.site AND w.activity = sp.activity AND w.week = sp.week"""

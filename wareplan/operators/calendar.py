@@ -19,21 +19,37 @@ from ..functions.constants import SCENARIO_ADJ_PCT, SCENARIO_HOURS, WEEKS_AHEAD,
 def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end`` with the planning calendar's attributes."""
     days = (end - start).days + 1
+    return _calendar_columns(spark.range(days).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date")))
+
+
+def _calendar_columns(days: DataFrame) -> DataFrame:
     d = F.col("date")
-    return (spark.range(days)
-            .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
-            .select(
-                d,
-                week_ending(d).alias("week"),
-                F.date_format(d, "EEEE").alias("weekday"),
-                F.year(d).cast("long").alias("year"),
-                F.date_format(d, "MMM.yyyy").alias("month_year"),
-                F.date_format(d, "MMM").alias("month_short"),
-                (F.year(d) * 100 + F.month(d)).cast("long").alias("year_month"),
-                week_number(d).alias("week_number"),
-                (F.year(d) * 100 + week_number(d)).cast("long").alias("year_week"),
-                (F.dayofweek(d) - 1).cast("long").alias("day_index"),
-            ))
+    return days.select(
+        d,
+        week_ending(d).alias("week"),
+        F.date_format(d, "EEEE").alias("weekday"),
+        F.year(d).cast("long").alias("year"),
+        F.date_format(d, "MMM.yyyy").alias("month_year"),
+        F.date_format(d, "MMM").alias("month_short"),
+        (F.year(d) * 100 + F.month(d)).cast("long").alias("year_month"),
+        week_number(d).alias("week_number"),
+        (F.year(d) * 100 + week_number(d)).cast("long").alias("year_week"),
+        (F.dayofweek(d) - 1).cast("long").alias("day_index"),
+    )
+
+
+def calendar_for(df: DataFrame, date_col: str) -> DataFrame:
+    """The planning calendar for every day of the whole calendar years that ``date_col`` touches."""
+    return _calendar_columns(_whole_years(df, date_col))
+
+
+def _whole_years(df: DataFrame, date_col: str) -> DataFrame:
+    bounds = df.select(F.to_date(F.col(date_col)).alias("d")).agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+    return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence(
+        F.make_date(F.year("lo"), F.lit(1), F.lit(1)),
+        F.make_date(F.year("hi"), F.lit(12), F.lit(31)),
+        F.expr("interval 1 day"))).alias("date"))
 
 
 def date_hierarchy(df: DataFrame, date_col: str) -> DataFrame:
@@ -42,12 +58,7 @@ def date_hierarchy(df: DataFrame, date_col: str) -> DataFrame:
     The bounds come from one global min/max (a partial aggregate per task);
     the days are generated from that single row.
     """
-    bounds = df.select(F.to_date(F.col(date_col)).alias("d")).agg(
-        F.min("d").alias("lo"), F.max("d").alias("hi"))
-    days = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence(
-        F.make_date(F.year("lo"), F.lit(1), F.lit(1)),
-        F.make_date(F.year("hi"), F.lit(12), F.lit(31)),
-        F.expr("interval 1 day"))).alias("date"))
+    days = _whole_years(df, date_col)
     d = F.col("date")
     return days.select(
         d,
@@ -100,10 +111,22 @@ def fiscal_month(d, start: dt.date = dt.date(2024, 12, 29)) -> Column:
 
 def fiscal_calendar(spark: SparkSession, start: dt.date = dt.date(2024, 12, 29), years: int = 2) -> DataFrame:
     """Day to fiscal month for ``years`` fiscal years of 364 days from ``start``."""
-    return (spark.range(364 * years)
-            .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
-            .withColumn("fiscal_year_index", (F.floor(F.datediff("date", F.lit(start)) / 364)).cast("long"))
-            .withColumn("fiscal_month", fiscal_month("date", start)))
+    days = spark.range(364 * years).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
+    return _fiscal_columns(days, start)
+
+
+def _fiscal_columns(days: DataFrame, start: dt.date) -> DataFrame:
+    return days.select("date",
+                       F.floor(F.datediff("date", F.lit(start)) / 364).cast("long").alias("fiscal_year_index"),
+                       fiscal_month("date", start).alias("fiscal_month"),
+                       F.upper(F.date_format("date", "MMM")).alias("calendar_month"))
+
+
+def fiscal_calendar_until(df: DataFrame, date_col: str, start: dt.date = dt.date(2024, 12, 29)) -> DataFrame:
+    """Fiscal month of every day from the fiscal start through the last date in ``date_col``."""
+    last = df.agg(F.max(date_col).alias("hi")).where(F.col("hi") >= F.lit(start))
+    days = last.select(F.explode(F.sequence(F.lit(start), F.col("hi"), F.expr("interval 1 day"))).alias("date"))
+    return _fiscal_columns(days, start)
 
 
 def scenario_pairs(hours=SCENARIO_HOURS, adj_pct=SCENARIO_ADJ_PCT) -> Column:

@@ -6,7 +6,7 @@ in one hash aggregate; ratios are never averaged across finer groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import add_nullable, parse_rate, ratio_or_null, safe_divide
@@ -127,3 +127,15 @@ def site_absenteeism(targets: DataFrame, default: float = DEFAULT_ABSENTEEISM) -
     return (targets.where(F.col("site").isNotNull())
             .groupBy("site")
             .agg(F.coalesce(F.avg(parse_rate("target_absenteeism")), F.lit(default)).alias("absenteeism")))
+
+
+def pph_trend(rows: DataFrame, weeks: int = 5) -> DataFrame:
+    """Blended PPH per site, activity and week on a gap-free spine from each series' first to last week,
+    with the mean of the last ``weeks`` weekly values (missing weeks count as gaps, not zeros)."""
+    weekly = blended_pph(rows)
+    bounds = weekly.groupBy("site", "activity").agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
+    spine = bounds.select("site", "activity",
+                          F.explode(F.sequence("lo", "hi", F.expr("interval 7 days"))).alias("week"))
+    w = Window.partitionBy("site", "activity").orderBy("week").rowsBetween(1 - weeks, 0)
+    return (spine.join(weekly, ["site", "week", "activity"], "left")
+            .select("site", "activity", "week", "pph", F.avg("pph").over(w).alias(f"pph_{weeks}wk")))
