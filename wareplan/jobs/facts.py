@@ -98,7 +98,7 @@ def _store(spark: SparkSession, df: DataFrame, name: str, out: str | None,
 
 
 def labor_fact_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Labor fact for the planning window, stored partitioned by week."""
+    """Labor fact for the planning window, planned sites and activities, stored as Parquet."""
     return _store(spark, Inputs(spark, base).labor_fact, "labor", out)
 
 
