@@ -28,17 +28,64 @@ def latest_snapshot(df: DataFrame, stamp: str = "snapshot") -> DataFrame:
     return df.where(F.col(stamp) == latest)
 
 
-def enrich_items(plan: DataFrame, items: DataFrame, prices: DataFrame) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """Keys holding more than ``share`` of ``df``'s rows.
+
+    There can be at most ``1 / share`` such keys, so the result is bounded
+    (1,000 keys at the default) whatever the data size, and is safe to
+    broadcast. Counting is one partial aggregate per task.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > total * F.lit(share)).select(key))
+
+
+def salt_big(big: DataFrame, key: str, hot: DataFrame, buckets: int) -> DataFrame:
+    """Add ``_salt``: a row hash modulo ``buckets`` for hot keys, 0 for the rest."""
+    flagged = big.join(F.broadcast(hot.select(key).withColumn("_hot", F.lit(True))), key, "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*big.columns), F.lit(buckets))).otherwise(F.lit(0))
+    return flagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+
+
+def salt_small(small: DataFrame, key: str, hot: DataFrame, buckets: int) -> DataFrame:
+    """Copy rows of hot keys once per salt value (0 .. buckets-1); other rows once with salt 0."""
+    flagged = small.join(F.broadcast(hot.select(key).withColumn("_hot", F.lit(True))), key, "left")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    return flagged.withColumn("_salt", F.explode(copies)).drop("_hot")
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", buckets: int = 32,
+                share: float = 0.001, hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join on ``key`` that spreads hot keys of ``big`` over ``buckets`` tasks.
+
+    Rows of ``big`` whose key is hot (see ``hot_keys``) get a salt from a
+    hash of the whole row; the matching rows of ``small`` are copied once per
+    salt. Cold keys keep salt 0 and are copied once, so ``small`` grows by
+    at most ``buckets`` rows per hot key. ``how`` is ``inner`` or ``left``.
+    """
+    hot = hot if hot is not None else hot_keys(big, key, share)
+    return (salt_big(big, key, hot, buckets)
+            .join(salt_small(small, key, hot, buckets), [key, "_salt"], how).drop("_salt"))
+
+
+def enrich_items(plan: DataFrame, items: DataFrame, prices: DataFrame, buckets: int = 32) -> DataFrame:
     """Attach division and ``value = qty * price`` to plan rows of sellable items.
 
     Items must be in the master with ``sellable = 'Y'``; every price row of
     an item yields its own output row, and an item without prices keeps one
-    row with null price and value.
+    row with null price and value. Plan rows meet the item tables row by
+    row, so very popular items are spread over ``buckets`` tasks: the plan is
+    salted once, both item tables are copied per salt for hot items only, and
+    both joins run on (item, salt), so the second join reuses the first one's
+    partitioning.
     """
-    sellable = items.where(F.col("sellable") == "Y").select("item", "division")
-    priced = prices.select("item", "price")
-    return (plan.join(sellable, "item", "inner")
-            .join(priced, "item", "left")
+    hot = hot_keys(plan, "item")
+    sellable = salt_small(items.where(F.col("sellable") == "Y").select("item", "division"), "item", hot, buckets)
+    priced = salt_small(prices.select("item", "price"), "item", hot, buckets)
+    salted = salt_big(plan, "item", hot, buckets)
+    return (salted.join(sellable, ["item", "_salt"], "inner")
+            .join(priced, ["item", "_salt"], "left")
+            .drop("_salt")
             .withColumn("value", F.col("qty") * F.col("price")))
 
 

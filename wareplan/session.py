@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Large inputs: fewer, larger scan splits; shuffle partitions coalesced to
+    # about 128 MB by adaptive execution, and skewed partitions split.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,7 +30,11 @@ DEFAULT_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wareplan",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's settings."""
+    """Create (or reuse) a session with the package's settings.
+
+    On a cluster, set ``shuffle_partitions`` to two to three times the total
+    executor cores (adaptive execution coalesces what is not needed).
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
