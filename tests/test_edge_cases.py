@@ -189,3 +189,28 @@ def test_repartitioning_changes_nothing(spark, data_dir):
     shuffled = st.activity_drivers(i.labor_rows.repartition(7, "week"), i.demand_fact, i.receipts_fact,
                                    i.invoicing_fact.repartition(3))
     assert sorted(st.headcount_gap(shuffled).collect()) == base
+
+
+def test_conform_and_blank_rows(spark):
+    from pyspark.sql import types as T
+
+    from wareplan.operators.filters import conform, drop_blank_rows, filter_period, filter_relative
+    raw = spark.createDataFrame([("17", "12.5", "x"), (None, "bad", "y"), (None, None, None)],
+                                "Warehouse string, Qty string, extra string")
+    schema = T.StructType([T.StructField("site", T.StringType()), T.StructField("qty", T.DoubleType()),
+                           T.StructField("week", T.DateType())])
+    out = conform(raw, schema, {"Warehouse": "site", "Qty": "qty"})
+    assert out.columns == ["site", "qty", "week"]
+    assert [tuple(r) for r in out.collect()] == [("17", 12.5, None), (None, None, None), (None, None, None)]
+    assert drop_blank_rows(out, ["site", "qty"]).count() == 1
+    d = spark.createDataFrame([(week(i),) for i in range(-3, 30)], "week date")
+    assert filter_period(d, "week", start=week(0), end=week(2)).count() == 2
+    assert filter_relative(d, "week", AS_OF, months_ahead=6).count() == 3 + 27
+
+
+def test_fiscal_months_follow_four_four_five(spark):
+    from wareplan.operators.calendar import fiscal_calendar
+    rows = fiscal_calendar(spark, years=1).groupBy("fiscal_month").count().collect()
+    days = {r["fiscal_month"]: r["count"] for r in rows}
+    assert [days[m] for m in ["JAN", "FEB", "MAR", "APR", "MAY", "JUN"]] == [28, 28, 35, 28, 28, 35]
+    assert sum(days.values()) == 364

@@ -70,3 +70,15 @@ def test_merge_is_idempotent_and_resumes(spark):
     everything = b.invoices(spark, [r for rows in batches.values() for r in rows])
     assert got == sorted(tuple(r) for r in invoicing_fact(everything).collect())
     assert merge.commit_log(spark, store).count() == 3
+
+
+def test_merge_stream_matches_batch_fact(spark):
+    work = tempfile.mkdtemp(prefix="merge-stream-")
+    landing = os.path.join(work, "landing")
+    for i, rows in enumerate([invoice_rows(12), invoice_rows(9, 50), invoice_rows(4, 90)]):
+        b.invoices(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+    store = os.path.join(work, "store")
+    merge.merge_stream(spark, landing + "/*", store, os.path.join(work, "ckpt")).awaitTermination()
+    got = sorted(tuple(r) for r in merge.read_fact(spark, store).collect())
+    everything = b.invoices(spark, invoice_rows(12) + invoice_rows(9, 50) + invoice_rows(4, 90))
+    assert got == sorted(tuple(r) for r in invoicing_fact(everything).collect())
