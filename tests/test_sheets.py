@@ -116,3 +116,62 @@ def test_export_writes_each_sheet_in_order(spark):
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(hc_folder + "/*.txt")))
     parsed = list(csv.reader(io.StringIO(text, newline="")))
     assert parsed == [["" if c is None else c for c in r] for r in HC_ROWS]
+
+
+def _xlsx(path, sheets):
+    """Write a minimal workbook: ``sheets`` maps a sheet name to rows of cell values (text or numbers)."""
+    import zipfile
+    strings, sheet_xml = [], {}
+    for name, rows in sheets.items():
+        out = []
+        for r, row in enumerate(rows, start=1):
+            cells = []
+            for c, v in enumerate(row):
+                ref = chr(65 + c) + str(r)
+                if v is None:
+                    continue
+                if isinstance(v, str):
+                    strings.append(v)
+                    cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+                else:
+                    cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+            out.append(f'<row r="{r}">{"".join(cells)}</row>')
+        sheet_xml[name] = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                           f'<sheetData>{"".join(out)}</sheetData></worksheet>')
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>' + "".join(
+            f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(sheet_xml))
+            + "</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">' + "".join(
+                       f'<Relationship Id="rId{i + 1}" Target="worksheets/sheet{i + 1}.xml"/>'
+                       for i in range(len(sheet_xml))) + "</Relationships>")
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">' + "".join(
+            f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
+        for i, xml in enumerate(sheet_xml.values()):
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", xml)
+
+
+def test_read_workbooks(spark):
+    from wareplan.sources.sheets import read_workbook_folder
+    folder = tempfile.mkdtemp(prefix="books-")
+    os.makedirs(os.path.join(folder, "site"))
+    _xlsx(os.path.join(folder, "site", "ABC Plan.xlsx"),
+          {"ABC HC Review": [["ABC HC Review"], ["Week", "Dept HC", None, "Hires"], ["2026-03-28", 100, None, 5]],
+           "Notes": [[None, "free text"]]})
+    rows = {(r["sheet"], r["row_no"]): r["cells"] for r in read_workbook_folder(spark, folder).collect()}
+    assert rows[("ABC HC Review", 2)] == ["Week", "Dept HC", None, "Hires"]
+    assert rows[("ABC HC Review", 3)] == ["2026-03-28", "100", None, "5"]
+    assert rows[("Notes", 1)] == [None, "free text"]
+    only = read_workbook_folder(spark, folder, sheet="Notes").collect()
+    assert [r["file"] for r in only] == ["site/ABC Plan.xlsx"]
+
+
+def test_promote_headers_lines_up_by_name(spark):
+    from wareplan.sources.sheets import promote_headers
+    rows = sheet_df(spark, {HC_FILE: HC_ROWS})
+    cells = {(r["row_no"], r["header"]): r["value"] for r in promote_headers(rows).collect()}
+    assert cells[(3, "Terms")] == "2" and cells[(4, "Final HC")] == "101"
+    assert (3, None) not in cells

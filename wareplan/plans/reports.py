@@ -18,14 +18,26 @@ from ..operators.filters import item_class_condition, member_condition
 from .measures import labor_totals, ot_rate
 
 
+def volume_matrix(df: DataFrame, row: str, col: str, values: list[str], value: str,
+                  names: list[str] | None = None) -> DataFrame:
+    """Cross-tab of ``value`` with ``row`` down and the listed ``values`` of ``col`` across.
+
+    Each cell is a conditional sum (null when the cell has no rows), ``total``
+    sums the whole row, and a grand-total row (``row`` null, ``is_total``
+    true) sums every column over all rows. One aggregate with grouping sets;
+    the column values are named, never discovered from the data.
+    """
+    names = names or [f"{col}_{v}".lower() for v in values]
+    grouped = df.groupingSets([[row], []], row).agg(
+        F.grouping_id().alias("gid"),
+        *[F.sum(F.when(F.col(col) == v, F.col(value))).alias(n) for v, n in zip(values, names)],
+        F.sum(value).alias("total"))
+    return grouped.select(row, (F.col("gid") == 1).alias("is_total"), *names, "total")
+
+
 def demand_volume_matrix(demand: DataFrame, sites: list[str] = PLANNED_SITES) -> DataFrame:
     """Planned pieces with weeks down and sites across, a row total and a grand-total row."""
-    grouped = demand.groupingSets([["week"], []], "week").agg(
-        F.grouping_id().alias("gid"),
-        *[F.sum(F.when(F.col("site") == s, F.col("qty"))).alias(f"site_{s.lower()}") for s in sites],
-        F.sum("qty").alias("total"))
-    return grouped.select("week", (F.col("gid") == 1).alias("is_total"),
-                          *[f"site_{s.lower()}" for s in sites], "total")
+    return volume_matrix(demand, "week", "site", sites, "qty")
 
 
 def receipts_outline(receipts: DataFrame) -> DataFrame:

@@ -104,3 +104,108 @@ def export_sheets(rows: DataFrame, out: str) -> DataFrame:
      .write.mode("overwrite").partitionBy("sheet_key").text(out))
     return named.groupBy("file", "sheet").agg(F.first("name").alias("name"), F.count(F.lit(1)).alias("lines"),
                                               F.max(F.size("cells")).cast("long").alias("width"))
+
+
+# --- Excel workbooks ----------------------------------------------------------------------------------
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
+_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def _column_index(ref: str) -> int:
+    """0-based column of a cell reference such as ``AB12``."""
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
+
+
+def _workbook_rows(content: bytes, only_sheet: str | None):
+    """Yield (sheet name, row number, cell texts) for every row of every sheet of one .xlsx file."""
+    import xml.etree.ElementTree as ET
+    import zipfile
+
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        rels = {}
+        if "xl/_rels/workbook.xml.rels" in names:
+            for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall(f"{{{_REL_NS}}}Relationship"):
+                target = rel.get("Target").lstrip("/")
+                rels[rel.get("Id")] = target if target.startswith("xl/") else "xl/" + target
+        for sheet in ET.fromstring(z.read("xl/workbook.xml")).find("m:sheets", _NS):
+            title = sheet.get("name")
+            if only_sheet is not None and title != only_sheet:
+                continue
+            path = rels.get(sheet.get(f"{{{_NS['r']}}}id"))
+            if path not in names:
+                continue
+            for row in ET.fromstring(z.read(path)).iter(f"{{{_NS['m']}}}row"):
+                cells = {}
+                for c in row.findall("m:c", _NS):
+                    kind, v = c.get("t"), c.find("m:v", _NS)
+                    if kind == "inlineStr":
+                        text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                    elif v is None:
+                        continue
+                    elif kind == "s":
+                        text = shared[int(v.text)]
+                    else:
+                        text = v.text
+                    cells[_column_index(c.get("r", "A"))] = text if text != "" else None
+                width = max(cells) + 1 if cells else 0
+                yield title, int(row.get("r")), [cells.get(i) for i in range(width)]
+
+
+def read_workbook_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx", sheet: str | None = None
+                         ) -> DataFrame:
+    """Rows of every sheet (or only ``sheet``) of every workbook under ``folder``.
+
+    Workbooks are loaded in parallel with the ``binaryFile`` source; each is
+    unzipped and its sheet XML read inside its own task. Cell values come as
+    text (numbers as stored, shared strings resolved); empty cells are null
+    and rows keep their sheet row numbers.
+    """
+    root = _qualified_root(spark, folder)
+    prefix = root.rstrip("/") + "/"
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = {"file": [], "sheet": [], "row_no": [], "cells": []}
+            for path, content in zip(batch["path"], batch["content"]):
+                rel = path.split(prefix, 1)[1] if prefix in path else path.rsplit("/", 1)[-1]
+                for title, row_no, cells in _workbook_rows(bytes(content), sheet):
+                    out["file"].append(rel)
+                    out["sheet"].append(title)
+                    out["row_no"].append(row_no)
+                    out["cells"].append(cells)
+            yield pd.DataFrame(out)
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    return files.mapInPandas(parse, SHEET_ROW_SCHEMA)
+
+
+def promote_headers(rows: DataFrame, header_marker: str = "Week") -> DataFrame:
+    """Name each file's cells from its header row (the first row whose first cell is ``header_marker``).
+
+    Returns one row per data cell below the header: file, row_no, header
+    text, value. Headers and cells meet on (file, position), so files with
+    different column orders line up by name.
+    """
+    first = F.trim(F.try_element_at("cells", F.lit(1)))
+    header_at = rows.groupBy("file").agg(F.min(F.when(first == header_marker, F.col("row_no"))).alias("_hdr"))
+    with_hdr = rows.join(header_at, "file", "inner")
+    headers = (with_hdr.where(F.col("row_no") == F.col("_hdr"))
+               .select("file", F.posexplode("cells").alias("pos", "header"))
+               .where(F.col("header").isNotNull() & (F.trim("header") != ""))
+               .withColumn("header", F.trim("header")))
+    cells = (with_hdr.where(F.col("row_no") > F.col("_hdr"))
+             .select("file", "row_no", F.posexplode("cells").alias("pos", "value")))
+    return cells.join(headers, ["file", "pos"], "inner").select("file", "row_no", "header", "value")
