@@ -214,3 +214,16 @@ def test_fiscal_months_follow_four_four_five(spark):
     days = {r["fiscal_month"]: r["count"] for r in rows}
     assert [days[m] for m in ["JAN", "FEB", "MAR", "APR", "MAY", "JUN"]] == [28, 28, 35, 28, 28, 35]
     assert sum(days.values()) == 364
+
+
+def test_sources_round_trip(spark):
+    import tempfile
+
+    from wareplan.sources.tables import read_source, write_and_reload, write_table
+    folder = tempfile.mkdtemp(prefix="tables-")
+    d = spark.createDataFrame([("17", week(0), 1.5), ("1", week(1), None)], "site string, week date, qty double")
+    back = write_and_reload(spark, d, f"{folder}/facts", partition_by=["site"])
+    assert back.columns == d.columns and sorted(back.collect()) == sorted(d.collect())
+    write_table(d, f"{folder}/csv", fmt="csv", options={"header": "true"})
+    got = read_source(spark, f"{folder}/csv", fmt="csv", options={"header": "true"})
+    assert sorted(r["site"] for r in got.collect()) == ["1", "17"]
