@@ -175,3 +175,10 @@ def test_promote_headers_lines_up_by_name(spark):
     cells = {(r["row_no"], r["header"]): r["value"] for r in promote_headers(rows).collect()}
     assert cells[(3, "Terms")] == "2" and cells[(4, "Final HC")] == "101"
     assert (3, None) not in cells
+
+
+def test_infer_column_types_of_a_text_table(spark):
+    d = spark.createDataFrame([("1", " 2.5 ", "a"), ("-", "", None), (None, "3", "4")], "x string, y string, z string")
+    got = {r["header"]: (r["filled"], r["failed"], r["inferred_type"])
+           for r in sh.infer_column_types(d).collect()}
+    assert got == {"x": (2, 1, "string"), "y": (2, 0, "double"), "z": (2, 1, "string")}

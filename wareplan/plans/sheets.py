@@ -110,25 +110,38 @@ def consolidate_headcount(rows: DataFrame) -> DataFrame:
         *[parse_sheet_number(pick(names)).alias(field) for field, names in HC_FIELDS])
 
 
-def consolidate_outbound(rows: DataFrame) -> DataFrame:
-    """Split stacked outbound sheets into titled blocks and stack their weekly rows.
-
-    A block starts at a row whose only filled cell is the first; its header is
-    its first ``Week`` row, and its data are the following rows that start
-    with a date. The block of each row is found with a running maximum over
-    the file's rows (one window partition per sheet file).
+def extract_blocks(rows: DataFrame, header_marker: str = "Week") -> DataFrame:
+    """Split stacked sheets into titled blocks.
+
+    A block starts at a row whose only filled cell is the first (its title);
+    its header is its first row whose first cell is ``header_marker``. Each
+    row after its block's header comes back with ``block`` (the title),
+    ``block_row`` (the title's row) and ``header_row``. The block of a row is
+    a running maximum over the file's rows (one window partition per file),
+    and a block without a header stops the job.
     """
-    sheets = rows.where(F.col("sheet").endswith("Outbound"))
     filled = F.size(F.filter("cells", lambda c: c.isNotNull() & (F.trim(c) != "")))
     is_title = (F.try_element_at("cells", F.lit(1)).isNotNull() & (first_cell() != "") & (filled == 1))
     by_file = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = (sheets.withColumn("block_row", F.max(F.when(is_title, F.col("row_no"))).over(by_file))
+    tagged = (rows.withColumn("block_row", F.max(F.when(is_title, F.col("row_no"))).over(by_file))
               .where(F.col("block_row").isNotNull()))
     blocks = tagged.groupBy("file", "block_row").agg(
         F.max(F.when(F.col("row_no") == F.col("block_row"), first_cell())).alias("block"),
-        F.min(F.when(first_cell() == "Week", F.col("row_no"))).alias("header_row"))
-    blocks = blocks.withColumn("header_row", _require(F.col("header_row"), "outbound block without a 'Week' header"))
-    with_block = tagged.join(blocks, ["file", "block_row"], "inner")
+        F.min(F.when(first_cell() == header_marker, F.col("row_no"))).alias("header_row"))
+    blocks = blocks.withColumn("header_row", _require(
+        F.col("header_row"), f"sheet block without a '{header_marker}' header"))
+    return (tagged.join(blocks, ["file", "block_row"], "inner")
+            .where(F.col("row_no") >= F.col("header_row")))
+
+
+def consolidate_outbound(rows: DataFrame) -> DataFrame:
+    """Split stacked outbound sheets into titled blocks and stack their weekly rows.
+
+    Blocks come from ``extract_blocks``; a block's data are the rows after
+    its header that start with a date, and columns are mapped by the block's
+    own header text.
+    """
+    with_block = extract_blocks(rows.where(F.col("sheet").endswith("Outbound")))
     headers = with_block.where(F.col("row_no") == F.col("header_row")).select("file", "block_row", "cells")
     data = with_block.where((F.col("row_no") > F.col("header_row"))
                             & first_cell().rlike(r"^\d{4}-\d{2}-\d{2}"))
@@ -139,6 +152,22 @@ def consolidate_outbound(rows: DataFrame) -> DataFrame:
         *[parse_sheet_number(pick(names)).alias(field) for field, names in OUTBOUND_FIELDS])
 
 
+def infer_column_types(df: DataFrame) -> DataFrame:
+    """Profile every column of a text table: filled cells, cells that fail to parse as a decimal, and the
+    inferred type (``double`` when none fails, else ``string``). One aggregate pass, then ``unpivot``."""
+    aggs = []
+    for c in df.columns:
+        v = F.trim(F.col(f"`{c}`").cast("string"))
+        filled = v.isNotNull() & (v != "")
+        aggs += [F.count_if(filled).alias(f"{c}__filled"),
+                 F.count_if(filled & v.try_cast("decimal(38,10)").isNull()).alias(f"{c}__failed")]
+    wide = df.agg(*aggs)
+    stats = F.explode(F.array(*[F.struct(F.lit(c).alias("header"), F.col(f"`{c}__filled`").alias("filled"),
+                                         F.col(f"`{c}__failed`").alias("failed")) for c in df.columns]))
+    return (wide.select(stats.alias("s")).select("s.header", "s.filled", "s.failed")
+            .withColumn("inferred_type", F.when(F.col("failed") == 0, "double").otherwise("string")))
+
+
 def sheet_column_types(rows: DataFrame) -> DataFrame:
     """Profile consolidated headcount-review columns: filled and unparsable cells, inferred type."""
     data = hc_review_rows(rows)
