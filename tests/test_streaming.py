@@ -4,10 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from wareplan.plans.facts import demand_fact, invoicing_fact
-from wareplan.sources.schemas import SUPPLY_PLAN
 from wareplan.streaming import merge
 from wareplan.streaming.demand import start_demand_stream, write_fact
 

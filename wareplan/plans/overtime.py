@@ -70,16 +70,16 @@ def ot_year_to_date(rows: DataFrame, as_of: dt.date = AS_OF, limit: float = OT_L
                                      F.sum("hours_total").alias("total_hours"))
              .withColumn("ot_rate", _rate(F.col("ot_hours"), F.col("total_hours")))
              .withColumn("above", F.col("ot_rate") > F.lit(limit)))
-    network_ot = ytd.select(F.sum("hours_ot")).scalar()
+    # Network figures are sums of the per-site sums, so the raw rows are scanned once.
+    network_ot = sites.select(F.sum("ot_hours")).scalar()
     site_rows = sites.select("site", "ot_hours", "ot_cost",
                              F.try_divide(F.col("ot_hours"), network_ot).alias("share"), "ot_rate", "above",
                              F.lit(None).cast("long").alias("sites_above"))
-    total = ytd.agg(F.sum("hours_ot").alias("ot_hours"), F.sum("pay_ot").alias("ot_cost"),
-                    F.sum("hours_total").alias("total_hours"))
+    total = sites.agg(F.sum("ot_hours").alias("ot_hours"), F.sum("ot_cost").alias("ot_cost"),
+                      F.sum("total_hours").alias("total_hours"), F.count_if("above").alias("sites_above"))
     total_row = total.select(F.lit(None).cast("string").alias("site"), "ot_hours", "ot_cost",
                              F.lit(1.0).alias("share"), _rate(F.col("ot_hours"), F.col("total_hours")).alias("ot_rate"),
-                             F.lit(None).cast("boolean").alias("above"),
-                             F.lit(sites.select(F.count_if(F.col("above"))).scalar()).cast("long").alias("sites_above"))
+                             F.lit(None).cast("boolean").alias("above"), F.col("sites_above").cast("long"))
     return site_rows.unionByName(total_row)
 
 
