@@ -60,7 +60,7 @@ def test_merge_is_idempotent_and_resumes(spark):
     frames = {k: b.invoices(spark, v) for k, v in batches.items()}
     assert merge.merge_batch(spark, store, frames["b2"], "b2")
     # A stopped run left half of b1's version behind without committing it.
-    invoicing_fact(frames["b1"]).limit(2).write.mode("overwrite").parquet(merge._version_path(store, "b1"))
+    invoicing_fact(frames["b1"]).limit(2).write.parquet(merge._version_path(store, "b1", "stopped"))
     assert merge.merge_batch(spark, store, frames["b1"], "b1")
     assert not merge.merge_batch(spark, store, frames["b2"], "b2")
     assert merge.merge_batch(spark, store, frames["b3"], "b3")
@@ -80,3 +80,18 @@ def test_merge_stream_matches_batch_fact(spark):
     got = sorted(tuple(r) for r in merge.read_fact(spark, store).collect())
     everything = b.invoices(spark, invoice_rows(12) + invoice_rows(9, 50) + invoice_rows(4, 90))
     assert got == sorted(tuple(r) for r in invoicing_fact(everything).collect())
+
+
+def test_replayed_and_stopped_batches_leave_the_fact_unchanged(spark):
+    from wareplan.streaming.demand import apply_batch, batch_partials, current_fact
+    state = tempfile.mkdtemp(prefix="state-")
+    items = b.items(spark, [{"item": f"i{k}", "sellable": "Y", "division": "DOM_CG"} for k in range(4)])
+    prices = b.prices(spark, [{"item": "i2", "price": 4.0, "currency": "USD"}])
+    batch = b.supply(spark, plan_rows(T[1], 8))
+    apply_batch(spark, batch, 0, items, prices, state)
+    first = sorted(tuple(r) for r in current_fact(spark, state).collect())
+    apply_batch(spark, batch, 0, items, prices, state)
+    # A run stopped after writing its sums but before committing them.
+    batch_partials(batch, items, prices).write.parquet(f"{state}/partials/batch_id=1/attempt=astopped")
+    assert sorted(tuple(r) for r in current_fact(spark, state).collect()) == first
+    assert first == sorted(tuple(r) for r in demand_fact(batch, items, prices).collect())

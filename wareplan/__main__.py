@@ -42,7 +42,7 @@ def main() -> None:
         return
     spark = build_session(args.master)
     result = registry[args.job](spark, args.base)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)
     writer.format(args.format).save(args.out)

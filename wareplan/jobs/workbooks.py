@@ -17,7 +17,7 @@ from .inputs import Inputs
 
 def _write_text_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as one UTF-8 CSV table with a header and read it back with the same schema."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
     return spark.read.schema(df.schema).option("header", True).option("encoding", "UTF-8").csv(path)
 
 

@@ -101,7 +101,7 @@ def export_sheets(rows: DataFrame, out: str) -> DataFrame:
                          F.array_join(F.transform("cells", csv_field), ",").alias("value"))
     (lines.repartition("sheet_key").sortWithinPartitions("sheet_key", "row_no")
      .select("sheet_key", "value")
-     .write.mode("overwrite").partitionBy("sheet_key").text(out))
+     .write.mode("errorifexists").partitionBy("sheet_key").text(out))
     return named.groupBy("file", "sheet").agg(F.first("name").alias("name"), F.count(F.lit(1)).alias("lines"),
                                               F.max(F.size("cells")).cast("long").alias("width"))
 

@@ -54,7 +54,7 @@ def read_source(spark: SparkSession, source: str, fmt: str = "parquet", options:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                mode: str = "overwrite", options: dict | None = None) -> str:
+                mode: str = "errorifexists", options: dict | None = None) -> str:
     writer = df.write.mode(mode).format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

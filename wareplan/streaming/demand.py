@@ -3,11 +3,13 @@
 The plan arrives as files in a landing folder and is read with Structured
 Streaming. Each micro-batch is reduced, inside ``foreachBatch``, to partial
 sums per (snapshot, site, week, division) of the rows that can still matter
-(snapshots at or after the largest one recorded so far) and written under its
-batch id, together with the batch's largest snapshot. Both writes overwrite
-the batch's own folder, so a batch replayed after a restart replaces exactly
-what it wrote before: nothing is counted twice and, thanks to the stream's
-checkpoint, nothing is lost.
+(snapshots at or after the largest one committed so far). The sums go to a
+fresh folder for this attempt, and then one row — batch id, attempt, the
+batch's largest snapshot — is appended to a commit table. Only committed
+attempts are ever read, and a batch already in the commit table is skipped
+when the stream replays it after a restart, so nothing is counted twice;
+the stream's checkpoint makes sure nothing is lost. Nothing is overwritten
+or deleted: an attempt cut short by a stop stays behind, unread.
 
 The fact is the sum of the stored partials of the largest snapshot seen, so
 rows of older loads that arrive late never enter it, and a newer load
@@ -17,9 +19,11 @@ replaces the previous one as soon as its first rows arrive.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import to_whole
@@ -29,17 +33,28 @@ from ..plans.facts import MONEY
 from ..sources.schemas import SUPPLY_PLAN
 
 
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("snapshot", T.TimestampNTZType()), T.StructField("site", T.StringType()),
+    T.StructField("week", T.DateType()), T.StructField("division", T.StringType()),
+    T.StructField("qty", T.DecimalType(38, 6)), T.StructField("value", T.DecimalType(38, 6)),
+    T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
+])
+COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
+                              T.StructField("max_snapshot", T.TimestampNTZType())])
+
+
 def _paths(state: str) -> tuple[str, str]:
-    return f"{state.rstrip('/')}/partials", f"{state.rstrip('/')}/maxes"
+    return f"{state.rstrip('/')}/partials", f"{state.rstrip('/')}/commits"
 
 
-def _recorded_max(spark: SparkSession, state: str):
-    _, maxes = _paths(state)
+def commits(spark: SparkSession, state: str) -> DataFrame:
+    """Committed micro-batches: batch id, the attempt that holds its sums, its largest snapshot."""
+    _, path = _paths(state)
     try:
-        return spark.read.parquet(maxes).agg(F.max("snapshot")).first()[0]
+        return spark.read.schema(COMMIT_SCHEMA).parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], COMMIT_SCHEMA)
         raise
 
 
@@ -64,20 +79,28 @@ def batch_partials(batch: DataFrame, items: DataFrame, prices: DataFrame, floor_
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, items: DataFrame, prices: DataFrame,
                 state: str) -> None:
-    """Record one micro-batch: its largest snapshot and its partial sums, both keyed by batch id."""
-    partials_path, maxes_path = _paths(state)
-    floor = _recorded_max(spark, state)
-    batch_max = batch.agg(F.max("snapshot").alias("snapshot"))
-    batch_max.write.mode("overwrite").parquet(f"{maxes_path}/batch_id={batch_id}")
+    """Record one micro-batch: its partial sums in a fresh attempt folder, then a commit row."""
+    partials_path, commits_path = _paths(state)
+    done = commits(spark, state)
+    if not done.where(F.col("batch_id") == batch_id).isEmpty():
+        return
+    floor = done.agg(F.max("max_snapshot")).first()[0]
+    attempt = "a" + uuid.uuid4().hex
+    batch_max = batch.agg(F.max("snapshot")).first()[0]
     (batch_partials(batch, items, prices, floor)
-     .write.mode("overwrite").parquet(f"{partials_path}/batch_id={batch_id}"))
+     .write.mode("errorifexists").parquet(f"{partials_path}/batch_id={batch_id}/attempt={attempt}"))
+    (spark.createDataFrame([(int(batch_id), attempt, batch_max)], COMMIT_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(commits_path))
 
 
 def current_fact(spark: SparkSession, state: str) -> DataFrame:
-    """The demand fact from the stored partials: the largest snapshot seen, summed and rounded."""
-    partials_path, maxes_path = _paths(state)
-    latest = spark.read.parquet(maxes_path).select(F.max("snapshot")).scalar()
-    partials = spark.read.parquet(partials_path).where(F.col("snapshot") == latest)
+    """The demand fact from the committed partials: the largest snapshot seen, summed and rounded."""
+    partials_path, _ = _paths(state)
+    done = commits(spark, state)
+    latest = done.select(F.max("max_snapshot")).scalar()
+    partials = (spark.read.schema(PARTIAL_SCHEMA).parquet(partials_path)
+                .join(F.broadcast(done.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi")
+                .where(F.col("snapshot") == latest))
     return partials.groupBy("site", "week", "division").agg(
         to_whole(F.sum("qty"), "half_even").cast("long").alias("qty"),
         to_whole(F.sum("value"), "half_even").cast("long").alias("value"))
@@ -98,5 +121,5 @@ def start_demand_stream(spark: SparkSession, landing: str, items: DataFrame, pri
 def write_fact(spark: SparkSession, state: str, out: str) -> DataFrame:
     """Write the current demand fact to ``out`` and return a DataFrame over it."""
     fact = current_fact(spark, state)
-    fact.write.mode("overwrite").parquet(out)
+    fact.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("site", "week", "division", "qty", "value")

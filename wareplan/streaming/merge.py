@@ -7,13 +7,16 @@ commit log. Merging a batch:
 2. sums the batch to the fact's key (invoice day, fiscal week, site);
 3. full-outer joins those sums with the latest committed version, adding
    measures with null-aware addition (a key's row is replaced, never
-   appended twice), and writes the result as a new version folder named
-   after the batch (overwritten if a stopped run left a partial one);
-4. appends the batch to the commit log, which is the commit point.
+   appended twice), and writes the result as a new version in a fresh
+   folder for this attempt;
+4. appends the batch and its version folder to the commit log, which is the
+   commit point.
 
 A stop anywhere before step 4 leaves the previous version current, and
-re-running the batch redoes steps 2-4. Each version is read back from its
-files, so plans never grow with the number of merged batches.
+re-running the batch redoes steps 2-4 in a new attempt folder; the stopped
+attempt stays behind unread. Nothing is overwritten or deleted. Each version
+is read back from its files, so plans never grow with the number of merged
+batches.
 
 ``merge_stream`` runs the same merge for each micro-batch of a Structured
 Streaming source.
@@ -21,6 +24,8 @@ Streaming source.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,8 +47,8 @@ def _log_path(store: str) -> str:
     return f"{store.rstrip('/')}/_log"
 
 
-def _version_path(store: str, batch_id: str) -> str:
-    return f"{store.rstrip('/')}/versions/batch_id={batch_id}"
+def _version_path(store: str, batch_id: str, attempt: str) -> str:
+    return f"{store.rstrip('/')}/versions/batch_id={batch_id}/attempt={attempt}"
 
 
 def commit_log(spark: SparkSession, store: str) -> DataFrame:
@@ -89,8 +94,8 @@ def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str
     new = incoming.select(*KEYS, *[F.col(c).alias(f"new_{c}") for c in INVOICE_MEASURES])
     merged = old.join(new, KEYS, "full_outer").select(
         *KEYS, *[_null_aware_add(F.col(f"old_{c}"), F.col(f"new_{c}")).alias(c) for c in INVOICE_MEASURES])
-    version = _version_path(store, batch_id)
-    merged.write.mode("overwrite").parquet(version)
+    version = _version_path(store, batch_id, "a" + uuid.uuid4().hex)
+    merged.write.mode("errorifexists").parquet(version)
     entry = spark.createDataFrame([(batch_id, version, seq)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(store))
     return True
