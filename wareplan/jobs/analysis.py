@@ -100,6 +100,11 @@ def demand_volume_matrix(spark: SparkSession, base: str) -> DataFrame:
     return rp.demand_volume_matrix(Inputs(spark, base).demand_fact)
 
 
+def inbound_volume_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Received pieces, weeks down and divisions across."""
+    return rp.inbound_volume_matrix(Inputs(spark, base).receipts_fact)
+
+
 def receipts_outline(spark: SparkSession, base: str) -> DataFrame:
     """Purchase-order pieces by site then week with subtotals."""
     return rp.receipts_outline(Inputs(spark, base).receipts_fact)
@@ -491,3 +496,13 @@ SELECT sp.site, sp.activity, sp.week, w.pph,
        avg(w.pph) OVER (PARTITION BY sp.site, sp.activity ORDER BY sp.week
                         ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS pph_5wk
 FROM sp LEFT JOIN w ON w.site = sp.site AND w.activity = sp.activity AND w.week = sp.week"""
+
+_DIVISION_COLS = ", ".join(f"sum(p) FILTER (WHERE division = '{d}') AS division_{d.lower()}"
+                           for d in ["DOM_CG", "IMP_CG", "DOM_BED", "IMP_BED", "UPH", "IMP_UPH"])
+
+INBOUND_VOLUME_MATRIX_SQL = f"""WITH {RECEIPTS_FACT_CTE},
+r AS (SELECT week, division, coalesce(po_pcs, 0) + coalesce(production_pcs, 0) + coalesce(transfer_in_pcs, 0) AS p
+      FROM receipts_fact)
+SELECT week, false AS is_total, {_DIVISION_COLS}, sum(p) AS total FROM r GROUP BY week
+UNION ALL
+SELECT NULL, true, {_DIVISION_COLS}, sum(p) FROM r"""

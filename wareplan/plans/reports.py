@@ -40,6 +40,16 @@ def demand_volume_matrix(demand: DataFrame, sites: list[str] = PLANNED_SITES) ->
     return volume_matrix(demand, "week", "site", sites, "qty")
 
 
+INBOUND_DIVISIONS = ["DOM_CG", "IMP_CG", "DOM_BED", "IMP_BED", "UPH", "IMP_UPH"]
+
+
+def inbound_volume_matrix(receipts: DataFrame, divisions: list[str] = INBOUND_DIVISIONS) -> DataFrame:
+    """Received pieces (purchase + production + transfer-in) with weeks down and divisions across."""
+    pieces = receipts.withColumn(
+        "pieces", add_nullable("po_pcs", "production_pcs", "transfer_in_pcs", all_null="zero"))
+    return volume_matrix(pieces, "week", "division", divisions, "pieces")
+
+
 def receipts_outline(receipts: DataFrame) -> DataFrame:
     """Purchase-order pieces by site then week, with site subtotals (level 1) and a grand total (2)."""
     grouped = receipts.rollup("site", "week").agg(F.grouping_id().alias("gid"), F.sum("po_pcs").alias("po_pcs"))
