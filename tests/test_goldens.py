@@ -228,3 +228,12 @@ def test_transfer_has_no_requirement(spark):
     d = _drivers(spark, [("1", AS_OF, "transfer_out", 1000.0, 1000.0, 0.0, 0.0, 10.0, 10)])
     row = st.headcount_gap(d).first()
     assert row["required_hc"] is None and row["hc_gap"] == -10
+
+
+def test_site_summary_on_capacity_basis(spark):
+    p = b.plan(spark, series(weeks=1, hc_override=51.2, absenteeism=0.0, pph=20.5, forecast=36964.0)
+               + series(activity="ecomm", weeks=1, hc_override=10.0, absenteeism=0.0, pph=10.0, forecast=100.0))
+    row = cap.site_summary(p, AS_OF, basis=40).where(F.col("week") == AS_OF).first()
+    assert (row["shipping"], row["ecomm"], row["shipping_total"]) == (41984, 4000, 45984)
+    row = cap.site_summary(p, AS_OF).where(F.col("week") == AS_OF).first()
+    assert (row["shipping"], row["shipping_total"], row["hc"]) == (36964, 37064, approx(61.2))

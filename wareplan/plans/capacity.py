@@ -71,15 +71,16 @@ def capacity_frame(plan: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def capacity_plan(plan: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Wide plan: HC, working HC, forecast, capacity at each level and the 40-hour gap per series and week."""
-    working = working_headcount(roll_headcount(plan_spine(plan, as_of)))
-    ladder = capacity_gap(capacity_ladder(working))
-    wide = ladder.groupBy(*SERIES_WEEK).agg(
-        F.first("hc").alias("hc"), F.first("working_hc").alias("working_hc"), F.first("forecast").alias("forecast"),
-        *[F.max(F.when(F.col("hours") == h, F.col("capacity"))).alias(f"cap_{h}") for h in CAPACITY_HOURS],
-        F.max(F.when(F.col("hours") == 40, F.col("gap_pcs"))).alias("gap_pcs_40"),
-        F.max(F.when(F.col("hours") == 40, F.col("gap_people"))).alias("gap_people_40"))
-    return wide
+    """Wide plan: HC, working HC, forecast, capacity at each level and the 40-hour gap per series and week.
+
+    Built from the side-by-side ladder, so it needs no shuffle beyond the
+    series windows of the roll-forward.
+    """
+    wide = _ladder_wide(plan, as_of)
+    gap = F.col("cap_40") - F.col("forecast")
+    return wide.select(*SERIES_WEEK, "hc", "working_hc", "forecast", *[f"cap_{h}" for h in CAPACITY_HOURS],
+                       gap.alias("gap_pcs_40"),
+                       F.when(F.col("pph") != 0, gap / (F.col("pph") * F.lit(40.0))).alias("gap_people_40"))
 
 
 def _ladder_wide(plan: DataFrame, as_of: dt.date) -> DataFrame:
@@ -153,11 +154,19 @@ ACTIVITY_COLUMNS = ["shipping", "ecomm", "cg_receiving", "uph_receiving", "dom_l
                     "uph_line_clearing", "transfer_out"]
 
 
-def site_summary(plan: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """One row per site and week: forecast per activity, shipping and receiving totals, HC, hires, terms."""
-    rolled = roll_headcount(plan_spine(plan, as_of))
-    wide = rolled.groupBy("site", "week").agg(
-        *[F.max(F.when(F.col("activity") == a, F.col("forecast"))).alias(a) for a in ACTIVITY_COLUMNS],
+def site_summary(plan: DataFrame, as_of: dt.date = AS_OF, basis: str | int = "forecast") -> DataFrame:
+    """One row per site and week: pieces per activity, shipping and receiving totals, HC, hires, terms.
+
+    ``basis`` is ``"forecast"`` (planned pieces) or a weekly-hours level such
+    as 40, in which case the activity columns hold capacity at those hours.
+    """
+    if basis == "forecast":
+        frame = roll_headcount(plan_spine(plan, as_of)).withColumn("pieces", F.col("forecast"))
+    else:
+        frame = (_ladder_wide(plan, as_of).withColumnRenamed(f"cap_{int(basis)}", "pieces")
+                 .select("site", "activity", "week", "hc", "hires", "terminations", "pieces"))
+    wide = frame.groupBy("site", "week").agg(
+        *[F.max(F.when(F.col("activity") == a, F.col("pieces"))).alias(a) for a in ACTIVITY_COLUMNS],
         F.sum("hc").alias("hc"), F.sum("hires").alias("hires"), F.sum("terminations").alias("terminations"))
     return (wide.withColumn("shipping_total", add_nullable("shipping", "ecomm"))
             .withColumn("receiving_total", add_nullable("cg_receiving", "uph_receiving"))
