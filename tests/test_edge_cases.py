@@ -227,3 +227,44 @@ def test_sources_round_trip(spark):
     write_table(d, f"{folder}/csv", fmt="csv", options={"header": "true"})
     got = read_source(spark, f"{folder}/csv", fmt="csv", options={"header": "true"})
     assert sorted(r["site"] for r in got.collect()) == ["1", "17"]
+
+
+def test_fulfillment_factor_history_brute_force(spark):
+    from collections import defaultdict
+
+    from wareplan.plans.forecast import fulfillment_factor_history
+    loads = [dt.datetime(2026, 3, 2, 2), dt.datetime(2026, 3, 9, 2), None]
+    plan_rows = []
+    for k in range(40):
+        plan_rows.append({"snapshot": loads[k % 3], "item": f"i{k % 5}", "site": [" 17", "1"][k % 2],
+                          "week": week(-(k % 4)), "qty": float(k % 7) if k % 9 else None})
+    items = b.items(spark, [{"item": f"i{k}", "division": ["UPH", "DOM_CG", "IMP_BED", "MISC", "IMP_UPH"][k]}
+                            for k in range(5)])
+    labor_rows = [{"week": week(-w), "site": s, "department": "d", "activity": a, "units_uph": 10 * w + 1,
+                   "units_impup": 2, "units_dom": 5 * w, "units_bed": None}
+                  for w in range(4) for s in ["17", "1 "] for a in ["shipping", "ecomm ", "cg_receiving"]]
+    got = {(r["site"], r["category"], r["lead"], r["forecast_week"], r["ship_week"]): (r["planned"], r["shipped"])
+           for r in fulfillment_factor_history(b.supply(spark, plan_rows), items, b.labor(spark, labor_rows)).collect()}
+    cat = {"UPH": "UPH", "IMP_UPH": "UPH", "DOM_CG": "CG", "IMP_BED": "CG"}
+    planned = defaultdict(float)
+    seen = set()
+    for r in plan_rows:
+        division = ["UPH", "DOM_CG", "IMP_BED", "MISC", "IMP_UPH"][int(r["item"][1:])]
+        if r["snapshot"] is None or division not in cat:
+            continue
+        load_week = r["snapshot"].date() + dt.timedelta(days=(5 - r["snapshot"].weekday()) % 7)
+        lead = (r["week"] - load_week).days // 7
+        if 0 <= lead <= 26:
+            key = (r["site"].strip(), cat[division], lead, load_week, r["week"])
+            seen.add(key)
+            planned[key] += r["qty"] or 0
+    shipped = defaultdict(float)
+    for r in labor_rows:
+        if r["activity"].strip() in ("shipping", "ecomm"):
+            shipped[(r["site"].strip(), "UPH", r["week"])] += r["units_uph"] + r["units_impup"]
+            shipped[(r["site"].strip(), "CG", r["week"])] += r["units_dom"]
+    expected = {k: (planned[k], shipped[(k[0], k[1], k[4])]) for k in seen if (k[0], k[1], k[4]) in shipped}
+    assert set(got) == set(expected)
+    for k, (p, s) in expected.items():
+        assert got[k][1] == pytest.approx(s)
+        assert (got[k][0] or 0) == pytest.approx(p)
