@@ -268,3 +268,32 @@ def test_fulfillment_factor_history_brute_force(spark):
     for k, (p, s) in expected.items():
         assert got[k][1] == pytest.approx(s)
         assert (got[k][0] or 0) == pytest.approx(p)
+
+
+def test_small_operators(spark):
+    from wareplan.functions.columns import parse_number
+    from wareplan.operators.calendar import scenario_grid
+    from wareplan.operators.filters import filter_members
+    from wareplan.operators.joins import activity_dimension
+    grid = scenario_grid(spark).collect()
+    assert len(grid) == 36 and {r["adj_pct"] for r in grid} == set(range(-20, 25, 5))
+    assert sorted(r["adj"] for r in grid if r["hours"] == 40)[0] == pytest.approx(-0.2)
+    flows = {r["activity"]: r["flow"] for r in activity_dimension(spark).collect()}
+    assert len(flows) == 7 and flows["uph_line_clearing"] == "line_clearing"
+    d = spark.createDataFrame([(" 17",), ("C",), (None,), ("1 ",)], "site string")
+    assert sorted(r["site"] for r in filter_members(d, "site", keep=["17", "1", "C"], drop=["C"]).collect()) \
+        == [" 17", "1 "]
+    t = spark.createDataFrame([("12,345.60",), (" -7 ",), ("n/a",)], "s string")
+    assert [r[0] for r in t.select(parse_number("s")).collect()] == [12345.6, -7.0, None]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from wareplan.operators.joins import salted_join
+    big = spark.createDataFrame([(("hot" if i % 2 else f"k{i % 13}"), i, i % 3) for i in range(400)] + [(None, 1, 1)],
+                                "key string, v int, w int")
+    small = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("k1", "z"), ("k4", None), ("other", "q")],
+                                  "key string, label string")
+    for how in ("inner", "left"):
+        salted = sorted(tuple(r) for r in salted_join(big, small, "key", how, buckets=8, share=0.1).collect())
+        plain = sorted(tuple(r) for r in big.join(small, "key", how).collect())
+        assert salted == plain
