@@ -294,6 +294,6 @@ def test_salted_join_equals_plain_join(spark):
     small = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("k1", "z"), ("k4", None), ("other", "q")],
                                   "key string, label string")
     for how in ("inner", "left"):
-        salted = sorted(tuple(r) for r in salted_join(big, small, "key", how, buckets=8, share=0.1).collect())
-        plain = sorted(tuple(r) for r in big.join(small, "key", how).collect())
+        salted = sorted((tuple(r) for r in salted_join(big, small, "key", how, buckets=8, share=0.1).collect()), key=str)
+        plain = sorted((tuple(r) for r in big.join(small, "key", how).collect()), key=str)
         assert salted == plain
