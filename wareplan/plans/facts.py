@@ -72,22 +72,23 @@ def labor_fact(raw: DataFrame, start: dt.date = LABOR_START, end: dt.date = LABO
             .select(*LABOR_FACT_COLUMNS))
 
 
-def demand_lines(plan: DataFrame, items: DataFrame, prices: DataFrame, as_of: dt.date = AS_OF,
-                 sites: list[str] = PLANNED_SITES, excluded: list[str] = DEMAND_EXCLUDED_SITES,
-                 horizon_months: int = 6) -> DataFrame:
-    """Latest-load plan quantities per item, trimmed site and week, with division and price sums.
+def plan_scope(plan: DataFrame, as_of: dt.date = AS_OF, sites: list[str] = PLANNED_SITES,
+               excluded: list[str] = DEMAND_EXCLUDED_SITES, horizon_months: int = 6) -> DataFrame:
+    """Plan rows inside the demand horizon at planned, not excluded sites, with the site trimmed."""
+    return (plan.where(F.col("week") <= F.add_months(F.lit(as_of), horizon_months))
+            .where(member_condition("site", sites, excluded))
+            .withColumn("site", F.trim("site")))
+
+
+def priced_plan(rows: DataFrame, items: DataFrame, prices: DataFrame, keys: list[str]) -> DataFrame:
+    """Plan quantities per ``keys`` and item, with division and cost value, for sellable items.
 
-    Rows are summed per (item, site, week) *before* meeting the item master
+    Rows are summed per item and ``keys`` *before* meeting the item master
     and price list, so a popular item never fans out raw rows through the
-    join; with n price rows an item contributes n times, as a row-level
-    join would.
+    join; with n price rows an item contributes n times, as a row-level join
+    would, and an item without a price keeps its quantity with a null value.
     """
-    latest = latest_snapshot(plan)
-    kept = (latest
-            .where(F.col("week") <= F.add_months(F.lit(as_of), horizon_months))
-            .where(member_condition("site", sites, excluded))
-            .withColumn("site", F.trim("site")))
-    per_item = kept.groupBy("item", "site", "week").agg(F.sum(F.col("qty").cast(MONEY)).alias("qty"))
+    per_item = rows.groupBy("item", *keys).agg(F.sum(F.col("qty").cast(MONEY)).alias("qty"))
     sellable = items.where(F.col("sellable") == "Y").select("item", "division")
     priced = prices.select("item", F.col("price").cast(MONEY).alias("price"))
     return (per_item.join(sellable, "item", "inner")
@@ -95,6 +96,14 @@ def demand_lines(plan: DataFrame, items: DataFrame, prices: DataFrame, as_of: dt
             .withColumn("value", F.col("qty") * F.col("price")))
 
 
+def demand_lines(plan: DataFrame, items: DataFrame, prices: DataFrame, as_of: dt.date = AS_OF,
+                 sites: list[str] = PLANNED_SITES, excluded: list[str] = DEMAND_EXCLUDED_SITES,
+                 horizon_months: int = 6) -> DataFrame:
+    """Latest-load plan quantities per item, trimmed site and week, with division and cost value."""
+    kept = plan_scope(latest_snapshot(plan), as_of, sites, excluded, horizon_months)
+    return priced_plan(kept, items, prices, ["site", "week"])
+
+
 def demand_fact(plan: DataFrame, items: DataFrame, prices: DataFrame, as_of: dt.date = AS_OF,
                 sites: list[str] = PLANNED_SITES, excluded: list[str] = DEMAND_EXCLUDED_SITES,
                 horizon_months: int = 6) -> DataFrame:

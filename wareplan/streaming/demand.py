@@ -28,8 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import to_whole
 from ..functions.constants import AS_OF, DEMAND_EXCLUDED_SITES, PLANNED_SITES
-from ..operators.filters import member_condition
-from ..plans.facts import MONEY
+from ..plans.facts import plan_scope, priced_plan
 from ..sources.schemas import SUPPLY_PLAN
 
 
@@ -65,14 +64,8 @@ def batch_partials(batch: DataFrame, items: DataFrame, prices: DataFrame, floor_
     rows = batch.where(F.col("snapshot").isNotNull())
     if floor_snapshot is not None:
         rows = rows.where(F.col("snapshot") >= F.lit(floor_snapshot))
-    rows = (rows.where(F.col("week") <= F.add_months(F.lit(as_of), horizon_months))
-            .where(member_condition("site", sites, excluded))
-            .withColumn("site", F.trim("site")))
-    per_item = rows.groupBy("snapshot", "item", "site", "week").agg(F.sum(F.col("qty").cast(MONEY)).alias("qty"))
-    sellable = items.where(F.col("sellable") == "Y").select("item", "division")
-    priced = prices.select("item", F.col("price").cast(MONEY).alias("price"))
-    lines = (per_item.join(sellable, "item", "inner").join(priced, "item", "left")
-             .withColumn("value", F.col("qty") * F.col("price")))
+    lines = priced_plan(plan_scope(rows, as_of, sites, excluded, horizon_months), items, prices,
+                        ["snapshot", "site", "week"])
     return lines.groupBy("snapshot", "site", "week", "division").agg(F.sum("qty").alias("qty"),
                                                                     F.sum("value").alias("value"))
 
