@@ -4,8 +4,10 @@ Facts are always aggregated to the grain they share before they meet (drill
 across), so no join ever multiplies raw fact rows. Dimension tables are
 joined without a forced broadcast: adaptive execution broadcasts them when
 their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-falls back to a sort-merge join otherwise. Only literal tables of known size
-(the seven activities, a one-row maximum) are broadcast explicitly.
+falls back to a sort-merge join otherwise. The only explicit broadcast is
+the list of hot keys, which holds at most ``1 / share`` keys by construction.
+Row-level joins against item tables salt those hot keys (``salted_join``), so
+a key holding a third of all rows is spread over many tasks.
 """
 
 from __future__ import annotations

@@ -92,7 +92,7 @@ def current_fact(spark: SparkSession, state: str) -> DataFrame:
     done = commits(spark, state)
     latest = done.select(F.max("max_snapshot")).scalar()
     partials = (spark.read.schema(PARTIAL_SCHEMA).parquet(partials_path)
-                .join(F.broadcast(done.select("batch_id", "attempt")), ["batch_id", "attempt"], "left_semi")
+                .join(done.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
                 .where(F.col("snapshot") == latest))
     return partials.groupBy("site", "week", "division").agg(
         to_whole(F.sum("qty"), "half_even").cast("long").alias("qty"),
