@@ -297,3 +297,10 @@ def test_salted_join_equals_plain_join(spark):
         salted = sorted((tuple(r) for r in salted_join(big, small, "key", how, buckets=8, share=0.1).collect()), key=str)
         plain = sorted((tuple(r) for r in big.join(small, "key", how).collect()), key=str)
         assert salted == plain
+
+
+def test_command_line_lists_every_job():
+    from wareplan.__main__ import jobs
+    registry = jobs()
+    assert len(registry) >= 95
+    assert {"staffing_gap_slice", "capacity_plan_build", "hc_sheet_consolidation"} <= set(registry)
