@@ -304,3 +304,20 @@ def test_command_line_lists_every_job():
     registry = jobs()
     assert len(registry) >= 95
     assert {"staffing_gap_slice", "capacity_plan_build", "hc_sheet_consolidation"} <= set(registry)
+
+
+def test_jobs_read_stored_facts_when_configured(spark, data_dir):
+    import tempfile
+
+    from wareplan.jobs import measures as jm
+    from wareplan.jobs.facts import store_facts
+    base = f"{data_dir}/sf0.001"
+    derived = sorted(jm.staffing_gap_slice(spark, base).collect())
+    folder = store_facts(spark, base, tempfile.mkdtemp(prefix="facts-") + "/facts")
+    spark.conf.set("wareplan.facts.dir", folder)
+    try:
+        plan = jm.headcount_gap(spark, base)._jdf.queryExecution().executedPlan().toString()
+        assert "facts/demand" in plan and "supply_plan.parquet" not in plan
+        assert sorted(jm.staffing_gap_slice(spark, base).collect()) == derived
+    finally:
+        spark.conf.unset("wareplan.facts.dir")

@@ -115,3 +115,16 @@ def receipts_fact_build(spark: SparkSession, base: str, out: str | None = None)
 def invoicing_fact_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Daily invoicing fact from 2020 on at planned sites."""
     return _store(spark, Inputs(spark, base).invoicing_fact, "invoicing", out)
+
+
+def store_facts(spark: SparkSession, base: str, out: str) -> str:
+    """Build all four facts from the raw loads in ``base`` and write them under ``out``.
+
+    Setting ``spark.conf.set("wareplan.facts.dir", out)`` afterwards makes every
+    job read these stored facts instead of deriving them again.
+    """
+    inputs = Inputs(spark, base)
+    for name, df in [("labor", inputs.labor_fact), ("demand", inputs.demand_fact),
+                     ("receipts", inputs.receipts_fact), ("invoicing", inputs.invoicing_fact)]:
+        write_and_reload(spark, df, f"{out.rstrip('/')}/{name}")
+    return out
