@@ -266,7 +266,8 @@ cell AS (SELECT site, activity, {_rate_sql('sum(hours_ot)', 'sum(hours_total)')}
 srate AS (SELECT site, {_rate_sql('sum(hours_ot)', 'sum(hours_total)')} AS rate FROM y GROUP BY ALL),
 arate AS (SELECT activity, {_rate_sql('sum(hours_ot)', 'sum(hours_total)')} AS rate FROM y GROUP BY ALL),
 nrate AS (SELECT {_rate_sql('sum(hours_ot)', 'sum(hours_total)')} AS rate FROM y)
-SELECT s.site, {", ".join(f"coalesce((SELECT rate FROM cell c WHERE c.site = s.site AND c.activity = '{a}'), 0.0) AS {a}" for a in _ACTIVITY_COLS)},
+SELECT s.site, {", ".join(f"coalesce((SELECT rate FROM cell c WHERE c.site = s.site AND c.activity = '{a}'), 0.0) "
+                          f"AS {a}" for a in _ACTIVITY_COLS)},
        coalesce(s.rate, 0.0) AS site_avg FROM srate s
 UNION ALL
 SELECT NULL, {", ".join(f"coalesce((SELECT rate FROM arate WHERE activity = '{a}'), 0.0)" for a in _ACTIVITY_COLS)},

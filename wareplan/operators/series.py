@@ -56,6 +56,7 @@ def segmented_roll(df: DataFrame, keys: list[str], restart: str, delta: Column,
         ordered.rowsBetween(Window.unboundedPreceding, 0))
     tmp = df.withColumn("_seg", seg).withColumn("_delta", delta)
     in_seg = Window.partitionBy(*keys, "_seg").orderBy("week")
-    start = F.first(restart, ignorenulls=True).over(in_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_segment = in_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = F.first(restart, ignorenulls=True).over(whole_segment)
     moved = F.coalesce(F.sum("_delta").over(in_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     return tmp.withColumn(out, start + moved).drop("_seg", "_delta")
