@@ -76,10 +76,12 @@ def test_outbound_block_without_header_stops(spark):
 
 
 def test_column_types(spark):
+    # A second made-up file repeats the Hires header in two columns.
+    second = [["Week", "Hires", "Hires"], ["2026-03-28 00:00:00", "4", "n/a"], [None, None, None]]
     out = {r["header"]: (r["filled"], r["failed"], r["inferred_type"])
-           for r in sh.sheet_column_types(sheet_df(spark, {HC_FILE: HC_ROWS})).collect()}
+           for r in sh.sheet_column_types(sheet_df(spark, {HC_FILE: HC_ROWS, "z/QQ HC Review.csv": second})).collect()}
     assert out["Terminations"] == (2, 1, "string")
-    assert out["Hires"] == (1, 0, "double")
+    assert out["Hires"] == (3, 1, "string")
     assert out["HC Need"] == (2, 1, "string")
     assert out["Week"][2] == "string"
 

@@ -162,11 +162,11 @@ SELECT file, row_no, split_part(regexp_extract(file, '([^/]*)$', 1), ' Outbound'
 FROM d"""
 
 SHEET_COLUMN_TYPES_SQL = f"""WITH {HC_ROWS_CTE},
-hp AS (SELECT file, trim(name) AS name, min(pos) AS pos
+hp AS (SELECT file, trim(name) AS name, pos
        FROM (SELECT file, unnest(hcells) AS name, generate_subscripts(hcells, 1) AS pos FROM hdr)
-       WHERE name IS NOT NULL AND trim(name) <> '' GROUP BY ALL),
+       WHERE name IS NOT NULL AND trim(name) <> ''),
 c AS (SELECT CASE WHEN hp.name = 'Terms' THEN 'Terminations' ELSE hp.name END AS header,
-             trim(d.cells[hp.pos]) AS v FROM d JOIN hp ON hp.file = d.file)
+             trim(d.cells[hp.pos]) AS v FROM d JOIN hp ON hp.file = d.file WHERE hp.pos <= len(d.cells))
 SELECT header, count(*) FILTER (WHERE v IS NOT NULL AND v <> '') AS filled,
        count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND TRY_CAST(v AS DECIMAL(38,10)) IS NULL) AS failed,
        CASE WHEN count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND TRY_CAST(v AS DECIMAL(38,10)) IS NULL) = 0

@@ -169,14 +169,26 @@ def infer_column_types(df: DataFrame) -> DataFrame:
 
 
 def sheet_column_types(rows: DataFrame) -> DataFrame:
-    """Profile consolidated headcount-review columns: filled and unparsable cells, inferred type."""
-    data = hc_review_rows(rows)
-    names = data.select("file", "row_no", F.explode("header").alias("header", "pos"), "cells")
+    """Profile consolidated headcount-review columns: filled and unparsable cells, inferred type.
+
+    Every column counts under its trimmed header text, so a header repeated in
+    one file adds the cells of all its columns.
+    """
+    data = hc_review_rows(rows).select("file", "row_no", "cells")
+    header_rows = rows.where(F.col("sheet").endswith("HC Review")).join(
+        rows.where(F.col("sheet").endswith("HC Review")).groupBy("file").agg(
+            F.min(F.when(first_cell() == "Week", F.col("row_no"))).alias("header_row")), "file")
+    headers = (header_rows.where(F.col("row_no") == F.col("header_row"))
+               .select("file", F.posexplode("cells").alias("pos", "header"))
+               .withColumn("header", F.trim("header"))
+               .where(F.col("header").isNotNull() & (F.col("header") != "")))
     header = F.coalesce(*[F.when(F.col("header") == k, F.lit(v)) for k, v in HEADER_ALIASES.items()],
                         F.col("header"))
-    cell = F.trim(F.try_element_at("cells", F.col("pos").cast("int")))
+    cells = data.select("file", "row_no", F.posexplode("cells").alias("pos", "value"))
+    cell = F.trim(F.col("value"))
     is_filled = cell.isNotNull() & (cell != "")
     failed = is_filled & cell.try_cast("decimal(38,10)").isNull()
-    return (names.select(header.alias("header"), is_filled.alias("filled"), failed.alias("failed"))
+    return (headers.join(cells, ["file", "pos"], "inner")
+            .select(header.alias("header"), is_filled.alias("filled"), failed.alias("failed"))
             .groupBy("header").agg(F.count_if("filled").alias("filled"), F.count_if("failed").alias("failed"))
             .withColumn("inferred_type", F.when(F.col("failed") == 0, "double").otherwise("string")))
