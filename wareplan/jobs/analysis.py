@@ -85,6 +85,12 @@ def fulfillment_factor_history(spark: SparkSession, base: str) -> DataFrame:
     return fc.fulfillment_factor_history(i.raw("supply_plan"), i.raw("item_master"), i.raw("labor_rollups"))
 
 
+def plan_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Planned pieces per site and ship week in every plan load, with the change from the previous load."""
+    i = Inputs(spark, base)
+    return fc.plan_revisions(i.raw("supply_plan"), i.raw("item_master"))
+
+
 def project_inventory(spark: SparkSession, base: str) -> DataFrame:
     """Projected storage stock per site, category and week."""
     return fc.project_inventory(Inputs(spark, base).raw("space_plan"))
@@ -507,3 +513,16 @@ r AS (SELECT week, division, coalesce(po_pcs, 0) + coalesce(production_pcs, 0) +
 SELECT week, false AS is_total, {_DIVISION_COLS}, sum(p) AS total FROM r GROUP BY week
 UNION ALL
 SELECT NULL, true, {_DIVISION_COLS}, sum(p) FROM r"""
+
+PLAN_REVISIONS_SQL = f"""WITH l AS (
+  SELECT p.snapshot, trim(p.site) AS site, p.week, sum(p.qty) AS qty
+  FROM supply_plan p
+  WHERE p.snapshot IS NOT NULL AND trim(p.site) IN {PLANNED_SITES_SQL}
+    AND p.item IN (SELECT item FROM item_master WHERE sellable = 'Y')
+  GROUP BY ALL),
+r AS (SELECT *, lag(qty) OVER (PARTITION BY site, week ORDER BY snapshot) AS prev_qty,
+             CAST(snapshot AS DATE) + CAST((6 - dayofweek(CAST(snapshot AS DATE)) + 7) % 7 AS INTEGER) AS load_week
+      FROM l)
+SELECT site, week, snapshot, load_week, CAST((week - load_week) / 7 AS INTEGER) AS lead, qty, prev_qty,
+       qty - prev_qty AS change, (qty - prev_qty) / nullif(prev_qty, 0) AS change_pct
+FROM r"""

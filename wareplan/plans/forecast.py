@@ -1,14 +1,15 @@
-"""Channel history, forecast accuracy and adjustment, storage projection."""
+"""Channel history, plan revisions, forecast accuracy and adjustment, storage projection."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import add_nullable, ratio_or_null, week_ending
-from ..functions.constants import AS_OF, CATEGORY_WEIGHTS, DIVISION_CATEGORIES
+from ..functions.constants import AS_OF, CATEGORY_WEIGHTS, DIVISION_CATEGORIES, PLANNED_SITES
+from ..operators.filters import member_condition
 from ..operators.series import cumulative_average, segmented_roll
 
 
@@ -156,3 +157,28 @@ def fulfillment_factor_history(plan: DataFrame, items: DataFrame, raw_labor: Dat
             .select("site", "category", "lead", "forecast_week", F.col("week").alias("ship_week"), "planned",
                     F.col("shipped").cast("double").alias("shipped"),
                     ratio_or_null("shipped", "planned").alias("factor")))
+
+
+def plan_revisions(plan: DataFrame, items: DataFrame, sites: list[str] | None = None) -> DataFrame:
+    """How each load revises the planned pieces of a site and ship week.
+
+    Per load (snapshot), trimmed site and ship week: planned pieces of
+    sellable items, the previous load's figure for the same site and week,
+    and the change. Rows are summed per (load, item, site, week) before the
+    item join, then per (load, site, week); the window runs over the loads
+    of one site and week (a few dozen rows at most).
+    """
+    rows = (plan.where(F.col("snapshot").isNotNull())
+            .where(member_condition("site", sites or PLANNED_SITES))
+            .withColumn("site", F.trim("site")))
+    per_item = rows.groupBy("snapshot", "item", "site", "week").agg(F.sum("qty").alias("qty"))
+    sellable = items.where(F.col("sellable") == "Y").select("item")
+    per_load = (per_item.join(sellable, "item", "left_semi")
+                .groupBy("snapshot", "site", "week").agg(F.sum("qty").alias("qty")))
+    w = Window.partitionBy("site", "week").orderBy("snapshot")
+    load_week = week_ending(F.to_date("snapshot"))
+    return (per_load.withColumn("prev_qty", F.lag("qty").over(w))
+            .select("site", "week", "snapshot", load_week.alias("load_week"),
+                    (F.datediff("week", load_week) / 7).cast("int").alias("lead"),
+                    "qty", "prev_qty", (F.col("qty") - F.col("prev_qty")).alias("change"),
+                    ratio_or_null(F.col("qty") - F.col("prev_qty"), "prev_qty").alias("change_pct")))
