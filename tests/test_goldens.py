@@ -237,3 +237,41 @@ def test_site_summary_on_capacity_basis(spark):
     assert (row["shipping"], row["ecomm"], row["shipping_total"]) == (41984, 4000, 45984)
     row = cap.site_summary(p, AS_OF).where(F.col("week") == AS_OF).first()
     assert (row["shipping"], row["shipping_total"], row["hc"]) == (36964, 37064, approx(61.2))
+
+
+def test_capacity_scenarios_sum_flows_then_adjust_forecast(spark):
+    p = b.plan(spark, series(activity="shipping", weeks=1, hc_override=50.0, absenteeism=0.0, pph=20.0,
+                             forecast=30000.0)
+               + series(activity="ecomm", weeks=1, hc_override=10.0, absenteeism=0.0, pph=10.0, forecast=5000.0)
+               + series(activity="transfer_out", weeks=1, hc_override=5.0, absenteeism=0.0, pph=0.0,
+                        forecast=100.0))
+    rows = cap.capacity_scenarios(p, AS_OF).where(F.col("week") == AS_OF).collect()
+    outbound = {(r["hours"], r["adj_pct"]): r for r in rows if r["flow"] == "outbound"}
+    assert len(outbound) == 36
+    up = outbound[(40, 20)]
+    assert up["capacity"] == 44000 and up["forecast"] == 35000
+    assert up["adj_forecast"] == approx(42000)
+    assert up["gap_pcs"] == approx(2000)
+    assert up["gap_people"] == approx(2000 / (44000 / 2400 * 40))
+    assert outbound[(40, -20)]["gap_pcs"] == approx(16000)
+    transfer = [r for r in rows if r["flow"] == "transfer"]
+    assert len(transfer) == 36 and all(r["gap_people"] is None for r in transfer)
+
+
+def test_ot_cost_by_department_shares(spark):
+    base = {"site": "A", "department": "d1", "activity": "shipping", "hours_regular": 0.0, "hours_ot": 0.0}
+    raw = b.labor(spark, [
+        {**base, "week": week(0), "hours_regular": 90.0, "hours_ot": 10.0, "pay_ot": 300.0, "pay_total": 2000.0},
+        {**base, "week": week(-1), "hours_regular": 40.0, "pay_ot": None, "pay_total": 800.0},
+        {**base, "week": week(-20), "hours_ot": 999.0, "pay_ot": 999.0, "pay_total": 999.0},
+        {**base, "department": "d2", "week": week(0), "hours_regular": 100.0, "hours_ot": 20.0, "pay_ot": 600.0,
+         "pay_total": 3000.0},
+        {**base, "site": "B", "week": week(0), "hours_regular": 50.0, "pay_ot": 0.0, "pay_total": 1000.0},
+    ])
+    rows = {(r["site"], r["department"]): r for r in ot.ot_cost_by_department(facts.labor_rows(raw), AS_OF).collect()}
+    a1 = rows[("A", "d1")]
+    assert a1["ot_hours"] == 10 and a1["total_hours"] == 140 and a1["ot_cost"] == 300 and a1["total_pay"] == 2800
+    assert a1["ot_rate"] == approx(10 / 140) and a1["ot_pay_share"] == approx(300 / 2800)
+    assert a1["site_cost_share"] == approx(1 / 3)
+    assert rows[("A", "d2")]["site_cost_share"] == approx(2 / 3)
+    assert rows[("B", "d1")]["ot_rate"] == 0.0 and rows[("B", "d1")]["site_cost_share"] is None

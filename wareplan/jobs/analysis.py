@@ -33,6 +33,10 @@ def ot_year_to_date(spark: SparkSession, base: str) -> DataFrame:
     return ot.ot_year_to_date(Inputs(spark, base).labor_rows)
 
 
+def ot_cost_by_department(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date overtime hours and cost per site and department, with shares of pay and of site OT cost."""
+    return ot.ot_cost_by_department(Inputs(spark, base).labor_rows)
+
 def ot_trend(spark: SparkSession, base: str) -> DataFrame:
     """Five-week overtime trend per site."""
     return ot.ot_trend(Inputs(spark, base).labor_rows)
@@ -236,6 +240,15 @@ SELECT site, ot_hours, ot_cost, ot_hours / nullif((SELECT ot_hours FROM n), 0) A
 UNION ALL
 SELECT NULL, ot_hours, ot_cost, 1.0, ot_rate, NULL, (SELECT count(*) FILTER (WHERE ot_rate > 0.05) FROM s) FROM n"""
 
+OT_COST_BY_DEPARTMENT_SQL = f"""WITH {YTD_CTE},
+d AS (SELECT site, department, max(department_name) AS department_name, sum(hours_ot) AS ot_hours,
+             sum(hours_total) AS total_hours, sum(pay_ot) AS ot_cost, sum(pay_total) AS total_pay
+      FROM y GROUP BY ALL)
+SELECT site, department, department_name, ot_hours, total_hours, {_rate_sql('ot_hours', 'total_hours')} AS ot_rate,
+       ot_cost, total_pay, ot_cost / nullif(total_pay, 0) AS ot_pay_share,
+       ot_cost / nullif(sum(ot_cost) OVER (PARTITION BY site), 0) AS site_cost_share
+FROM d"""
+
 OT_TREND_SQL = f"""WITH {LABOR_ROWS_CTE},
 r AS (SELECT site, week, {_rate_sql('sum(hours_ot)', 'sum(hours_total)')} AS ot_rate FROM labor_rows
       WHERE week BETWEEN DATE '2026-02-21' AND DATE '2026-03-21' GROUP BY ALL),

@@ -58,6 +58,10 @@ def capacity_plan_build(spark: SparkSession, base: str, out: str | None = None)
     return write_and_reload(spark, plan, path, partition_by=["site"])
 
 
+def capacity_scenarios(spark: SparkSession, base: str) -> DataFrame:
+    """Flow capacity gap per site and week under the 36 what-if pairs of weekly hours and forecast change."""
+    return c.capacity_scenarios(Inputs(spark, base).site_plan)
+
 def invoice_potential(spark: SparkSession, base: str) -> DataFrame:
     """Dollar value outbound capacity could invoice at the selling price of two weeks earlier."""
     i = Inputs(spark, base)
@@ -250,6 +254,16 @@ SELECT site, {FLOW_CASE} AS flow, week, sum(hc) AS hc, sum(working_hc) AS workin
          / nullif(sum(hc) FILTER (WHERE hc IS NOT NULL AND absenteeism IS NOT NULL), 0) AS absenteeism
 FROM ladder WHERE hours = 40 AND {FLOW_CASE} IS NOT NULL GROUP BY ALL"""
 
+CAPACITY_SCENARIOS_SQL = f"""WITH RECURSIVE {PLAN_CTE},
+f AS (SELECT site, {FLOW_CASE} AS flow, week, hours, sum(forecast) AS forecast, sum(capacity) AS capacity,
+             sum(labor_hours * pph) / nullif(sum(labor_hours), 0) AS pph
+      FROM ladder WHERE {FLOW_CASE} IS NOT NULL GROUP BY ALL),
+a AS (SELECT unnest([-20, -15, -10, -5, 0, 5, 10, 15, 20])::BIGINT AS adj_pct),
+s AS (SELECT f.*, a.adj_pct, f.forecast * (1.0 + a.adj_pct / 100.0) AS adj_forecast FROM f, a)
+SELECT site, flow, week, hours, adj_pct, forecast, adj_forecast, capacity, capacity - adj_forecast AS gap_pcs,
+       (capacity - adj_forecast) / nullif(pph * hours, 0) AS gap_people
+FROM s"""
+
 ACTUAL_FTE_CTE = f"""{LABOR_ROWS_CTE},
 fte AS (
   SELECT site, activity, week, sum(hours_total) AS hours, sum(hours_total) / 40 AS working_hc,

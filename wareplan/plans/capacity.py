@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import add_nullable, safe_divide, to_whole
-from ..functions.constants import AS_OF, CAPACITY_HOURS, WEEKS_AHEAD, WEEKS_BACK
+from ..functions.constants import AS_OF, CAPACITY_HOURS, SCENARIO_ADJ_PCT, SCENARIO_HOURS, WEEKS_AHEAD, WEEKS_BACK
 from ..operators.calendar import week_spine
 from ..operators.joins import flow_of
 from ..operators.series import forward_average, segmented_roll, week_over_week
@@ -93,6 +93,31 @@ def _ladder_wide(plan: DataFrame, as_of: dt.date) -> DataFrame:
                           "terminations", "leave", "has_row", *caps)
 
 
+def capacity_scenarios(plan: DataFrame, as_of: dt.date = AS_OF, hours=SCENARIO_HOURS,
+                       adj_pct=SCENARIO_ADJ_PCT) -> DataFrame:
+    """Flow capacity against adjusted forecast for every what-if pair of weekly hours and forecast change.
+
+    Activities are summed to their flow once per site, week and hours level
+    (a partial aggregation, so the exchange carries at most one row per
+    group and task); the forecast adjustments are then attached with a
+    bounded ``explode``, so each group fans out to ``len(adj_pct)`` rows
+    and no cross join is planned. Positive gaps mean spare capacity.
+    """
+    ladder = capacity_ladder(working_headcount(roll_headcount(plan_spine(plan, as_of))), hours)
+    flows = (ladder.withColumn("flow", flow_of("activity"))
+             .where(F.col("flow").isNotNull())
+             .groupBy("site", "flow", "week", "hours").agg(
+                 F.sum("forecast").alias("forecast"), F.sum("capacity").alias("capacity"),
+                 F.try_divide(F.sum(F.col("labor_hours") * F.col("pph")), F.sum("labor_hours")).alias("pph")))
+    adjusted = flows.withColumn("adj_pct", F.explode(F.array(*[F.lit(int(a)).cast("long") for a in adj_pct])))
+    adj_forecast = F.col("forecast") * (F.lit(1.0) + F.col("adj_pct") / F.lit(100.0))
+    gap = F.col("capacity") - F.col("adj_forecast")
+    return (adjusted.withColumn("adj_forecast", adj_forecast)
+            .select("site", "flow", "week", "hours", "adj_pct", "forecast", "adj_forecast", "capacity",
+                    gap.alias("gap_pcs"),
+                    F.when(F.col("pph") != 0, gap / (F.col("pph") * F.col("hours"))).alias("gap_people")))
+
+
 def actual_fte(rows: DataFrame, as_of: dt.date = AS_OF, hours_per_fte: float = 40.0) -> DataFrame:
     """Past weeks' full-time equivalents per site, activity and week from payroll hours."""
     agg = (rows.where(F.col("week") <= F.lit(as_of))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import format_percent, safe_divide
@@ -83,6 +83,26 @@ def ot_year_to_date(rows: DataFrame, as_of: dt.date = AS_OF, limit: float = OT_L
     return site_rows.unionByName(total_row)
 
 
+def ot_cost_by_department(rows: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Year-to-date OT hours and cost per site and department, the OT share of pay and of the site's OT cost.
+
+    The raw rows are reduced to one row per site and department first; the
+    site total beside each department is a window over those few rows, so a
+    site holding most of the payroll still adds only its department count
+    to one task.
+    """
+    ytd = ytd_rows(rows, as_of)
+    depts = ytd.groupBy("site", "department").agg(
+        F.max("department_name").alias("department_name"),
+        F.sum("hours_ot").alias("ot_hours"), F.sum("hours_total").alias("total_hours"),
+        F.sum("pay_ot").alias("ot_cost"), F.sum("pay_total").alias("total_pay"))
+    site_cost = F.sum("ot_cost").over(Window.partitionBy("site"))
+    return depts.select("site", "department", "department_name", "ot_hours", "total_hours",
+                        _rate(F.col("ot_hours"), F.col("total_hours")).alias("ot_rate"), "ot_cost", "total_pay",
+                        F.try_divide(F.col("ot_cost"), F.col("total_pay")).alias("ot_pay_share"),
+                        F.try_divide(F.col("ot_cost"), site_cost).alias("site_cost_share"))
+
+
 def ot_trend(rows: DataFrame, as_of: dt.date = AS_OF, weeks: int = 5) -> DataFrame:
     """Weekly OT rates of the last ``weeks`` weeks per site (oldest first), their mean and the last change."""
     week_list = [as_of - dt.timedelta(days=7 * (weeks - 1 - i)) for i in range(weeks)]
