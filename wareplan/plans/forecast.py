@@ -139,14 +139,16 @@ def fulfillment_factor_history(plan: DataFrame, items: DataFrame, raw_labor: Dat
     factor is shipped over planned at each lead (weeks from load to ship
     week).
     """
+    # The lead depends on the load and ship weeks only, so rows outside the
+    # lead range are dropped before the first shuffle.
     planned_items = (plan.where(F.col("snapshot").isNotNull() & F.col("site").isNotNull())
                      .withColumn("forecast_week", week_ending(F.to_date("snapshot")))
+                     .withColumn("lead", (F.datediff("week", "forecast_week") / 7).cast("int"))
+                     .where((F.col("lead") >= 0) & (F.col("lead") <= max_lead))
                      .withColumn("site", F.trim("site"))
-                     .groupBy("forecast_week", "item", "site", "week").agg(F.sum("qty").alias("qty")))
+                     .groupBy("forecast_week", "lead", "item", "site", "week").agg(F.sum("qty").alias("qty")))
     categories = items.select("item", category_of("division").alias("category")).where(F.col("category").isNotNull())
     planned = (planned_items.join(categories, "item", "inner")
-               .withColumn("lead", (F.datediff("week", "forecast_week") / 7).cast("int"))
-               .where((F.col("lead") >= 0) & (F.col("lead") <= max_lead))
                .groupBy("site", "category", "lead", "forecast_week", "week").agg(F.sum("qty").alias("planned")))
     labor = raw_labor.where(F.trim("activity").isin("shipping", "ecomm")).withColumn("site", F.trim("site"))
     uph = add_nullable("units_uph", "units_impup", all_null="zero")
