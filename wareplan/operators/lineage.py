@@ -43,7 +43,9 @@ def _walk(edges: DataFrame, targets: DataFrame, forward: bool) -> DataFrame:
     checkpoint_dir(spark)
     step = (edges.select(F.col("dst").alias("from_node"), F.col("src").alias("to_node")) if not forward
             else edges.select(F.col("src").alias("from_node"), F.col("dst").alias("to_node")))
-    step = step.distinct()
+    # The edge list is materialised once, so later rounds read it instead of
+    # re-deriving it from its sources.
+    step = step.distinct().checkpoint()
     seeds = targets.select("target").distinct()
     reached = seeds.select("target", F.col("target").alias("node"), F.lit(0).alias("depth")).checkpoint()
     frontier = reached
