@@ -55,8 +55,7 @@ def test_direct_inputs_and_roots(spark):
 def test_find_metric_first_match_ignoring_case(spark):
     nodes = spark.createDataFrame([(1, "L2: PPH"), (2, "Blended pph"), (3, "Other")], "ordinal int, name string") \
         .withColumn("definition", F.lit(None).cast("string"))
-    kw = spark.createDataFrame([("PpH",), ("none",)], "keyword string")
-    rows = lin.find_metric(nodes, kw).collect()
+    rows = lin.find_metric(nodes, ["PpH", "none"]).collect()
     assert [(r["keyword"], r["name"]) for r in rows] == [("PpH", "L2: PPH")]
 
 

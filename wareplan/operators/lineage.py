@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def find_metric(nodes: DataFrame, keywords: DataFrame, scope: list[str] = (), match_col: str = "name"
+def find_metric(nodes: DataFrame, keywords: list[str], scope: list[str] = (), match_col: str = "name"
                 ) -> DataFrame:
     """For each keyword (and scope group), the first node by ordinal whose name contains it, ignoring case.
 
-    ``keywords`` has a ``keyword`` column; it is small and is broadcast.
-    A keyword that matches no node yields no row.
+    ``keywords`` is a list of search texts. Each node row keeps the keywords
+    its name contains (an array ``filter`` over the literal list, then
+    ``explode``), so matching needs no join; the first match per keyword is
+    a ``min_by`` aggregate. A keyword that matches no node yields no row.
     """
     scope = list(scope)
-    matches = nodes.join(F.broadcast(keywords.select("keyword")),
-                         F.lower(nodes[match_col]).contains(F.lower(F.col("keyword"))), "inner")
+    name = F.lower(F.col(match_col))
+    hits = F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: name.contains(F.lower(k)))
+    matches = nodes.select("*", F.explode(hits).alias("keyword"))
     best = matches.groupBy("keyword", *scope).agg(F.min_by(F.struct("ordinal", "name", "definition"), "ordinal")
                                                   .alias("m"))
     return best.select("keyword", *scope, "m.ordinal", "m.name", "m.definition")

@@ -102,8 +102,7 @@ def graph_for_sites(spark: SparkSession, raw_labor: DataFrame) -> tuple[DataFram
 
 def find_metrics(nodes: DataFrame, keywords: list[str]) -> DataFrame:
     """Per site, the first metric whose name contains each keyword (ignoring case)."""
-    kw = nodes.sparkSession.createDataFrame([(k,) for k in keywords], "keyword string")
-    return lin.find_metric(nodes, kw, ["site"], match_col="metric").select(
+    return lin.find_metric(nodes, keywords, ["site"], match_col="metric").select(
         "keyword", "site", "ordinal", "name", "definition")
 
 

@@ -78,14 +78,17 @@ def _with_need(review: DataFrame, keys: list[str], lead: int) -> DataFrame:
     """Final HC and need(t) = final(first week) - final(t + lead weeks), null past the last week.
 
     First-week and lead values come from joins on the weekly rows (one row
-    per key and week), so no window spans the whole review.
+    per key and week), so no window spans the whole review. Without keys
+    (one network series) the first week's final HC is a scalar subquery.
     """
     review = review.withColumn("final_hc", F.col("hc") - F.col("terminations") - F.col("leave") + F.col("hires"))
-    first_week = review.groupBy(*keys).agg(F.min("week").alias("first_week"))
-    first = (review.join(first_week, keys, "inner").where(F.col("week") == F.col("first_week"))
-             .select(*keys, F.col("final_hc").alias("first_final")))
     ahead = review.select(*keys, F.date_sub("week", 7 * lead).alias("week"), F.col("final_hc").alias("ahead_final"))
-    joined = review.join(first, keys, "left").join(ahead, keys + ["week"], "left")
+    if keys:
+        first = review.groupBy(*keys).agg(F.min_by("final_hc", "week").alias("first_final"))
+        joined = review.join(first, keys, "left")
+    else:
+        joined = review.withColumn("first_final", review.select(F.min_by("final_hc", "week")).scalar())
+    joined = joined.join(ahead, keys + ["week"], "left")
     return joined.withColumn("need", F.col("first_final") - F.col("ahead_final")).drop("first_final", "ahead_final")
 
 
@@ -99,9 +102,8 @@ def network_headcount_review(plan: DataFrame, as_of: dt.date = AS_OF, exclude: t
                              lead: int = 1) -> DataFrame:
     """Site reviews summed by week over the main sites; final HC and need recomputed on the sums."""
     sums = (site_plan_review(plan, as_of).where(~F.col("site").isin(list(exclude)))
-            .groupBy("week").agg(*[F.sum(c).alias(c) for c in ["hc", "terminations", "leave", "hires"]])
-            .withColumn("network", F.lit("network")))
-    return _with_need(sums, ["network"], lead).select(
+            .groupBy("week").agg(*[F.sum(c).alias(c) for c in ["hc", "terminations", "leave", "hires"]]))
+    return _with_need(sums, [], lead).select(
         "week", "hc", "terminations", "leave", "hires", "final_hc", "need")
 
 
