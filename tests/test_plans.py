@@ -1,7 +1,9 @@
 """Physical plans: filters reach the scan, facts are reduced before joins, no Python runs per row."""
 
+from wareplan.jobs import analysis as ja
 from wareplan.jobs import measures as jm
 from wareplan.jobs import planning as jp
+from wareplan.jobs import workbooks as jw
 from wareplan.jobs.inputs import Inputs
 
 
@@ -31,3 +33,11 @@ def test_windows_are_partitioned(spark, data_dir):
     for job in (jp.roll_headcount, jp.capacity_review, jp.trailing_terminations, jp.hiring_schedule):
         text = plan_text(job(spark, f"{data_dir}/sf0.001"))
         assert "SinglePartition" not in text
+
+
+def test_no_pairwise_joins(spark, data_dir):
+    """What-if grids, keyword lists and network totals attach without cartesian or nested-loop joins."""
+    for job in (jm.headcount_scenarios, jp.capacity_scenarios, jp.network_headcount_review, jw.find_metric,
+                jw.metric_lineage_trace, ja.ot_year_to_date, ja.ot_cost_by_department):
+        text = plan_text(job(spark, f"{data_dir}/sf0.001"))
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, job.__name__
