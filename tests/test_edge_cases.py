@@ -1,6 +1,7 @@
 """Odd rows: padded and null keys, late and repeated rows, missing prices, boundary rates."""
 
 import datetime as dt
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -321,3 +322,27 @@ def test_jobs_read_stored_facts_when_configured(spark, data_dir):
         assert sorted(jm.staffing_gap_slice(spark, base).collect()) == derived
     finally:
         spark.conf.unset("wareplan.facts.dir")
+
+
+def test_capacity_scenarios_agree_with_flow_totals(spark, data_dir):
+    from wareplan.jobs.inputs import Inputs
+    from wareplan.plans import capacity as cap
+    folder = f"{data_dir}/odd" if os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/sf0.001"
+    plan = Inputs(spark, folder).site_plan
+    scen = cap.capacity_scenarios(plan, AS_OF)
+    base = {(r["site"], r["flow"], r["week"]): (r["capacity"], r["forecast"])
+            for r in scen.where((F.col("hours") == 40) & (F.col("adj_pct") == 0)).collect()}
+    flows = {(r["site"], r["flow"], r["week"]): (r["capacity"], r["forecast"])
+             for r in cap.flow_totals(plan, AS_OF).collect()}
+    assert base.keys() == flows.keys()
+    for key, (capacity, forecast) in flows.items():
+        assert base[key] == (pytest.approx(capacity) if capacity is not None else None,
+                             pytest.approx(forecast) if forecast is not None else None)
+    # For a fixed series and hours level, a larger forecast adjustment never leaves more spare capacity.
+    rows = scen.where(F.col("gap_pcs").isNotNull() & (F.col("forecast") >= 0)).collect()
+    by_series = {}
+    for r in rows:
+        by_series.setdefault((r["site"], r["flow"], r["week"], r["hours"]), []).append((r["adj_pct"], r["gap_pcs"]))
+    for gaps in by_series.values():
+        ordered = [g for _, g in sorted(gaps)]
+        assert all(a >= b - 1e-6 for a, b in zip(ordered, ordered[1:]))
