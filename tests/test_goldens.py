@@ -275,3 +275,43 @@ def test_ot_cost_by_department_shares(spark):
     assert a1["site_cost_share"] == approx(1 / 3)
     assert rows[("A", "d2")]["site_cost_share"] == approx(2 / 3)
     assert rows[("B", "d1")]["ot_rate"] == 0.0 and rows[("B", "d1")]["site_cost_share"] is None
+
+
+def _volume_facts(spark, ob_rows, ib_rows, inv_rows):
+    demand = spark.createDataFrame(ob_rows, "site string, week date, qty double")
+    receipts = spark.createDataFrame(ib_rows, "site string, week date, po_pcs double, production_pcs double, "
+                                              "transfer_in_pcs double")
+    invoicing = spark.createDataFrame(inv_rows, "site string, week date, billable_units double, ecomm_units double")
+    return demand, receipts, invoicing
+
+
+def test_shared_inbound_mix_allocates_the_whole_inbound_volume(spark):
+    base = {"site": "1", "week": week(0), "department": "d", "hours_regular": 10.0}
+    rows = facts.labor_rows(b.labor(spark, [
+        {**base, "activity": "cg_receiving", "units_gross": 100, "units_uph": 10, "headcount": 2},
+        {**base, "activity": "uph_receiving", "units_gross": 50, "units_uph": 40, "headcount": 1}]))
+    demand, receipts, invoicing = _volume_facts(spark, [], [("1", week(0), 1000.0, None, None)], [])
+    own = {r["activity"]: r["volume"] for r in st.allocate_volume(
+        st.activity_drivers(rows, demand, receipts, invoicing)).collect()}
+    assert own == {"cg_receiving": approx(900.0), "uph_receiving": approx(800.0)}
+    shared = {r["activity"]: r["volume"] for r in st.allocate_volume(
+        st.activity_drivers(rows, demand, receipts, invoicing, mix_scope="shared")).collect()}
+    assert shared == {"cg_receiving": approx(2000 / 3), "uph_receiving": approx(1000 / 3)}
+
+
+def test_history_rates_cover_planned_weeks(spark):
+    base = {"site": "1", "activity": "shipping", "department": "d", "hours_regular": 10.0, "units_gross": 100}
+    rows = facts.labor_rows(b.labor(spark, [
+        {**base, "week": week(-1), "pph": 10.0, "headcount": 5},
+        {**base, "week": week(0), "pph": 20.0, "headcount": 6}]))
+    demand, receipts, invoicing = _volume_facts(spark, [("1", week(2), 800.0)], [],
+                                                [("1", week(-1), 75.0, 25.0)])
+    weekly = st.activity_drivers(rows, demand, receipts, invoicing)
+    assert weekly.where(F.col("week") == week(2)).count() == 0
+    history = st.activity_drivers(rows, demand, receipts, invoicing, rates="history")
+    ahead = history.where(F.col("week") == week(2)).collect()
+    assert len(ahead) == 1
+    assert ahead[0]["pph"] == approx(15.0) and ahead[0]["current_hc"] == 6 and ahead[0]["ecomm_mix"] == approx(0.25)
+    need = st.required_headcount(history).where(F.col("week") == week(2)).first()
+    assert need["required_hc"] == approx(600 / (15 * 40))
+    assert sorted(r["week"] for r in history.collect()) == [week(-1), week(0), week(2)]

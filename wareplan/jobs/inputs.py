@@ -75,6 +75,13 @@ class Inputs:
         """Staffing drivers for every site, week and activity with labor rows."""
         return activity_drivers(self.labor_rows, self.demand_fact, self.receipts_fact, self.invoicing_fact)
 
+    def drivers_with(self, mix_scope: str = "activity", rates: str = "week") -> DataFrame:
+        """Staffing drivers with a chosen upholstery-mix scope and rate basis (see ``activity_drivers``)."""
+        if (mix_scope, rates) == ("activity", "week"):
+            return self.drivers
+        return activity_drivers(self.labor_rows, self.demand_fact, self.receipts_fact, self.invoicing_fact,
+                                mix_scope=mix_scope, rates=rates)
+
     @cached_property
     def site_plan(self) -> DataFrame:
         return self.raw("site_plan")

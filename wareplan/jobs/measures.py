@@ -83,24 +83,31 @@ def site_absenteeism(spark: SparkSession, base: str) -> DataFrame:
     return m.site_absenteeism(Inputs(spark, base).raw("site_targets"))
 
 
-def allocate_volume(spark: SparkSession, base: str, adj: float = 0.0) -> DataFrame:
+def allocate_volume(spark: SparkSession, base: str, adj: float = 0.0, mix_scope: str = "activity",
+                    rates: str = "week") -> DataFrame:
     """Outbound and inbound volume allocated to the activities that handle it."""
-    return s.allocate_volume(Inputs(spark, base).drivers, adj)
+    return s.allocate_volume(Inputs(spark, base).drivers_with(mix_scope, rates), adj)
 
 
-def required_headcount(spark: SparkSession, base: str, hours: float = 40, adj: float = 0.0) -> DataFrame:
-    """Required headcount per site and week at ``hours`` weekly hours."""
-    return s.required_headcount(Inputs(spark, base).drivers, hours, adj)
+def required_headcount(spark: SparkSession, base: str, hours: float = 40, adj: float = 0.0,
+                       mix_scope: str = "activity", rates: str = "week") -> DataFrame:
+    """Required headcount per site and week at ``hours`` weekly hours.
 
+    ``rates="history"`` also covers planned weeks that have no labor rows yet.
+    """
+    return s.required_headcount(Inputs(spark, base).drivers_with(mix_scope, rates), hours, adj)
 
-def headcount_scenarios(spark: SparkSession, base: str) -> DataFrame:
+
+def headcount_scenarios(spark: SparkSession, base: str, mix_scope: str = "activity", rates: str = "week"
+                        ) -> DataFrame:
     """Required headcount under each of the 36 what-if pairs."""
-    return s.headcount_scenarios(Inputs(spark, base).drivers)
+    return s.headcount_scenarios(Inputs(spark, base).drivers_with(mix_scope, rates))
 
 
-def headcount_gap(spark: SparkSession, base: str) -> DataFrame:
+def headcount_gap(spark: SparkSession, base: str, mix_scope: str = "activity", rates: str = "week"
+                  ) -> DataFrame:
     """Required minus current headcount per site and week."""
-    return s.headcount_gap(Inputs(spark, base).drivers)
+    return s.headcount_gap(Inputs(spark, base).drivers_with(mix_scope, rates))
 
 
 def forecast_terminations(spark: SparkSession, base: str) -> DataFrame:
@@ -108,10 +115,11 @@ def forecast_terminations(spark: SparkSession, base: str) -> DataFrame:
     return s.forecast_terminations(Inputs(spark, base).labor_rows)
 
 
-def recruiting_need(spark: SparkSession, base: str) -> DataFrame:
+def recruiting_need(spark: SparkSession, base: str, mix_scope: str = "activity", rates: str = "week"
+                    ) -> DataFrame:
     """Sixty-day recruiting need per site and week."""
     i = Inputs(spark, base)
-    return s.recruiting_need(s.headcount_gap(i.drivers), s.forecast_terminations(i.labor_rows))
+    return s.recruiting_need(s.headcount_gap(i.drivers_with(mix_scope, rates)), s.forecast_terminations(i.labor_rows))
 
 
 def staffing_gap_slice(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import add_nullable, safe_divide, to_whole
@@ -27,29 +27,85 @@ def _pph_or_default(pph: Column, default: float = DEFAULT_PPH) -> Column:
     return F.when(pph.isNull() | (pph == 0), F.lit(default)).otherwise(pph)
 
 
-def activity_drivers(rows: DataFrame, demand: DataFrame, receipts: DataFrame, invoicing: DataFrame
-                     ) -> DataFrame:
-    """Per site, week and activity with labor rows: hours, units, headcount and the volume drivers.
+def activity_drivers(rows: DataFrame, demand: DataFrame, receipts: DataFrame, invoicing: DataFrame,
+                     mix_scope: str = "activity", rates: str = "week") -> DataFrame:
+    """Per site, week and activity: hours, units, headcount, productivity and the volume drivers.
 
     ``ob`` and ``ib`` are the site-week outbound and inbound volumes (null
-    when the fact has no rows), ``ecomm_mix`` the site-week e-commerce share
-    and ``uph_mix`` the activity's own upholstery share, both 0 when undefined.
+    when the fact has no rows), ``ecomm_mix`` the e-commerce share and
+    ``uph_mix`` the upholstery share, both 0 when undefined.
+
+    With ``rates="week"`` (the default) only site-weeks with labor rows get
+    drivers, and every rate is that week's. ``rates="history"`` takes the
+    rates from all history instead: productivity is the plain mean of row
+    PPH, the mixes are shares of all units, headcount is the last reported
+    week's; every site-week with volume or labor rows then gets drivers for
+    each activity the site has ever reported, planned weeks included.
+
+    ``mix_scope="activity"`` (the default) gives each receiving activity its
+    own upholstery share; ``"shared"`` gives both the share of their summed
+    units, so the two inbound allocations add up to the inbound volume.
     """
-    per_activity = rows.groupBy(*SITE_WEEK_ACTIVITY).agg(
-        F.sum("headcount").alias("current_hc"),
-        F.sum("hours_total").alias("hours"),
-        F.sum("units_gross").alias("units"),
-        F.sum("units_uph").alias("units_uph"),
-        safe_divide(F.sum("units_gross"), F.sum("hours_total"), fallback=0.0).alias("pph"),
-        safe_divide(F.sum("units_uph"), F.sum("units_gross"), fallback=0.0).alias("uph_mix"))
+    if rates not in ("week", "history"):
+        raise ValueError(f"rates must be 'week' or 'history', not {rates!r}")
+    if mix_scope not in ("activity", "shared"):
+        raise ValueError(f"mix_scope must be 'activity' or 'shared', not {mix_scope!r}")
     ob = demand.groupBy(*SITE_WEEK).agg(F.sum("qty").cast("double").alias("ob"))
     ib = inbound_rowwise(receipts).withColumnRenamed("ib_volume", "ib")
-    mix = ecomm_mix(invoicing)
-    return (per_activity.join(ob, SITE_WEEK, "left")
-            .join(ib, SITE_WEEK, "left")
-            .join(mix, SITE_WEEK, "left")
-            .withColumn("ecomm_mix", F.coalesce("ecomm_mix", F.lit(0.0)))
-            .withColumn("uph_mix", F.coalesce("uph_mix", F.lit(0.0))))
+    if rates == "week":
+        per_activity = rows.groupBy(*SITE_WEEK_ACTIVITY).agg(
+            F.sum("headcount").alias("current_hc"),
+            F.sum("hours_total").alias("hours"),
+            F.sum("units_gross").alias("units"),
+            F.sum("units_uph").alias("units_uph"),
+            safe_divide(F.sum("units_gross"), F.sum("hours_total"), fallback=0.0).alias("pph"),
+            safe_divide(F.sum("units_uph"), F.sum("units_gross"), fallback=0.0).alias("uph_mix"))
+        drivers = (per_activity.join(ob, SITE_WEEK, "left")
+                   .join(ib, SITE_WEEK, "left")
+                   .join(ecomm_mix(invoicing), SITE_WEEK, "left"))
+    else:
+        drivers = _history_drivers(rows, ob, ib, invoicing)
+    drivers = (drivers.withColumn("ecomm_mix", F.coalesce("ecomm_mix", F.lit(0.0)))
+               .withColumn("uph_mix", F.coalesce("uph_mix", F.lit(0.0))))
+    return _shared_inbound_mix(drivers) if mix_scope == "shared" else drivers
+
+
+def _history_drivers(rows: DataFrame, ob: DataFrame, ib: DataFrame, invoicing: DataFrame) -> DataFrame:
+    """Drivers with all-history rates per site and activity, on every site-week with volume or labor.
+
+    Labor rows are summed per site, activity and week first, then per site
+    and activity (two partial aggregates, no window over raw rows). The
+    profile holds at most one row per planned activity of a site, so joining
+    it to the site-week volumes on site adds a bounded number of rows.
+    """
+    weekly = rows.groupBy(*SITE_WEEK_ACTIVITY).agg(
+        F.sum("headcount").alias("hc"), F.sum("pph").alias("pph_sum"), F.count("pph").alias("pph_n"),
+        F.sum("hours_total").alias("hours"), F.sum("units_gross").alias("units"),
+        F.sum("units_uph").alias("units_uph"))
+    profile = weekly.groupBy("site", "activity").agg(
+        F.max_by("hc", "week").alias("current_hc"),
+        F.sum("hours").alias("hours"), F.sum("units").alias("units"), F.sum("units_uph").alias("units_uph"),
+        F.try_divide(F.sum("pph_sum"), F.sum("pph_n")).alias("pph"),
+        safe_divide(F.sum("units_uph"), F.sum("units"), fallback=0.0).alias("uph_mix"))
+    labor_weeks = weekly.select(*SITE_WEEK).distinct()
+    site_weeks = ob.join(ib, SITE_WEEK, "full_outer").join(labor_weeks, SITE_WEEK, "full_outer")
+    return (site_weeks.join(profile, "site", "inner")
+            .join(ecomm_mix(invoicing, ["site"]), "site", "left")
+            .select(*SITE_WEEK_ACTIVITY, "current_hc", "hours", "units", "units_uph", "pph", "uph_mix",
+                    "ob", "ib", "ecomm_mix"))
+
+
+def _shared_inbound_mix(drivers: DataFrame) -> DataFrame:
+    """One upholstery share for both receiving activities of a site-week: that of their summed units.
+
+    The window spans the few activity rows of one site-week.
+    """
+    inbound = F.col("activity").isin(INBOUND_ACTIVITIES)
+    w = Window.partitionBy(*SITE_WEEK)
+    shared = safe_divide(F.sum(F.when(inbound, F.col("units_uph"))).over(w),
+                         F.sum(F.when(inbound, F.col("units"))).over(w), fallback=0.0)
+    return drivers.withColumn("uph_mix", F.when(inbound, F.coalesce(shared, F.lit(0.0)))
+                              .otherwise(F.col("uph_mix")))
 
 
 def allocated_volume(drivers: DataFrame, adj: float | Column = 0.0) -> Column:
