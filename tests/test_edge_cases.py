@@ -346,3 +346,18 @@ def test_capacity_scenarios_agree_with_flow_totals(spark, data_dir):
     for gaps in by_series.values():
         ordered = [g for _, g in sorted(gaps)]
         assert all(a >= b - 1e-6 for a, b in zip(ordered, ordered[1:]))
+
+
+def test_staffing_measures_group_by_any_keys(spark, data_dir):
+    from wareplan.jobs.inputs import Inputs
+    d = Inputs(spark, f"{data_dir}/sf0.001").drivers
+    weekly = st.required_headcount(d).groupBy("site").agg(F.sum("required_hc").alias("required_hc"))
+    per_site = {r["site"]: r["required_hc"] for r in st.required_headcount(d, by=["site"]).collect()}
+    assert per_site == {r["site"]: pytest.approx(r["required_hc"]) for r in weekly.collect()}
+    gap = st.headcount_gap(d, by=["site", "activity"])
+    assert set(gap.columns) == {"site", "activity", "required_hc", "current_hc", "hc_gap"}
+    scen = st.headcount_scenarios(d, by=["site", "week", "activity"])
+    assert scen.count() == 36 * d.select("site", "week", "activity").distinct().count()
+    need = st.recruiting_need(st.headcount_gap(d, by=["site"]), st.forecast_terminations(
+        Inputs(spark, f"{data_dir}/sf0.001").labor_rows, by=["site"]), by=["site"])
+    assert need.count() == len(per_site)

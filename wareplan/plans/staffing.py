@@ -123,45 +123,54 @@ def allocate_volume(drivers: DataFrame, adj: float = 0.0) -> DataFrame:
     return drivers.select(*SITE_WEEK_ACTIVITY, allocated_volume(drivers, adj).alias("volume"))
 
 
-def required_headcount(drivers: DataFrame, hours: float = 40, adj: float = 0.0) -> DataFrame:
-    """Required headcount per site and week: allocated volume over (PPH x hours), summed over activities.
+def required_headcount(drivers: DataFrame, hours: float = 40, adj: float = 0.0, by: list[str] = SITE_WEEK
+                       ) -> DataFrame:
+    """Required headcount per ``by`` group: allocated volume over (PPH x hours), summed over activities.
 
-    PPH of 0 or null counts as the default 15. Not rounded.
+    PPH of 0 or null counts as the default 15. Not rounded. Grouping without
+    ``week`` adds weeks up, so the result is in person-weeks.
     """
     need = allocated_volume(drivers, adj) / (_pph_or_default(F.col("pph")) * F.lit(float(hours)))
-    return drivers.groupBy(*SITE_WEEK).agg(F.sum(need).alias("required_hc"))
+    return drivers.groupBy(*by).agg(F.sum(need).alias("required_hc"))
 
 
-def headcount_scenarios(drivers: DataFrame, hours=SCENARIO_HOURS, adj_pct=SCENARIO_ADJ_PCT) -> DataFrame:
-    """Required headcount for each what-if pair of weekly hours and forecast adjustment."""
-    scenarios = drivers.select(*SITE_WEEK_ACTIVITY, "ob", "ib", "ecomm_mix", "uph_mix", "pph",
+def headcount_scenarios(drivers: DataFrame, hours=SCENARIO_HOURS, adj_pct=SCENARIO_ADJ_PCT,
+                        by: list[str] = SITE_WEEK) -> DataFrame:
+    """Required headcount per ``by`` group for each what-if pair of weekly hours and forecast adjustment."""
+    keys = list(dict.fromkeys([*SITE_WEEK_ACTIVITY, *by]))
+    scenarios = drivers.select(*keys, "ob", "ib", "ecomm_mix", "uph_mix", "pph",
                                F.explode(scenario_pairs(hours, adj_pct)).alias("p"))
     need = (allocated_volume(scenarios, F.col("p.adj_pct") / 100.0)
             / (_pph_or_default(F.col("pph")) * F.col("p.hours").cast("double")))
-    return (scenarios.groupBy("site", "week", F.col("p.hours").alias("hours"), F.col("p.adj_pct").alias("adj_pct"))
+    return (scenarios.groupBy(*by, F.col("p.hours").alias("hours"), F.col("p.adj_pct").alias("adj_pct"))
             .agg(F.sum(need).alias("required_hc")))
 
 
-def headcount_gap(drivers: DataFrame, hours: float = 40, adj: float = 0.0) -> DataFrame:
-    """Required minus current headcount per site and week; a null requirement counts as 0."""
+def headcount_gap(drivers: DataFrame, hours: float = 40, adj: float = 0.0, by: list[str] = SITE_WEEK
+                  ) -> DataFrame:
+    """Required minus current headcount per ``by`` group; a null requirement counts as 0."""
     need = allocated_volume(drivers, adj) / (_pph_or_default(F.col("pph")) * F.lit(float(hours)))
-    return (drivers.groupBy(*SITE_WEEK).agg(F.sum(need).alias("required_hc"),
+    return (drivers.groupBy(*by).agg(F.sum(need).alias("required_hc"),
                                            F.sum("current_hc").alias("current_hc"))
             .withColumn("hc_gap", F.coalesce("required_hc", F.lit(0.0)) - F.col("current_hc")))
 
 
-def forecast_terminations(rows: DataFrame, rate: float = TURNOVER_RATE) -> DataFrame:
-    """Expected terminations in the next 60 days: floor(HC x rate x 8.57 / 13)."""
-    return (rows.groupBy(*SITE_WEEK).agg(F.sum("headcount").alias("current_hc"))
+def forecast_terminations(rows: DataFrame, rate: float = TURNOVER_RATE, by: list[str] = SITE_WEEK) -> DataFrame:
+    """Expected terminations in the next 60 days per ``by`` group: floor(HC x rate x 8.57 / 13)."""
+    return (rows.groupBy(*by).agg(F.sum("headcount").alias("current_hc"))
             .withColumn("forecast_terms",
                         to_whole(F.col("current_hc") * F.lit(rate) * F.lit(TERMINATION_WEEKS_60_DAYS) / F.lit(13.0),
                                  "floor").cast("long")))
 
 
-def recruiting_need(gap: DataFrame, terms: DataFrame) -> DataFrame:
-    """Sixty-day recruiting need: headcount gap plus expected terminations (open requisitions taken as 0)."""
-    return (gap.select(*SITE_WEEK, "hc_gap")
-            .join(terms.select(*SITE_WEEK, "forecast_terms"), SITE_WEEK, "left")
+def recruiting_need(gap: DataFrame, terms: DataFrame, by: list[str] = SITE_WEEK) -> DataFrame:
+    """Sixty-day recruiting need per ``by`` group: headcount gap plus expected terminations.
+
+    Open requisitions are taken as 0. ``gap`` and ``terms`` must share the grouping.
+    """
+    by = list(by)
+    return (gap.select(*by, "hc_gap")
+            .join(terms.select(*by, "forecast_terms"), by, "left")
             .withColumn("recruiting_need", F.col("hc_gap") + F.coalesce(F.col("forecast_terms"), F.lit(0))))
 
 
