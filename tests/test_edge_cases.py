@@ -361,3 +361,20 @@ def test_staffing_measures_group_by_any_keys(spark, data_dir):
     need = st.recruiting_need(st.headcount_gap(d, by=["site"]), st.forecast_terminations(
         Inputs(spark, f"{data_dir}/sf0.001").labor_rows, by=["site"]), by=["site"])
     assert need.count() == len(per_site)
+
+
+def test_volume_measures_group_by_division(spark, data_dir):
+    from wareplan.jobs.inputs import Inputs
+    from wareplan.plans import measures as ms
+    i = Inputs(spark, f"{data_dir}/sf0.001")
+    by_div = (ms.inbound_volume(i.receipts_fact, ["site", "division", "week"])
+              .groupBy("site", "week").agg(F.sum("ib_volume_no_production").alias("v")))
+    default = {(r["site"], r["week"]): r["ib_volume_no_production"] for r in ms.inbound_volume(i.receipts_fact).collect()}
+    assert {(r["site"], r["week"]): r["v"] for r in by_div.collect()} == \
+        {k: (pytest.approx(v) if v is not None else None) for k, v in default.items()}
+    ratio = ms.flow_ratio(i.demand_fact, i.receipts_fact, by=["site", "division", "week"])
+    assert set(ratio.columns) == {"site", "division", "week", "ob", "ib", "ratio"}
+    with pytest.raises(ValueError):
+        ms.flow_ratio(i.demand_fact, i.receipts_fact, by=["site"])
+    alerts = ot.ot_alert(i.labor_rows, by=["site"])
+    assert alerts.count() == i.labor_rows.select("site").distinct().count()

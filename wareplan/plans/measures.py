@@ -55,20 +55,18 @@ def latest_headcount(rows: DataFrame, by: list[str] = ("site", "activity")) -> D
                                    F.max_by("current_hc", "week").alias("current_hc"))
 
 
-def outbound_by_site_week(demand: DataFrame) -> DataFrame:
-    return demand.groupBy(*SITE_WEEK).agg(F.sum("qty").cast("double").alias("ob_volume"))
-
-
-def outbound_volume(demand: DataFrame, invoicing: DataFrame) -> DataFrame:
-    """Planned outbound pieces beside invoiced units shipped, per site and week."""
-    invoiced = invoicing.groupBy(*SITE_WEEK).agg(
+def outbound_volume(demand: DataFrame, invoicing: DataFrame, by: list[str] = SITE_WEEK) -> DataFrame:
+    """Planned outbound pieces beside invoiced units shipped, per ``by`` group (keys both facts share)."""
+    by = list(by)
+    planned = demand.groupBy(*by).agg(F.sum("qty").cast("double").alias("ob_volume"))
+    invoiced = invoicing.groupBy(*by).agg(
         add_nullable(F.sum("billable_units"), F.sum("ecomm_units")).alias("invoiced_volume"))
-    return drill_across([outbound_by_site_week(demand), invoiced], SITE_WEEK)
+    return drill_across([planned, invoiced], by)
 
 
-def inbound_volume(receipts: DataFrame) -> DataFrame:
-    """Purchase + production + transfer-in pieces per site and week, and the variant without production."""
-    return receipts.groupBy(*SITE_WEEK).agg(
+def inbound_volume(receipts: DataFrame, by: list[str] = SITE_WEEK) -> DataFrame:
+    """Purchase + production + transfer-in pieces per ``by`` group, and the variant without production."""
+    return receipts.groupBy(*by).agg(
         add_nullable(F.sum("po_pcs"), F.sum("production_pcs"), F.sum("transfer_in_pcs")).alias("ib_volume"),
         add_nullable(F.sum("po_pcs"), F.sum("transfer_in_pcs")).alias("ib_volume_no_production"))
 
@@ -93,12 +91,17 @@ def uph_mix(rows: DataFrame, by: list[str] = SITE_WEEK_ACTIVITY) -> DataFrame:
         safe_divide(F.sum("units_uph"), F.sum("units_gross"), fallback=0.0).alias("uph_mix"))
 
 
-def flow_ratio(demand: DataFrame, receipts: DataFrame, offset_weeks: int = 0) -> DataFrame:
-    """Outbound over inbound volume per site and week; inbound taken ``offset_weeks`` later."""
-    ob = demand.groupBy(*SITE_WEEK).agg(F.sum("qty").cast("double").alias("ob"))
-    ib = (inbound_volume(receipts)
-          .select("site", F.date_sub("week", 7 * offset_weeks).alias("week"), F.col("ib_volume").alias("ib")))
-    return drill_across([ob, ib], SITE_WEEK).withColumn("ratio", ratio_or_null("ob", "ib"))
+def flow_ratio(demand: DataFrame, receipts: DataFrame, offset_weeks: int = 0, by: list[str] = SITE_WEEK
+               ) -> DataFrame:
+    """Outbound over inbound volume per ``by`` group (which holds ``week``); inbound taken ``offset_weeks`` later."""
+    by = list(by)
+    if "week" not in by:
+        raise ValueError("flow_ratio groups by week, so 'week' must be in by")
+    ob = demand.groupBy(*by).agg(F.sum("qty").cast("double").alias("ob"))
+    others = [c for c in by if c != "week"]
+    ib = (inbound_volume(receipts, by)
+          .select(*others, F.date_sub("week", 7 * offset_weeks).alias("week"), F.col("ib_volume").alias("ib")))
+    return drill_across([ob, ib], by).withColumn("ratio", ratio_or_null("ob", "ib"))
 
 
 def cost_per_piece(rows: DataFrame, by: list[str] = SITE_WEEK) -> DataFrame:

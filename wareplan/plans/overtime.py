@@ -28,13 +28,14 @@ def ytd_rows(rows: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return rows.where((F.col("week") >= F.lit(dt.date(as_of.year, 1, 1))) & (F.col("week") <= F.lit(as_of)))
 
 
-def ot_alert(rows: DataFrame, limit: float = OT_LIMIT) -> DataFrame:
-    """Site weeks whose OT share is strictly above ``limit``, with a label carrying the rate."""
-    rates = ot_rate(rows)
+def ot_alert(rows: DataFrame, limit: float = OT_LIMIT, by: list[str] = ("site", "week")) -> DataFrame:
+    """Flag ``by`` groups (site weeks by default) whose OT share is strictly above ``limit``, with a label."""
+    by = list(by)
+    rates = ot_rate(rows, by)
     high = F.coalesce(F.col("ot_rate") > F.lit(limit), F.lit(False))
     pct = F.coalesce(format_percent("ot_rate", 1), F.lit(""))
     label = F.concat(F.when(high, F.lit(HIGH_LABEL)).otherwise(F.lit(NORMAL_LABEL)), pct, F.lit(")"))
-    return rates.select("site", "week", "ot_rate", high.alias("high"), label.alias("label"))
+    return rates.select(*by, "ot_rate", high.alias("high"), label.alias("label"))
 
 
 def ot_status(rows: DataFrame, targets: DataFrame, as_of: dt.date = AS_OF, limit: float = OT_LIMIT,
