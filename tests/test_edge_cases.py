@@ -369,7 +369,8 @@ def test_volume_measures_group_by_division(spark, data_dir):
     i = Inputs(spark, f"{data_dir}/sf0.001")
     by_div = (ms.inbound_volume(i.receipts_fact, ["site", "division", "week"])
               .groupBy("site", "week").agg(F.sum("ib_volume_no_production").alias("v")))
-    default = {(r["site"], r["week"]): r["ib_volume_no_production"] for r in ms.inbound_volume(i.receipts_fact).collect()}
+    default = {(r["site"], r["week"]): r["ib_volume_no_production"]
+               for r in ms.inbound_volume(i.receipts_fact).collect()}
     assert {(r["site"], r["week"]): r["v"] for r in by_div.collect()} == \
         {k: (pytest.approx(v) if v is not None else None) for k, v in default.items()}
     ratio = ms.flow_ratio(i.demand_fact, i.receipts_fact, by=["site", "division", "week"])
