@@ -37,7 +37,7 @@ def test_windows_are_partitioned(spark, data_dir):
 
 def test_no_pairwise_joins(spark, data_dir):
     """What-if grids, keyword lists and network totals attach without cartesian or nested-loop joins."""
-    for job in (jm.headcount_scenarios, jp.capacity_scenarios, jp.network_headcount_review, jw.find_metric,
+    for job in (jm.headcount_scenarios, jm.required_headcount_history, jp.capacity_scenarios, jp.network_headcount_review, jw.find_metric,
                 jw.metric_lineage_trace, ja.ot_year_to_date, ja.ot_cost_by_department):
         text = plan_text(job(spark, f"{data_dir}/sf0.001"))
         assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, job.__name__

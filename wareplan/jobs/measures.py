@@ -98,6 +98,15 @@ def required_headcount(spark: SparkSession, base: str, hours: float = 40, adj: f
     return s.required_headcount(Inputs(spark, base).drivers_with(mix_scope, rates), hours, adj)
 
 
+def required_headcount_history(spark: SparkSession, base: str, hours: float = 40) -> DataFrame:
+    """Required headcount per site and week, planned weeks included, from all-history rates.
+
+    Productivity is each activity's mean row PPH over all dates and the
+    mixes are all-history shares, so weeks that have volume but no labor
+    rows yet (the planning horizon) get a requirement.
+    """
+    return s.required_headcount(Inputs(spark, base).drivers_with(rates="history"), hours)
+
 def headcount_scenarios(spark: SparkSession, base: str, mix_scope: str = "activity", rates: str = "week"
                         ) -> DataFrame:
     """Required headcount under each of the 36 what-if pairs."""
@@ -268,6 +277,40 @@ ALLOCATE_VOLUME_SQL = f"WITH {DRIVERS_CTE} SELECT site, week, activity, volume F
 REQUIRED_HEADCOUNT_SQL = f"""WITH {DRIVERS_CTE}
 SELECT site, week, sum(volume / (pph_used * 40)) AS required_hc FROM drivers GROUP BY ALL"""
 
+HISTORY_DRIVERS_CTE = f"""{LABOR_ROWS_CTE}, {DEMAND_FACT_CTE}, {RECEIPTS_FACT_CTE}, {INVOICING_FACT_CTE},
+weekly AS (SELECT site, activity, week, sum(headcount) AS hc FROM labor_rows GROUP BY ALL),
+rates AS (
+  SELECT site, activity, avg(pph) AS pph, max(week) AS last_week,
+         coalesce(CASE WHEN sum(units_gross) IS NULL OR sum(units_gross) = 0 THEN 0.0
+              ELSE sum(units_uph) / sum(units_gross) END, 0.0) AS uph_mix
+  FROM labor_rows GROUP BY ALL),
+profile AS (
+  SELECT r.site, r.activity, r.pph, r.uph_mix, w.hc AS current_hc
+  FROM rates r JOIN weekly w ON w.site = r.site AND w.activity = r.activity AND w.week = r.last_week),
+ob AS (SELECT site, week, sum(qty)::DOUBLE AS ob FROM demand_fact GROUP BY ALL),
+ib AS (SELECT site, week, sum(coalesce(po_pcs, 0) + coalesce(production_pcs, 0) + coalesce(transfer_in_pcs, 0))
+         AS ib FROM receipts_fact GROUP BY ALL),
+site_weeks AS (SELECT site, week FROM ob UNION SELECT site, week FROM ib
+               UNION SELECT DISTINCT site, week FROM labor_rows),
+mix AS (SELECT site,
+  CASE WHEN coalesce(sum(billable_units), 0) + coalesce(sum(ecomm_units), 0) = 0 THEN 0.0
+       ELSE sum(ecomm_units) / (coalesce(sum(billable_units), 0) + coalesce(sum(ecomm_units), 0)) END AS ecomm_mix
+  FROM invoicing_fact GROUP BY ALL),
+drivers AS (
+  SELECT sw.site, sw.week, p.activity, p.current_hc,
+    CASE p.activity WHEN 'shipping' THEN ob.ob * (1 - coalesce(mix.ecomm_mix, 0.0))
+                    WHEN 'ecomm' THEN ob.ob * coalesce(mix.ecomm_mix, 0.0)
+                    WHEN 'uph_receiving' THEN ib.ib * p.uph_mix
+                    WHEN 'cg_receiving' THEN ib.ib * (1 - p.uph_mix) END AS volume,
+    CASE WHEN p.pph IS NULL OR p.pph = 0 THEN 15.0 ELSE p.pph END AS pph_used
+  FROM site_weeks sw JOIN profile p ON p.site = sw.site
+  LEFT JOIN ob ON ob.site = sw.site AND ob.week = sw.week
+  LEFT JOIN ib ON ib.site = sw.site AND ib.week = sw.week
+  LEFT JOIN mix ON mix.site = sw.site)"""
+
+REQUIRED_HEADCOUNT_HISTORY_SQL = f"""WITH {HISTORY_DRIVERS_CTE}
+SELECT site, week, sum(volume / (pph_used * 40)) AS required_hc FROM drivers GROUP BY ALL"""
+
 HEADCOUNT_SCENARIOS_SQL = f"""WITH {DRIVERS_CTE},
 grid AS (SELECT h::BIGINT AS hours, a::BIGINT AS adj_pct
          FROM (SELECT unnest([40, 45, 50, 55]) AS h), (SELECT unnest(range(-20, 25, 5)) AS a))
