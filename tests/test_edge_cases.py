@@ -379,3 +379,20 @@ def test_volume_measures_group_by_division(spark, data_dir):
         ms.flow_ratio(i.demand_fact, i.receipts_fact, by=["site"])
     alerts = ot.ot_alert(i.labor_rows, by=["site"])
     assert alerts.count() == i.labor_rows.select("site").distinct().count()
+
+
+def test_all_load_jobs_agree_across_lookup_sizes(spark, data_dir):
+    from wareplan.jobs.inputs import Inputs
+    from wareplan.plans.forecast import fulfillment_factor_history, plan_revisions
+    folder = f"{data_dir}/odd" if os.path.isdir(f"{data_dir}/odd") else f"{data_dir}/sf0.001"
+    i = Inputs(spark, folder)
+    plan, items, labor = i.raw("supply_plan"), i.raw("item_master"), i.raw("labor_rollups")
+
+    for job in (lambda n: plan_revisions(plan, items, broadcast_rows=n),
+                lambda n: fulfillment_factor_history(plan, items, labor, broadcast_rows=n)):
+        small, large = job(10 ** 9).collect(), job(0).collect()
+        key = lambda r: tuple(str(v) for v in r[:5])
+        assert len(small) == len(large)
+        for a, b in zip(sorted(small, key=key), sorted(large, key=key)):
+            assert tuple(a[:5]) == tuple(b[:5])
+            assert all(x == pytest.approx(y) for x, y in zip(a[5:], b[5:]) if x is not None or y is not None)

@@ -22,11 +22,26 @@ def test_no_python_evaluation_in_staffing_plans(spark, data_dir):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "MapInPandas" not in text
 
 
-def test_demand_is_reduced_per_item_before_the_item_join(spark, data_dir):
-    text = Inputs(spark, f"{data_dir}/sf0.001").demand_fact._jdf.queryExecution().optimizedPlan().toString()
+def test_demand_meets_a_small_item_lookup_by_broadcast_and_sums_map_side(spark, data_dir):
+    text = plan_text(Inputs(spark, f"{data_dir}/sf0.001").demand_fact)
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
+    # One shuffle for the site, week and division totals; none keyed by item.
+    assert "hashpartitioning(item" not in text
+
+
+def test_demand_is_reduced_per_item_before_a_large_item_join(spark, data_dir):
+    from wareplan.plans.facts import demand_totals
+    i = Inputs(spark, f"{data_dir}/sf0.001")
+    totals = demand_totals(i.raw("supply_plan"), i.raw("item_master"), i.raw("item_prices"))
+    small = {tuple(r) for r in totals.collect()}
+    from wareplan.plans import facts
+    kept = facts.plan_scope(facts.latest_snapshot(i.raw("supply_plan")))
+    large = facts.priced_totals(kept, i.raw("item_master"), i.raw("item_prices"), ["site", "week"], broadcast_rows=0)
+    text = large._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.find("Join Inner")
-    agg_after = text.find("Aggregate [item", join_at)
-    assert join_at >= 0 and agg_after > join_at
+    assert join_at >= 0 and text.find("Aggregate [item", join_at) > join_at
+    assert {tuple(r) for r in large.collect()} == small
 
 
 def test_windows_are_partitioned(spark, data_dir):

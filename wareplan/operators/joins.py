@@ -20,6 +20,19 @@ from pyspark.sql import functions as F
 from ..functions.constants import ACTIVITY_FLOWS
 
 
+# Item lookups (one row per item, or per item and price) up to this many rows
+# are broadcast to raw plan rows; about 100 MB at a few dozen bytes a row.
+ITEM_BROADCAST_ROWS = 2_000_000
+
+
+def broadcastable(lookup: DataFrame, max_rows: int = ITEM_BROADCAST_ROWS) -> bool:
+    """Whether ``lookup`` has at most ``max_rows`` rows, so broadcasting it is safe.
+
+    Runs one counting job over the lookup (a dimension table, not a fact).
+    """
+    return lookup.count() <= max_rows
+
+
 def latest_snapshot(df: DataFrame, stamp: str = "snapshot") -> DataFrame:
     """Rows at the table-wide largest non-null ``stamp``, taken before any other filter.
 

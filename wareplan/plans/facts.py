@@ -18,11 +18,16 @@ from ..functions.constants import (ACTIVITIES, AS_OF, CUBES_PER_CONTAINER, CUBES
                                    CUBES_PER_TRUCK_OUT, DEMAND_EXCLUDED_SITES, INVOICE_MIN_YEAR, LABOR_END,
                                    LABOR_SITES, LABOR_START, PLANNED_SITES)
 from ..operators.filters import item_class_condition, member_condition
-from ..operators.joins import latest_snapshot
+from ..operators.joins import ITEM_BROADCAST_ROWS, broadcastable, latest_snapshot
 
 # Quantities and money are summed as decimals so that the order of summation
 # can never move a total across a rounding boundary.
 MONEY = "decimal(28,6)"
+# Plan quantities and prices as exact decimals: six-place operands give an
+# exact twelve-place product; per-item sums stay within 19 digits.
+UNIT = "decimal(18,6)"
+ITEM_SUM = "decimal(19,6)"
+VALUE = "decimal(38,12)"
 
 LABOR_FACT_COLUMNS = [
     "week", "site", "site_name", "department", "department_name", "activity", "hours_regular", "hours_ot",
@@ -80,38 +85,52 @@ def plan_scope(plan: DataFrame, as_of: dt.date = AS_OF, sites: list[str] = PLANN
             .withColumn("site", F.trim("site")))
 
 
-def priced_plan(rows: DataFrame, items: DataFrame, prices: DataFrame, keys: list[str]) -> DataFrame:
-    """Plan quantities per ``keys`` and item, with division and cost value, for sellable items.
+def priced_totals(rows: DataFrame, items: DataFrame, prices: DataFrame, keys: list[str],
+                  broadcast_rows: int = ITEM_BROADCAST_ROWS) -> DataFrame:
+    """Planned quantity and cost value of sellable items per ``keys`` and division.
 
-    Rows are summed per item and ``keys`` *before* meeting the item master
-    and price list, so a popular item never fans out raw rows through the
-    join; with n price rows an item contributes n times, as a row-level join
-    would, and an item without a price keeps its quantity with a null value.
+    Every price row of an item counts, so two prices count the quantity
+    twice; an item without a price adds its quantity and no value. Products
+    are exact (six-decimal operands, twelve-decimal product), as are sums.
+
+    When the item lookup (sellable items with their prices) has at most
+    ``broadcast_rows`` rows it is broadcast to the raw plan rows, which are
+    then summed map-side straight to ``keys`` and division: the shuffle
+    carries one row per group and task, however many items there are. Above
+    the bound, rows are first summed per item and ``keys`` (a popular item
+    then reaches the join as one row per group) and sort-merge joined.
     """
-    per_item = rows.groupBy("item", *keys).agg(F.sum(F.col("qty").cast(MONEY)).alias("qty"))
-    sellable = items.where(F.col("sellable") == "Y").select("item", "division")
-    priced = prices.select("item", F.col("price").cast(MONEY).alias("price"))
-    return (per_item.join(sellable, "item", "inner")
-            .join(priced, "item", "left")
-            .withColumn("value", F.col("qty") * F.col("price")))
-
-
-def demand_lines(plan: DataFrame, items: DataFrame, prices: DataFrame, as_of: dt.date = AS_OF,
-                 sites: list[str] = PLANNED_SITES, excluded: list[str] = DEMAND_EXCLUDED_SITES,
-                 horizon_months: int = 6) -> DataFrame:
-    """Latest-load plan quantities per item, trimmed site and week, with division and cost value."""
+    keys = list(keys)
+    lookup = (items.where(F.col("sellable") == "Y").select("item", "division")
+              .join(prices.select("item", F.col("price").cast(UNIT)), "item", "left"))
+    if broadcastable(lookup, broadcast_rows):
+        lines = (rows.select("item", *keys, F.col("qty").cast(UNIT).alias("qty"))
+                 .join(F.broadcast(lookup), "item", "inner"))
+    else:
+        per_item = (rows.groupBy("item", *keys).agg(F.sum(F.col("qty").cast(UNIT)).alias("qty"))
+                    .withColumn("qty", F.col("qty").cast(ITEM_SUM)))
+        lines = per_item.join(lookup, "item", "inner")
+    return lines.groupBy(*keys, "division").agg(
+        F.sum("qty").cast(MONEY).alias("qty"),
+        F.sum(F.col("qty") * F.col("price")).cast(VALUE).alias("value"))
+
+
+def demand_totals(plan: DataFrame, items: DataFrame, prices: DataFrame, as_of: dt.date = AS_OF,
+                  sites: list[str] = PLANNED_SITES, excluded: list[str] = DEMAND_EXCLUDED_SITES,
+                  horizon_months: int = 6) -> DataFrame:
+    """Latest-load planned quantity and cost value per trimmed site, week and division (unrounded)."""
     kept = plan_scope(latest_snapshot(plan), as_of, sites, excluded, horizon_months)
-    return priced_plan(kept, items, prices, ["site", "week"])
+    return priced_totals(kept, items, prices, ["site", "week"])
 
 
 def demand_fact(plan: DataFrame, items: DataFrame, prices: DataFrame, as_of: dt.date = AS_OF,
                 sites: list[str] = PLANNED_SITES, excluded: list[str] = DEMAND_EXCLUDED_SITES,
                 horizon_months: int = 6) -> DataFrame:
     """Weekly demand by site, week and division from the latest plan load, rounded half to even."""
-    lines = demand_lines(plan, items, prices, as_of, sites, excluded, horizon_months)
-    return (lines.groupBy("site", "week", "division")
-            .agg(to_whole(F.sum("qty"), "half_even").cast("long").alias("qty"),
-                 to_whole(F.sum("value"), "half_even").cast("long").alias("value")))
+    totals = demand_totals(plan, items, prices, as_of, sites, excluded, horizon_months)
+    return totals.select("site", "week", "division",
+                         to_whole(F.col("qty"), "half_even").cast("long").alias("qty"),
+                         to_whole(F.col("value"), "half_even").cast("long").alias("value"))
 
 
 def receipts_fact(raw: DataFrame, sites: list[str] = PLANNED_SITES) -> DataFrame:

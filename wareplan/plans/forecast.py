@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import add_nullable, ratio_or_null, week_ending
 from ..functions.constants import AS_OF, CATEGORY_WEIGHTS, DIVISION_CATEGORIES, PLANNED_SITES
 from ..operators.filters import member_condition
+from ..operators.joins import ITEM_BROADCAST_ROWS, broadcastable
 from ..operators.series import cumulative_average, segmented_roll
 
 
@@ -129,27 +130,33 @@ def space_utilization(space: DataFrame) -> DataFrame:
 
 
 def fulfillment_factor_history(plan: DataFrame, items: DataFrame, raw_labor: DataFrame,
-                               max_lead: int = 26) -> DataFrame:
+                               max_lead: int = 26, broadcast_rows: int = ITEM_BROADCAST_ROWS) -> DataFrame:
     """Fulfillment factors derived from past plan loads and what the shipping floor later moved.
 
-    Planned pieces come from every load: rows are summed per (load, item,
-    site, week) before meeting the item master, then per load week, site,
-    ship week and category. Shipped pieces are the category units on the
+    Planned pieces come from every load, summed per load week, site, ship
+    week and category: when the item categories fit ``broadcast_rows`` they
+    are broadcast to the raw rows and the sums are taken map-side; above it
+    rows are first summed per (load week, item, site, week) and joined. Shipped pieces are the category units on the
     shipping and e-commerce payroll roll-ups of that site and week. The
     factor is shipped over planned at each lead (weeks from load to ship
     week).
     """
     # The lead depends on the load and ship weeks only, so rows outside the
     # lead range are dropped before the first shuffle.
-    planned_items = (plan.where(F.col("snapshot").isNotNull() & F.col("site").isNotNull())
-                     .withColumn("forecast_week", week_ending(F.to_date("snapshot")))
-                     .withColumn("lead", (F.datediff("week", "forecast_week") / 7).cast("int"))
-                     .where((F.col("lead") >= 0) & (F.col("lead") <= max_lead))
-                     .withColumn("site", F.trim("site"))
-                     .groupBy("forecast_week", "lead", "item", "site", "week").agg(F.sum("qty").alias("qty")))
+    rows = (plan.where(F.col("snapshot").isNotNull() & F.col("site").isNotNull())
+            .withColumn("forecast_week", week_ending(F.to_date("snapshot")))
+            .withColumn("lead", (F.datediff("week", "forecast_week") / 7).cast("int"))
+            .where((F.col("lead") >= 0) & (F.col("lead") <= max_lead))
+            .withColumn("site", F.trim("site")))
     categories = items.select("item", category_of("division").alias("category")).where(F.col("category").isNotNull())
-    planned = (planned_items.join(categories, "item", "inner")
-               .groupBy("site", "category", "lead", "forecast_week", "week").agg(F.sum("qty").alias("planned")))
+    grain = ["site", "category", "lead", "forecast_week", "week"]
+    if broadcastable(categories, broadcast_rows):
+        # Raw rows meet the broadcast lookup and are summed map-side to the grain.
+        matched = rows.join(F.broadcast(categories), "item", "inner")
+    else:
+        matched = (rows.groupBy("forecast_week", "lead", "item", "site", "week").agg(F.sum("qty").alias("qty"))
+                   .join(categories, "item", "inner"))
+    planned = matched.groupBy(*grain).agg(F.sum("qty").alias("planned"))
     labor = raw_labor.where(F.trim("activity").isin("shipping", "ecomm")).withColumn("site", F.trim("site"))
     uph = add_nullable("units_uph", "units_impup", all_null="zero")
     cg = add_nullable("units_bed", "units_dom", "units_imp", "units_rta", all_null="zero")
@@ -161,22 +168,28 @@ def fulfillment_factor_history(plan: DataFrame, items: DataFrame, raw_labor: Dat
                     ratio_or_null("shipped", "planned").alias("factor")))
 
 
-def plan_revisions(plan: DataFrame, items: DataFrame, sites: list[str] | None = None) -> DataFrame:
+def plan_revisions(plan: DataFrame, items: DataFrame, sites: list[str] | None = None,
+                   broadcast_rows: int = ITEM_BROADCAST_ROWS) -> DataFrame:
     """How each load revises the planned pieces of a site and ship week.
 
     Per load (snapshot), trimmed site and ship week: planned pieces of
     sellable items, the previous load's figure for the same site and week,
-    and the change. Rows are summed per (load, item, site, week) before the
-    item join, then per (load, site, week); the window runs over the loads
-    of one site and week (a few dozen rows at most).
+    and the change. A sellable-item list within ``broadcast_rows`` is
+    broadcast to the raw rows, which are then summed map-side per (load,
+    site, week); a longer list is met after summing per (load, item, site,
+    week). The window runs over the loads of one site and week (a few dozen
+    rows at most).
     """
     rows = (plan.where(F.col("snapshot").isNotNull())
             .where(member_condition("site", sites or PLANNED_SITES))
             .withColumn("site", F.trim("site")))
-    per_item = rows.groupBy("snapshot", "item", "site", "week").agg(F.sum("qty").alias("qty"))
     sellable = items.where(F.col("sellable") == "Y").select("item")
-    per_load = (per_item.join(sellable, "item", "left_semi")
-                .groupBy("snapshot", "site", "week").agg(F.sum("qty").alias("qty")))
+    if broadcastable(sellable, broadcast_rows):
+        kept = rows.join(F.broadcast(sellable), "item", "left_semi")
+    else:
+        kept = (rows.groupBy("snapshot", "item", "site", "week").agg(F.sum("qty").alias("qty"))
+                .join(sellable, "item", "left_semi"))
+    per_load = kept.groupBy("snapshot", "site", "week").agg(F.sum("qty").alias("qty"))
     w = Window.partitionBy("site", "week").orderBy("snapshot")
     load_week = week_ending(F.to_date("snapshot"))
     return (per_load.withColumn("prev_qty", F.lag("qty").over(w))

@@ -28,14 +28,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import to_whole
 from ..functions.constants import AS_OF, DEMAND_EXCLUDED_SITES, PLANNED_SITES
-from ..plans.facts import plan_scope, priced_plan
+from ..plans.facts import plan_scope, priced_totals
 from ..sources.schemas import SUPPLY_PLAN
 
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("snapshot", T.TimestampNTZType()), T.StructField("site", T.StringType()),
     T.StructField("week", T.DateType()), T.StructField("division", T.StringType()),
-    T.StructField("qty", T.DecimalType(38, 6)), T.StructField("value", T.DecimalType(38, 6)),
+    T.StructField("qty", T.DecimalType(38, 6)), T.StructField("value", T.DecimalType(38, 12)),
     T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
 ])
 COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
@@ -64,10 +64,11 @@ def batch_partials(batch: DataFrame, items: DataFrame, prices: DataFrame, floor_
     rows = batch.where(F.col("snapshot").isNotNull())
     if floor_snapshot is not None:
         rows = rows.where(F.col("snapshot") >= F.lit(floor_snapshot))
-    lines = priced_plan(plan_scope(rows, as_of, sites, excluded, horizon_months), items, prices,
-                        ["snapshot", "site", "week"])
-    return lines.groupBy("snapshot", "site", "week", "division").agg(F.sum("qty").alias("qty"),
-                                                                    F.sum("value").alias("value"))
+    totals = priced_totals(plan_scope(rows, as_of, sites, excluded, horizon_months), items, prices,
+                           ["snapshot", "site", "week"])
+    return totals.select("snapshot", "site", "week", "division",
+                         F.col("qty").cast(PARTIAL_SCHEMA["qty"].dataType),
+                         F.col("value").cast(PARTIAL_SCHEMA["value"].dataType))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, items: DataFrame, prices: DataFrame,
