@@ -41,10 +41,13 @@ def test_enrich_items_prices_and_sellable(spark):
                              {"item": "lower_y", "sellable": "y", "division": "UPH"}])
     price = b.prices(spark, [{"item": "two_prices", "price": 10.0, "currency": "USD"},
                              {"item": "two_prices", "price": 12.0, "currency": "USD"}])
-    rows = enrich_items(plan, master, price).collect()
-    got = sorted((r["item"], r["price"], r["value"]) for r in rows if r["price"] is not None)
-    assert got == [("two_prices", 10.0, 20.0), ("two_prices", 12.0, 24.0)]
-    assert [(r["item"], r["value"]) for r in rows if r["price"] is None] == [("no_price", None)]
+    for broadcast_rows in (100, 0):  # a broadcast lookup, then the salted shuffle join
+        rows = enrich_items(plan, master, price, broadcast_rows=broadcast_rows).collect()
+        got = sorted((r["item"], r["price"], r["value"]) for r in rows if r["price"] is not None)
+        assert got == [("two_prices", 10.0, 20.0), ("two_prices", 12.0, 24.0)]
+        assert [(r["item"], r["value"]) for r in rows if r["price"] is None] == [("no_price", None)]
+        assert sorted(rows[0].asDict()) == sorted(["item", "snapshot", "site", "week", "qty", "division", "price",
+                                                   "value"])
 
 
 def test_demand_fact_equals_row_level_join(spark):

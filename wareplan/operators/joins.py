@@ -83,17 +83,26 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
             .join(salt_small(small, key, hot, buckets), [key, "_salt"], how).drop("_salt"))
 
 
-def enrich_items(plan: DataFrame, items: DataFrame, prices: DataFrame, buckets: int = 32) -> DataFrame:
+def enrich_items(plan: DataFrame, items: DataFrame, prices: DataFrame, buckets: int = 32,
+                 broadcast_rows: int = ITEM_BROADCAST_ROWS) -> DataFrame:
     """Attach division and ``value = qty * price`` to plan rows of sellable items.
 
     Items must be in the master with ``sellable = 'Y'``; every price row of
     an item yields its own output row, and an item without prices keeps one
-    row with null price and value. Plan rows meet the item tables row by
-    row, so very popular items are spread over ``buckets`` tasks: the plan is
-    salted once, both item tables are copied per salt for hot items only, and
-    both joins run on (item, salt), so the second join reuses the first one's
-    partitioning.
+    row with null price and value.
+
+    When the item lookup has at most ``broadcast_rows`` rows it is broadcast,
+    so plan rows are enriched where they are read and no key can be hot.
+    Otherwise plan rows meet the item tables in a shuffle, and very popular
+    items are spread over ``buckets`` tasks: the plan is salted once, both
+    item tables are copied per salt for hot items only, and both joins run
+    on (item, salt), so the second join reuses the first one's partitioning.
     """
+    lookup = (items.where(F.col("sellable") == "Y").select("item", "division")
+              .join(prices.select("item", "price"), "item", "left"))
+    if broadcastable(lookup, broadcast_rows):
+        return (plan.join(F.broadcast(lookup), "item", "inner")
+                .withColumn("value", F.col("qty") * F.col("price")))
     hot = hot_keys(plan, "item")
     sellable = salt_small(items.where(F.col("sellable") == "Y").select("item", "division"), "item", hot, buckets)
     priced = salt_small(prices.select("item", "price"), "item", hot, buckets)
