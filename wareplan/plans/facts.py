@@ -86,7 +86,7 @@ def plan_scope(plan: DataFrame, as_of: dt.date = AS_OF, sites: list[str] = PLANN
 
 
 def priced_totals(rows: DataFrame, items: DataFrame, prices: DataFrame, keys: list[str],
-                  broadcast_rows: int = ITEM_BROADCAST_ROWS) -> DataFrame:
+                  broadcast_rows: int = ITEM_BROADCAST_ROWS, broadcast: bool | None = None) -> DataFrame:
     """Planned quantity and cost value of sellable items per ``keys`` and division.
 
     Every price row of an item counts, so two prices count the quantity
@@ -99,11 +99,15 @@ def priced_totals(rows: DataFrame, items: DataFrame, prices: DataFrame, keys: li
     carries one row per group and task, however many items there are. Above
     the bound, rows are first summed per item and ``keys`` (a popular item
     then reaches the join as one row per group) and sort-merge joined.
+    ``broadcast`` fixes the choice when the caller has already made it
+    (a stream decides once, not in every micro-batch).
     """
     keys = list(keys)
     lookup = (items.where(F.col("sellable") == "Y").select("item", "division")
               .join(prices.select("item", F.col("price").cast(UNIT)), "item", "left"))
-    if broadcastable(lookup, broadcast_rows):
+    if broadcast is None:
+        broadcast = broadcastable(lookup, broadcast_rows)
+    if broadcast:
         lines = (rows.select("item", *keys, F.col("qty").cast(UNIT).alias("qty"))
                  .join(F.broadcast(lookup), "item", "inner"))
     else:
@@ -115,6 +119,12 @@ def priced_totals(rows: DataFrame, items: DataFrame, prices: DataFrame, keys: li
         F.sum(F.col("qty") * F.col("price")).cast(VALUE).alias("value"))
 
 
+def item_lookup_fits(items: DataFrame, prices: DataFrame, max_rows: int = ITEM_BROADCAST_ROWS) -> bool:
+    """Whether the sellable-item and price lookup of ``priced_totals`` is small enough to broadcast."""
+    lookup = items.where(F.col("sellable") == "Y").select("item").join(prices.select("item"), "item", "left")
+    return broadcastable(lookup, max_rows)
+
+
 def demand_totals(plan: DataFrame, items: DataFrame, prices: DataFrame, as_of: dt.date = AS_OF,
                   sites: list[str] = PLANNED_SITES, excluded: list[str] = DEMAND_EXCLUDED_SITES,
                   horizon_months: int = 6) -> DataFrame:

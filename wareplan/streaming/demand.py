@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import to_whole
 from ..functions.constants import AS_OF, DEMAND_EXCLUDED_SITES, PLANNED_SITES
-from ..plans.facts import plan_scope, priced_totals
+from ..plans.facts import item_lookup_fits, plan_scope, priced_totals
 from ..sources.schemas import SUPPLY_PLAN
 
 
@@ -59,20 +59,20 @@ def commits(spark: SparkSession, state: str) -> DataFrame:
 
 def batch_partials(batch: DataFrame, items: DataFrame, prices: DataFrame, floor_snapshot=None,
                    as_of: dt.date = AS_OF, sites=PLANNED_SITES, excluded=DEMAND_EXCLUDED_SITES,
-                   horizon_months: int = 6) -> DataFrame:
+                   horizon_months: int = 6, broadcast: bool | None = None) -> DataFrame:
     """Partial quantity and value sums per snapshot, site, week and division for one batch of plan rows."""
     rows = batch.where(F.col("snapshot").isNotNull())
     if floor_snapshot is not None:
         rows = rows.where(F.col("snapshot") >= F.lit(floor_snapshot))
     totals = priced_totals(plan_scope(rows, as_of, sites, excluded, horizon_months), items, prices,
-                           ["snapshot", "site", "week"])
+                           ["snapshot", "site", "week"], broadcast=broadcast)
     return totals.select("snapshot", "site", "week", "division",
                          F.col("qty").cast(PARTIAL_SCHEMA["qty"].dataType),
                          F.col("value").cast(PARTIAL_SCHEMA["value"].dataType))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, items: DataFrame, prices: DataFrame,
-                state: str) -> None:
+                state: str, broadcast: bool | None = None) -> None:
     """Record one micro-batch: its partial sums in a fresh attempt folder, then a commit row."""
     partials_path, commits_path = _paths(state)
     done = commits(spark, state)
@@ -81,7 +81,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, items: Dat
     floor = done.agg(F.max("max_snapshot")).first()[0]
     attempt = "a" + uuid.uuid4().hex
     batch_max = batch.agg(F.max("snapshot")).first()[0]
-    (batch_partials(batch, items, prices, floor)
+    (batch_partials(batch, items, prices, floor, broadcast=broadcast)
      .write.mode("errorifexists").parquet(f"{partials_path}/batch_id={batch_id}/attempt={attempt}"))
     (spark.createDataFrame([(int(batch_id), attempt, batch_max)], COMMIT_SCHEMA)
      .coalesce(1).write.mode("append").parquet(commits_path))
@@ -106,8 +106,10 @@ def start_demand_stream(spark: SparkSession, landing: str, items: DataFrame, pri
     """Start the stream from ``landing`` (Parquet plan files); progress is checkpointed at ``checkpoint``."""
     stream = (spark.readStream.schema(SUPPLY_PLAN).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
+    # The item tables are static, so the join path is chosen once for the whole stream.
+    broadcast = item_lookup_fits(items, prices)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, items, prices, state)))
+              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, items, prices, state, broadcast)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
