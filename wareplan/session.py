@@ -28,21 +28,25 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wareplan",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "wareplan",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's settings.
 
-    On a cluster, set ``shuffle_partitions`` to two to three times the total
-    executor cores (adaptive execution coalesces what is not needed).
+    ``shuffle_partitions`` defaults to three times the session's default
+    parallelism (its total executor cores), so every core has work in the
+    largest shuffles; adaptive execution coalesces what is not needed.
     """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if shuffle_partitions is None and "spark.sql.shuffle.partitions" not in conf:
+        spark.conf.set("spark.sql.shuffle.partitions", str(3 * spark.sparkContext.defaultParallelism))
     return spark
 
 
