@@ -67,3 +67,41 @@ def test_inbound_offset_shifts_weeks(spark):
     same = {r["week"]: r["ratio"] for r in m.flow_ratio(demand, rec, 0).collect()}
     shifted = {r["week"]: r["ratio"] for r in m.flow_ratio(demand, rec, 1).collect()}
     assert same[week(0)] is None and shifted[week(0)] == pytest.approx(2.0)
+
+
+PLAN_ROW = hs.tuples(hs.sampled_from(["a", "b", "c", "d"]), hs.sampled_from(["1", " 1", "15"]),
+                     hs.integers(0, 2), optional(hs.decimals(-500, 5000, places=2, allow_nan=False)))
+PRICE_ROW = hs.tuples(hs.sampled_from(["a", "b", "c"]), optional(hs.decimals(0, 300, places=3, allow_nan=False)))
+
+
+@settings(max_examples=8, deadline=None)
+@given(hs.lists(PLAN_ROW, min_size=1, max_size=25), hs.lists(PRICE_ROW, max_size=5))
+def test_priced_totals_match_exact_arithmetic_on_both_join_paths(spark, plan_rows, price_rows):
+    from decimal import Decimal
+
+    from wareplan.plans.facts import plan_scope, priced_totals
+    sellable = {"a": "UPH", "b": "DOM_CG", "d": "UPH"}  # item c is not sellable
+    items = b.items(spark, [{"item": i, "sellable": "Y" if i in sellable else "N",
+                             "division": sellable.get(i, "UPH")} for i in "abcd"])
+    prices = b.prices(spark, [{"item": i, "price": float(p) if p is not None else None, "currency": "USD"}
+                              for i, p in price_rows])
+    plan = b.supply(spark, [{"snapshot": None, "item": i, "site": s, "week": week(w),
+                             "qty": float(q) if q is not None else None} for i, s, w, q in plan_rows])
+    rows = plan_scope(plan, AS_OF)
+    expected = {}
+    for i, s, w, q in plan_rows:
+        if i not in sellable:
+            continue
+        key = (s.strip(), week(w), sellable[i])
+        qty, value = expected.get(key, (None, None))
+        matches = [Decimal(str(float(p))) if p is not None else None for pi, p in price_rows if pi == i] or [None]
+        for p in matches:
+            if q is not None:
+                qty = (qty or 0) + Decimal(str(float(q)))
+                if p is not None:
+                    value = (value or 0) + Decimal(str(float(q))) * p
+        expected[key] = (qty, value)
+    for broadcast in (True, False):
+        got = {(r["site"], r["week"], r["division"]): (r["qty"], r["value"])
+               for r in priced_totals(rows, items, prices, ["site", "week"], broadcast=broadcast).collect()}
+        assert got == expected
