@@ -292,15 +292,18 @@ def test_small_operators(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    from wareplan.operators.joins import salted_join
+    from wareplan.operators.joins import hot_keys, salted_join
     big = spark.createDataFrame([(("hot" if i % 2 else f"k{i % 13}"), i, i % 3) for i in range(400)] + [(None, 1, 1)],
                                 "key string, v int, w int")
     small = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("k1", "z"), ("k4", None), ("other", "q")],
                                   "key string, label string")
     for how in ("inner", "left"):
-        salted = sorted((tuple(r) for r in salted_join(big, small, "key", how, buckets=8, share=0.1).collect()), key=str)
         plain = sorted((tuple(r) for r in big.join(small, "key", how).collect()), key=str)
-        assert salted == plain
+        for rows_per_bucket in (1_000_000, 30, 1):  # 2 buckets, 7 buckets, capped at 8
+            joined = salted_join(big, small, "key", how, buckets=8, share=0.1, rows_per_bucket=rows_per_bucket)
+            assert sorted((tuple(r) for r in joined.collect()), key=str) == plain
+    counts = {r["key"]: r["_buckets"] for r in hot_keys(big, "key", 0.1, rows_per_bucket=30, max_buckets=8).collect()}
+    assert counts == {"hot": 7}
 
 
 def test_command_line_lists_every_job():

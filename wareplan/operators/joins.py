@@ -4,10 +4,11 @@ Facts are always aggregated to the grain they share before they meet (drill
 across), so no join ever multiplies raw fact rows. Dimension tables are
 joined without a forced broadcast: adaptive execution broadcasts them when
 their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-falls back to a sort-merge join otherwise. The only explicit broadcast is
-the list of hot keys, which holds at most ``1 / share`` keys by construction.
+falls back to a sort-merge join otherwise. Explicit broadcasts are the list
+of hot keys, which holds at most ``1 / share`` keys by construction, and
+item lookups after a row count shows they fit (``broadcastable``).
 Row-level joins against item tables salt those hot keys (``salted_join``), so
-a key holding a third of all rows is spread over many tasks.
+a key holding a third of all rows is spread over many tasks, more as it grows.
 """
 
 from __future__ import annotations
@@ -43,48 +44,67 @@ def latest_snapshot(df: DataFrame, stamp: str = "snapshot") -> DataFrame:
     return df.where(F.col(stamp) == latest)
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
-    """Keys holding more than ``share`` of ``df``'s rows.
+# Salting targets about this many rows of a hot key per task, with at most
+# MAX_SALT tasks per key.
+ROWS_PER_SALT = 2_000_000
+MAX_SALT = 1024
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.001, rows_per_bucket: int = ROWS_PER_SALT,
+             max_buckets: int = MAX_SALT) -> DataFrame:
+    """Keys holding more than ``share`` of ``df``'s rows, each with its number of salt buckets.
 
     There can be at most ``1 / share`` such keys, so the result is bounded
     (1,000 keys at the default) whatever the data size, and is safe to
-    broadcast. Counting is one partial aggregate per task.
+    broadcast. A key gets ``ceil(rows / rows_per_bucket)`` buckets, at least
+    2 and at most ``max_buckets``, so the work per task stays near
+    ``rows_per_bucket`` rows however large the key grows. Counting is one
+    partial aggregate per task.
     """
     total = df.select(F.count(F.lit(1))).scalar()
+    buckets = F.least(F.lit(max_buckets), F.greatest(F.lit(2), F.ceil(F.col("_rows") / F.lit(rows_per_bucket))))
     return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > total * F.lit(share)).select(key))
+            .where(F.col("_rows") > total * F.lit(share))
+            .select(key, buckets.cast("int").alias("_buckets")))
 
 
-def salt_big(big: DataFrame, key: str, hot: DataFrame, buckets: int) -> DataFrame:
-    """Add ``_salt``: a row hash modulo ``buckets`` for hot keys, 0 for the rest."""
-    flagged = big.join(F.broadcast(hot.select(key).withColumn("_hot", F.lit(True))), key, "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*big.columns), F.lit(buckets))).otherwise(F.lit(0))
-    return flagged.withColumn("_salt", salt.cast("int")).drop("_hot")
-
-
-def salt_small(small: DataFrame, key: str, hot: DataFrame, buckets: int) -> DataFrame:
-    """Copy rows of hot keys once per salt value (0 .. buckets-1); other rows once with salt 0."""
-    flagged = small.join(F.broadcast(hot.select(key).withColumn("_hot", F.lit(True))), key, "left")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return flagged.withColumn("_salt", F.explode(copies)).drop("_hot")
+def salt_big(big: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add ``_salt``: a row hash modulo the key's bucket count for hot keys, 0 for the rest.
 
+    The hash covers the whole row, so a retried task gives every row the
+    same salt again.
+    """
+    flagged = big.join(F.broadcast(hot.select(key, "_buckets")), key, "left")
+    salt = F.when(F.col("_buckets").isNotNull(), F.pmod(F.xxhash64(*big.columns), F.col("_buckets")))
+    return flagged.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int")).drop("_buckets")
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", buckets: int = 32,
-                share: float = 0.001, hot: DataFrame | None = None) -> DataFrame:
-    """Equi-join on ``key`` that spreads hot keys of ``big`` over ``buckets`` tasks.
 
-    Rows of ``big`` whose key is hot (see ``hot_keys``) get a salt from a
-    hash of the whole row; the matching rows of ``small`` are copied once per
-    salt. Cold keys keep salt 0 and are copied once, so ``small`` grows by
-    at most ``buckets`` rows per hot key. ``how`` is ``inner`` or ``left``.
+def salt_small(small: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Copy rows of hot keys once per salt value (0 .. buckets-1); other rows once with salt 0."""
+    flagged = small.join(F.broadcast(hot.select(key, "_buckets")), key, "left")
+    copies = F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1)).otherwise(
+        F.array(F.lit(0)))
+    return flagged.withColumn("_salt", F.explode(copies)).drop("_buckets")
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", buckets: int = MAX_SALT,
+                share: float = 0.001, hot: DataFrame | None = None, rows_per_bucket: int = ROWS_PER_SALT
+                ) -> DataFrame:
+    """Equi-join on ``key`` that spreads hot keys of ``big`` over several tasks each.
+
+    Rows of ``big`` whose key is hot (see ``hot_keys``; at most ``buckets``
+    salt values per key) get a salt from a hash of the whole row; the
+    matching rows of ``small`` are copied once per salt. Cold keys keep salt
+    0 and are copied once, so ``small`` grows by at most ``buckets`` rows per
+    hot key. ``how`` is ``inner`` or ``left``.
     """
-    hot = hot if hot is not None else hot_keys(big, key, share)
-    return (salt_big(big, key, hot, buckets)
-            .join(salt_small(small, key, hot, buckets), [key, "_salt"], how).drop("_salt"))
+    hot = hot if hot is not None else hot_keys(big, key, share, rows_per_bucket, buckets)
+    return (salt_big(big, key, hot)
+            .join(salt_small(small, key, hot), [key, "_salt"], how).drop("_salt"))
 
 
-def enrich_items(plan: DataFrame, items: DataFrame, prices: DataFrame, buckets: int = 32,
-                 broadcast_rows: int = ITEM_BROADCAST_ROWS) -> DataFrame:
+def enrich_items(plan: DataFrame, items: DataFrame, prices: DataFrame, buckets: int = MAX_SALT,
+                 broadcast_rows: int = ITEM_BROADCAST_ROWS, rows_per_bucket: int = ROWS_PER_SALT) -> DataFrame:
     """Attach division and ``value = qty * price`` to plan rows of sellable items.
 
     Items must be in the master with ``sellable = 'Y'``; every price row of
@@ -94,19 +114,20 @@ def enrich_items(plan: DataFrame, items: DataFrame, prices: DataFrame, buckets:
     When the item lookup has at most ``broadcast_rows`` rows it is broadcast,
     so plan rows are enriched where they are read and no key can be hot.
     Otherwise plan rows meet the item tables in a shuffle, and very popular
-    items are spread over ``buckets`` tasks: the plan is salted once, both
-    item tables are copied per salt for hot items only, and both joins run
-    on (item, salt), so the second join reuses the first one's partitioning.
+    items are spread over up to ``buckets`` tasks each, about
+    ``rows_per_bucket`` rows per task: the plan is salted once, both item
+    tables are copied per salt for hot items only, and both joins run on
+    (item, salt), so the second join reuses the first one's partitioning.
     """
     lookup = (items.where(F.col("sellable") == "Y").select("item", "division")
               .join(prices.select("item", "price"), "item", "left"))
     if broadcastable(lookup, broadcast_rows):
         return (plan.join(F.broadcast(lookup), "item", "inner")
                 .withColumn("value", F.col("qty") * F.col("price")))
-    hot = hot_keys(plan, "item")
-    sellable = salt_small(items.where(F.col("sellable") == "Y").select("item", "division"), "item", hot, buckets)
-    priced = salt_small(prices.select("item", "price"), "item", hot, buckets)
-    salted = salt_big(plan, "item", hot, buckets)
+    hot = hot_keys(plan, "item", rows_per_bucket=rows_per_bucket, max_buckets=buckets)
+    sellable = salt_small(items.where(F.col("sellable") == "Y").select("item", "division"), "item", hot)
+    priced = salt_small(prices.select("item", "price"), "item", hot)
+    salted = salt_big(plan, "item", hot)
     return (salted.join(sellable, ["item", "_salt"], "inner")
             .join(priced, ["item", "_salt"], "left")
             .drop("_salt")
