@@ -95,3 +95,22 @@ def test_replayed_and_stopped_batches_leave_the_fact_unchanged(spark):
     batch_partials(batch, items, prices).write.parquet(f"{state}/partials/batch_id=1/attempt=astopped")
     assert sorted(tuple(r) for r in current_fact(spark, state).collect()) == first
     assert first == sorted(tuple(r) for r in demand_fact(batch, items, prices).collect())
+
+
+def test_merge_rewrites_only_the_months_a_batch_touches(spark):
+    store = tempfile.mkdtemp(prefix="store-")
+
+    def rows(day: dt.datetime, n: int, offset: int):
+        return [{"invoice_no": offset + k, "invoice_date": day, "fiscal_week": week(0), "warehouse": "17",
+                 "other_total_invoice": 5.0, "other_qty_shipped": 1.0} for k in range(n)]
+
+    jan, mar = dt.datetime(2026, 1, 10, 9), dt.datetime(2026, 3, 12, 9)
+    first, second = rows(jan, 3, 0) + rows(mar, 2, 10), rows(mar, 4, 20)
+    assert merge.merge_batch(spark, store, b.invoices(spark, first), "first")
+    assert merge.merge_batch(spark, store, b.invoices(spark, second), "second")
+    log = merge._committed(spark, store)
+    assert [list(e["months"]) for e in log] == [["2026-01", "2026-03"], ["2026-03"]]
+    paths = merge._month_paths(log)
+    assert paths == [f"{log[0]['version']}/month=2026-01", f"{log[1]['version']}/month=2026-03"]
+    got = sorted(tuple(r) for r in merge.read_fact(spark, store).collect())
+    assert got == sorted(tuple(r) for r in invoicing_fact(b.invoices(spark, first + second)).collect())

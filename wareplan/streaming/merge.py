@@ -1,22 +1,26 @@
 """Merging batches of invoice lines into the stored invoicing fact.
 
-The store is a folder holding one version of the fact per merged batch and a
-commit log. Merging a batch:
+The store is a folder of fact versions and a commit log. The fact is stored
+partitioned by invoice month, and a version holds only the months its batch
+touched. Merging a batch:
 
 1. skips the batch when the log already lists it (a re-run changes nothing);
-2. sums the batch to the fact's key (invoice day, fiscal week, site);
-3. full-outer joins those sums with the latest committed version, adding
-   measures with null-aware addition (a key's row is replaced, never
-   appended twice), and writes the result as a new version in a fresh
-   folder for this attempt;
-4. appends the batch and its version folder to the commit log, which is the
-   commit point.
-
-A stop anywhere before step 4 leaves the previous version current, and
-re-running the batch redoes steps 2-4 in a new attempt folder; the stopped
-attempt stays behind unread. Nothing is overwritten or deleted. Each version
-is read back from its files, so plans never grow with the number of merged
-batches.
+2. sums the batch to the fact's key (invoice day, fiscal week, site) and
+   finds the months it touches (a calendar-bounded list);
+3. for those months only, full-outer joins the sums with the latest
+   committed rows, adding measures with null-aware addition (a key's row is
+   replaced, never appended twice), and writes the result as a new version
+   in a fresh folder for this attempt;
+4. appends the batch, its version folder and its months to the commit log,
+   which is the commit point.
+
+The current fact is, for every month, that month's folder in the latest
+committed version that holds it, so a batch costs work in proportion to the
+months it touches, not to the whole history. A stop anywhere before step 4
+leaves the previous versions current, and re-running the batch redoes steps
+2-4 in a new attempt folder; the stopped attempt stays behind unread.
+Nothing is overwritten or deleted, and every read goes to files, so plans
+never grow with the number of merged batches.
 
 ``merge_stream`` runs the same merge for each micro-batch of a Structured
 Streaming source.
@@ -40,7 +44,9 @@ FACT_SCHEMA = T.StructType([
     *[T.StructField(c, T.DoubleType()) for c in INVOICE_MEASURES],
 ])
 LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("version", T.StringType()),
-                           T.StructField("seq", T.LongType())])
+                           T.StructField("seq", T.LongType()),
+                           T.StructField("months", T.ArrayType(T.StringType()))])
+MONTH = "month"
 
 
 def _log_path(store: str) -> str:
@@ -66,15 +72,30 @@ def _committed(spark: SparkSession, store: str) -> list:
     return sorted(commit_log(spark, store).collect(), key=lambda r: r["seq"])
 
 
-def _read_version(spark: SparkSession, committed: list) -> DataFrame:
-    if not committed:
+def _month_of(date_col: str = "invoice_date"):
+    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("none"))
+
+
+def _month_paths(committed: list, months=None) -> list[str]:
+    """Folders of the latest committed rows of each month (of ``months``, or of all)."""
+    latest = {}
+    for entry in committed:
+        for month in entry["months"] or []:
+            latest[month] = entry["version"]
+    wanted = latest if months is None else {m: v for m, v in latest.items() if m in set(months)}
+    return [f"{version}/{MONTH}={month}" for month, version in sorted(wanted.items())]
+
+
+def _read_months(spark: SparkSession, committed: list, months=None) -> DataFrame:
+    paths = _month_paths(committed, months)
+    if not paths:
         return spark.createDataFrame([], FACT_SCHEMA)
-    return spark.read.schema(FACT_SCHEMA).parquet(committed[-1]["version"])
+    return spark.read.schema(FACT_SCHEMA).parquet(*paths)
 
 
 def current_version(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed version of the fact (empty before the first merge)."""
-    return _read_version(spark, _committed(spark, store))
+    """The fact as of the last committed merge (empty before the first merge)."""
+    return _read_months(spark, _committed(spark, store))
 
 
 def _null_aware_add(a, b):
@@ -88,15 +109,17 @@ def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str
     if any(r["batch_id"] == batch_id for r in committed):
         return False
     seq = (committed[-1]["seq"] if committed else 0) + 1
-    current = _read_version(spark, committed)
     incoming = invoicing_fact(lines)
+    # The months a batch touches are bounded by the calendar, not by its size.
+    months = sorted(r[0] for r in incoming.select(_month_of().alias(MONTH)).distinct().collect())
+    current = _read_months(spark, committed, months)
     old = current.select(*KEYS, *[F.col(c).alias(f"old_{c}") for c in INVOICE_MEASURES])
     new = incoming.select(*KEYS, *[F.col(c).alias(f"new_{c}") for c in INVOICE_MEASURES])
     merged = old.join(new, KEYS, "full_outer").select(
         *KEYS, *[_null_aware_add(F.col(f"old_{c}"), F.col(f"new_{c}")).alias(c) for c in INVOICE_MEASURES])
     version = _version_path(store, batch_id, "a" + uuid.uuid4().hex)
-    merged.write.mode("errorifexists").parquet(version)
-    entry = spark.createDataFrame([(batch_id, version, seq)], LOG_SCHEMA)
+    merged.withColumn(MONTH, _month_of()).write.mode("errorifexists").partitionBy(MONTH).parquet(version)
+    entry = spark.createDataFrame([(batch_id, version, seq, months)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(store))
     return True
 
