@@ -83,7 +83,7 @@ def test_merge_stream_matches_batch_fact(spark):
 
 
 def test_replayed_and_stopped_batches_leave_the_fact_unchanged(spark):
-    from wareplan.streaming.demand import apply_batch, batch_partials, current_fact
+    from wareplan.streaming.demand import apply_batch, batch_partials, current_fact, write_partials
     state = tempfile.mkdtemp(prefix="state-")
     items = b.items(spark, [{"item": f"i{k}", "sellable": "Y", "division": "DOM_CG"} for k in range(4)])
     prices = b.prices(spark, [{"item": "i2", "price": 4.0, "currency": "USD"}])
@@ -92,7 +92,7 @@ def test_replayed_and_stopped_batches_leave_the_fact_unchanged(spark):
     first = sorted(tuple(r) for r in current_fact(spark, state).collect())
     apply_batch(spark, batch, 0, items, prices, state)
     # A run stopped after writing its sums but before committing them.
-    batch_partials(batch, items, prices).write.parquet(f"{state}/partials/batch_id=1/attempt=astopped")
+    write_partials(batch_partials(batch, items, prices), state, 1, "astopped")
     assert sorted(tuple(r) for r in current_fact(spark, state).collect()) == first
     assert first == sorted(tuple(r) for r in demand_fact(batch, items, prices).collect())
 

@@ -11,6 +11,10 @@ when the stream replays it after a restart, so nothing is counted twice;
 the stream's checkpoint makes sure nothing is lost. Nothing is overwritten
 or deleted: an attempt cut short by a stop stays behind, unread.
 
+Partials are stored one folder per load, and the fact reads only the folders
+of the largest snapshot committed (taken from the small commit table), so
+older loads cost nothing however many have streamed in.
+
 The fact is the sum of the stored partials of the largest snapshot seen, so
 rows of older loads that arrive late never enter it, and a newer load
 replaces the previous one as soon as its first rows arrive.
@@ -37,7 +41,12 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("week", T.DateType()), T.StructField("division", T.StringType()),
     T.StructField("qty", T.DecimalType(38, 6)), T.StructField("value", T.DecimalType(38, 12)),
     T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
+    T.StructField("load", T.StringType()),
 ])
+# Partials are stored per load (snapshot) so reading the latest load skips
+# the folders of every older one.
+LOAD_PATTERN = "yyyyMMdd'T'HHmmssSSSSSS"
+LOAD_FORMAT = "%Y%m%dT%H%M%S%f"
 COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
                               T.StructField("max_snapshot", T.TimestampNTZType())])
 
@@ -71,18 +80,25 @@ def batch_partials(batch: DataFrame, items: DataFrame, prices: DataFrame, floor_
                          F.col("value").cast(PARTIAL_SCHEMA["value"].dataType))
 
 
+def write_partials(partials: DataFrame, state: str, batch_id: int, attempt: str) -> None:
+    """Write one attempt's partial sums, one folder per load, under ``state``; never overwrites."""
+    partials_path, _ = _paths(state)
+    (partials.withColumn("load", F.date_format("snapshot", LOAD_PATTERN))
+     .write.mode("errorifexists").partitionBy("load")
+     .parquet(f"{partials_path}/batch_id={batch_id}/attempt={attempt}"))
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, items: DataFrame, prices: DataFrame,
                 state: str, broadcast: bool | None = None) -> None:
     """Record one micro-batch: its partial sums in a fresh attempt folder, then a commit row."""
-    partials_path, commits_path = _paths(state)
+    _, commits_path = _paths(state)
     done = commits(spark, state)
     if not done.where(F.col("batch_id") == batch_id).isEmpty():
         return
     floor = done.agg(F.max("max_snapshot")).first()[0]
     attempt = "a" + uuid.uuid4().hex
     batch_max = batch.agg(F.max("snapshot")).first()[0]
-    (batch_partials(batch, items, prices, floor, broadcast=broadcast)
-     .write.mode("errorifexists").parquet(f"{partials_path}/batch_id={batch_id}/attempt={attempt}"))
+    write_partials(batch_partials(batch, items, prices, floor, broadcast=broadcast), state, batch_id, attempt)
     (spark.createDataFrame([(int(batch_id), attempt, batch_max)], COMMIT_SCHEMA)
      .coalesce(1).write.mode("append").parquet(commits_path))
 
@@ -91,10 +107,14 @@ def current_fact(spark: SparkSession, state: str) -> DataFrame:
     """The demand fact from the committed partials: the largest snapshot seen, summed and rounded."""
     partials_path, _ = _paths(state)
     done = commits(spark, state)
-    latest = done.select(F.max("max_snapshot")).scalar()
-    partials = (spark.read.schema(PARTIAL_SCHEMA).parquet(partials_path)
-                .join(done.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
-                .where(F.col("snapshot") == latest))
+    # One value from the commit table (one row per micro-batch).
+    latest = done.agg(F.max("max_snapshot")).first()[0]
+    if latest is None:
+        partials = spark.createDataFrame([], PARTIAL_SCHEMA)
+    else:
+        partials = (spark.read.schema(PARTIAL_SCHEMA).parquet(partials_path)
+                    .where((F.col("load") == latest.strftime(LOAD_FORMAT)) & (F.col("snapshot") == F.lit(latest)))
+                    .join(done.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi"))
     return partials.groupBy("site", "week", "division").agg(
         to_whole(F.sum("qty"), "half_even").cast("long").alias("qty"),
         to_whole(F.sum("value"), "half_even").cast("long").alias("value"))
