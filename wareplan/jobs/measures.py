@@ -8,7 +8,6 @@ the same results in SQL over the raw tables for the test suite.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans import measures as m
 from ..plans import staffing as s
