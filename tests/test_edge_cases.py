@@ -402,3 +402,10 @@ def test_all_load_jobs_agree_across_lookup_sizes(spark, data_dir):
         for a, b in zip(sorted(small, key=key), sorted(large, key=key)):
             assert tuple(a[:5]) == tuple(b[:5])
             assert all(x == pytest.approx(y) for x, y in zip(a[5:], b[5:]) if x is not None or y is not None)
+
+
+def test_session_keeps_a_chosen_shuffle_partition_count(spark):
+    from wareplan.session import build_session
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert build_session("local[4]") is spark
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

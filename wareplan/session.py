@@ -34,7 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
 
     ``shuffle_partitions`` defaults to three times the session's default
     parallelism (its total executor cores), so every core has work in the
-    largest shuffles; adaptive execution coalesces what is not needed.
+    largest shuffles; adaptive execution coalesces what is not needed. A
+    value already chosen for the session is kept.
     """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
@@ -45,8 +46,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if shuffle_partitions is None and "spark.sql.shuffle.partitions" not in conf:
-        spark.conf.set("spark.sql.shuffle.partitions", str(3 * spark.sparkContext.defaultParallelism))
+    key = "spark.sql.shuffle.partitions"
+    chosen = key in conf or spark.sparkContext.getConf().contains(key) or spark.conf.get(key) != "200"
+    if not chosen:
+        # Nobody chose a value (Spark's built-in 200 is still in place), so size it to the cluster.
+        spark.conf.set(key, str(3 * spark.sparkContext.defaultParallelism))
     return spark
 
 
