@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .byte_bpe import round_trip
 from .fingerprints import fingerprint_edits
+from .jaccard_join import similar_components
 from .packing import pack_documents
 from .pii import replace_personal_data
 from .toxicity import score_toxicity
@@ -66,3 +67,8 @@ def documents_without_personal_data(spark: SparkSession, base: str) -> DataFrame
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled ones."""
     return score_toxicity(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The component of every document under links of 90 % common three-word shingles."""
+    return similar_components(read_table(spark, base, "documents"), shingle_words=3, percent=90)
