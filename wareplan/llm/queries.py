@@ -18,6 +18,7 @@ from .fingerprints import fingerprint_edits
 from .jaccard_join import similar_components
 from .packing import pack_documents
 from .pii import replace_personal_data
+from .substring_dedup import remove_repeats
 from .toxicity import score_toxicity
 from .url_filter import judge_urls
 from .vector_search import search
@@ -72,3 +73,8 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """The component of every document under links of 90 % common three-word shingles."""
     return similar_components(read_table(spark, base, "documents"), shingle_words=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    return remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
