@@ -67,7 +67,8 @@ def documents_without_personal_data(spark: SparkSession, base: str) -> DataFrame
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled ones."""
-    return score_toxicity(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return score_toxicity(docs, read_table(spark, base, "labels")).drop("text")
 
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,9 @@ MAX_FILTER_BITS = 1 << 29
 
 
 def _powers(base: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return np.cumprod(np.concatenate([[1], np.full(BLOCK + 1024, base, "u8")]).astype("u8"), dtype="u8")
+    factors = np.full(BLOCK + 1024, base, "u8")
+    factors[0] = 1
+    return np.cumprod(factors, dtype="u8")
 
 
 class Anchors:
@@ -222,24 +224,25 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False,
               .agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
     joined = keyed.join(ranges, "text_key", "left").select(
         *columns, F.col("ranges.first").alias("first_starts"), F.col("ranges.last").alias("last_starts"))
-    kept = [c for c in columns if c != "text"] + ["text"] * keep_text
+    kept = [c for c in columns if c != "text" or keep_text]
 
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, first, last in zip(batch["text"], batch["first_starts"], batch["last_starts"]):
-                data = text.encode() if isinstance(text, str) else b""
-                spans = [] if first is None or not len(data) else merged(first, last + length)
+            for text, first, last in zip(*(batch.column(c).to_pylist() for c in ("text", "first_starts", "last_starts"))):
+                data = (text or "").encode()
+                spans = merged(np.array(first), np.array(last) + length) if first else []
                 ends = [0] + [e for span in spans for e in span] + [len(data)]
                 left = b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2]))
-                rows.append((len(data), len(data) - len(left), len(spans), hashlib.sha256(left).hexdigest(),
-                             left.decode(errors="ignore") if isinstance(text, str) else None))
-            new = pd.DataFrame(rows, columns=[*added, "text"], dtype=object, index=batch.index)
-            out = batch.drop(columns=["text", "first_starts", "last_starts"])
-            yield pd.concat([out, new], axis=1)[kept + added]
+                rows.append((left.decode(errors="ignore") if text is not None else None,
+                             len(data), len(data) - len(left), len(spans), hashlib.sha256(left).hexdigest()))
+            new = dict(zip(["text", *added], zip(*rows))) if rows else dict.fromkeys(["text", *added], [])
+            types = {"text": pa.string(), "kept_sha256": pa.string()}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(new[c], types.get(c, pa.int64())) if c in new else batch.column(c) for c in kept + added], kept + added)
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return joined.mapInPandas(remove, f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return joined.mapInArrow(remove, f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def merged(begins: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

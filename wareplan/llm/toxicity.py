@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,7 +190,7 @@ class Scorer:
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_labelled: int = MAX_LABELLED
                    ) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every document.
+    """``docs`` with ``held_out, score, predicted`` added to every document.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values are left
     out). Documents whose ``crc32(doc_id)`` leaves 2 when divided by 4 are held
@@ -209,12 +210,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, m
     weights, slope, offset = learn_weights(labelled, model)
     shared = spark.sparkContext.broadcast((model, weights))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evidence = Scorer(*shared.value)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": [
-                1 / (1 + math.exp(-slope * evidence(text) - offset)) for text in batch["text"]]})
-
-    scored = docs.select("doc_id", held_out.alias("held_out"), "text").mapInPandas(
-        score, "doc_id long, held_out boolean, score double")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+            scores = [1 / (1 + math.exp(-slope * evidence(text) - offset)) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
+                                             [*batch.schema.names, "score"])
+
+    kept = docs.select(*[c for c in docs.columns if c not in ("held_out", "score", "predicted")], held_out.alias("held_out"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
+    return (kept.mapInArrow(score, f"{schema}, score double")
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
