@@ -7,7 +7,8 @@ on some part as a whole. With the hashes sorted so that this part comes first,
 it is their prefix: documents are grouped by identical prefixes and size
 class, once for every part. A prefix of several shingles is shared by few
 documents that are not alike, however common a single shingle or a quoted
-passage may be.
+passage may be. There are some parts to spare, so alike documents agree on
+several, and those with fewer shared prefixes are dropped.
 
 Groups that have a document in common form a family. The families are then
 expanded: their texts are fetched and members compared by exact shares.
@@ -27,9 +28,8 @@ from pyspark.sql import functions as F
 from ..session import work_path
 from ..sources.tables import write_and_reload
 from .components import connected_components
+from .hashes import bit_filter, in_filter, mixed
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
-SPARE = 2  # parts beyond d + 1, so that documents rarely agree on nothing but empty parts
 #: Size classes: from each bound up to the next.
 CLASSES = [1]
 while CLASSES[-1] < 2 ** 40:
@@ -38,12 +38,6 @@ while CLASSES[-1] < 2 ** 40:
 BLOCK_SHINGLES = 3_000_000
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    x = (x ^ (x >> np.uint64(29))) * MIX
-    return x ^ (x >> np.uint64(32))
-
-
 class Shingles:
     """Sorted distinct shingle hashes of texts; remembers the hashes of a bounded number of words."""
 
@@ -71,25 +65,28 @@ def differences(size: int, percent: int) -> int:
     return 2 * size * (100 - percent) // (100 + percent)
 
 
-def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each part of the shingles, for every size class that an equal or larger partner may be in."""
-    n, keys = len(shingles), []
+def prefix_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """A key for each part of the shingles, for every size class that an equal or larger partner may be in,
+    and how many keys the document shares at least if it has such a partner."""
+    n, keys, least = len(shingles), [], []
     if not n:
-        return np.array([], "i8")
+        return np.array([], "i8"), 1
     sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(mixed(shingles))])
     for c in range(bisect_right(CLASSES, n), bisect_right(CLASSES, n * 100 // percent) + 1):
         d = differences(CLASSES[c] - 1, percent)
         if not d:
             continue  # only equal sets are alike
-        parts = d + 1 + SPARE
+        spare = 2 + d // 8
+        parts = d + 1 + spare
         bounds = np.searchsorted(shingles, np.arange(1, parts, dtype="u8") * np.uint64(2 ** 64 // parts))
         bounds = np.concatenate([[0], bounds, [n]])
         filled = np.diff(bounds) > 0
-        if (~filled).sum() > SPARE:
+        if (~filled).sum() > spare:  # it could agree with a partner on empty parts alone
             filled[:] = True
+        least.append(spare + 1 - int((~filled).sum()))
         names = np.arange(parts, dtype="u8") + np.uint64(c << 40)
         keys.append(mixed(mixed(names) + np.diff(sums[bounds]))[filled])
-    return np.concatenate(keys).view("i8") if keys else np.array([], "i8")
+    return (np.concatenate(keys).view("i8"), min(least)) if keys else (np.array([], "i8"), 1)
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -138,17 +135,35 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         shingles = Shingles(shingle_words)
         for batch in batches:
             sets = [shingles.of(t) for t in batch["text"]]
+            prefixes, least = zip(*(prefix_keys(s, percent) for s in sets)) if sets else ((), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                                 "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                                "prefixes": [prefix_keys(s, percent) for s in sets]})
+                                "prefixes": prefixes, "least": least})
 
     described = store(docs.select("doc_id", "text").mapInPandas(
-        describe, "doc_id long, n_shingles long, set_key binary, prefixes array<long>"), "shingle-sets")
+        describe, "doc_id long, n_shingles long, set_key binary, prefixes array<long>, least int"), "shingle-sets")
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    keys = described.select("doc_id", F.explode("prefixes").alias("prefix"))
-    groups = keys.groupBy("prefix").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
-    pairs = (keys.join(groups, "prefix").where("doc_id > head").select("doc_id", "head").distinct()
-             .join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"))
+    several = (described.select(F.explode("prefixes").alias("prefix")).groupBy("prefix").count()
+               .where("count > 1").select("prefix"))
+    several = store(several, "shared-prefixes")
+    shared = spark.sparkContext.broadcast(bit_filter(several, "prefix", several.count()))
+
+    def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["prefixes"] = [p[in_filter(shared.value, p)] for p in batch["prefixes"]]
+            yield batch
+
+    # Of equal sets only the first document goes on.
+    keys = store(described.select("doc_id", "least", "prefixes").mapInPandas(
+        keep_shared, "doc_id long, least int, prefixes array<long>").where(F.size("prefixes") >= F.col("least"))
+        .join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+        .select("doc_id", "least", F.explode("prefixes").alias("prefix")), "prefixes")
+    together = keys.groupBy("prefix").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
+    enough = (keys.join(together, "prefix", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("least").alias("least"))
+              .where("n >= least").select("doc_id"))
+    keys = keys.join(enough, "doc_id", "left_semi")
+    heads = keys.groupBy("prefix").agg(F.min("doc_id").alias("head"))
+    pairs = keys.join(heads, "prefix").where("doc_id > head").select("doc_id", "head").distinct()
     families = connected_components(pairs, "doc_id", "head")
     members = families.join(described.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
@@ -169,6 +184,6 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     components = connected_components(links)
     of_set = (sets.join(components, sets["first"] == components["node"], "left")
               .select("set_key", F.coalesce("component", "first").alias("component")))
-    return described.drop("prefixes").join(of_set, "set_key", "left").select(
+    return described.drop("prefixes", "least").join(of_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
         .alias("component_id"))

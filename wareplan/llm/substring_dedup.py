@@ -26,13 +26,12 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..sources.tables import write_and_reload
-from .jaccard_join import mixed
+from .hashes import bit_filter, in_filter, mixed
 
 RUN = 32  # bytes of the runs that serve as anchors
 BLOCK = 1 << 22  # strings looked at together; bounds the memory that a very long text takes
 BASE = 0x9E3779B97F4A7C15 | 1
 SHARD_ROWS = 12_000
-MAX_FILTER_BITS = 1 << 29
 
 
 def _powers(base: int) -> np.ndarray:
@@ -122,20 +121,6 @@ def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
-def shared_filter(shared: DataFrame, number: int) -> np.ndarray:
-    """A bitmap of anchors by their low bits, of bounded size: a full one only lets more text through."""
-    bits = 1 << 15
-    while bits < 16 * number and bits < MAX_FILTER_BITS:
-        bits *= 2
-    place = F.col("anchor").bitwiseAND(F.lit(bits - 1)) + 1
-    rows = (shared.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
-            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    bitmap = np.zeros((bits >> 15, 4096), "u1")
-    for row in rows:
-        bitmap[row["bucket"] - 1] = np.frombuffer(row["bits"], "u1")
-    return bitmap.ravel()
-
-
 def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
     """``text_key, first, last``: the starts of strings that occur more than once, as ranges (``docs``: ``text_key, text``)."""
     spark = docs.sparkSession
@@ -153,7 +138,7 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
     number, stretches = shared.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     common = np.array(sorted(r["anchor"] for r in shared.where(F.col("n") > shard_rows).select("anchor").collect()), "i8")
     shards = max(1, -(-stretches // shard_rows))
-    filters = spark.sparkContext.broadcast((shared_filter(shared, number), common))
+    filters = spark.sparkContext.broadcast((bit_filter(shared, "anchor", number), common))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors, (bitmap, common) = Anchors(length), filters.value
@@ -162,8 +147,7 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
             for key, text in zip(batch["text_key"], batch["text"]):
                 data = (text or "").encode()
                 for anchor, first, last in anchors.of(data):
-                    low = anchor & (8 * len(bitmap) - 1)
-                    kept = np.flatnonzero(bitmap[low >> 3] >> (low & 7) & 1)
+                    kept = np.flatnonzero(in_filter(bitmap, anchor))
                     is_common = np.isin(anchor[kept], common)
                     rows += [(key, a, f, data[f:z + length], c) for a, f, z, c in zip(
                         anchor[kept].tolist(), first[kept].tolist(), last[kept].tolist(), is_common.tolist())]
