@@ -5,7 +5,8 @@ from collections import deque
 from pyspark.sql import functions as F
 
 from wareplan.operators import lineage as lin
-from wareplan.plans.lineage import DEPENDENCIES, METRICS, find_metrics, metric_graph, metric_lineage_trace
+from tests.builders import sheets
+from wareplan.plans.lineage import find_metrics, metric_lineage_trace, workbook_graph
 
 EDGES = [("a", "b"), ("a", "c"), ("b", "d"), ("c", "d"), ("d", "e"), ("e", "f"), ("f", "d"), ("x", "y")]
 NODES = ["a", "b", "c", "d", "e", "f", "x", "y", "lonely"]
@@ -59,16 +60,20 @@ def test_find_metric_first_match_ignoring_case(spark):
     assert [(r["keyword"], r["name"]) for r in rows] == [("PpH", "L2: PPH")]
 
 
-def test_metric_graph_per_site(spark):
-    sites = spark.createDataFrame([(" 1",), ("17",), ("17",), (None,)], "site string")
-    nodes, edges = metric_graph(spark, sites)
-    site_metrics = sum(1 for m in METRICS if m[2] == "site")
-    assert nodes.count() == 2 * site_metrics + (len(METRICS) - site_metrics)
-    assert edges.count() == 2 * len(DEPENDENCIES)
-    found = {(r["site"], r["name"]) for r in find_metrics(nodes, ["hc need"]).collect()}
-    assert found == {("1", "1 | L3: HC Need (Gap)"), ("17", "17 | L3: HC Need (Gap)")}
-    trace = metric_lineage_trace(nodes, edges, "hc need").collect()
-    down = {r["name"] for r in trace if r["relation"] == "downstream" and r["target"].startswith("17 ")}
-    assert down == {"L4: 7 Main DCs HC Review", "17 | L4: 60-Day Recruiting Needs"}
-    up = {r["name"] for r in trace if r["relation"] == "upstream" and r["target"].startswith("1 ")}
-    assert "1 | L1: Labor Rollups (SQL)" in up and not any(n.startswith("17 ") for n in up)
+def test_workbook_graph_follows_the_sheets(spark):
+    # Made-up sheets: site AAA has both workbooks, BBB only a headcount review.
+    rows = sheets(spark, [
+        dict(file="x/AAA HC Review.csv", sheet="HC Review", row_no=2, cells=["Week", "Dept HC", "Terms", "Notes"]),
+        dict(file="x/AAA Outbound.csv", sheet="Outbound", row_no=4, cells=["Week", "PCS FCST", "PPH"]),
+        dict(file="x/BBB HC Review.csv", sheet="HC Review", row_no=1, cells=["Week", " Dept HC "]),
+        dict(file="x/BBB HC Review.csv", sheet="HC Review", row_no=2, cells=["2026-01-03", "5"])])
+    nodes, edges = workbook_graph(rows)
+    trace = metric_lineage_trace(nodes, edges, "rolled headcount").collect()
+    of = lambda relation, site: {r["name"] for r in trace if r["relation"] == relation and r["target"].startswith(site)}
+    assert of("direct_input", "AAA") == {"AAA | dept_hc", "AAA | terminations"}
+    assert of("upstream", "BBB") == {"BBB | dept_hc", "x/BBB HC Review.csv: Dept HC"}
+    assert of("downstream", "BBB") == {"BBB | working headcount", "BBB | weekly capacity", "BBB | capacity gap",
+                                       "network capacity gap"}
+    found = {(r["site"], r["name"]) for r in find_metrics(nodes, ["PPH"]).collect()}
+    assert found == {("AAA", "x/AAA Outbound.csv: PPH")}
+    assert nodes.count() == nodes.select("name").distinct().count()

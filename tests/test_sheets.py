@@ -112,7 +112,7 @@ def test_export_writes_each_sheet_in_order(spark):
     report = export_sheets(sheet_df(spark, {HC_FILE: HC_ROWS, OB_FILE: OB_ROWS}), out + "/sheets")
     got = {r["file"]: (r["name"], r["lines"], r["width"]) for r in report.collect()}
     assert got[HC_FILE] == ("ABC HC Review", 6, 9)
-    folders = glob.glob(out + "/sheets/sheet_key=*")
+    folders = glob.glob(out + "/sheets/source=*/name=*")
     assert len(folders) == 2
     hc_folder = [f for f in folders if "ABC HC Review" in f][0]
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(hc_folder + "/*.txt")))

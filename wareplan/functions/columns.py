@@ -87,7 +87,7 @@ def clean_name(s, suffix: str | None = None) -> Column:
     s = _col(s)
     if suffix:
         s = F.regexp_replace(s, F.lit(_regex_escape(suffix)), F.lit(""))
-    return F.rtrim(F.regexp_replace(s, r"[^A-Za-z0-9 ]", ""))
+    return F.rtrim(F.regexp_replace(s, r"[^\p{L}\p{Nd} ]", ""))
 
 
 def _regex_escape(text: str) -> str:
@@ -125,10 +125,15 @@ def format_metric(x, style: str = "thousands", decimals: int = 0) -> Column:
     raise ValueError(f"unknown style {style!r}")
 
 
+def _number(text: Column) -> Column:
+    """Text as a double with all its digits; null when it is not a plain number."""
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+
+
 def parse_number(s) -> Column:
     """Parse display text (thousands separators, spaces) to double; null when it is not a number."""
     cleaned = F.regexp_replace(F.trim(_col(s)), ",", "")
-    return cleaned.try_cast("decimal(38,10)").cast("double")
+    return _number(cleaned)
 
 
 def parse_rate(s) -> Column:
@@ -136,13 +141,13 @@ def parse_rate(s) -> Column:
     t = F.trim(_col(s))
     is_pct = t.endswith("%")
     body = F.trim(F.substring_index(t, "%", 1))
-    value = F.when(is_pct, body).otherwise(t).try_cast("decimal(38,10)").cast("double")
+    value = _number(F.when(is_pct, body).otherwise(t))
     return F.when(is_pct, value / 100).otherwise(value)
 
 
 def parse_sheet_number(s) -> Column:
     """A sheet cell as a decimal number; ``-``, empty and unparsable text become null."""
-    return F.trim(_col(s)).try_cast("decimal(38,10)").cast("double")
+    return _number(F.trim(_col(s)))
 
 
 def parse_sheet_date(s) -> Column:

@@ -509,13 +509,13 @@ PPH_TRAILING_SQL = f"""WITH {LABOR_ROWS_CTE},
 s AS (SELECT site, activity, min(week) AS lo, max(week) AS hi FROM labor_rows GROUP BY ALL),
 sp AS (SELECT site, activity, CAST(unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 7 DAY)) AS DATE)
          AS week FROM s),
-w AS (SELECT site, activity, week,
+w AS (SELECT site, activity, week, sum(units_gross) AS units, sum(hours_total) AS hours,
              CASE WHEN sum(hours_total) IS NULL OR sum(hours_total) = 0 THEN 0.0
                   ELSE sum(units_gross) / sum(hours_total) END AS pph FROM labor_rows GROUP BY ALL)
 SELECT sp.site, sp.activity, sp.week, w.pph,
-       avg(w.pph) OVER (PARTITION BY sp.site, sp.activity ORDER BY sp.week
-                        ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS pph_5wk
-FROM sp LEFT JOIN w ON w.site = sp.site AND w.activity = sp.activity AND w.week = sp.week"""
+       sum(w.units) OVER five / nullif(sum(w.hours) OVER five, 0) AS pph_5wk
+FROM sp LEFT JOIN w ON w.site = sp.site AND w.activity = sp.activity AND w.week = sp.week
+WINDOW five AS (PARTITION BY sp.site, sp.activity ORDER BY sp.week ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
 
 _DIVISION_COLS = ", ".join(f"sum(p) FILTER (WHERE division = '{d}') AS division_{d.lower()}"
                            for d in ["DOM_CG", "IMP_CG", "DOM_BED", "IMP_BED", "UPH", "IMP_UPH"])
@@ -533,9 +533,12 @@ PLAN_REVISIONS_SQL = f"""WITH l AS (
   WHERE p.snapshot IS NOT NULL AND trim(p.site) IN {PLANNED_SITES_SQL}
     AND p.item IN (SELECT item FROM item_master WHERE sellable = 'Y')
   GROUP BY ALL),
-r AS (SELECT *, lag(qty) OVER (PARTITION BY site, week ORDER BY snapshot) AS prev_qty,
-             CAST(snapshot AS DATE) + CAST((6 - dayofweek(CAST(snapshot AS DATE)) + 7) % 7 AS INTEGER) AS load_week
-      FROM l)
+ld AS (SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS prev
+       FROM (SELECT DISTINCT snapshot FROM supply_plan WHERE snapshot IS NOT NULL)),
+r AS (SELECT l.*, b.qty AS prev_qty,
+             CAST(l.snapshot AS DATE) + CAST((6 - dayofweek(CAST(l.snapshot AS DATE)) + 7) % 7 AS INTEGER) AS load_week
+      FROM l JOIN ld ON ld.snapshot = l.snapshot
+      LEFT JOIN l b ON b.snapshot = ld.prev AND b.site = l.site AND b.week = l.week)
 SELECT site, week, snapshot, load_week, CAST((week - load_week) / 7 AS INTEGER) AS lead, qty, prev_qty,
        qty - prev_qty AS change, (qty - prev_qty) / nullif(prev_qty, 0) AS change_pct
 FROM r"""

@@ -454,7 +454,7 @@ rec AS (SELECT p.site, p.week, y.payroll_hc, h.hr_hc, p.plan_hc
         LEFT JOIN hr h ON h.site = p.site AND h.week = p.week)"""
 
 RECONCILE_HEADCOUNT_SQL = f"""WITH RECURSIVE {RECONCILE_CTE}
-SELECT site, week, payroll_hc, hr_hc, plan_hc,
+SELECT site, week, payroll_hc, coalesce(hr_hc, 0) AS hr_hc, plan_hc,
        lag(payroll_hc) OVER (PARTITION BY site ORDER BY week) AS prior_payroll_hc,
        payroll_hc / nullif(hr_hc, 0) - 1 AS payroll_vs_hr, payroll_hc / nullif(plan_hc, 0) - 1 AS payroll_vs_plan
 FROM rec"""
@@ -467,7 +467,8 @@ lab AS (SELECT site, week, sum(headcount)::DOUBLE AS hc,
         FROM labor_rows GROUP BY ALL),
 mv AS (SELECT site, event_week AS week, count(*) FILTER (WHERE kind = 'term')::DOUBLE AS terminations,
               count(*) FILTER (WHERE kind = 'hire')::DOUBLE AS hires FROM ev GROUP BY ALL),
-o AS (SELECT p.site, p.week, lab.hc, mv.terminations, mv.hires, lab.pph
+o AS (SELECT p.site, p.week, lab.hc, coalesce(mv.terminations, 0) AS terminations, coalesce(mv.hires, 0) AS hires,
+             lab.pph
       FROM p LEFT JOIN lab ON lab.site = p.site AND lab.week = p.week
       LEFT JOIN mv ON mv.site = p.site AND mv.week = p.week),
 pl AS (UNPIVOT p ON hc, terminations, hires, pph INTO NAME metric VALUE plan),

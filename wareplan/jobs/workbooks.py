@@ -17,8 +17,10 @@ from .inputs import Inputs
 
 def _write_text_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as one UTF-8 CSV table with a header and read it back with the same schema."""
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
-    return spark.read.schema(df.schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    as_given = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+                "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(**as_given).csv(path)
+    return spark.read.schema(df.schema).options(multiLine=True, **as_given).csv(path)
 
 
 def hc_sheet_consolidation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -44,12 +46,12 @@ def sheet_export(spark: SparkSession, base: str, out: str | None = None) -> Data
     return export_sheets(rows, out or work_path(spark, "sheets", "export", unique=True))
 
 
-def _graph(spark: SparkSession, base: str):
-    return graph.graph_for_sites(spark, Inputs(spark, base).raw("labor_rollups"))
+def _graph(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    return graph.workbook_graph(Inputs(spark, base).raw("sheet_rows"))
 
 
 # Keywords looked up by the standing metric reports.
-REPORT_KEYWORDS = ["pph", "hc need", "recruiting", "overtime", "cost per piece", "terminations"]
+REPORT_KEYWORDS = ["headcount", "capacity", "hires", "terminations", "pph"]
 
 
 def find_metric(spark: SparkSession, base: str) -> DataFrame:
@@ -58,29 +60,29 @@ def find_metric(spark: SparkSession, base: str) -> DataFrame:
     return graph.find_metrics(nodes, REPORT_KEYWORDS)
 
 
+def _named(nodes: DataFrame, *metrics: str) -> DataFrame:
+    return nodes.where(F.col("metric").isin(*metrics)).select(F.col("name").alias("target"))
+
+
 def direct_inputs(spark: SparkSession, base: str) -> DataFrame:
-    """Immediate inputs of every site's HC need and of the network review."""
+    """What every site's working headcount and capacity gap are computed from."""
     nodes, edges = _graph(spark, base)
-    targets = nodes.where(F.col("metric").isin("L3: HC Need (Gap)", "L4: 7 Main DCs HC Review")).select(
-        F.col("name").alias("target"))
-    return lin.direct_inputs(edges, targets)
+    return lin.direct_inputs(edges, _named(nodes, "working headcount", "capacity gap"))
 
 
 def upstream_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Everything that feeds each site's 60-day recruiting need, with definitions."""
+    """Everything that feeds each site's capacity gap, down to the workbooks' columns."""
     nodes, edges = _graph(spark, base)
-    targets = graph.find_metrics(nodes, ["recruiting"]).select(F.col("name").alias("target"))
-    return lin.upstream(nodes, edges, targets)
+    return lin.upstream(nodes, edges, _named(nodes, "capacity gap"))
 
 
 def downstream_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Everything each site's labor roll-up feeds."""
+    """Everything that depends on the headcount column of each workbook."""
     nodes, edges = _graph(spark, base)
-    targets = graph.find_metrics(nodes, ["labor rollups"]).select(F.col("name").alias("target"))
-    return lin.downstream(nodes, edges, targets)
+    return lin.downstream(nodes, edges, _named(nodes, "Dept HC"))
 
 
-def metric_lineage_trace(spark: SparkSession, base: str, keyword: str = "working hc") -> DataFrame:
+def metric_lineage_trace(spark: SparkSession, base: str, keyword: str = "working headcount") -> DataFrame:
     """Direct inputs, upstream sources and downstream metrics of the metric matching ``keyword``."""
     nodes, edges = _graph(spark, base)
     return graph.metric_lineage_trace(nodes, edges, keyword)
@@ -116,7 +118,7 @@ def _cell(*names: str) -> str:
 
 
 def _num(*names: str) -> str:
-    return f"TRY_CAST(trim({_cell(*names)}) AS DECIMAL(38,10))::DOUBLE"
+    return f"TRY_CAST(trim({_cell(*names)}) AS DOUBLE)"
 
 
 def _week() -> str:
@@ -145,7 +147,7 @@ OUTBOUND_SHEET_CONSOLIDATION_SQL = f"""WITH s AS (
   FROM sheet_rows WHERE sheet LIKE '%Outbound'),
 t AS (SELECT *, max(CASE WHEN is_title THEN row_no END) OVER (PARTITION BY file ORDER BY row_no
                                                               ROWS UNBOUNDED PRECEDING) AS block_row FROM s),
-b AS (SELECT file, block_row, max(trim(cells[1])) FILTER (WHERE row_no = block_row) AS block,
+b AS (SELECT file, block_row, max(cells[1]) FILTER (WHERE row_no = block_row) AS block,
              min(row_no) FILTER (WHERE trim(cells[1]) = 'Week') AS header_row
       FROM t WHERE block_row IS NOT NULL GROUP BY file, block_row),
 hdr AS (SELECT t.file, t.block_row, t.cells AS hcells FROM t JOIN b ON b.file = t.file AND b.block_row = t.block_row
@@ -156,7 +158,7 @@ d AS (SELECT t.*, b.block, hdr.hcells FROM t JOIN b ON b.file = t.file AND b.blo
 SELECT file, row_no, split_part(regexp_extract(file, '([^/]*)$', 1), ' Outbound', 1) AS site, block,
        {_week()} AS week, {_cell('Period')} AS period, {_num('PCS FCST')} AS pcs_fcst, {_num('CG')} AS cg,
        {_num('UPH')} AS uph, {_num('UPH %')} AS uph_pct, {_num('Dept HC')} AS dept_hc,
-       {_num('Terminations', 'Terms')} AS terminations, {_num('Hires')} AS hires, {_num('WC/LOA')} AS leave,
+       {_num('Terminations')} AS terminations, {_num('Hires')} AS hires, {_num('WC/LOA')} AS leave,
        {_num('Labor Share')} AS labor_share, {_num('Absenteeism')} AS absenteeism,
        {_num('Working HC')} AS working_hc, {_num('PPH')} AS pph, {_num('Capacity (40)')} AS capacity_40
 FROM d"""
@@ -166,14 +168,14 @@ hp AS (SELECT file, trim(name) AS name, pos
        FROM (SELECT file, unnest(hcells) AS name, generate_subscripts(hcells, 1) AS pos FROM hdr)
        WHERE name IS NOT NULL AND trim(name) <> ''),
 c AS (SELECT CASE WHEN hp.name = 'Terms' THEN 'Terminations' ELSE hp.name END AS header,
-             trim(d.cells[hp.pos]) AS v FROM d JOIN hp ON hp.file = d.file WHERE hp.pos <= len(d.cells))
+             trim(d.cells[hp.pos]) AS v FROM hp LEFT JOIN d ON hp.file = d.file AND hp.pos <= len(d.cells))
 SELECT header, count(*) FILTER (WHERE v IS NOT NULL AND v <> '') AS filled,
        count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND TRY_CAST(v AS DECIMAL(38,10)) IS NULL) AS failed,
        CASE WHEN count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND TRY_CAST(v AS DECIMAL(38,10)) IS NULL) = 0
             THEN 'double' ELSE 'string' END AS inferred_type
 FROM c GROUP BY header"""
 
-SHEET_EXPORT_SQL = """SELECT file, sheet, rtrim(regexp_replace(any_value(sheet), '[^A-Za-z0-9 ]', '', 'g')) AS name,
+SHEET_EXPORT_SQL = r"""SELECT file, sheet, rtrim(regexp_replace(any_value(sheet), '[^\p{L}\p{Nd} ]', '', 'g')) AS name,
        count(*) AS lines, max(len(cells))::BIGINT AS width
 FROM sheet_rows GROUP BY file, sheet"""
 

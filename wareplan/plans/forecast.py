@@ -130,7 +130,7 @@ def space_utilization(space: DataFrame) -> DataFrame:
 
 
 def fulfillment_factor_history(plan: DataFrame, items: DataFrame, raw_labor: DataFrame,
-                               max_lead: int = 26, broadcast_rows: int = ITEM_BROADCAST_ROWS) -> DataFrame:
+                               broadcast_rows: int = ITEM_BROADCAST_ROWS) -> DataFrame:
     """Fulfillment factors derived from past plan loads and what the shipping floor later moved.
 
     Planned pieces come from every load, summed per load week, site, ship
@@ -141,12 +141,13 @@ def fulfillment_factor_history(plan: DataFrame, items: DataFrame, raw_labor: Dat
     factor is shipped over planned at each lead (weeks from load to ship
     week).
     """
-    # The lead depends on the load and ship weeks only, so rows outside the
-    # lead range are dropped before the first shuffle.
-    rows = (plan.where(F.col("snapshot").isNotNull() & F.col("site").isNotNull())
+    # Weeks that payroll has not reached yet have no shipped pieces; they are
+    # dropped before the first shuffle.
+    rows = (plan.where(F.col("week") <= raw_labor.agg(F.max("week")).scalar())
+            .where(F.col("snapshot").isNotNull() & F.col("site").isNotNull())
             .withColumn("forecast_week", week_ending(F.to_date("snapshot")))
             .withColumn("lead", (F.datediff("week", "forecast_week") / 7).cast("int"))
-            .where((F.col("lead") >= 0) & (F.col("lead") <= max_lead))
+            .where(F.col("lead") >= 0)
             .withColumn("site", F.trim("site")))
     categories = items.select("item", category_of("division").alias("category")).where(F.col("category").isNotNull())
     grain = ["site", "category", "lead", "forecast_week", "week"]
@@ -173,12 +174,12 @@ def plan_revisions(plan: DataFrame, items: DataFrame, sites: list[str] | None =
     """How each load revises the planned pieces of a site and ship week.
 
     Per load (snapshot), trimmed site and ship week: planned pieces of
-    sellable items, the previous load's figure for the same site and week,
-    and the change. A sellable-item list within ``broadcast_rows`` is
+    sellable items, the figure of the load just before it for the same site
+    and week (null where that load had none), and the change. A sellable-item list within ``broadcast_rows`` is
     broadcast to the raw rows, which are then summed map-side per (load,
     site, week); a longer list is met after summing per (load, item, site,
-    week). The window runs over the loads of one site and week (a few dozen
-    rows at most).
+    week). Loads are weekly, so
+    their list is short.
     """
     rows = (plan.where(F.col("snapshot").isNotNull())
             .where(member_condition("site", sites or PLANNED_SITES))
@@ -190,9 +191,12 @@ def plan_revisions(plan: DataFrame, items: DataFrame, sites: list[str] | None =
         kept = (rows.groupBy("snapshot", "item", "site", "week").agg(F.sum("qty").alias("qty"))
                 .join(sellable, "item", "left_semi"))
     per_load = kept.groupBy("snapshot", "site", "week").agg(F.sum("qty").alias("qty"))
-    w = Window.partitionBy("site", "week").orderBy("snapshot")
+    loads = plan.where(F.col("snapshot").isNotNull()).select("snapshot").distinct()
+    loads = loads.withColumn("next_snapshot", F.lead("snapshot").over(Window.orderBy("snapshot")))
+    previous = (per_load.join(F.broadcast(loads), "snapshot").where(F.col("next_snapshot").isNotNull())
+                .select(F.col("next_snapshot").alias("snapshot"), "site", "week", F.col("qty").alias("prev_qty")))
     load_week = week_ending(F.to_date("snapshot"))
-    return (per_load.withColumn("prev_qty", F.lag("qty").over(w))
+    return (per_load.join(previous, ["snapshot", "site", "week"], "left")
             .select("site", "week", "snapshot", load_week.alias("load_week"),
                     (F.datediff("week", load_week) / 7).cast("int").alias("lead"),
                     "qty", "prev_qty", (F.col("qty") - F.col("prev_qty")).alias("change"),

@@ -134,11 +134,12 @@ def site_absenteeism(targets: DataFrame, default: float = DEFAULT_ABSENTEEISM) -
 
 def pph_trend(rows: DataFrame, weeks: int = 5) -> DataFrame:
     """Blended PPH per site, activity and week on a gap-free spine from each series' first to last week,
-    with the mean of the last ``weeks`` weekly values (missing weeks count as gaps, not zeros)."""
-    weekly = blended_pph(rows)
+    and over the last ``weeks`` weeks: their units over their hours, so weeks count by the hours worked."""
+    sums = rows.groupBy("site", "activity", "week").agg(F.sum("units_gross").alias("units"), F.sum("hours_total").alias("hours"))
+    weekly = blended_pph(rows).join(sums, ["site", "activity", "week"])
     bounds = weekly.groupBy("site", "activity").agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
     spine = bounds.select("site", "activity",
                           F.explode(F.sequence("lo", "hi", F.expr("interval 7 days"))).alias("week"))
     w = Window.partitionBy("site", "activity").orderBy("week").rowsBetween(1 - weeks, 0)
     return (spine.join(weekly, ["site", "week", "activity"], "left")
-            .select("site", "activity", "week", "pph", F.avg("pph").over(w).alias(f"pph_{weeks}wk")))
+            .select("site", "activity", "week", "pph", F.try_divide(F.sum("units").over(w), F.sum("hours").over(w)).alias(f"pph_{weeks}wk")))

@@ -212,6 +212,7 @@ def reconcile_headcount(rows: DataFrame, events: DataFrame, plan: DataFrame, as_
     hr = hr_roster_headcount(events, weeks)
     w = Window.partitionBy("site").orderBy("week")
     out = (plan_hc.join(payroll, ["site", "week"], "left").join(hr, ["site", "week"], "left")
+           .fillna(0, "hr_hc")
            .withColumn("prior_payroll_hc", F.lag("payroll_hc").over(w))
            .withColumn("payroll_vs_hr", ratio_or_null("payroll_hc", "hr_hc") - 1)
            .withColumn("payroll_vs_plan", ratio_or_null("payroll_hc", "plan_hc") - 1))
@@ -232,7 +233,8 @@ def audit_assumptions(rows: DataFrame, events: DataFrame, plan: DataFrame, as_of
     moves = weekly_moves(events).select("site", "week", F.col("terms").cast("double").alias("terminations"),
                                         F.col("hires").cast("double").alias("hires"))
     observed = (planned.select("site", "week")
-                .join(labor, ["site", "week"], "left").join(moves, ["site", "week"], "left"))
+                .join(labor, ["site", "week"], "left").join(moves, ["site", "week"], "left")
+                .fillna(0.0, ["terminations", "hires"]))
     metrics = ["hc", "terminations", "hires", "pph"]
     plan_long = planned.unpivot(["site", "week"], metrics, "metric", "plan")
     obs_long = observed.unpivot(["site", "week"], metrics, "metric", "observed")

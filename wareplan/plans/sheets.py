@@ -31,7 +31,7 @@ OUTBOUND_FIELDS = [
     ("uph", ["UPH"]),
     ("uph_pct", ["UPH %"]),
     ("dept_hc", ["Dept HC"]),
-    ("terminations", ["Terminations", "Terms"]),
+    ("terminations", ["Terminations"]),
     ("hires", ["Hires"]),
     ("leave", ["WC/LOA"]),
     ("labor_share", ["Labor Share"]),
@@ -126,7 +126,7 @@ def extract_blocks(rows: DataFrame, header_marker: str = "Week") -> DataFrame:
     tagged = (rows.withColumn("block_row", F.max(F.when(is_title, F.col("row_no"))).over(by_file))
               .where(F.col("block_row").isNotNull()))
     blocks = tagged.groupBy("file", "block_row").agg(
-        F.max(F.when(F.col("row_no") == F.col("block_row"), first_cell())).alias("block"),
+        F.max(F.when(F.col("row_no") == F.col("block_row"), F.try_element_at("cells", F.lit(1)))).alias("block"),
         F.min(F.when(first_cell() == header_marker, F.col("row_no"))).alias("header_row"))
     blocks = blocks.withColumn("header_row", _require(
         F.col("header_row"), f"sheet block without a '{header_marker}' header"))
@@ -188,7 +188,7 @@ def sheet_column_types(rows: DataFrame) -> DataFrame:
     cell = F.trim(F.col("value"))
     is_filled = cell.isNotNull() & (cell != "")
     failed = is_filled & cell.try_cast("decimal(38,10)").isNull()
-    return (headers.join(cells, ["file", "pos"], "inner")
+    return (headers.join(cells, ["file", "pos"], "left")
             .select(header.alias("header"), is_filled.alias("filled"), failed.alias("failed"))
             .groupBy("header").agg(F.count_if("filled").alias("filled"), F.count_if("failed").alias("failed"))
             .withColumn("inferred_type", F.when(F.col("failed") == 0, "double").otherwise("string")))

@@ -19,7 +19,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,20 +88,22 @@ def csv_field(c):
 def export_sheets(rows: DataFrame, out: str) -> DataFrame:
     """Write every (file, sheet) as its own UTF-8 CSV and report name, line count and width.
 
-    Output goes to ``out/sheet=<key>/`` with one file per sheet, where the key
-    joins the source file's folder and the sheet's cleaned name (letters,
-    digits and spaces, right-trimmed). All rows of a sheet are written by
+    Output goes to ``out/source=<file>/name=<sheet>.csv/`` with one file per
+    sheet, where the sheet's name is cleaned (letters, digits and spaces,
+    right-trimmed). Sheets of one file whose cleaned names are equal are told
+    apart by a number. All rows of a sheet are written by
     one task in ``row_no`` order; a sheet is bounded by what a workbook can
     hold.
     """
-    named = (rows.withColumn("name", clean_name("sheet"))
-             .withColumn("folder", F.regexp_replace(F.regexp_extract("file", r"^(.*)/[^/]*$", 1), "/", "_"))
-             .withColumn("sheet_key", F.concat_ws("_", F.col("folder"), F.col("name"))))
-    lines = named.select("sheet_key", "row_no",
+    named = rows.withColumn("name", clean_name("sheet"))
+    same_name = Window.partitionBy("file", "name").orderBy("sheet")
+    number = F.dense_rank().over(same_name)
+    target = F.concat("name", F.when(number > 1, F.concat(F.lit(" "), number)).otherwise(""), F.lit(".csv"))
+    lines = named.select(F.col("file").alias("source"), target.alias("target"), "row_no",
                          F.array_join(F.transform("cells", csv_field), ",").alias("value"))
-    (lines.repartition("sheet_key").sortWithinPartitions("sheet_key", "row_no")
-     .select("sheet_key", "value")
-     .write.mode("errorifexists").partitionBy("sheet_key").text(out))
+    (lines.withColumnRenamed("target", "name").repartition("source", "name")
+     .sortWithinPartitions("source", "name", "row_no").select("source", "name", "value")
+     .write.mode("errorifexists").partitionBy("source", "name").text(out))
     return named.groupBy("file", "sheet").agg(F.first("name").alias("name"), F.count(F.lit(1)).alias("lines"),
                                               F.max(F.size("cells")).cast("long").alias("width"))
 

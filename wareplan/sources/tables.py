@@ -42,8 +42,8 @@ def read_source(spark: SparkSession, source: str, fmt: str = "parquet", options:
     reader = spark.read.format(fmt)
     if fmt == "jdbc":
         opts["url"] = source
-        if query is not None:
-            opts["query"] = query
+        if query is not None:  # a partitioned read takes a table, so the query is given as one
+            opts["dbtable"] = f"({query}) source_rows"
         if timeout_seconds is not None:
             opts["queryTimeout"] = str(int(timeout_seconds))
         if partition_column is not None:
