@@ -82,6 +82,17 @@ def test_merge_stream_matches_batch_fact(spark):
     assert got == sorted(tuple(r) for r in invoicing_fact(everything).collect())
 
 
+def test_new_checkpoint_neither_repeats_nor_skips(spark):
+    work = tempfile.mkdtemp(prefix="merge-restart-")
+    landing, store = os.path.join(work, "landing"), os.path.join(work, "store")
+    for i, rows in enumerate([invoice_rows(6), invoice_rows(5, 50)]):
+        b.invoices(spark, rows).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+        merge.merge_stream(spark, landing + "/*", store, os.path.join(work, f"ckpt{i}")).awaitTermination()
+    got = sorted(tuple(r) for r in merge.read_fact(spark, store).collect())
+    everything = b.invoices(spark, invoice_rows(6) + invoice_rows(5, 50))
+    assert got == sorted(tuple(r) for r in invoicing_fact(everything).collect())
+
+
 def test_replayed_and_stopped_batches_leave_the_fact_unchanged(spark):
     from wareplan.streaming.demand import apply_batch, batch_partials, current_fact, write_partials
     state = tempfile.mkdtemp(prefix="state-")

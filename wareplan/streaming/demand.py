@@ -34,6 +34,7 @@ from ..functions.columns import to_whole
 from ..functions.constants import AS_OF, DEMAND_EXCLUDED_SITES, PLANNED_SITES
 from ..plans.facts import item_lookup_fits, plan_scope, priced_totals
 from ..sources.schemas import SUPPLY_PLAN
+from .files import file_stream, unseen
 
 
 PARTIAL_SCHEMA = T.StructType([
@@ -48,7 +49,8 @@ PARTIAL_SCHEMA = T.StructType([
 LOAD_PATTERN = "yyyyMMdd'T'HHmmssSSSSSS"
 LOAD_FORMAT = "%Y%m%dT%H%M%S%f"
 COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType()),
-                              T.StructField("max_snapshot", T.TimestampNTZType())])
+                              T.StructField("max_snapshot", T.TimestampNTZType()),
+                             T.StructField("files", T.ArrayType(T.StringType()))])
 
 
 def _paths(state: str) -> tuple[str, str]:
@@ -89,7 +91,7 @@ def write_partials(partials: DataFrame, state: str, batch_id: int, attempt: str)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, items: DataFrame, prices: DataFrame,
-                state: str, broadcast: bool | None = None) -> None:
+                state: str, broadcast: bool | None = None, files: list[str] | None = None) -> None:
     """Record one micro-batch: its partial sums in a fresh attempt folder, then a commit row."""
     _, commits_path = _paths(state)
     done = commits(spark, state)
@@ -99,7 +101,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, items: Dat
     attempt = "a" + uuid.uuid4().hex
     batch_max = batch.agg(F.max("snapshot")).first()[0]
     write_partials(batch_partials(batch, items, prices, floor, broadcast=broadcast), state, batch_id, attempt)
-    (spark.createDataFrame([(int(batch_id), attempt, batch_max)], COMMIT_SCHEMA)
+    (spark.createDataFrame([(int(batch_id), attempt, batch_max, files or [])], COMMIT_SCHEMA)
      .coalesce(1).write.mode("append").parquet(commits_path))
 
 
@@ -120,16 +122,25 @@ def current_fact(spark: SparkSession, state: str) -> DataFrame:
         to_whole(F.sum("value"), "half_even").cast("long").alias("value"))
 
 
+def apply_files(spark: SparkSession, batch: DataFrame, items: DataFrame, prices: DataFrame, state: str,
+                broadcast: bool | None = None) -> None:
+    """Record the rows of those files that no earlier batch recorded, whatever checkpoint they come from."""
+    done = commits(spark, state)
+    rows, files = unseen(batch, done)
+    if files:
+        last = done.agg(F.max("batch_id")).first()[0]
+        apply_batch(spark, rows, 0 if last is None else last + 1, items, prices, state, broadcast, files)
+
+
 def start_demand_stream(spark: SparkSession, landing: str, items: DataFrame, prices: DataFrame, state: str,
-                        checkpoint: str, max_files_per_trigger: int = 1, available_now: bool = True
+                        checkpoint: str, max_bytes_per_trigger: int = 16 << 30, available_now: bool = True
                         ) -> StreamingQuery:
     """Start the stream from ``landing`` (Parquet plan files); progress is checkpointed at ``checkpoint``."""
-    stream = (spark.readStream.schema(SUPPLY_PLAN).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+    stream = file_stream(spark, landing, SUPPLY_PLAN, max_bytes_per_trigger)
     # The item tables are static, so the join path is chosen once for the whole stream.
     broadcast = item_lookup_fits(items, prices)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: apply_batch(spark, df, batch_id, items, prices, state, broadcast)))
+              .foreachBatch(lambda df, _: apply_files(spark, df, items, prices, state, broadcast)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from ..plans.facts import INVOICE_MEASURES, invoicing_fact
 from ..sources.schemas import INVOICE_LINES
+from .files import file_stream, unseen
 
 KEYS = ["invoice_date", "week", "site"]
 FACT_SCHEMA = T.StructType([
@@ -45,7 +46,8 @@ FACT_SCHEMA = T.StructType([
 ])
 LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("version", T.StringType()),
                            T.StructField("seq", T.LongType()),
-                           T.StructField("months", T.ArrayType(T.StringType()))])
+                           T.StructField("months", T.ArrayType(T.StringType())),
+                           T.StructField("files", T.ArrayType(T.StringType()))])
 MONTH = "month"
 
 
@@ -103,8 +105,12 @@ def _null_aware_add(a, b):
         F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
 
 
-def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str) -> bool:
-    """Merge one batch of invoice lines into the store; False when the batch was merged before."""
+def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str, files: list[str] | None = None
+                ) -> bool:
+    """Merge one batch of invoice lines into the store; False when the batch was merged before.
+
+    ``files`` names the files that the lines came from, for the log.
+    """
     committed = _committed(spark, store)
     if any(r["batch_id"] == batch_id for r in committed):
         return False
@@ -119,7 +125,7 @@ def merge_batch(spark: SparkSession, store: str, lines: DataFrame, batch_id: str
         *KEYS, *[_null_aware_add(F.col(f"old_{c}"), F.col(f"new_{c}")).alias(c) for c in INVOICE_MEASURES])
     version = _version_path(store, batch_id, "a" + uuid.uuid4().hex)
     merged.withColumn(MONTH, _month_of()).write.mode("errorifexists").partitionBy(MONTH).parquet(version)
-    entry = spark.createDataFrame([(batch_id, version, seq, months)], LOG_SCHEMA)
+    entry = spark.createDataFrame([(batch_id, version, seq, months, files or [])], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(store))
     return True
 
@@ -129,10 +135,20 @@ def read_fact(spark: SparkSession, store: str) -> DataFrame:
     return current_version(spark, store).select(*KEYS, *INVOICE_MEASURES)
 
 
-def merge_stream(spark: SparkSession, landing: str, store: str, checkpoint: str, max_files_per_trigger: int = 1):
-    """Merge invoice-line files arriving in ``landing`` as a stream; each micro-batch is one merge."""
-    stream = (spark.readStream.schema(INVOICE_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+def merge_files(spark: SparkSession, store: str, batch: DataFrame) -> None:
+    """Merge the rows of those files that the store has not merged yet."""
+    lines, files = unseen(batch, commit_log(spark, store))
+    if files:
+        merge_batch(spark, store, lines, f"stream-{uuid.uuid4().hex}", files)
+
+
+def merge_stream(spark: SparkSession, landing: str, store: str, checkpoint: str, max_bytes_per_trigger: int = 16 << 30):
+    """Merge invoice-line files arriving in ``landing`` as a stream; each micro-batch is one merge.
+
+    The log lists the merged files, so a stream that starts again with a new
+    checkpoint neither repeats nor skips any.
+    """
+    stream = file_stream(spark, landing, INVOICE_LINES, max_bytes_per_trigger)
     return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: merge_batch(spark, store, df, f"stream-{batch_id}"))
+            .foreachBatch(lambda df, _: merge_files(spark, store, df))
             .trigger(availableNow=True).start())
