@@ -31,7 +31,6 @@ DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "
 SEPARATORS = " .-_*'"
 EDGE = "^"
 SPACED = re.compile(r"(?<!\S)[^\s\d](?:[ .\-_*][^\s]){3,}(?!\S)")
-WORD = re.compile(r"\S+")
 LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(rf"{LETTER}[0-9@$!|+€]+{LETTER}|^[0-9@$!|+€]+{LETTER}{{2}}|{LETTER}[0-9@$|+€]+$|({LETTER})\1\1|{LETTER}(?:[.\-_*]{LETTER})+$")
 MAX_WORD = 40  # longer runs without white space are no words
