@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ EDGE = "^"
 SPACED = re.compile(r"(?<!\S)[^\s\d](?:[ .\-_*][^\s]){3,}(?!\S)")
 LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(rf"{LETTER}[0-9@$!|+€]+{LETTER}|^[0-9@$!|+€]+{LETTER}{{2}}|{LETTER}[0-9@$|+€]+$|({LETTER})\1\1|{LETTER}(?:[.\-_*]{LETTER})+$")
+REPEATED = re.compile(rf"({LETTER})\1\1")  # the only disguise of words that are all letters
 MAX_WORD = 40  # longer runs without white space are no words
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*%&$#=-_/\\~`^+"
 DISGUISE_COST, REPEAT_COST, DROP_COST = math.log(0.1), math.log(0.3), math.log(0.5)
@@ -75,26 +76,33 @@ class CharacterModel:
         return max((score + self.log(before, EDGE), word) for before, (score, word) in paths.items())[1]
 
 
+def threes(words: Counter) -> Counter:
+    """How often three letters follow each other in counted words, each word between edges."""
+    edge = ord(EDGE)
+    spelled = [(EDGE * 2 + w + EDGE, n) for w, n in ((word.strip(PUNCTUATION), n) for word, n in words.items())
+               if w.isalpha() and len(w) <= MAX_WORD]
+    if not spelled:
+        return Counter()
+    letters = np.frombuffer("".join(w for w, _ in spelled).encode("utf-32-le"), "u4").astype("i8")
+    times = np.repeat([n for _, n in spelled], [len(w) for w, _ in spelled])[:-2]
+    inside = (letters[1:-1] != edge) | (letters[2:] != edge)  # two edges at the end: the next word has begun
+    codes, which = np.unique((letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[inside], return_inverse=True)
+    return Counter({chr(c >> 42) + chr(c >> 21 & 0x1FFFFF) + chr(c & 0x1FFFFF): int(n)
+                    for c, n in zip(codes.tolist(), np.bincount(which, times[inside]))})
+
+
 def letter_counts(docs: DataFrame) -> dict[str, int]:
     """How often three letters follow each other in the words of all documents; the alphabet bounds the result."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, letters = Counter(), Counter()
 
-        def flush() -> None:
-            for word, n in words.items():
-                word = word.strip(PUNCTUATION)
-                if word.isalpha() and len(word) <= MAX_WORD:
-                    word = EDGE * 2 + word + EDGE
-                    for i in range(len(word) - 2):
-                        letters[word[i:i + 3]] += n
-            words.clear()
-
         for batch in batches:
             for text in batch["text"].dropna():
                 words.update(text.lower().split())
             if len(words) > 500_000:
-                flush()
-        flush()
+                letters.update(threes(words))
+                words.clear()
+        letters.update(threes(words))
         yield pd.DataFrame({"letters": list(letters), "n": list(letters.values())}, dtype=object)
 
     counted = docs.select("text").mapInPandas(count, "letters string, n long")
@@ -102,27 +110,27 @@ def letter_counts(docs: DataFrame) -> dict[str, int]:
 
 
 class Words:
-    """The distinct words of a text, disguised ones restored. Remembers a bounded number of tokens."""
-
-    def __init__(self, model: CharacterModel):
-        self._model, self._known = model, {}
-
-    def _word(self, token: str) -> str:
-        word = self._known.get(token)
-        if word is None:
-            word = token.strip(PUNCTUATION)
-            if not word.isalpha() or DISGUISED.search(word):
-                word = self._model.restore(token.strip(".,;:?\"'()[]{}<>")) if len(token) <= MAX_WORD \
-                    and DISGUISED.search(token) else word
-            if len(self._known) > 500_000:
-                self._known.clear()
-            self._known[token] = word
+    """What ``describe`` makes of the distinct words of a text, disguised ones restored. Remembers a bounded number of tokens."""
+
+    def __init__(self, model: CharacterModel, describe: Callable[[str], object]):
+        self._model, self._describe, self._known = model, describe, {}
+
+    def _restored(self, token: str) -> str:
+        word = token.strip(PUNCTUATION)
+        if len(token) <= MAX_WORD and (REPEATED if word.isalpha() else DISGUISED).search(token):
+            return self._model.restore(token.strip(".,;:?\"'()[]{}<>"))
         return word
 
-    def of(self, text: str | None) -> set[str]:
+    def of(self, text: str | None) -> set:
         text = (text or "").lower()
-        spaced = {self._model.restore(m) for m in SPACED.findall(text) if len(m) <= 2 * MAX_WORD}
-        return {self._word(token) for token in set(text.split())} | spaced
+        tokens, known = set(text.split()), self._known
+        if len(known) > 300_000:
+            known.clear()
+        for token in tokens:
+            if token not in known:
+                known[token] = self._describe(self._restored(token))
+        spaced = {self._describe(self._model.restore(m)) for m in SPACED.findall(text) if len(m) <= 2 * MAX_WORD}
+        return {known[token] for token in tokens} | spaced
 
 
 def beginnings(word: str) -> list[str]:
@@ -139,10 +147,11 @@ def learn_weights(labelled: DataFrame, model: CharacterModel, least: int = 4) ->
     toxicity. Only evidence for toxicity is kept.
     """
     def count(batches: Iterator[pd.DataFrame], wanted: set[str] | None = None) -> Iterator[pd.DataFrame]:
-        words, found = Words(model), Counter()
+        words = Words(model, lambda word: tuple(b for b in beginnings(word) if wanted is None or b in wanted))
+        found = Counter()
         for batch in batches:
             for text in batch["text"]:
-                found.update({b for w in words.of(text) for b in beginnings(w) if wanted is None or b in wanted})
+                found.update({b for those in words.of(text) for b in those})
         yield pd.DataFrame({"beginning": list(found), "n": list(found.values())}, dtype=object)
 
     def counts(rows: DataFrame, wanted: set[str] | None = None) -> DataFrame:
@@ -179,12 +188,15 @@ class Scorer:
     """The evidence in a text: the sum of its strongest words' weights."""
 
     def __init__(self, model: CharacterModel, weights: dict[str, float]):
-        self._words, self._weights = Words(model), weights
+        self._weights, self._words = weights, Words(model, self._weigh)
+
+    def _weigh(self, word: str) -> tuple[float, str] | None:
+        weight = max(self._weights.get(b, 0.0) for b in beginnings(word))
+        return (weight, word) if weight else None
 
     def __call__(self, text: str | None) -> float:
-        weigh = self._weights.get
-        found = [max(weigh(b, 0.0) for b in beginnings(w)) for w in self._words.of(text)]
-        return sum(sorted(found, reverse=True)[:TOP_WORDS])
+        found = self._words.of(text) - {None}
+        return sum(sorted((weight for weight, _ in found), reverse=True)[:TOP_WORDS])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_labelled: int = MAX_LABELLED
