@@ -5,6 +5,7 @@ import glob
 import io
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,7 +122,7 @@ def test_export_writes_each_sheet_in_order(spark):
 
 
 def _xlsx(path, sheets):
-    """Write a minimal workbook: ``sheets`` maps a sheet name to rows of cell values (text or numbers)."""
+    """Write a minimal workbook: ``sheets`` maps a sheet name to rows of cell values (text, numbers or dates)."""
     import zipfile
     strings, sheet_xml = [], {}
     for name, rows in sheets.items():
@@ -135,8 +136,10 @@ def _xlsx(path, sheets):
                 if isinstance(v, str):
                     strings.append(v)
                     cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
+                elif isinstance(v, date):
+                    cells.append(f'<c r="{ref}" s="{1 + c % 2}"><v>{(v - date(1899, 12, 30)).days}</v></c>')
                 else:
-                    cells.append(f'<c r="{ref}"><v>{v}</v></c>')
+                    cells.append(f'<c r="{ref}" s="3"><v>{v}</v></c>')
             out.append(f'<row r="{r}">{"".join(cells)}</row>')
         sheet_xml[name] = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
                            f'<sheetData>{"".join(out)}</sheetData></worksheet>')
@@ -150,6 +153,11 @@ def _xlsx(path, sheets):
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">' + "".join(
                        f'<Relationship Id="rId{i + 1}" Target="worksheets/sheet{i + 1}.xml"/>'
                        for i in range(len(sheet_xml))) + "</Relationships>")
+        # Styles: plain, a built-in date, a date format of its own, and a number whose format quotes a "d".
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><numFmts>'
+                   '<numFmt numFmtId="164" formatCode="m/d/yyyy;@"/><numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/>'
+                   '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
+                   '</cellXfs></styleSheet>')
         z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">' + "".join(
             f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
         for i, xml in enumerate(sheet_xml.values()):
@@ -171,6 +179,24 @@ def test_read_workbooks(spark):
     assert [r["file"] for r in only] == ["site/ABC Plan.xlsx"]
 
 
+def test_workbook_dates_reach_the_consolidated_tables(spark):
+    from wareplan.sources.sheets import read_workbook_folder
+    folder = tempfile.mkdtemp(prefix="books-")
+    as_dates = lambda rows: [[date.fromisoformat(c[:10]) if c and c.startswith("2026-") else c for c in r] for r in rows]
+    _xlsx(os.path.join(folder, "ABC HC Review.xlsx"), {"ABC HC Review": as_dates(HC_ROWS)})
+    _xlsx(os.path.join(folder, "XYZ Outbound.xlsx"), {"XYZ Outbound": as_dates(OB_ROWS)})
+    _xlsx(os.path.join(folder, "other.xlsx"), {"other": [[12.5, date(2026, 3, 28), date(1900, 3, 1)]]})
+    rows = read_workbook_folder(spark, folder)
+    assert rows.where("sheet = 'other'").first()["cells"] == ["12.5", "2026-03-28 00:00:00", "1900-03-01 00:00:00"]
+    # The jobs know a sheet by the name of its exported file.
+    rows = rows.withColumn("file", F.regexp_replace("file", "xlsx$", "csv"))
+    weeks = ["2026-03-28", "2026-04-04"]
+    headcount = sh.consolidate_headcount(rows.where("file like '%HC Review%'"))
+    assert sorted(str(r["week"]) for r in headcount.collect()) == weeks
+    outbound = sh.consolidate_outbound(rows.where("file like '%Outbound%'"))
+    assert sorted(str(r["week"]) for r in outbound.collect()) == weeks
+
+
 def test_promote_headers_lines_up_by_name(spark):
     from wareplan.sources.sheets import promote_headers
     rows = sheet_df(spark, {HC_FILE: HC_ROWS})

@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,7 +40,6 @@ def _parse_files(root: str, encoding: str):
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = {"file": [], "sheet": [], "row_no": [], "cells": []}
             for path, content in zip(batch["path"], batch["content"]):
                 rel = path.split(prefix, 1)[1] if prefix in path else path.rsplit("/", 1)[-1]
                 name = rel.rsplit("/", 1)[-1]
@@ -46,12 +47,9 @@ def _parse_files(root: str, encoding: str):
                 text = bytes(content).decode(encoding)
                 if text.startswith("\ufeff"):
                     text = text[1:]
-                for n, record in enumerate(csv.reader(io.StringIO(text, newline="")), start=1):
-                    out["file"].append(rel)
-                    out["sheet"].append(sheet)
-                    out["row_no"].append(n)
-                    out["cells"].append([c if c != "" else None for c in record])
-            yield pd.DataFrame(out)
+                records = enumerate(csv.reader(io.StringIO(text, newline="")), start=1)
+                yield pd.DataFrame([(rel, sheet, n, [c if c != "" else None for c in record]) for n, record in records],
+                                   columns=["file", "sheet", "row_no", "cells"])
     return parse
 
 
@@ -112,6 +110,8 @@ def export_sheets(rows: DataFrame, out: str) -> DataFrame:
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
+#: Built-in number formats that show a date.
+_DATE_FORMATS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
 _REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
@@ -125,6 +125,36 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+def _date_styles(styles: bytes) -> set[int]:
+    """Numbers of the cell styles that show a date."""
+    import xml.etree.ElementTree as ET
+
+    root = ET.fromstring(styles)
+    formats = {int(f.get("numFmtId")): f.get("formatCode") for f in root.findall("m:numFmts/m:numFmt", _NS)}
+
+    def is_date(number: int) -> bool:
+        if number not in formats:
+            return number in _DATE_FORMATS
+        # Quoted, bracketed and escaped parts are shown as they are.
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]|[\\_*].', "", formats[number].split(";")[0].lower()).replace("general", "")
+        return bool(re.search("[yd]", code) or "m" in code and not re.search("[hs]", code))
+
+    return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if is_date(int(xf.get("numFmtId", 0)))}
+
+
+def _date_text(serial: str, from_1904: bool) -> str:
+    """A stored day number as ``2026-03-28 00:00:00``; what no calendar holds stays as it is."""
+    days = float(serial)
+    if from_1904:
+        first = datetime(1904, 1, 1)
+    else:  # this calendar has a 29 February 1900
+        first = datetime(1899, 12, 30) if days >= 60 else datetime(1899, 12, 31)
+    try:
+        return str(first + timedelta(seconds=round(days * 86400)))
+    except OverflowError:
+        return serial
+
+
 def _workbook_rows(content: bytes, only_sheet: str | None):
     """Yield (sheet name, row number, cell texts) for every row of every sheet of one .xlsx file."""
     import xml.etree.ElementTree as ET
@@ -136,12 +166,16 @@ def _workbook_rows(content: bytes, only_sheet: str | None):
         if "xl/sharedStrings.xml" in names:
             for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
+        workbook = ET.fromstring(z.read("xl/workbook.xml"))
+        properties = workbook.find("m:workbookPr", _NS)
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
         rels = {}
         if "xl/_rels/workbook.xml.rels" in names:
             for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall(f"{{{_REL_NS}}}Relationship"):
                 target = rel.get("Target").lstrip("/")
                 rels[rel.get("Id")] = target if target.startswith("xl/") else "xl/" + target
-        for sheet in ET.fromstring(z.read("xl/workbook.xml")).find("m:sheets", _NS):
+        for sheet in workbook.find("m:sheets", _NS):
             title = sheet.get("name")
             if only_sheet is not None and title != only_sheet:
                 continue
@@ -158,6 +192,10 @@ def _workbook_rows(content: bytes, only_sheet: str | None):
                         continue
                     elif kind == "s":
                         text = shared[int(v.text)]
+                    elif kind == "d":
+                        text = v.text.replace("T", " ")
+                    elif kind in (None, "n") and v.text and int(c.get("s", 0)) in dates:
+                        text = _date_text(v.text, from_1904)
                     else:
                         text = v.text
                     cells[_column_index(c.get("r", "A"))] = text if text != "" else None
@@ -171,7 +209,8 @@ def read_workbook_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx",
 
     Workbooks are loaded in parallel with the ``binaryFile`` source; each is
     unzipped and its sheet XML read inside its own task. Cell values come as
-    text (numbers as stored, shared strings resolved); empty cells are null
+    text (numbers as stored, dates like ``2026-03-28 00:00:00``, times without a
+    date as fractions of a day, shared strings resolved); empty cells are null
     and rows keep their sheet row numbers.
     """
     root = _qualified_root(spark, folder)
@@ -179,15 +218,10 @@ def read_workbook_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx",
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = {"file": [], "sheet": [], "row_no": [], "cells": []}
             for path, content in zip(batch["path"], batch["content"]):
                 rel = path.split(prefix, 1)[1] if prefix in path else path.rsplit("/", 1)[-1]
-                for title, row_no, cells in _workbook_rows(bytes(content), sheet):
-                    out["file"].append(rel)
-                    out["sheet"].append(title)
-                    out["row_no"].append(row_no)
-                    out["cells"].append(cells)
-            yield pd.DataFrame(out)
+                yield pd.DataFrame([(rel, *row) for row in _workbook_rows(bytes(content), sheet)],
+                                   columns=["file", "sheet", "row_no", "cells"])
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
