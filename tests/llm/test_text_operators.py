@@ -200,6 +200,21 @@ def test_personal_data_is_replaced_alike_everywhere(spark):
     assert (sum(card[::2]) + sum(d * 2 - 9 * (d > 4) for d in card[1::2])) % 10 == 0
 
 
+def replaced(spark, *texts: str) -> list[str]:
+    rows = [(i, text, "x") for i, text in enumerate(texts)]
+    got = pii.replace_personal_data(spark.createDataFrame(rows, SCHEMA), "key").collect()
+    return [r["text"] for r in sorted(got, key=lambda r: r["doc_id"])]
+
+
+def test_forms_without_free_surrogates_grow(spark):
+    # Made-up secrets and addresses.
+    addresses = [f"{c}@mail.example" for c in "abcdefghijklmnopqrstuvwxyz"] + ["李雷@mail.example"]
+    masked, *got = replaced(spark, "password=********", *addresses)
+    assert masked.startswith("password=") and masked != "password=********"
+    assert len(set(got)) == 27 and not set(got) & set(addresses)
+    assert all(re.fullmatch(r"[a-z]+\d*@mail\.example", address) for address in got)
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(50, i) for i in range(51, 60)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -9,7 +9,8 @@ and a name is replaced by a name of the same gender and script.
 Surrogates are drawn by a hash of a secret key and the entity, so a person
 who is named in many documents has one surrogate in all of them, and distinct
 people stay distinct: entities whose surrogates collide with each other or
-with data that really occurs draw again until none do.
+with data that really occurs draw again until none do. Surrogates grow with
+each further draw, so there are free ones however many entities a form has.
 """
 
 from __future__ import annotations
@@ -60,10 +61,12 @@ def surrogate(entity: Column, draw: Column, key: str) -> Column:
     def exchanged(char: Column, i: Column) -> Column:
         draws = [F.when(F.position(char, F.lit(group)) > 0, F.substring(
             F.lit(group), (number(i, len(group)) + 1).cast("int"), F.lit(1))) for group in GROUPS]
-        return F.coalesce(*draws, char)
+        return F.coalesce(*draws, F.when(char.rlike(r"[^\p{ASCII}]"), F.substring(
+            F.lit(GROUPS[1]), (number(i, 26) + 1).cast("int"), F.lit(1))), char)
 
     scramble = lambda part, kept=0: F.array_join(F.transform(
         F.split(part, ""), lambda c, i: F.when(i < kept, c).otherwise(exchanged(c, i))), "")
+    grown = F.array_join(F.transform(F.sequence(F.lit(0), draw), lambda d: F.when(d > 0, number(-d, 10).cast("string"))), "")
     hexadecimal = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.lower(F.hex(number(i, 16)))), "")
     name = F.lit(None).cast("string")
     for (gender, script), first in NAMES.items():
@@ -75,14 +78,15 @@ def surrogate(entity: Column, draw: Column, key: str) -> Column:
         name = F.when(fits, F.concat(F.substring_index(entity, " ", 1), F.lit(" "), F.when(
             whole, F.concat(pick(first, "first"), F.lit(" "))).otherwise(F.lit("")), last)).otherwise(name)
     octets = F.concat_ws(".", *[(number(i, 254) + 1).cast("string") for i in range(4)])
-    return (F.when(entity.contains("@"), F.concat(scramble(F.substring_index(entity, "@", 1)), F.lit("@"),
+    long_address = F.concat_ws(":", *[F.lower(F.hex(number(i, 65_536))) for i in range(8)])
+    return (F.when(entity.contains("@"), F.concat(scramble(F.substring_index(entity, "@", 1)), grown, F.lit("@"),
                                                   F.substring_index(entity, "@", -1)))
-            .when(entity.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), octets)
-            .when(entity.rlike(r"^\d([ -]?\d){12,18}$"), with_check_digit(scramble(entity, 1)))
-            .when(entity.startswith("AKIA"), scramble(entity, 4))
-            .when(entity.rlike("^[0-9a-f]{8,}$"), hexadecimal)
-            .when(entity.startswith("+"), scramble(entity, 2))
-            .when(name.isNotNull(), name).otherwise(scramble(entity)))
+            .when(entity.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), F.when(draw < 9, octets).otherwise(long_address))
+            .when(entity.rlike(r"^\d([ -]?\d){12,18}$"), with_check_digit(F.concat(scramble(entity, 1), grown)))
+            .when(entity.startswith("AKIA"), F.concat(scramble(entity, 4), grown))
+            .when(entity.rlike("^[0-9a-f]{8,}$"), F.concat(hexadecimal, grown))
+            .when(entity.startswith("+"), F.concat(scramble(entity, 2), grown))
+            .when(name.isNotNull(), name).otherwise(F.concat(scramble(entity), grown)))
 
 
 def with_check_digit(card: Column) -> Column:
