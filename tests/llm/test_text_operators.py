@@ -215,6 +215,13 @@ def test_forms_without_free_surrogates_grow(spark):
     assert all(re.fullmatch(r"[a-z]+\d*@mail\.example", address) for address in got)
 
 
+def test_secrets_after_capital_keywords_are_replaced(spark):
+    # Made-up secrets.
+    token, password = replaced(spark, 'SET TOKEN = "9233A8B0C1D2E3F4" NOW', "Password=correcthorse")
+    assert re.fullmatch(r'SET TOKEN = "[0-9A-F]{16}" NOW', token) and "9233A8B0C1D2E3F4" not in token
+    assert re.fullmatch(r"Password=[a-z]{12}", password) and "correcthorse" not in password
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(50, i) for i in range(51, 60)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

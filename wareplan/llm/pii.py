@@ -26,7 +26,7 @@ MALE, FEMALE = r"Mr|Herr|Monsieur|Señor|господин", r"Mrs|Ms|Miss|Frau|M
 #: What counts as personal data, tried in this order at each place of a text.
 PATTERNS = [
     r"AKIA[0-9A-Z]{16}(?![0-9A-Z])",
-    r"(?<=[=\"])(?:(?<=password=)|(?<=token=)|(?<=secret=)|(?<=key=)|(?<=(?:token|secret|key) = \"))[^\s\"',;]{8,}",
+    r"(?<=[=\"])(?i:(?<=password=)|(?<=token=)|(?<=secret=)|(?<=key=)|(?<=(?:token|secret|key) = \"))[^\s\"',;]{8,}",
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
@@ -85,6 +85,7 @@ def surrogate(entity: Column, draw: Column, key: str) -> Column:
             .when(entity.rlike(r"^\d([ -]?\d){12,18}$"), with_check_digit(F.concat(scramble(entity, 1), grown)))
             .when(entity.startswith("AKIA"), F.concat(scramble(entity, 4), grown))
             .when(entity.rlike("^[0-9a-f]{8,}$"), F.concat(hexadecimal, grown))
+            .when(entity.rlike("^[0-9A-F]{8,}$"), F.concat(F.upper(hexadecimal), grown))
             .when(entity.startswith("+"), F.concat(scramble(entity, 2), grown))
             .when(name.isNotNull(), name).otherwise(F.concat(scramble(entity), grown)))
 
