@@ -222,6 +222,15 @@ def test_secrets_after_capital_keywords_are_replaced(spark):
     assert re.fullmatch(r"Password=[a-z]{12}", password) and "correcthorse" not in password
 
 
+def test_only_numbers_with_a_valid_check_digit_are_cards(spark):
+    # Made-up numbers.
+    order = "order 4111111111111112 shipped"
+    kept, beside, phone = replaced(spark, order, "2024 4111 1111 1111 1111 123", "555-01-0100 2024")
+    assert kept == order
+    assert re.fullmatch(r"2024 4\d{3} \d{4} \d{4} \d{4} 123", beside) and "4111 1111" not in beside
+    assert re.fullmatch(r"\d{3}-\d{2}-\d{4} 2024", phone) and "555-01-0100" not in phone
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(50, i) for i in range(51, 60)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

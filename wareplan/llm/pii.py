@@ -15,6 +15,8 @@ each further draw, so there are free ones however many entities a form has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,22 @@ from ..sources.tables import write_and_reload
 
 #: Titles that tell a gender.
 MALE, FEMALE = r"Mr|Herr|Monsieur|Señor|господин", r"Mrs|Ms|Miss|Frau|Madame|Señora|госпожа"
-#: What counts as personal data, tried in this order at each place of a text.
-PATTERNS = [
+#: What counts as personal data, tried in this order at each place of a text; card numbers come after ``MARKED``.
+MARKED = "|".join([
     r"AKIA[0-9A-Z]{16}(?![0-9A-Z])",
     r"(?<=[=\"])(?i:(?<=password=)|(?<=token=)|(?<=secret=)|(?<=key=)|(?<=(?:token|secret|key) = \"))[^\s\"',;]{8,}",
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+])
+UNMARKED = "|".join([
     r"(?<![\w])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     r"(?<![\w])\+\d(?:[ .-]?\d){8,13}(?!\d)|(?<![\w.-])\d{3}-\d{2,3}-\d{4}(?![\w-])",
     rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
-]
-ENTITY = "|".join(PATTERNS)
+])
+#: Numbers that may be cards: 13 to 19 digits in any groups, and the usual groups also beside other numbers.
+LONG_NUMBER = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+USUAL_CARD = r"(?<!\d)(?=(\d{13,19}(?!\d)|\d{4}([ -])\d{4}\2\d{4}\2\d{4}(?!\d)|\d{4}([ -])\d{6}\3\d{4,5}(?!\d)))"
+ENTITY = "|".join([MARKED, LONG_NUMBER, UNMARKED])
 
 #: Characters that are exchanged only within their own group.
 GROUPS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -48,9 +54,23 @@ SYLLABLES = {"latin": "bel cor dan fer gal hol kem lan mar nor per ros sel tan v
              "cyrillic": "бел вол гор дан ер зим кар лан мор нов пет рос сел тан фед чер"}
 
 
-def entities(text: Column) -> Column:
-    """All personal data of a text, in order."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out only once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def any_of(words: Column, before: str, after: str) -> Column:
+    """A pattern of the given words, longer ones before their beginnings; null if there are none."""
+    return F.when(F.size(words) > 0, F.concat(
+        F.lit(before + "(?:"), F.array_join(F.reverse(F.array_sort(words)), "|"), F.lit(")" + after)))
+
+
+def cards(text: Column) -> Column:
+    """The payment cards of a text: long numbers with a valid check digit."""
+    numbers = F.concat(F.regexp_extract_all(text, F.lit(USUAL_CARD), F.lit(1)),
+                       F.regexp_extract_all(text, F.lit(LONG_NUMBER), F.lit(0)))
+    valid = F.filter(numbers, lambda number: F.call_function("luhn_check", F.regexp_replace(number, "[ -]", "")))
+    return F.when(text.rlike(LONG_NUMBER), F.array_distinct(valid)).otherwise(F.array().cast("array<string>"))
 
 
 def surrogate(entity: Column, draw: Column, key: str) -> Column:
@@ -128,17 +148,23 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c != "n_replaced"]
     with_data = F.col(text).rlike(ENTITY)
-    rows = docs.where(with_data).select(F.struct(*kept).alias("doc"), entities(F.col(text)).alias("entities"))
-    rows = write_and_reload(spark, rows.withColumn("row", F.monotonically_increasing_id()),
-                            work_path(spark, "personal-data", unique=True))
+    pattern = F.concat_ws("|", F.lit(MARKED), once(cards(F.col(text)), lambda c: any_of(c, r"(?<!\d)", r"(?!\d)")),
+                          F.lit(UNMARKED))
+    parts = once(pattern, lambda p: F.struct(F.split(F.col(text), p, -1).alias("between"),
+                                             F.regexp_extract_all(text, p, F.lit(0)).alias("entities")))
+    rows = (docs.where(with_data).withColumn("parts", parts)
+            .select(F.struct(*[F.col("parts.between").alias(c) if c == text else F.col(c) for c in kept]).alias("doc"),
+                    "parts.entities", F.monotonically_increasing_id().alias("row")))
+    rows = write_and_reload(spark, rows, work_path(spark, "personal-data", unique=True))
     found = rows.select("row", F.posexplode("entities").alias("pos", "entity"))
     new = (found.join(distinct_surrogates(found, key), "entity").groupBy("row")
            .agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "surrogate"))), lambda x: x["surrogate"])
                 .alias("new")))
-    between = F.split(F.col(f"doc.`{text}`"), ENTITY, -1)
-    changed = F.array_join(F.flatten(F.zip_with(between, "new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    replaced = rows.join(new, "row").select(
+    new_or_none = F.coalesce("new", F.array().cast("array<string>"))  # long numbers that are no cards
+    changed = F.array_join(F.flatten(F.zip_with(
+        F.col(f"doc.`{text}`"), new_or_none, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    replaced = rows.join(new, "row", "left").select(
         *[changed.alias(c) if c == text else F.col(f"doc.`{c}`").alias(c) for c in kept],
-        F.size("new").alias("n_replaced"))
+        F.size("entities").alias("n_replaced"))
     untouched = docs.where(~F.coalesce(with_data, F.lit(False))).select(*kept, F.lit(0).alias("n_replaced"))
     return untouched.union(replaced)
