@@ -231,6 +231,27 @@ def test_only_numbers_with_a_valid_check_digit_are_cards(spark):
     assert re.fullmatch(r"\d{3}-\d{2}-\d{4} 2024", phone) and "555-01-0100" not in phone
 
 
+def test_mentions_of_one_person_or_number_stay_one(spark):
+    # Made-up people and numbers.
+    story, short, numbers, case = replaced(
+        spark, "Mr Smith and Mr. Smith met Mr John Smith. Later John Smith left; SMITH's car, Smithson.", "Dear Mr. Smith",
+        "4111 1111 1111 1111 or 4111111111111111, (555) 555-0100 or 555-555-0100", "Jo@mail.example jo@mail.example")
+    first, last = re.search(r"Mr ([\w-]+) (\w+)\. Later", story).groups()
+    assert first != "John" and last != "Smith"
+    assert story == (f"Mr {last} and Mr. {last} met Mr {first} {last}. Later {first} {last} left; {last.upper()}'s car, Smithson.")
+    assert short == f"Dear Mr. {last}"
+    a, b, c, d = re.fullmatch(r"([\d ]{19}) or (\d{16}), (\(\d{3}\) \d{3}-\d{4}) or (\d{3}-\d{3}-\d{4})", numbers).groups()
+    assert a.replace(" ", "") == b != "4111111111111111"
+    assert re.sub(r"\D", "", c) == re.sub(r"\D", "", d) != "5555550100"
+    assert len(set(case.split())) == 1 and "jo@" not in case.lower()
+
+
+def test_untitled_mentions_get_first_names_too(spark):
+    # Made-up people.
+    got, = replaced(spark, "Mrs Blom came. Then Blom and Anna Blom spoke.")
+    assert re.fullmatch(r"Mrs (\w+) came\. Then \1 and [\w-]+ \1 spoke\.", got) and "Anna" not in got and "Blom" not in got
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(50, i) for i in range(51, 60)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
