@@ -34,11 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and every document without an id."""
-    groups = similar_components(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates. Rows are told apart by a number of their own, as ids may repeat."""
+    rows = write_and_reload(spark, docs.withColumn("row", F.monotonically_increasing_id()),
+                            work_path(spark, "numbered", unique=True))
+    groups = similar_components(rows.select(F.col("row").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(first, "row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

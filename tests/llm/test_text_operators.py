@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from wareplan.llm import byte_bpe, fingerprints, jaccard_join, pii, substring_dedup, token_counts, toxicity, url_filter
 from wareplan.llm.chunks import PRE_TOKEN
 from wareplan.llm.components import connected_components
@@ -136,6 +137,14 @@ def test_near_duplicates_match_brute_force(docs, texts):
             i: (len(sets[i]), expected[i]) for i in texts}
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, other, third = (" ".join(words(seed, 40)) for seed in (1, 2, 3))
+    rows = [(1, one, "x"), (2, one + " end", "x"), (2, other, "x"), (None, third, "x"), (None, third, "x"), (3, None, "x")]
+    got = drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert len(got) == 4
+    assert {(r["text"] or "").removesuffix(" end") for r in got} == {one, other, third, ""}
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     size, seen = 200, Counter()
     data = {i: (t or "").encode() for i, t in texts.items()}
