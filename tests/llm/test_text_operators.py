@@ -191,6 +191,17 @@ def test_toxicity_sees_through_disguises(spark):
     assert sum(got[i] == label for i, _, label in rows[:120]) >= 118
 
 
+def test_spaced_and_stretched_insults_are_read():
+    # Made-up text; "moron" stands for any insult.
+    sentence = "the people who live near this river say that you are a moron and they will never change their mind about it"
+    known = Counter({word: 50 for word in sentence.split()})
+    read = toxicity.Words(toxicity.CharacterModel(toxicity.threes(known)), lambda word: word)
+    assert "moron" in read.of("you are a m o r o n")
+    assert "moron" in read.of(" ".join(sentence.replace(" ", "")))
+    assert "moron" in read.of("m" + "o" * 40 + "ron")
+    assert "moron" in read.of("m o r o n")
+
+
 def test_personal_data_is_replaced_alike_everywhere(spark):
     # Made-up personal data.
     text = ("Mail jo.ann@mail.example or +1 (555) 555-0100, card 4111 1111 1111 1111, host 10.20.30.40, "

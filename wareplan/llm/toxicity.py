@@ -4,7 +4,8 @@ Insults are often disguised: letters become digits or signs (``1d10t``), are
 spaced out (``i d i o t``) or repeated (``idiooot``). Tokens that look so are
 decoded: each character may stand for several letters or for none, and the
 Viterbi algorithm finds the likeliest path through that lattice under a
-character model counted over the whole corpus. The restored words are then
+character model counted over the whole corpus. Letters that are spaced out may
+be several words, with borders at the separators. The restored words are then
 scored by how much more often they, or their beginnings, occur in documents
 labelled toxic.
 """
@@ -34,7 +35,9 @@ SPACED = re.compile(r"(?<!\S)[^\s\d](?:[ .\-_*][^\s]){3,}(?!\S)")
 LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(rf"{LETTER}[0-9@$!|+€]+{LETTER}|^[0-9@$!|+€]+{LETTER}{{2}}|{LETTER}[0-9@$|+€]+$|({LETTER})\1\1|{LETTER}(?:[.\-_*]{LETTER})+$")
 REPEATED = re.compile(rf"({LETTER})\1\1")  # the only disguise of words that are all letters
+LONG_REPEAT = re.compile(rf"({LETTER})\1{{3,}}")
 MAX_WORD = 40  # longer runs without white space are no words
+PIECE, STEP = 120, 40  # characters of a spaced-out run that are read at once, and from one piece to the next
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*%&$#=-_/\\~`^+"
 DISGUISE_COST, REPEAT_COST, DROP_COST = math.log(0.1), math.log(0.3), math.log(0.5)
 
@@ -56,15 +59,22 @@ class CharacterModel:
     def log(self, before: str, letter: str) -> float:
         return math.log((self.three.get(before + letter, 0) + 0.1) / (self.two.get(before, 0) + 0.1 * self.alphabet))
 
+    @staticmethod
+    def _options(token: str, i: int) -> list[tuple[str, float]]:
+        """What the ``i``-th character may stand for, and at which cost."""
+        c = token[i]
+        options = [(x, DISGUISE_COST) for x in DISGUISES.get(c, "")] + ([(c, 0.0)] if c.isalpha() else [])
+        if c in SEPARATORS or not options:
+            options.append(("", DROP_COST))
+        elif i and c == token[i - 1]:
+            options.append(("", REPEAT_COST))
+        return options
+
     def restore(self, token: str) -> str:
         """The likeliest word behind a disguised token."""
         paths = {EDGE * 2: (0.0, "")}
-        for i, c in enumerate(token):
-            options = [(x, DISGUISE_COST) for x in DISGUISES.get(c, "")] + ([(c, 0.0)] if c.isalpha() else [])
-            if c in SEPARATORS or not options:
-                options.append(("", DROP_COST))
-            elif i and c == token[i - 1]:
-                options.append(("", REPEAT_COST))
+        for i in range(len(token)):
+            options = self._options(token, i)
             best: dict[str, tuple[float, str]] = {}
             for before, (score, word) in paths.items():
                 for letter, cost in options:
@@ -75,6 +85,34 @@ class CharacterModel:
             paths = best
         return max((score + self.log(before, EDGE), word) for before, (score, word) in paths.items())[1]
 
+    def restore_several(self, run: str) -> list[str]:
+        """The likeliest words behind a spaced-out run if it is more than one."""
+        paths = {(EDGE * 2, False): (0.0, "")}  # by the last two letters, and whether there was a border
+        for i, c in enumerate(run):
+            options, best = self._options(run, i), {}
+            for (before, several), (score, words) in paths.items():
+                after = [((before + x)[-2:], several, cost + (self.log(before, x) if x else 0.0), x) for x, cost in options]
+                if c in SEPARATORS and before != EDGE * 2:
+                    after.append((EDGE * 2, True, DROP_COST + self.log(before, EDGE), " "))
+                for letters, border, cost, x in after:
+                    if (letters, border) not in best or score + cost > best[letters, border][0]:
+                        best[letters, border] = score + cost, words + x
+            paths = best
+        ends = [(score + self.log(before, EDGE), words) for (before, several), (score, words) in paths.items() if several]
+        return max(ends)[1].split() if ends else []
+
+    def read_spaced(self, run: str) -> set[str]:
+        """The words that a spaced-out run may be: as one word, if it is short enough, and as several.
+
+        Long runs are read in overlapping pieces. Words cut at the end of a
+        piece are left out, as another piece has them whole.
+        """
+        found = {self.restore(run)} if len(run) <= 2 * MAX_WORD else set()
+        for start in range(0, max(1, len(run) - PIECE + STEP), STEP):
+            words = self.restore_several(run[start:start + PIECE])
+            found.update(words[start > 0:len(words) - (start + PIECE < len(run))])
+        return found
+
 
 def threes(words: Counter) -> Counter:
     """How often three letters follow each other in counted words, each word between edges."""
@@ -117,6 +155,8 @@ class Words:
 
     def _restored(self, token: str) -> str:
         word = token.strip(PUNCTUATION)
+        if len(token) > MAX_WORD:
+            token = LONG_REPEAT.sub(r"\1\1\1", token)
         if len(token) <= MAX_WORD and (REPEATED if word.isalpha() else DISGUISED).search(token):
             return self._model.restore(token.strip(".,;:?\"'()[]{}<>"))
         return word
@@ -129,7 +169,7 @@ class Words:
         for token in tokens:
             if token not in known:
                 known[token] = self._describe(self._restored(token))
-        spaced = {self._describe(self._model.restore(m)) for m in SPACED.findall(text) if len(m) <= 2 * MAX_WORD}
+        spaced = {self._describe(word) for run in set(SPACED.findall(text)) for word in self._model.read_spaced(run)}
         return {known[token] for token in tokens} | spaced
 
 
