@@ -137,6 +137,13 @@ def test_near_duplicates_match_brute_force(docs, texts):
             i: (len(sets[i]), expected[i]) for i in texts}
 
 
+def test_short_sets_share_the_required_prefixes():
+    small = np.arange(1, 5, dtype="u8")  # all in the first of four parts
+    large = np.append(small, np.uint64(2 ** 62 + 5))
+    (a, least_a), (b, least_b) = (jaccard_join.prefix_keys(s, 80) for s in (small, large))
+    assert len(np.intersect1d(a, b)) >= max(least_a, least_b)
+
+
 def test_near_duplicates_are_dropped_by_row(spark):
     one, other, third = (" ".join(words(seed, 40)) for seed in (1, 2, 3))
     rows = [(1, one, "x"), (2, one + " end", "x"), (2, other, "x"), (None, third, "x"), (None, third, "x"), (3, None, "x")]

@@ -81,9 +81,10 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         bounds = np.searchsorted(shingles, np.arange(1, parts, dtype="u8") * np.uint64(2 ** 64 // parts))
         bounds = np.concatenate([[0], bounds, [n]])
         filled = np.diff(bounds) > 0
-        if (~filled).sum() > spare:  # it could agree with a partner on empty parts alone
+        empty = int((~filled).sum())
+        if empty > spare:  # it could agree with a partner on empty parts alone
             filled[:] = True
-        least.append(spare + 1 - int((~filled).sum()))
+        least.append(max(1, spare + 1 - empty))  # a partner with fewer empty parts has no keys for them
         names = np.arange(parts, dtype="u8") + np.uint64(c << 40)
         keys.append(mixed(mixed(names) + np.diff(sums[bounds]))[filled])
     return (np.concatenate(keys).view("i8"), min(least)) if keys else (np.array([], "i8"), 1)
