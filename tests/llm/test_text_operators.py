@@ -209,6 +209,11 @@ def test_spaced_and_stretched_insults_are_read():
     assert "moron" in read.of("m o r o n")
 
 
+def test_letter_counts_are_of_small_alphabets():
+    counts = toxicity.threes(Counter({"漢字漢字": 3, "한국어": 2, "été": 1, "мир": 1}))
+    assert set(counts) == {"^^é", "^ét", "été", "té^", "^^м", "^ми", "мир", "ир^"}
+
+
 def test_personal_data_is_replaced_alike_everywhere(spark):
     # Made-up personal data.
     text = ("Mail jo.ann@mail.example or +1 (555) 555-0100, card 4111 1111 1111 1111, host 10.20.30.40, "

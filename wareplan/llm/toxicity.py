@@ -114,8 +114,20 @@ class CharacterModel:
         return found
 
 
+def alphabets() -> np.ndarray:
+    """For each character a bit for its alphabet; edges belong to all, and characters of large scripts to none."""
+    bits = np.zeros(0x701, "u1")
+    for i, (first, last) in enumerate([(0x61, 0x24F), (0x370, 0x3FF), (0x400, 0x52F), (0x590, 0x5FF), (0x600, 0x6FF)]):
+        bits[first:last + 1] = 1 << i
+    bits[ord(EDGE)] = 255
+    return bits
+
+
+ALPHABETS = alphabets()
+
+
 def threes(words: Counter) -> Counter:
-    """How often three letters follow each other in counted words, each word between edges."""
+    """How often three letters of one small alphabet follow each other in counted words, each word between edges."""
     edge = ord(EDGE)
     spelled = [(EDGE * 2 + w + EDGE, n) for w, n in ((word.strip(PUNCTUATION), n) for word, n in words.items())
                if w.isalpha() and len(w) <= MAX_WORD]
@@ -124,13 +136,15 @@ def threes(words: Counter) -> Counter:
     letters = np.frombuffer("".join(w for w, _ in spelled).encode("utf-32-le"), "u4").astype("i8")
     times = np.repeat([n for _, n in spelled], [len(w) for w, _ in spelled])[:-2]
     inside = (letters[1:-1] != edge) | (letters[2:] != edge)  # two edges at the end: the next word has begun
+    alphabet = ALPHABETS[np.minimum(letters, len(ALPHABETS) - 1)]
+    inside &= (alphabet[:-2] & alphabet[1:-1] & alphabet[2:]) > 0
     codes, which = np.unique((letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:])[inside], return_inverse=True)
     return Counter({chr(c >> 42) + chr(c >> 21 & 0x1FFFFF) + chr(c & 0x1FFFFF): int(n)
                     for c, n in zip(codes.tolist(), np.bincount(which, times[inside]))})
 
 
 def letter_counts(docs: DataFrame) -> dict[str, int]:
-    """How often three letters follow each other in the words of all documents; the alphabet bounds the result."""
+    """How often three letters follow each other in the words of all documents; small alphabets bound the result."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, letters = Counter(), Counter()
 
