@@ -16,9 +16,12 @@ from ..sources.tables import read_table
 from .byte_bpe import round_trip
 from .fingerprints import fingerprint_edits
 from .jaccard_join import similar_components
+from .lexical_search import rank_documents
 from .packing import pack_documents
 from .pii import replace_personal_data
+from .simhash import simhash_components
 from .substring_dedup import remove_repeats
+from .token_alignment import align_documents
 from .toxicity import score_toxicity
 from .url_filter import judge_urls
 from .vector_search import search
@@ -79,3 +82,18 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere too."""
     return remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the group it is tied to by fingerprints two bits apart."""
+    return simhash_components(read_table(spark, base, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model lie over each other in every document."""
+    return align_documents(read_table(spark, base, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def documents_for_items(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
