@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
 from wareplan.llm import byte_bpe, fingerprints, jaccard_join, pii, substring_dedup, token_counts, toxicity, url_filter
@@ -76,6 +77,20 @@ def test_packing_places_every_token_once(docs, texts, vocabulary):
     assert len(sequences) <= sum(lengths.values()) // 64 + 2
 
 
+def test_packed_pieces_hold_the_tokenizers_ids(spark, texts, vocabulary):
+    path = os.path.join(vocabulary, "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    rows = [(2 ** 60 + i, t) for i, t in texts.items()] + [(None, "one"), (2 ** 60 + 1, "<|endoftext|>")]
+    expected = Counter()
+    for i, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        cuts = [0, *range(len(ids) % 64 or 64, len(ids) + 1, 64)] if len(ids) > 64 else [0, len(ids)]
+        expected.update((i, n, a, zlib.crc32(np.array(ids[a:z], "<u4").tobytes())) for n, (a, z) in enumerate(zip(cuts, cuts[1:])))
+    got = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path, capacity=64)
+    assert Counter(map(tuple, got.select("doc_id", "piece", "start", "ids_crc32").collect())) == expected
+
+
 def test_best_fit_moves_fill_gaps_first():
     moves = best_fit_moves({7: 2, 3: 5, 1: 1}, 10)
     placed = Counter()

@@ -19,34 +19,28 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ..session import work_path
 from ..sources.tables import write_and_reload
-from .chunks import ChunkCodes, ship_file
+from .chunks import ship_file
+from .tokenizer_files import byte_level_encoder
 
-PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
+PIECES = ("doc_id string, piece int, start long, length long, ids_crc32 long, "
           "task int, rank_in_task long")
 MOVES = "length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
 @lru_cache(maxsize=2)
-def _codes(name: str) -> ChunkCodes:
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    tokenizer.encode_special_tokens = True
-
-    def encode(chunk: str) -> bytes:
-        ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return ChunkCodes(encode)
+def _encoder(name: str) -> Callable[[str], list[int]]:
+    return byte_level_encoder(SparkFiles.get(name))[0]
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -66,21 +60,19 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, separat
     end = struct.pack("<I", separator)
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, task, seen = _codes(name), TaskContext.get().partitionId(), defaultdict(int)
+        encode, task, seen = _encoder(name), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                packed = codes.text(text) + end
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                packed = np.array(encode(text or ""), "<u4").tobytes() + end
                 for i, (start, length) in enumerate(cut(len(packed) // 4, capacity)):
                     part = packed[4 * start:4 * (start + length)]
-                    rows.append((None if pd.isna(doc_id) else int(doc_id), i, start, length, zlib.crc32(part),
-                                 task, seen[length]))
+                    rows.append((doc_id, i, start, length, zlib.crc32(part), task, seen[length]))
                     seen[length] += 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task",
-                                              "rank_in_task"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank_in_task"])
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
+    ids = docs.select(F.col("doc_id").cast("string"), "text")  # as text, so that a null leaves long ids exact
+    return ids.mapInPandas(pieces, PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_fit_moves(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
