@@ -5,7 +5,8 @@ separator id. Files are cut into blocks of fixed size; a task reads its block
 and finds all separators at once with numpy. A document may begin many blocks
 before the one that holds its separator, so a prefix scan over each file's
 blocks (how many separators came before, and where the last one was) gives
-every document its number and length.
+every document its number and length. The scan sees two numbers for each
+block; the separators themselves are stored and stay where they are.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import work_path
+from ..sources.tables import write_and_reload
+
 BLOCKS = "path string, start long, seps array<long>"
 
 
@@ -61,12 +65,14 @@ def count_tokens(files: DataFrame, separator: int, id_bytes: int = 4, block_ids:
               .select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(step))).alias("start")))
     tasks = files.sparkSession.sparkContext.defaultParallelism * 4
     found = blocks.repartition(tasks, "path", "start").mapInPandas(scan, BLOCKS)
+    found = write_and_reload(files.sparkSession, found, work_path(files.sparkSession, "separators", unique=True))
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = (found.withColumn("documents_before", F.coalesce(F.sum(F.size("seps")).over(before), F.lit(0)))
-                .withColumn("last_before", F.coalesce(F.max(F.array_max("seps")).over(before), F.lit(-1))))
-    ends = stitched.select("path", "documents_before", F.posexplode(F.arrays_zip(
-        F.col("seps").alias("end"),
-        F.concat(F.array("last_before"), F.slice("seps", 1, F.greatest(F.size("seps") - 1, F.lit(0)))).alias("before"))))
-    return ends.where("col.end is not null").select(
-        "path", (F.col("documents_before") + F.col("pos")).alias("document"),
-        (F.col("col.end") - F.col("col.before") - 1).alias("n_tokens"))
+    scanned = found.select("path", "start", F.size("seps").alias("n"), F.array_max("seps").alias("last")).select(
+        "path", "start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents_before"),
+        F.coalesce(F.max("last").over(before), F.lit(-1)).alias("last_before"))
+    ends = found.where(F.size("seps") > 0).join(scanned, ["path", "start"]).select(
+        "path", "documents_before", F.posexplode(F.arrays_zip(
+            F.col("seps").alias("end"),
+            F.concat(F.array("last_before"), F.slice("seps", 1, F.size("seps") - 1)).alias("before"))))
+    return ends.select("path", (F.col("documents_before") + F.col("pos")).alias("document"),
+                       (F.col("col.end") - F.col("col.before") - 1).alias("n_tokens"))
