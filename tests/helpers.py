@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["supply_plan", "item_master", "item_prices", "receipt_lines", "invoice_lines", "labor_rollups",
-          "hr_events", "sheet_rows", "site_plan", "space_plan", "site_targets", "fulfillment_factors"]
+          "hr_events", "sheet_rows", "site_plan", "space_plan", "site_targets", "fulfillment_factors", "attendance"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

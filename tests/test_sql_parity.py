@@ -9,6 +9,7 @@ from wareplan.jobs import analysis as ja
 from wareplan.jobs import facts as jf
 from wareplan.jobs import measures as jm
 from wareplan.jobs import planning as jp
+from wareplan.jobs import reviews as jr
 from wareplan.jobs import workbooks as jw
 
 from .helpers import assert_same_rows, duck
@@ -16,7 +17,7 @@ from .helpers import assert_same_rows, duck
 
 def _pairs():
     out = []
-    for module in (jf, jm, jp, ja, jw):
+    for module in (jf, jm, jp, ja, jr, jw):
         for name in dir(module):
             if name.endswith("_SQL") and not name.endswith("_CTE"):
                 job = name[:-4].lower()

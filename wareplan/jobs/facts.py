@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans.model import dimensions, relation_coverage
 from ..session import work_path
 from ..sources.tables import write_and_reload
 from .inputs import Inputs
@@ -128,3 +129,43 @@ def store_facts(spark: SparkSession, base: str, out: str) -> str:
                      ("receipts", inputs.receipts_fact), ("invoicing", inputs.invoicing_fact)]:
         write_and_reload(spark, df, f"{out.rstrip('/')}/{name}")
     return out
+
+
+def model_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the four facts and the four dimensions under ``out``, and report fact rows that no dimension covers.
+
+    Facts are built from the raw loads even if the session names stored ones.
+    Each table is computed once: the report reads what was written.
+    """
+    out = (out or work_path(spark, "model", unique=True)).rstrip("/")
+    inputs = Inputs(spark, base, stored=False)
+    facts = {name: getattr(inputs, f"{name}_fact") for name in ("labor", "demand", "receipts", "invoicing")}
+    write = lambda tables: {name: write_and_reload(spark, df, f"{out}/{name}") for name, df in tables.items()}
+    return relation_coverage(write(facts), write(dimensions(spark, inputs.raw("site_targets"))))
+
+
+MODEL_REFRESH_SQL = f"""WITH {LABOR_FACT_CTE}, {DEMAND_FACT_CTE}, {RECEIPTS_FACT_CTE}, {INVOICING_FACT_CTE},
+keys AS (
+  SELECT 'labor' AS fact, site, week, activity, NULL AS division FROM labor_fact
+  UNION ALL SELECT 'demand', site, week, NULL, division FROM demand_fact
+  UNION ALL SELECT 'receipts', site, week, NULL, division FROM receipts_fact
+  UNION ALL SELECT 'invoicing', site, week, NULL, NULL FROM invoicing_fact),
+relations(fact, dimension) AS (VALUES
+  ('labor', 'site'), ('labor', 'calendar'), ('labor', 'activity'), ('demand', 'site'), ('demand', 'calendar'),
+  ('demand', 'product'), ('receipts', 'site'), ('receipts', 'calendar'), ('receipts', 'product'),
+  ('invoicing', 'site'), ('invoicing', 'calendar')),
+used AS (
+  SELECT r.fact, r.dimension, k.fact IS NOT NULL AS is_row,
+         CASE r.dimension WHEN 'site' THEN k.site WHEN 'calendar' THEN k.week::VARCHAR
+                          WHEN 'activity' THEN k.activity ELSE k.division END AS key
+  FROM relations r LEFT JOIN keys k ON k.fact = r.fact),
+checked AS (
+  SELECT *, coalesce(CASE dimension
+    WHEN 'site' THEN key IN (SELECT trim(site) FROM site_targets WHERE site IS NOT NULL)
+    WHEN 'calendar' THEN key BETWEEN '2024-01-01' AND '2026-12-31'
+    WHEN 'activity' THEN key IN {ACTIVITIES_SQL}
+    ELSE key IN ('DOM_CG', 'IMP_CG', 'DOM_BED', 'IMP_BED', 'UPH', 'IMP_UPH') END, false) AS covered FROM used)
+SELECT fact, dimension, count(*) FILTER (WHERE is_row) AS fact_rows,
+       count(*) FILTER (WHERE is_row AND NOT covered) AS unmatched_rows,
+       count(DISTINCT key) FILTER (WHERE NOT covered) AS missing_keys
+FROM checked GROUP BY fact, dimension"""

@@ -31,10 +31,11 @@ def stored_facts_dir(spark: SparkSession) -> str | None:
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, stored: bool = True):
+        """``stored``: read facts from the folder that the session names, if it names one."""
         self.spark = spark
         self.base = base
-        self.facts_dir = stored_facts_dir(spark)
+        self.facts_dir = stored_facts_dir(spark) if stored else None
 
     def _stored(self, name: str) -> DataFrame | None:
         if not self.facts_dir:

@@ -1,11 +1,13 @@
-"""Jobs that review plans against attendance and invoices, and demand by category."""
+"""Jobs that review plans against payroll, the HR roster, attendance and invoices, and demand by category."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import reviews
+from ..plans import reviews, workforce
+from .facts import ACTIVITIES_SQL, LABOR_ROWS_CTE
 from .inputs import Inputs
+from .planning import EVENTS_CTE, PLAN_CTE
 
 
 def absenteeism_trailing(spark: SparkSession, base: str) -> DataFrame:
@@ -23,3 +25,88 @@ def plan_accuracy_by_lead(spark: SparkSession, base: str) -> DataFrame:
     """How much of each plan load was invoiced later, by weeks of lead."""
     inputs = Inputs(spark, base)
     return reviews.plan_accuracy_by_lead(inputs.raw("supply_plan"), inputs.raw("item_master"), inputs.invoicing_fact)
+
+
+def new_hire_turnover(spark: SparkSession, base: str) -> DataFrame:
+    """Share of new hires who leave within 30 and 90 days, per site and month of hire."""
+    return workforce.new_hire_turnover(Inputs(spark, base).raw("hr_events"))
+
+
+def department_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Payroll, HR-roster and plan headcount per site and activity, planned growth and recent terminations."""
+    inputs = Inputs(spark, base)
+    return workforce.department_reconciliation(inputs.labor_rows, inputs.raw("labor_rollups"), inputs.raw("hr_events"),
+                                               inputs.site_plan)
+
+
+def activity_plan_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Planned terminations, hires, productivity and absenteeism of each activity against what was observed."""
+    inputs = Inputs(spark, base)
+    return workforce.activity_plan_audit(inputs.labor_rows, inputs.raw("labor_rollups"), inputs.raw("hr_events"),
+                                         inputs.raw("attendance"), inputs.site_plan)
+
+
+# --- SQL statements of the same results -------------------------------------------------------------
+
+NEW_HIRE_TURNOVER_SQL = """WITH e AS (
+  SELECT DISTINCT employee, event_date, kind, site FROM hr_events WHERE event_date <= DATE '2026-03-21'),
+h AS (
+  SELECT h.site, date_trunc('month', h.event_date)::DATE AS month, min(t.event_date) - h.event_date AS stayed
+  FROM e h LEFT JOIN e t ON t.employee = h.employee AND t.kind = 'term' AND t.event_date >= h.event_date
+  WHERE h.kind = 'hire' GROUP BY h.employee, h.event_date, h.site),
+m AS (
+  SELECT site, month, count(*) AS hires,
+         CASE WHEN last_day(month) + 30 <= DATE '2026-03-21' THEN count(*) FILTER (WHERE stayed <= 30) END AS left_30,
+         CASE WHEN last_day(month) + 90 <= DATE '2026-03-21' THEN count(*) FILTER (WHERE stayed <= 90) END AS left_90
+  FROM h GROUP BY site, month)
+SELECT *, left_30 / hires AS turnover_30, left_90 / hires AS turnover_90 FROM m"""
+
+DEPARTMENT_CTE = "dept AS (SELECT department, min(trim(activity)) AS activity FROM labor_rollups GROUP BY department)"
+
+DEPARTMENT_RECONCILIATION_SQL = f"""WITH RECURSIVE {PLAN_CTE}, {LABOR_ROWS_CTE}, {EVENTS_CTE}, {DEPARTMENT_CTE},
+latest AS (SELECT w.week, arg_max(e, (e.event_date, e.kind)) AS e
+           FROM (VALUES (DATE '2026-03-14'), (DATE '2026-03-21')) w(week) JOIN ev e ON e.event_date <= w.week
+           GROUP BY w.week, e.employee),
+hr AS (SELECT e.site AS site, activity, count(*) FILTER (WHERE week = DATE '2026-03-21') AS hr_hc,
+              count(*) FILTER (WHERE week = DATE '2026-03-14') AS hr_prev
+       FROM latest JOIN dept ON dept.department = e.department WHERE e.kind = 'hire' GROUP BY ALL),
+pay AS (SELECT site, activity, sum(headcount) FILTER (WHERE week = DATE '2026-03-21') AS payroll_hc,
+               sum(headcount) FILTER (WHERE week = DATE '2026-03-14') AS payroll_prev FROM labor_rows GROUP BY ALL),
+gone AS (SELECT site, activity, count(*) AS terms_13 FROM ev JOIN dept USING (department)
+         WHERE kind = 'term' AND event_week BETWEEN DATE '2025-12-27' AND DATE '2026-03-21' GROUP BY ALL),
+p AS (SELECT site, activity, max(hc) FILTER (WHERE week = DATE '2026-03-21') AS plan_hc,
+             max(hc) FILTER (WHERE week = DATE '2026-05-16') AS plan_hc_8,
+             max(hc) FILTER (WHERE week = DATE '2026-07-11') AS plan_hc_16 FROM plan GROUP BY ALL),
+s AS (SELECT site, activity, coalesce(payroll_hc, 0) AS payroll_hc, coalesce(payroll_prev, 0) AS payroll_prev,
+             coalesce(hr_hc, 0) AS hr_hc, coalesce(hr_prev, 0) AS hr_prev, plan_hc, plan_hc_8, plan_hc_16,
+             plan_hc_8 - plan_hc AS growth_8, plan_hc_16 - plan_hc AS growth_16, coalesce(terms_13, 0) AS terms_13
+      FROM p LEFT JOIN pay USING (site, activity) LEFT JOIN hr USING (site, activity) LEFT JOIN gone USING (site, activity))
+SELECT * FROM s
+UNION ALL SELECT site, NULL, sum(payroll_hc), sum(payroll_prev), sum(hr_hc), sum(hr_prev), sum(plan_hc), sum(plan_hc_8),
+                 sum(plan_hc_16), sum(growth_8), sum(growth_16), sum(terms_13) FROM s GROUP BY site"""
+
+ACTIVITY_PLAN_AUDIT_SQL = f"""WITH RECURSIVE {PLAN_CTE}, {LABOR_ROWS_CTE}, {EVENTS_CTE}, {DEPARTMENT_CTE},
+s AS (SELECT site, activity, avg(coalesce(terminations, 0)) AS terminations, avg(coalesce(hires, 0)) AS hires,
+             avg(pph) FILTER (WHERE week >= DATE '2026-02-21') AS pph,
+             avg(absenteeism) FILTER (WHERE week >= DATE '2026-02-21') AS absenteeism
+      FROM plan WHERE week <= DATE '2026-03-21' GROUP BY ALL),
+p AS (SELECT * FROM s UNION ALL
+      SELECT site, NULL, sum(terminations), sum(hires), avg(pph), avg(absenteeism) FROM s GROUP BY site),
+moves AS (SELECT site, activity, kind FROM ev JOIN dept USING (department)
+          WHERE activity IN {ACTIVITIES_SQL} AND event_week BETWEEN DATE '2026-01-03' AND DATE '2026-03-21'),
+mv AS (SELECT site, activity, count(*) FILTER (WHERE kind = 'term') / 12 AS terminations,
+              count(*) FILTER (WHERE kind = 'hire') / 12 AS hires FROM moves GROUP BY GROUPING SETS ((site, activity), (site))),
+lab AS (SELECT site, activity, sum(units_gross) / nullif(sum(hours_total), 0) AS pph FROM labor_rows
+        WHERE week BETWEEN DATE '2026-02-21' AND DATE '2026-03-21' GROUP BY GROUPING SETS ((site, activity), (site))),
+att AS (SELECT DISTINCT * FROM attendance WHERE work_date BETWEEN DATE '2026-02-15' AND DATE '2026-03-21'
+        AND trim(activity) IN {ACTIVITIES_SQL} AND absent_hours IS NOT NULL AND scheduled_hours IS NOT NULL),
+ab AS (SELECT site, activity, sum(absent_hours) / nullif(sum(scheduled_hours), 0) AS absenteeism
+       FROM (SELECT * REPLACE (trim(site) AS site, trim(activity) AS activity) FROM att)
+       GROUP BY GROUPING SETS ((site, activity), (site))),
+o AS (SELECT p.site, p.activity, unnest(['terminations', 'hires', 'pph', 'absenteeism']) AS metric,
+             unnest([p.terminations, p.hires, p.pph, p.absenteeism]) AS plan,
+             unnest([coalesce(mv.terminations, 0), coalesce(mv.hires, 0), lab.pph, ab.absenteeism]) AS observed
+      FROM p LEFT JOIN mv ON mv.site = p.site AND mv.activity IS NOT DISTINCT FROM p.activity
+      LEFT JOIN lab ON lab.site = p.site AND lab.activity IS NOT DISTINCT FROM p.activity
+      LEFT JOIN ab ON ab.site = p.site AND ab.activity IS NOT DISTINCT FROM p.activity)
+SELECT *, coalesce(plan, 0) - coalesce(observed, 0) AS diff FROM o"""

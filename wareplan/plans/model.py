@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import add_nullable, week_number
-from ..operators.joins import drill_across, flow_of, slice_facts
+from ..functions.constants import DIVISION_CATEGORIES
+from ..operators.calendar import calendar
+from ..operators.joins import activity_dimension, drill_across, flow_of, slice_facts
+
+#: Dimension -> its key, and the fact column that holds it.
+DIMENSION_KEYS = {"site": ("site", "site"), "calendar": ("date", "week"), "activity": ("activity", "activity"),
+                  "product": ("division", "division")}
+#: The dimensions that each fact relates to.
+RELATIONS = {"labor": ["site", "calendar", "activity"], "demand": ["site", "calendar", "product"],
+             "receipts": ["site", "calendar", "product"], "invoicing": ["site", "calendar"]}
 
 
 def site_dimension(targets: DataFrame) -> DataFrame:
@@ -18,6 +28,36 @@ def site_dimension(targets: DataFrame) -> DataFrame:
             .agg(F.max("site_code").alias("site_code"), F.max("site_name").alias("site_name")))
 
 
+def dimensions(spark: SparkSession, targets: DataFrame, first: dt.date = dt.date(2024, 1, 1),
+               last: dt.date = dt.date(2026, 12, 31)) -> dict[str, DataFrame]:
+    """The model's four dimensions by name."""
+    return {"site": site_dimension(targets), "calendar": calendar(spark, first, last), "activity": activity_dimension(spark),
+            "product": spark.createDataFrame(DIVISION_CATEGORIES, "division string, category string")}
+
+
+def key_coverage(fact: DataFrame, column: str, dimension: DataFrame, key: str) -> DataFrame:
+    """One row: the fact's rows, those whose ``column`` is not a ``key`` of the dimension (or null), and the missing keys.
+
+    The fact is counted by key first, so a popular key meets the dimension
+    as one row. An empty fact has zeros.
+    """
+    counts = fact.groupBy(F.col(column).alias("used")).agg(F.count("*").alias("n"))
+    known = dimension.select(F.col(key).alias("known")).distinct()
+    missing = F.col("known").isNull()
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return counts.join(known, F.col("used") == F.col("known"), "left").agg(
+        total(F.lit(True)).alias("fact_rows"), total(missing).alias("unmatched_rows"),
+        F.count_if(missing & F.col("used").isNotNull()).alias("missing_keys"))
+
+
+def relation_coverage(facts: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """``key_coverage`` of every fact and each dimension it relates to."""
+    parts = [key_coverage(facts[fact], DIMENSION_KEYS[name][1], dims[name], DIMENSION_KEYS[name][0])
+             .select(F.lit(fact).alias("fact"), F.lit(name).alias("dimension"), "*")
+             for fact, names in RELATIONS.items() for name in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def star_join(raw_labor: DataFrame, targets: DataFrame) -> DataFrame:
     """Each labor row with site code and name, calendar year and week number, and activity flow.
 

@@ -132,10 +132,14 @@ def hiring_horizon(plan: DataFrame, events: DataFrame, as_of: dt.date = AS_OF, h
     return out.select("site", "weeks", "hc_now", "hc_ahead", "terms_13", "net", "backfill", "total", "pace")
 
 
+def department_activities(raw_labor: DataFrame) -> DataFrame:
+    """Activity of each department: the smallest trimmed activity on its labor rows."""
+    return raw_labor.groupBy("department").agg(F.min(F.trim("activity")).alias("activity"))
+
+
 def department_flows(raw_labor: DataFrame) -> DataFrame:
-    """Flow of each department: the flow of the smallest trimmed activity on its labor rows."""
-    return (raw_labor.groupBy("department").agg(F.min(F.trim("activity")).alias("activity"))
-            .select("department", flow_of("activity").alias("flow")))
+    """Flow of each department's activity."""
+    return department_activities(raw_labor).select("department", flow_of("activity").alias("flow"))
 
 
 def hiring_schedule(plan: DataFrame, events: DataFrame, raw_labor: DataFrame, as_of: dt.date = AS_OF
@@ -182,8 +186,8 @@ def turnover_outline(events: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return grouped.select("site", "job", "department", level.cast("int").alias("level"), "terminations")
 
 
-def hr_roster_headcount(events: DataFrame, weeks: list[dt.date]) -> DataFrame:
-    """Per site and week: employees whose latest event on or before the week's Saturday is a hire there.
+def hr_roster(events: DataFrame, weeks: list[dt.date]) -> DataFrame:
+    """``week, site, department`` of each employee whose latest event on or before the week's Saturday is a hire there.
 
     Each event is current from its date until the employee's next event, so a
     per-employee ``lead`` (a window over one person's few events) and a
@@ -196,9 +200,12 @@ def hr_roster_headcount(events: DataFrame, weeks: list[dt.date]) -> DataFrame:
     week_arr = F.array(*[F.lit(w) for w in weeks])
     current = F.filter(week_arr, lambda w: (F.col("event_date") <= w)
                        & (F.col("next_date").isNull() | (F.col("next_date") > w)))
-    return (ev.where(F.col("kind") == "hire")
-            .select("site", F.explode(current).alias("week"))
-            .groupBy("site", "week").agg(F.count(F.lit(1)).alias("hr_hc")))
+    return ev.where(F.col("kind") == "hire").select("site", "department", F.explode(current).alias("week"))
+
+
+def hr_roster_headcount(events: DataFrame, weeks: list[dt.date]) -> DataFrame:
+    """Employees on the HR roster per site and week."""
+    return hr_roster(events, weeks).groupBy("site", "week").agg(F.count(F.lit(1)).alias("hr_hc"))
 
 
 def reconcile_headcount(rows: DataFrame, events: DataFrame, plan: DataFrame, as_of: dt.date = AS_OF,
