@@ -7,11 +7,12 @@ import os
 import tempfile
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from wareplan.plans import sheets as sh
-from wareplan.sources.sheets import export_sheets, read_sheet_folder
+from wareplan.sources.sheets import _write_sheets, export_sheets, read_sheet_folder
 
 from . import builders as b
 
@@ -113,14 +114,25 @@ def test_export_writes_each_sheet_in_order(spark):
     report = export_sheets(sheet_df(spark, {HC_FILE: HC_ROWS, OB_FILE: OB_ROWS}), out + "/sheets")
     got = {r["file"]: (r["name"], r["lines"], r["width"]) for r in report.collect()}
     assert got[HC_FILE] == ("ABC HC Review", 6, 9)
-    folders = glob.glob(out + "/sheets/source=*/name=*")
-    assert len(folders) == 2
-    hc_folder = [f for f in folders if "ABC HC Review" in f][0]
-    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(hc_folder + "/*.txt")))
-    parsed = list(csv.reader(io.StringIO(text, newline="")))
+    files = [p for p in glob.glob(out + "/sheets/**", recursive=True) if os.path.isfile(p) and "/_" not in p]
+    assert sorted(files) == [f"{out}/sheets/{HC_FILE}/ABC HC Review.csv", f"{out}/sheets/{OB_FILE}/XYZ Outbound.csv"]
+    with open(min(files), encoding="utf-8", newline="") as f:
+        parsed = list(csv.reader(io.StringIO(f.read(), newline="")))
     assert parsed == [["" if c is None else c for c in r] for r in HC_ROWS]
 
 
+def test_a_sheet_written_again_leaves_one_file(tmp_path):
+    # Two attempts of one task, whose sheets span batches.
+    batch = lambda *lines: pd.DataFrame(lines, columns=["file", "sheet", "name", "target", "line", "width"])
+    one, two = ("f", "a!", "a", "a.csv"), ("f", "a?", "a", "a 2.csv")
+    batches = [batch((*one, "x", 1)), batch((*one, "y,z", 2), (*two, "ü", 1))]
+    for _ in range(2):
+        report = pd.concat(_write_sheets(str(tmp_path))(iter(batches)))
+    assert report.values.tolist() == [["f", "a!", "a", 2, 2], ["f", "a?", "a", 1, 1]]
+    assert {p.name: p.read_text("utf-8") for p in (tmp_path / "f").iterdir()} == {"a.csv": "x\ny,z\n", "a 2.csv": "ü\n"}
+    assert not any((tmp_path / "_attempts").iterdir())
+
+
 def _xlsx(path, sheets):
     """Write a minimal workbook: ``sheets`` maps a sheet name to rows of cell values (text, numbers or dates)."""
     import zipfile

@@ -3,26 +3,33 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def conform(df: DataFrame, schema: T.StructType, aliases: dict[str, str] | None = None) -> DataFrame:
+def try_cast(value: Column, kind: T.DataType) -> Column:
+    return value.try_cast(kind)
+
+
+def conform(df: DataFrame, schema: T.StructType, aliases: dict[str, str] | None = None,
+            cast: Callable[[Column, T.DataType], Column] = try_cast, keep: bool = False) -> DataFrame:
     """Keep the schema's columns that exist (after renaming ``aliases``), cast them, add missing ones as null.
 
-    Casts use ``try_cast``, so an unparsable value becomes null instead of failing the job.
+    An unparsable value becomes null instead of failing the job. With ``keep``
+    the given columns stay beside the new ones.
     """
     aliases = aliases or {}
     present = {aliases.get(c, c): c for c in df.columns}
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(f"`{present[field.name]}`").try_cast(field.dataType).alias(field.name))
+            cols.append(cast(F.col(f"`{present[field.name]}`"), field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*(["*"] if keep else []), *cols)
 
 
 def member_condition(col: str | Column, keep: list[str] | None = None, drop: list[str] | None = None) -> Column:

@@ -7,9 +7,9 @@ file, read in parallel) and each file is split into numbered records inside
 its own task with ``mapInPandas``. The per-file parser is the standard
 library's CSV reader; nothing leaves the task but the parsed rows.
 
-Writing uses Spark's text writer: every sheet's lines are rendered as CSV
-text with column expressions, then each sheet is written by one task in row
-order, first row first (the sheet's own header row).
+Writing renders every sheet's lines as CSV text with column expressions; each
+sheet then streams through one task in row order, first row first (the sheet's
+own header row), into a file that bears the sheet's name.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import io
 import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
+from itertools import chain, groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import clean_name
+from .files import named_file
+from .tables import write_and_reload
 
 SHEET_ROW_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
@@ -83,27 +87,39 @@ def csv_field(c):
     return F.coalesce(F.when(needs_quote, quoted).otherwise(c), F.lit(""))
 
 
+def _write_sheets(out: str):
+    """Write lines, sorted by sheet, to one file a sheet; returns a row for each file."""
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (part for batch in batches for _, part in batch.groupby(["file", "sheet"], sort=False))
+        for (file, sheet), same in groupby(parts, lambda part: (part["file"].iloc[0], part["sheet"].iloc[0])):
+            lines, width = 0, 0
+            first = next(same)
+            with named_file(out, f"{file}/{first['target'].iloc[0]}") as f:
+                for part in chain([first], same):
+                    f.write("".join(line + "\n" for line in part["line"]).encode())
+                    lines, width = lines + len(part), max(width, int(part["width"].max()))
+            yield pd.DataFrame({"file": [file], "sheet": [sheet], "name": [first["name"].iloc[0]], "lines": [lines], "width": [width]})
+    return write
+
+
 def export_sheets(rows: DataFrame, out: str) -> DataFrame:
     """Write every (file, sheet) as its own UTF-8 CSV and report name, line count and width.
 
-    Output goes to ``out/source=<file>/name=<sheet>.csv/`` with one file per
-    sheet, where the sheet's name is cleaned (letters, digits and spaces,
-    right-trimmed). Sheets of one file whose cleaned names are equal are told
-    apart by a number. All rows of a sheet are written by
-    one task in ``row_no`` order; a sheet is bounded by what a workbook can
-    hold.
+    A sheet becomes ``out/<file>/<name>.csv``, where the sheet's name is
+    cleaned (letters, digits and spaces, right-trimmed). Sheets of one file
+    whose cleaned names are equal are told apart by a number. All rows of a
+    sheet pass through one task in ``row_no`` order, a batch at a time. The
+    report is kept at ``out/_report``.
     """
     named = rows.withColumn("name", clean_name("sheet"))
-    same_name = Window.partitionBy("file", "name").orderBy("sheet")
-    number = F.dense_rank().over(same_name)
-    target = F.concat("name", F.when(number > 1, F.concat(F.lit(" "), number)).otherwise(""), F.lit(".csv"))
-    lines = named.select(F.col("file").alias("source"), target.alias("target"), "row_no",
-                         F.array_join(F.transform("cells", csv_field), ",").alias("value"))
-    (lines.withColumnRenamed("target", "name").repartition("source", "name")
-     .sortWithinPartitions("source", "name", "row_no").select("source", "name", "value")
-     .write.mode("errorifexists").partitionBy("source", "name").text(out))
-    return named.groupBy("file", "sheet").agg(F.first("name").alias("name"), F.count(F.lit(1)).alias("lines"),
-                                              F.max(F.size("cells")).cast("long").alias("width"))
+    number = F.dense_rank().over(Window.partitionBy("file", "name").orderBy("sheet"))
+    lines = named.select(
+        "file", "sheet", "name", F.concat("name", F.when(number > 1, F.concat(F.lit(" "), number)).otherwise(""), F.lit(".csv")).alias("target"),
+        "row_no", F.coalesce(F.size("cells"), F.lit(0)).alias("width"),
+        F.coalesce(F.array_join(F.transform("cells", csv_field), ","), F.lit("")).alias("line"))
+    report = (lines.repartition("file", "sheet").sortWithinPartitions("file", "sheet", "row_no")
+              .mapInPandas(_write_sheets(out.rstrip("/")), "file string, sheet string, name string, lines long, width long"))
+    return write_and_reload(rows.sparkSession, report, f"{out.rstrip('/')}/_report")
 
 
 # --- Excel workbooks ----------------------------------------------------------------------------------
@@ -155,17 +171,36 @@ def _date_text(serial: str, from_1904: bool) -> str:
         return serial
 
 
+def _number_text(stored: str) -> str:
+    """A stored number as a plain decimal of at most 15 digits, which is what a cell can hold."""
+    return format(Decimal(f"{float(stored):.15g}"), "f")
+
+
+def _string(parts) -> str:
+    """The text of a cell; characters that XML can't hold are stored as ``_x0007_``."""
+    text = "".join(t.text or "" for t in parts.iter(f"{{{_NS['m']}}}t"))
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), text)
+
+
+def _elements(workbook, path: str, name: str):
+    """All elements of a part with this name, one at a time; each is emptied after use."""
+    import xml.etree.ElementTree as ET
+
+    with workbook.open(path) as f:
+        for _, element in ET.iterparse(f):
+            if element.tag == f"{{{_NS['m']}}}{name}":
+                yield element
+                element.clear()
+
+
 def _workbook_rows(content: bytes, only_sheet: str | None):
-    """Yield (sheet name, row number, cell texts) for every row of every sheet of one .xlsx file."""
+    """Yield (sheet name, row number, cell texts) for every row of every sheet of one .xlsx file, those left out of it too."""
     import xml.etree.ElementTree as ET
     import zipfile
 
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        shared = [_string(si) for si in _elements(z, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in names else []
         dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
         workbook = ET.fromstring(z.read("xl/workbook.xml"))
         properties = workbook.find("m:workbookPr", _NS)
@@ -182,25 +217,29 @@ def _workbook_rows(content: bytes, only_sheet: str | None):
             path = rels.get(sheet.get(f"{{{_NS['r']}}}id"))
             if path not in names:
                 continue
-            for row in ET.fromstring(z.read(path)).iter(f"{{{_NS['m']}}}row"):
+            last = 0
+            for row in _elements(z, path, "row"):
                 cells = {}
                 for c in row.findall("m:c", _NS):
                     kind, v = c.get("t"), c.find("m:v", _NS)
                     if kind == "inlineStr":
-                        text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-                    elif v is None:
+                        text = _string(c)
+                    elif v is None or not v.text:
                         continue
                     elif kind == "s":
                         text = shared[int(v.text)]
                     elif kind == "d":
                         text = v.text.replace("T", " ")
-                    elif kind in (None, "n") and v.text and int(c.get("s", 0)) in dates:
-                        text = _date_text(v.text, from_1904)
+                    elif kind in (None, "n"):
+                        text = _date_text(v.text, from_1904) if int(c.get("s", 0)) in dates else _number_text(v.text)
                     else:
                         text = v.text
-                    cells[_column_index(c.get("r", "A"))] = text if text != "" else None
-                width = max(cells) + 1 if cells else 0
-                yield title, int(row.get("r")), [cells.get(i) for i in range(width)]
+                    if text:
+                        cells[_column_index(c.get("r", "A"))] = text
+                number = int(row.get("r", last + 1))
+                yield from ((title, empty, []) for empty in range(last + 1, number))
+                yield title, number, [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+                last = number
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx", sheet: str | None = None
@@ -208,10 +247,11 @@ def read_workbook_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx",
     """Rows of every sheet (or only ``sheet``) of every workbook under ``folder``.
 
     Workbooks are loaded in parallel with the ``binaryFile`` source; each is
-    unzipped and its sheet XML read inside its own task. Cell values come as
-    text (numbers as stored, dates like ``2026-03-28 00:00:00``, times without a
-    date as fractions of a day, shared strings resolved); empty cells are null
-    and rows keep their sheet row numbers.
+    unzipped and its sheets read row by row inside its own task. Cell values
+    come as text (numbers as plain decimals, dates like ``2026-03-28 00:00:00``,
+    times without a date as fractions of a day); empty cells are null. Rows end
+    with their last filled cell and keep their sheet row numbers; empty rows
+    have no cells, so an exported sheet has every line in its place.
     """
     root = _qualified_root(spark, folder)
     prefix = root.rstrip("/") + "/"
@@ -220,8 +260,9 @@ def read_workbook_folder(spark: SparkSession, folder: str, glob: str = "*.xlsx",
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 rel = path.split(prefix, 1)[1] if prefix in path else path.rsplit("/", 1)[-1]
-                yield pd.DataFrame([(rel, *row) for row in _workbook_rows(bytes(content), sheet)],
-                                   columns=["file", "sheet", "row_no", "cells"])
+                rows = ((rel, *row) for row in _workbook_rows(bytes(content), sheet))
+                while some := list(islice(rows, 10_000)):
+                    yield pd.DataFrame(some, columns=["file", "sheet", "row_no", "cells"])
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
