@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wareplan.llm import lexical_search, simhash, token_alignment
+from wareplan.llm import jaccard_join, lexical_search, simhash, token_alignment
 from wareplan.llm.tokenizer_files import byte_level_encoder
 
 SCHEMA = "doc_id long, text string, code string, rank int, component_id long"  # names that the operators use too
@@ -160,3 +160,42 @@ def test_empty_tables_give_no_rows(spark):
     assert lexical_search.rank_documents(none, items).count() == 0
     assert lexical_search.rank_documents(none, items.where("false")).count() == 0
     assert token_alignment.align_documents(none, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")).count() == 0
+
+
+def test_near_duplicates_around_the_threshold_match_brute_force(spark):
+    # Families of edited copies with 70 to 100 % in common, a passage in every text, and texts of that passage alone.
+    rng, texts = random.Random(11), []
+    passage = words(5, 40)
+    for family in range(12):
+        base = words(100 + family, rng.choice([12, 60, 200]))
+        for _ in range(9):
+            copy = list(base)
+            for place in rng.sample(range(len(copy)), rng.randrange(1 + len(copy) // 25)):
+                copy[place] = rng.choice(["new", "other", "word"])
+            texts.append(" ".join(copy + passage * (family % 2)))
+    texts += [" ".join(passage[i:]) for i in range(12)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group, near = list(range(len(texts))), 0
+    for i in range(len(texts)):
+        for j in range(i):
+            share = len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+            near += 0.75 < share < 0.85
+            if share >= 0.8:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert near > 20 and len(set(group)) > 20
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_components(table).collect()} == dict(enumerate(group))
+
+
+def test_sketches_never_part_alike_sets():
+    rng = np.random.default_rng(8)
+    parted = 0
+    for size in (1, 2, 7, 100, 3000):
+        for share in (0.3, 0.7, 0.79, 0.8, 0.81, 1.0):
+            both = rng.integers(0, 2 ** 63, max(1, round(size * share)), "u8")
+            a, b = (np.unique(np.concatenate([both, rng.integers(0, 2 ** 63, n, "u8")])) for n in ((size - len(both)) // 3, size - len(both) - (size - len(both)) // 3))
+            alike = 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+            passed = jaccard_join.may_be_alike(jaccard_join.parity_sketch(a), jaccard_join.parity_sketch(b), len(a) + len(b), 80)
+            assert passed or not alike
+            parted += not passed
+    assert parted >= 5

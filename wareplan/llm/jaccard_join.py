@@ -8,10 +8,11 @@ it is their prefix: documents are grouped by identical prefixes and size
 class, once for every part. A prefix of several shingles is shared by few
 documents that are not alike, however common a single shingle or a quoted
 passage may be. There are some parts to spare, so alike documents agree on
-several, and those with fewer shared prefixes are dropped.
+several, and each leaves out the most frequent ones.
 
-Groups that have a document in common form a family. The families are then
-expanded: their texts are fetched and members compared by exact shares.
+Of the pairs in a group, those go on whose sketches differ in few enough
+places. They form families. The families are then expanded: their texts
+are fetched and members compared by exact shares.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_path
@@ -90,6 +91,23 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return (np.concatenate(keys).view("i8"), min(least)) if keys else (np.array([], "i8"), 1)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each of four to eight times as many places as there are shingles, whether an odd number falls there."""
+    places = 8 << (len(shingles) // 2).bit_length()
+    return np.packbits(np.bincount((shingles & np.uint64(places - 1)).astype("i8"), minlength=places) & 1 > 0, bitorder="little").tobytes()
+
+
+def may_be_alike(a: bytes, b: bytes, size: int, percent: int) -> bool:
+    """False only if the two sets of ``size`` shingles together differ in too many to be alike.
+
+    Every place where their sketches disagree holds a shingle that only one of
+    them has. The larger sketch is folded to the size of the smaller one.
+    """
+    short, long = sorted((np.frombuffer(a, "u1"), np.frombuffer(b, "u1")), key=len)
+    differing = np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum(dtype="i8")
+    return (100 + percent) * differing <= (100 - percent) * size
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the smallest id that links lead to, comparing as few pairs as settle it.
 
@@ -117,6 +135,47 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     return least.to_numpy()
 
 
+def candidate_families(described: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """``node, component``: documents tied together by pairs that their sketches can't tell apart.
+
+    ``rare`` has the ``doc_id, prefix`` that bring pairs together. In each
+    group of one prefix the first document meets all others; pairs that pass
+    tie most of a group of copies together at once.
+    Only groups that still hold several families go on, where more documents
+    than before meet the others, until each has met all outside its family.
+    """
+    spark = rare.sparkSession
+    store = lambda df, name: write_and_reload(spark, df, work_path(spark, name, unique=True))
+    own = store(described.join(rare.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.first(F.struct("n_shingles", "sketch")).alias("own")).select("doc_id", "own.*"), "sketches")
+    a, b = own.toDF("a", "size_a", "sketch_a"), own.toDF("b", "size_b", "sketch_b")
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            passed = [may_be_alike(x, y, n, percent) for x, y, n in zip(batch["sketch_a"], batch["sketch_b"], batch["size_a"] + batch["size_b"])]
+            yield batch.loc[passed, ["a", "b"]]
+
+    groups, kept, heads = rare.withColumn("family", F.col("doc_id")), None, 1
+    while True:
+        place = F.row_number().over(Window.partitionBy("prefix").orderBy("doc_id"))
+        first = store(groups.withColumn("place", place).where(F.col("place") <= heads)
+                      .select("prefix", F.col("doc_id").alias("b"), F.col("family").alias("other")), "first-documents")
+        pairs = (groups.withColumnRenamed("doc_id", "a").join(first, "prefix").where("family != other")
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        passed = pairs.join(a, "a").join(b, "b").mapInPandas(alike, "a long, b long")
+        kept = store(passed if kept is None else kept.union(passed), "candidate-pairs")
+        families = connected_components(kept)
+        groups = (groups.drop("family").join(first.select("prefix", F.col("b").alias("doc_id")), ["prefix", "doc_id"], "left_anti")
+                  if heads > 1 else groups.drop("family"))
+        groups = (groups.join(families.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .select("doc_id", "prefix", F.coalesce("component", "doc_id").alias("family")))
+        several = groups.groupBy("prefix").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x < y")
+        groups = store(groups.join(several.select("prefix"), "prefix", "left_semi"), "open-prefixes")
+        if groups.isEmpty():
+            return families
+        heads *= 64
+
+
 def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                        block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
@@ -139,10 +198,10 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
             prefixes, least = zip(*(prefix_keys(s, percent) for s in sets)) if sets else ((), ())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                                 "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                                "prefixes": prefixes, "least": least})
+                                "sketch": [parity_sketch(s) for s in sets], "prefixes": prefixes, "least": least})
 
     described = store(docs.select("doc_id", "text").mapInPandas(
-        describe, "doc_id long, n_shingles long, set_key binary, prefixes array<long>, least int"), "shingle-sets")
+        describe, "doc_id long, n_shingles long, set_key binary, sketch binary, prefixes array<long>, least int"), "shingle-sets")
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     several = (described.select(F.explode("prefixes").alias("prefix")).groupBy("prefix").count()
                .where("count > 1").select("prefix"))
@@ -159,13 +218,13 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         keep_shared, "doc_id long, least int, prefixes array<long>").where(F.size("prefixes") >= F.col("least"))
         .join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", "least", F.explode("prefixes").alias("prefix")), "prefixes")
-    together = keys.groupBy("prefix").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
-    enough = (keys.join(together, "prefix", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("least").alias("least"))
-              .where("n >= least").select("doc_id"))
-    keys = keys.join(enough, "doc_id", "left_semi")
-    heads = keys.groupBy("prefix").agg(F.min("doc_id").alias("head"))
-    pairs = keys.join(heads, "prefix").where("doc_id > head").select("doc_id", "head").distinct()
-    families = connected_components(pairs, "doc_id", "head")
+    together = keys.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
+    # Of the shared prefixes in order of frequency, a partner has ``least``. So the two still share one when each
+    # leaves out its ``least - 1`` most frequent ones, which are those that documents have in common by chance.
+    by_count = Window.partitionBy("doc_id").orderBy(F.desc("n"), "prefix")
+    rare = store(keys.join(together, "prefix").withColumn("place", F.row_number().over(by_count))
+                 .where("place >= least").select("doc_id", "prefix"), "rare-prefixes")
+    families = candidate_families(described, rare, percent)
     members = families.join(described.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     # A family too large for one task is cut into blocks, and every two blocks meet in a task of their own.
@@ -185,6 +244,6 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     components = connected_components(links)
     of_set = (sets.join(components, sets["first"] == components["node"], "left")
               .select("set_key", F.coalesce("component", "first").alias("component")))
-    return described.drop("prefixes", "least").join(of_set, "set_key", "left").select(
+    return described.drop("prefixes", "least", "sketch").join(of_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
         .alias("component_id"))
