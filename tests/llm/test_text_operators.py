@@ -181,6 +181,18 @@ def test_repeated_passages_match_brute_force(docs, texts):
             assert r["source"] == "s"
 
 
+def test_columns_named_like_our_own_stay(spark):
+    text = " ".join(words(4, 100))
+    names = ["text_key", "ranges", "first_starts", "last_starts", "row"]
+    rows = [(i, text, *range(i, i + 5)) for i in (1, 2)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    got = substring_dedup.remove_repeats(table, keep_text=True)
+    assert got.columns[:7] == table.columns
+    assert sorted(r[2:7] for r in got.collect()) == [r[2:] for r in rows]
+    kept = drop_near_duplicates(spark, table, "")
+    assert [tuple(r) for r in kept.collect()] in ([rows[0]], [rows[1]])
+
+
 def test_token_files_across_blocks(spark, tmp_path):
     files = {"a": [5, 6, 9, 9, 1, 2, 3, 4, 5, 9], "b": [1] * 7, "c": [], "d": [9]}
     for name, ids in files.items():

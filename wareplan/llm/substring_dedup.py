@@ -9,7 +9,7 @@ deals these stretches into shards by anchor. A shard builds one suffix array ove
 its different stretches and finds the strings that start more than once.
 
 Anchors so common that their stretches would not fit a shard are merged across
-shards by Spark instead, string by string.
+shards by Spark instead, string by string, by their 128-bit digests.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ from .hashes import bit_filter, in_filter, mixed
 RUN = 32  # bytes of the runs that serve as anchors
 BLOCK = 1 << 22  # strings looked at together; bounds the memory that a very long text takes
 BASE = 0x9E3779B97F4A7C15 | 1
-SHARD_ROWS = 12_000
+SHARD_ROWS = 8_000
+STRETCHES_AT_ONCE = 4_000
 
 
 def _powers(base: int) -> np.ndarray:
@@ -109,8 +110,8 @@ def repeated_starts(anchors: list[int], stretches: list[bytes], length: int) ->
         depth *= 2
     rank = prefix_ranks(text, np.repeat(pd.factorize(np.array(anchors))[0], sizes), depth)
     owned = np.concatenate([np.arange(b, b + s - length + 1) for b, s in zip(begins, sizes)])
-    # Strings are equal if their first and their last ``depth`` bytes are.
-    key = mixed(mixed(rank[owned].astype("u8")) + rank[owned + length - depth].astype("u8"))
+    # Strings are equal if their first and their last ``depth`` bytes are, and so if these two ranks are.
+    key = rank[owned] * (len(text) + 1) + rank[owned + length - depth]
     _, inverse, counts = np.unique(key, return_inverse=True, return_counts=True)
     return np.split(counts[inverse] > 1, np.cumsum(sizes - length + 1)[:-1])
 
@@ -144,6 +145,7 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
         anchors, (bitmap, common) = Anchors(length), filters.value
         for batch in batches:
             rows = []
+            table = lambda: pd.DataFrame(rows, columns=["text_key", "anchor", "first", "stretch", "common"], dtype=object)
             for key, text in zip(batch["text_key"], batch["text"]):
                 data = (text or "").encode()
                 for anchor, first, last in anchors.of(data):
@@ -151,7 +153,10 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
                     is_common = np.isin(anchor[kept], common)
                     rows += [(key, a, f, data[f:z + length], c) for a, f, z, c in zip(
                         anchor[kept].tolist(), first[kept].tolist(), last[kept].tolist(), is_common.tolist())]
-            yield pd.DataFrame(rows, columns=["text_key", "anchor", "first", "stretch", "common"], dtype=object)
+                    if len(rows) >= STRETCHES_AT_ONCE:
+                        yield table()
+                        rows = []
+            yield table()
 
     cuts = docs.mapInPandas(cut, "text_key binary, anchor long, first long, stretch binary, common boolean")
 
@@ -179,11 +184,10 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame({"text_key": rows["text_key"], "first": rows["first"], "strings": [
-                np.array([xxhash.xxh3_64_intdigest(s[i:i + length]) for i in range(len(s) - length + 1)], "u8").view("i8")
-                for s in rows["stretch"]]})
+                [xxhash.xxh3_128_digest(s[i:i + length]) for i in range(len(s) - length + 1)] for s in rows["stretch"]]})
 
     each = (cuts.where("common").select("text_key", "first", "stretch")
-            .mapInPandas(strings, "text_key binary, first long, strings array<long>")
+            .mapInPandas(strings, "text_key binary, first long, strings array<binary>")
             .select("text_key", "first", F.posexplode("strings").alias("pos", "string")))
     again = each.groupBy("string").count().where("count > 1").select("string")
     start = F.col("first") + F.col("pos")
@@ -199,21 +203,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False,
     and ``kept_sha256`` to the columns of ``docs``, except ``text``; with
     ``keep_text``, ``text`` holds what is left, without characters of which
     only some bytes were left. A null text has 0 bytes and stays null. Repeated
-    rows of ``length`` bytes or more are removed in full.
+    rows of ``length`` bytes or more are removed in full. Columns with any other
+    name stay as they are.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    columns = [c for c in docs.columns if c not in (*added, "text_key", "ranges")]
-    keyed = docs.select(*columns, F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("text_key"))
-    ranges = (repeated_ranges(keyed.select("text_key", "text"), length, shard_rows).groupBy("text_key")
-              .agg(F.collect_set(F.struct("first", "last")).alias("ranges")))
-    joined = keyed.join(ranges, "text_key", "left").select(
-        *columns, F.col("ranges.first").alias("first_starts"), F.col("ranges.last").alias("last_starts"))
+    columns = [c for c in docs.columns if c not in added]
+    text_key, first_starts, last_starts = free_names(docs, "text_key", "first_starts", "last_starts")
+    keyed = docs.select(*columns, F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias(text_key))
+    found = repeated_ranges(keyed.select(F.col(text_key).alias("text_key"), "text"), length, shard_rows)
+    ranges = found.groupBy(F.col("text_key").alias(text_key)).agg(F.collect_set(F.struct("first", "last")).alias(first_starts))
+    joined = keyed.join(ranges, text_key, "left").select(*columns, F.col(f"{first_starts}.first").alias(first_starts),
+                                                         F.col(f"{first_starts}.last").alias(last_starts))
     kept = [c for c in columns if c != "text" or keep_text]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, first, last in zip(*(batch.column(c).to_pylist() for c in ("text", "first_starts", "last_starts"))):
+            for text, first, last in zip(*(batch.column(c).to_pylist() for c in ("text", first_starts, last_starts))):
                 data = (text or "").encode()
                 spans = merged(np.array(first), np.array(last) + length) if first else []
                 ends = [0] + [e for span in spans for e in span] + [len(data)]
@@ -229,6 +235,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False,
     return joined.mapInArrow(remove, f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for columns of our own, lengthened until ``df`` has none of them."""
+    taken = {c.lower() for c in df.columns}
+    return [name + "_" * next(n for n in range(len(taken) + 1) if name + "_" * n not in taken) for name in names]
+
+
 def merged(begins: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Overlapping or touching ranges as one."""
     order = np.argsort(begins, kind="stable")
