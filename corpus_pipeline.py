@@ -15,7 +15,7 @@ from wareplan.llm.jaccard_join import similar_components
 from wareplan.llm.packing import pack_documents
 from wareplan.llm.pii import replace_personal_data
 from wareplan.llm.queries import vocabulary
-from wareplan.llm.substring_dedup import remove_repeats
+from wareplan.llm.substring_dedup import free_names, remove_repeats
 from wareplan.llm.toxicity import score_toxicity
 from wareplan.session import work_path
 from wareplan.sources.tables import read_table, write_and_reload
@@ -35,11 +35,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates. Rows are told apart by a number of their own, as ids may repeat."""
-    rows = write_and_reload(spark, docs.withColumn("row", F.monotonically_increasing_id()),
+    row, = free_names(docs, "row")
+    rows = write_and_reload(spark, docs.withColumn(row, F.monotonically_increasing_id()),
                             work_path(spark, "numbered", unique=True))
-    groups = similar_components(rows.select(F.col("row").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(first, "row", "left_semi").select(*docs.columns)
+    groups = similar_components(rows.select(F.col(row).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
