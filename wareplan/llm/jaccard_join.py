@@ -37,6 +37,8 @@ while CLASSES[-1] < 2 ** 40:
     CLASSES.append(max(CLASSES[-1] + 1, CLASSES[-1] * 3 // 2))
 #: Shingles that one task compares with as many others.
 BLOCK_SHINGLES = 3_000_000
+#: Words whose hashes a task remembers, and texts that it describes at once; both bound its memory.
+KEPT_WORDS, TEXTS_AT_ONCE = 250_000, 1_000
 
 
 class Shingles:
@@ -46,7 +48,7 @@ class Shingles:
         self._size, self._words = size, {}
 
     def _word(self, word: bytes) -> int:
-        if len(self._words) > 1_000_000:
+        if len(self._words) > KEPT_WORDS:
             self._words.clear()
         return self._words.setdefault(word, xxhash.xxh64_intdigest(word))
 
@@ -193,10 +195,10 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(shingle_words)
-        for batch in batches:
-            sets = [shingles.of(t) for t in batch["text"]]
-            prefixes, least = zip(*(prefix_keys(s, percent) for s in sets)) if sets else ((), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+        for part in (batch.iloc[i:i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
+            sets = [shingles.of(t) for t in part["text"]]
+            prefixes, least = zip(*(prefix_keys(s, percent) for s in sets))
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
                                 "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                                 "sketch": [parity_sketch(s) for s in sets], "prefixes": prefixes, "least": least})
 
