@@ -181,17 +181,28 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
     if not len(common):
         return in_shards
 
+    # A common anchor's stretches are mostly copies, so each different one is looked into once.
+    common = cuts.where("common").withColumn("key", F.unhex(F.md5("stretch")))
+    different = common.groupBy("key").agg(F.first("stretch").alias("stretch"), F.count("*").alias("n"))
+
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"text_key": rows["text_key"], "first": rows["first"], "strings": [
-                [xxhash.xxh3_128_digest(s[i:i + length]) for i in range(len(s) - length + 1)] for s in rows["stretch"]]})
-
-    each = (cuts.where("common").select("text_key", "first", "stretch")
-            .mapInPandas(strings, "text_key binary, first long, strings array<binary>")
-            .select("text_key", "first", F.posexplode("strings").alias("pos", "string")))
-    again = each.groupBy("string").count().where("count > 1").select("string")
-    start = F.col("first") + F.col("pos")
-    return in_shards.union(each.join(again, "string").select("text_key", start, start))
+            yield rows[["key", "n"]].assign(strings=[
+                [xxhash.xxh3_128_digest(s[i:i + length]) for i in range(len(s) - length + 1)] for s in rows["stretch"]])
+
+    def as_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            out = []
+            for key, places in zip(rows["key"], rows["places"]):
+                out += [(key, a, z) for a, z in zip(*_ranges(np.bincount(places) > 0))]
+            yield pd.DataFrame(out, columns=["key", "a", "z"], dtype=object)
+
+    each = (different.mapInPandas(strings, "key binary, n long, strings array<binary>")
+            .select("key", "n", F.posexplode("strings").alias("pos", "string")))
+    again = each.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
+    ranges = (each.join(again, "string").groupBy("key").agg(F.collect_set("pos").alias("places"))
+              .mapInPandas(as_ranges, "key binary, a long, z long"))
+    return in_shards.union(common.join(ranges, "key").select("text_key", F.col("first") + F.col("a"), F.col("first") + F.col("z")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False, shard_rows: int = SHARD_ROWS
