@@ -11,7 +11,8 @@ passage may be. There are some parts to spare, so alike documents agree on
 several, and each leaves out the most frequent ones.
 
 Of the pairs in a group, those go on whose sketches differ in few enough
-places. They form families. The families are then expanded: their texts
+places: first short ones, while documents meet, then ones that grow with the
+text. They form families. The families are then expanded: their texts
 are fetched and members compared by exact shares.
 """
 
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_path
@@ -39,6 +40,8 @@ while CLASSES[-1] < 2 ** 40:
 BLOCK_SHINGLES = 3_000_000
 #: Words whose hashes a task remembers, and texts that it describes at once; both bound its memory.
 KEPT_WORDS, TEXTS_AT_ONCE = 250_000, 1_000
+#: Places of the short sketch; it tells documents of up to twice as many shingles apart.
+SHORT_PLACES = 512
 
 
 class Shingles:
@@ -93,9 +96,12 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return (np.concatenate(keys).view("i8"), min(least)) if keys else (np.array([], "i8"), 1)
 
 
-def parity_sketch(shingles: np.ndarray) -> bytes:
-    """For each of four to eight times as many places as there are shingles, whether an odd number falls there."""
-    places = 8 << (len(shingles) // 2).bit_length()
+def parity_sketch(shingles: np.ndarray, places: int | None = None) -> bytes:
+    """For each place, whether an odd number of shingles falls there.
+
+    Unless ``places`` (a power of two) is given, there are four to eight times as many as shingles.
+    """
+    places = places or 8 << (len(shingles) // 2).bit_length()
     return np.packbits(np.bincount((shingles & np.uint64(places - 1)).astype("i8"), minlength=places) & 1 > 0, bitorder="little").tobytes()
 
 
@@ -110,6 +116,12 @@ def may_be_alike(a: bytes, b: bytes, size: int, percent: int) -> bool:
     return (100 + percent) * differing <= (100 - percent) * size
 
 
+def short_sketches_alike(a: str, b: str, percent: int) -> Column:
+    """The same test on the short sketches ``short_a`` and ``short_b`` and the sizes, as a condition of a join."""
+    differing = sum(F.bit_count(F.col(f"short_{a}")[i].bitwiseXOR(F.col(f"short_{b}")[i])) for i in range(SHORT_PLACES // 64))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"size_{a}") + F.col(f"size_{b}"))
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the smallest id that links lead to, comparing as few pairs as settle it.
 
@@ -149,8 +161,8 @@ def candidate_families(described: DataFrame, rare: DataFrame, percent: int) -> D
     spark = rare.sparkSession
     store = lambda df, name: write_and_reload(spark, df, work_path(spark, name, unique=True))
     own = store(described.join(rare.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(
-        F.first(F.struct("n_shingles", "sketch")).alias("own")).select("doc_id", "own.*"), "sketches")
-    a, b = own.toDF("a", "size_a", "sketch_a"), own.toDF("b", "size_b", "sketch_b")
+        F.first(F.struct("n_shingles", "short", "sketch")).alias("own")).select("doc_id", "own.*"), "sketches")
+    a, b = own.toDF("a", "size_a", "short_a", "sketch_a"), own.toDF("b", "size_b", "short_b", "sketch_b")
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,9 +174,11 @@ def candidate_families(described: DataFrame, rare: DataFrame, percent: int) -> D
         place = F.row_number().over(Window.partitionBy("prefix").orderBy("doc_id"))
         first = store(groups.withColumn("place", place).where(F.col("place") <= heads)
                       .select("prefix", F.col("doc_id").alias("b"), F.col("family").alias("other")), "first-documents")
-        pairs = (groups.withColumnRenamed("doc_id", "a").join(first, "prefix").where("family != other")
+        pairs = (groups.withColumnRenamed("doc_id", "a").join(a.drop("sketch_a"), "a")
+                 .join(first.join(b.drop("sketch_b"), "b"), "prefix")
+                 .where((F.col("family") != F.col("other")) & short_sketches_alike("a", "b", percent))
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        passed = pairs.join(a, "a").join(b, "b").mapInPandas(alike, "a long, b long")
+        passed = pairs.join(a.drop("short_a"), "a").join(b.drop("short_b"), "b").mapInPandas(alike, "a long, b long")
         kept = store(passed if kept is None else kept.union(passed), "candidate-pairs")
         families = connected_components(kept)
         groups = (groups.drop("family").join(first.select("prefix", F.col("b").alias("doc_id")), ["prefix", "doc_id"], "left_anti")
@@ -200,10 +214,11 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
             prefixes, least = zip(*(prefix_keys(s, percent) for s in sets))
             yield pd.DataFrame({"doc_id": part["doc_id"], "n_shingles": [len(s) for s in sets],
                                 "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                                "short": [np.frombuffer(parity_sketch(s, SHORT_PLACES), "i8") for s in sets],
                                 "sketch": [parity_sketch(s) for s in sets], "prefixes": prefixes, "least": least})
 
     described = store(docs.select("doc_id", "text").mapInPandas(
-        describe, "doc_id long, n_shingles long, set_key binary, sketch binary, prefixes array<long>, least int"), "shingle-sets")
+        describe, "doc_id long, n_shingles long, set_key binary, short array<long>, sketch binary, prefixes array<long>, least int"), "shingle-sets")
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     several = (described.select(F.explode("prefixes").alias("prefix")).groupBy("prefix").count()
                .where("count > 1").select("prefix"))
@@ -246,6 +261,6 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     components = connected_components(links)
     of_set = (sets.join(components, sets["first"] == components["node"], "left")
               .select("set_key", F.coalesce("component", "first").alias("component")))
-    return described.drop("prefixes", "least", "sketch").join(of_set, "set_key", "left").select(
+    return described.drop("prefixes", "least", "short", "sketch").join(of_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
         .alias("component_id"))
