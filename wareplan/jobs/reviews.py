@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import reviews, workforce
-from .facts import ACTIVITIES_SQL, LABOR_ROWS_CTE
+from ..plans import loads, reviews, workforce
+from ..session import work_path
+from ..sources.tables import write_and_reload
+from .facts import ACTIVITIES_SQL, INVOICING_FACT_CTE, LABOR_ROWS_CTE, PLANNED_SITES_SQL
 from .inputs import Inputs
 from .planning import EVENTS_CTE, PLAN_CTE
 
@@ -46,6 +48,24 @@ def activity_plan_audit(spark: SparkSession, base: str) -> DataFrame:
                                          inputs.raw("attendance"), inputs.site_plan)
 
 
+def plan_change_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The weekly full loads of the demand plan as a stored history of changes."""
+    history = loads.plan_change_history(Inputs(spark, base).raw("supply_plan"))
+    return write_and_reload(spark, history, out or work_path(spark, "plans", "changes", unique=True))
+
+
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Whether correcting the demand plan by past fulfillment would have brought it closer to what was invoiced."""
+    inputs = Inputs(spark, base)
+    return loads.forecast_backtest(inputs.raw("supply_plan"), inputs.raw("item_master"), inputs.invoicing_fact)
+
+
+def fact_load_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw row behind the four facts: kept, or left out and why."""
+    return loads.fact_load_audit(*map(Inputs(spark, base).raw, (
+        "supply_plan", "item_master", "item_prices", "receipt_lines", "invoice_lines", "labor_rollups")))
+
+
 # --- SQL statements of the same results -------------------------------------------------------------
 
 NEW_HIRE_TURNOVER_SQL = """WITH e AS (
@@ -110,3 +130,63 @@ o AS (SELECT p.site, p.activity, unnest(['terminations', 'hires', 'pph', 'absent
       LEFT JOIN lab ON lab.site = p.site AND lab.activity IS NOT DISTINCT FROM p.activity
       LEFT JOIN ab ON ab.site = p.site AND ab.activity IS NOT DISTINCT FROM p.activity)
 SELECT *, coalesce(plan, 0) - coalesce(observed, 0) AS diff FROM o"""
+
+PLAN_CHANGE_HISTORY_SQL = """WITH loads AS (
+  SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS n, lead(snapshot) OVER (ORDER BY snapshot) AS next
+  FROM (SELECT DISTINCT snapshot FROM supply_plan WHERE snapshot IS NOT NULL)),
+e AS (SELECT item, trim(site) AS site, week, n, snapshot, next,
+             round(sum(coalesce(qty, 0)::DECIMAL(18, 6)), 3)::DOUBLE AS qty
+      FROM supply_plan JOIN loads USING (snapshot) GROUP BY ALL),
+c AS (SELECT *, n - 1 IS DISTINCT FROM lag(n) OVER w OR qty <> lag(qty) OVER w AS starts FROM e
+      WINDOW w AS (PARTITION BY item, site, week ORDER BY n)),
+r AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY item, site, week ORDER BY n) AS run FROM c)
+SELECT item, site, week, any_value(qty) AS qty, min(snapshot) AS valid_from,
+       CASE WHEN count(next) = count(*) THEN max(next) END AS valid_to
+FROM r GROUP BY item, site, week, run"""
+
+FORECAST_BACKTEST_SQL = f"""WITH {INVOICING_FACT_CTE},
+inv AS (SELECT site, week, sum(coalesce(billable_units, 0) + coalesce(ecomm_units, 0)) AS invoiced
+        FROM invoicing_fact GROUP BY ALL),
+p AS (SELECT trim(site) AS site, snapshot::DATE AS loaded, snapshot, week, coalesce(sum(qty), 0) AS planned,
+             (week - (snapshot::DATE + (6 - dayofweek(snapshot))::INTEGER)) // 7 AS lead
+      FROM supply_plan WHERE week <= DATE '2026-03-21' AND trim(site) IN {PLANNED_SITES_SQL}
+        AND item IN (SELECT item FROM item_master WHERE sellable = 'Y') GROUP BY ALL),
+e AS (SELECT p.*, coalesce(invoiced, 0) AS invoiced, coalesce(invoiced, 0) / nullif(planned, 0) AS factor
+      FROM p LEFT JOIN inv USING (site, week) WHERE lead >= 0),
+k AS (SELECT e.site, e.lead, e.planned, e.invoiced, e.planned * avg(x.factor) AS corrected
+      FROM e JOIN e x ON x.site = e.site AND x.lead = e.lead AND x.week < e.loaded
+      GROUP BY e.site, e.lead, e.snapshot, e.week, e.planned, e.invoiced HAVING count(x.factor) > 0)
+SELECT (grouping(site) + grouping(lead))::INTEGER AS level, site, lead, count(*) AS scored, sum(planned) AS planned,
+       sum(corrected) AS corrected, sum(invoiced) AS invoiced,
+       sum(abs(planned - invoiced)) / nullif(sum(invoiced), 0) AS error_plan,
+       sum(abs(corrected - invoiced)) / nullif(sum(invoiced), 0) AS error_corrected
+FROM k GROUP BY GROUPING SETS ((site, lead), (lead), ()) HAVING count(*) > 0"""
+
+FACT_LOAD_AUDIT_SQL = f"""WITH s AS (
+  SELECT 'supply_plan' AS source, CASE
+      WHEN snapshot IS DISTINCT FROM (SELECT max(snapshot) FROM supply_plan) THEN 'snapshot'
+      WHEN week IS NULL OR week > DATE '2026-09-21' THEN 'period'
+      WHEN site IS NULL OR trim(site) NOT IN {PLANNED_SITES_SQL} THEN 'site'
+      WHEN NOT EXISTS (FROM item_master i WHERE i.item = t.item) THEN 'unknown_item'
+      WHEN NOT EXISTS (FROM item_master i WHERE i.item = t.item AND sellable = 'Y') THEN 'not_sellable'
+      ELSE 'kept' END AS outcome, t::VARCHAR AS line, qty AS quantity,
+    greatest(1, (SELECT count(*) FROM item_prices p WHERE p.item = t.item)) AS times
+  FROM supply_plan t
+  UNION ALL SELECT 'receipt_lines', CASE
+      WHEN site IS NULL OR trim(site) NOT IN {PLANNED_SITES_SQL} THEN 'site'
+      WHEN item_class IS NULL OR NOT item_class ILIKE 'z%' OR item_class ILIKE '%k' THEN 'item_class'
+      ELSE 'kept' END, t::VARCHAR, coalesce(po_pcs, 0) + coalesce(production_pcs, 0) + coalesce(transfer_in_pcs, 0)
+    + coalesce(transfer_out_pcs, 0), 1 FROM receipt_lines t
+  UNION ALL SELECT 'invoice_lines', CASE
+      WHEN fiscal_week IS NULL OR fiscal_week < DATE '2020-01-01' THEN 'period'
+      WHEN warehouse IS NULL OR trim(warehouse) NOT IN {PLANNED_SITES_SQL} THEN 'site'
+      ELSE 'kept' END, t::VARCHAR, coalesce(other_qty_shipped, 0) + coalesce(express_qty_shipped, 0), 1 FROM invoice_lines t
+  UNION ALL SELECT 'labor_rollups', CASE
+      WHEN week IS NULL OR week < DATE '2026-01-24' OR week >= DATE '2026-03-22' THEN 'period'
+      WHEN site IS NULL OR trim(site) NOT IN ('1','15','17','28','5','ECR') THEN 'site'
+      WHEN activity IS NULL OR trim(activity) NOT IN {ACTIVITIES_SQL} THEN 'activity'
+      ELSE 'kept' END, t::VARCHAR, coalesce(hours_regular, 0) + coalesce(hours_ot, 0) + coalesce(hours_temp, 0), 1
+    FROM labor_rollups t)
+SELECT source, outcome, count(*) AS raw_rows, count(*) - count(DISTINCT line) AS repeats,
+       sum(CASE WHEN outcome = 'kept' THEN times ELSE 0 END) AS counted, sum(coalesce(quantity, 0)) AS quantity
+FROM s GROUP BY source, outcome"""

@@ -56,9 +56,8 @@ def demand_by_category(demand: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
                          "cg_value", "uph_value", mean("cg_value"), mean("uph_value"))
 
 
-def plan_accuracy_by_lead(plan: DataFrame, items: DataFrame, invoicing: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Invoiced units over planned pieces per site, plan load and ship week (level 0), and the mean of these
-    factors per site and lead (1) and per lead (2)."""
+def plan_factors(plan: DataFrame, items: DataFrame, invoicing: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Planned pieces, invoiced units and their ratio (``factor``) per site, plan load and ship week."""
     rows = (plan.where(F.col("snapshot").isNotNull() & (F.col("week") <= F.lit(as_of)) & member_condition("site", PLANNED_SITES))
             .withColumn("site", F.trim("site"))
             .withColumn("lead", (F.datediff("week", week_ending(F.to_date("snapshot"))) / 7).cast("int")).where("lead >= 0")
@@ -66,8 +65,14 @@ def plan_accuracy_by_lead(plan: DataFrame, items: DataFrame, invoicing: DataFram
     planned = rows.groupBy("site", "snapshot", "week", "lead").agg(F.coalesce(F.sum("qty"), F.lit(0.0)).alias("planned"))
     units = F.coalesce("billable_units", F.lit(0.0)) + F.coalesce("ecomm_units", F.lit(0.0))
     invoiced = invoicing.groupBy("site", "week").agg(F.sum(units).alias("invoiced"))
-    each = (planned.join(invoiced, ["site", "week"], "left").fillna(0.0, "invoiced")
+    return (planned.join(invoiced, ["site", "week"], "left").fillna(0.0, "invoiced")
             .withColumn("factor", ratio_or_null("invoiced", "planned")))
+
+
+def plan_accuracy_by_lead(plan: DataFrame, items: DataFrame, invoicing: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Invoiced units over planned pieces per site, plan load and ship week (level 0), and the mean of these
+    factors per site and lead (1) and per lead (2)."""
+    each = plan_factors(plan, items, invoicing, as_of)
     columns = ["level", "site", "snapshot", "week", "lead", "planned", "invoiced", "factor"]
     by_lead = each.groupingSets([["site", "lead"], ["lead"]], "site", "lead").agg(
         (F.grouping("site") + 1).cast("int").alias("level"), F.sum("planned").alias("planned"),
