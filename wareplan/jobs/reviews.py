@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import loads, reviews, workforce
+from ..plans.sheets import consolidate_headcount
 from ..session import work_path
 from ..sources.tables import write_and_reload
 from .facts import ACTIVITIES_SQL, INVOICING_FACT_CTE, LABOR_ROWS_CTE, PLANNED_SITES_SQL
 from .inputs import Inputs
 from .planning import EVENTS_CTE, PLAN_CTE
+from .workbooks import HC_SHEET_CONSOLIDATION_SQL as HEADCOUNT_SHEETS
 
 
 def absenteeism_trailing(spark: SparkSession, base: str) -> DataFrame:
@@ -66,6 +68,13 @@ def fact_load_audit(spark: SparkSession, base: str) -> DataFrame:
         "supply_plan", "item_master", "item_prices", "receipt_lines", "invoice_lines", "labor_rollups")))
 
 
+def workbook_plan_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the planners' headcount sheets add up, week by week, and agree with payroll and the plan."""
+    inputs = Inputs(spark, base)
+    return workforce.headcount_sheet_check(consolidate_headcount(inputs.raw("sheet_rows")), inputs.raw("site_targets"),
+                                           inputs.labor_rows, inputs.site_plan)
+
+
 # --- SQL statements of the same results -------------------------------------------------------------
 
 NEW_HIRE_TURNOVER_SQL = """WITH e AS (
@@ -190,3 +199,14 @@ FACT_LOAD_AUDIT_SQL = f"""WITH s AS (
 SELECT source, outcome, count(*) AS raw_rows, count(*) - count(DISTINCT line) AS repeats,
        sum(CASE WHEN outcome = 'kept' THEN times ELSE 0 END) AS counted, sum(coalesce(quantity, 0)) AS quantity
 FROM s GROUP BY source, outcome"""
+
+WORKBOOK_PLAN_CHECK_SQL = f"""WITH RECURSIVE {PLAN_CTE}, {LABOR_ROWS_CTE},
+h AS (SELECT *, lag(final_hc) OVER (PARTITION BY file ORDER BY row_no) AS before FROM ({HEADCOUNT_SHEETS})),
+c AS (SELECT h.* EXCLUDE (site), site AS site_code,
+             (SELECT min(trim(t.site)) FROM site_targets t WHERE lower(trim(t.site_code)) = lower(trim(h.site))) AS site FROM h),
+pay AS (SELECT site, week, sum(headcount) AS hc FROM labor_rows GROUP BY ALL),
+p AS (SELECT site, week, sum(hc) AS hc FROM plan GROUP BY ALL)
+SELECT file, row_no, site_code, c.site, c.week, dept_hc,
+       final_hc - (dept_hc - coalesce(terminations, 0) - coalesce(leave, 0) + coalesce(hires, 0)) AS final_diff,
+       dept_hc - before AS carry_diff, dept_hc - pay.hc AS payroll_diff, dept_hc - p.hc AS plan_diff
+FROM c LEFT JOIN pay ON pay.site = c.site AND pay.week = c.week LEFT JOIN p ON p.site = c.site AND p.week = c.week"""

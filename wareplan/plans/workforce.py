@@ -108,3 +108,24 @@ def activity_plan_audit(rows: DataFrame, raw_labor: DataFrame, events: DataFrame
     return (both.select(*SERIES, F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("plan"), F.col(f"seen_{m}").alias(
         "observed")) for m in metrics])).alias("one")).select(*SERIES, "one.*")
         .withColumn("diff", F.coalesce("plan", F.lit(0.0)) - F.coalesce("observed", F.lit(0.0))))
+
+
+def headcount_sheet_check(sheets: DataFrame, targets: DataFrame, labor: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each week of the planners' headcount sheets: whether it adds up, follows from the week before, and agrees with
+    payroll (``labor``) and with the plan. A difference is null when either side is missing.
+
+    Sheets name a site by its code; a code of several sites stands for the smallest.
+    """
+    code = lambda c: F.lower(F.trim(c))
+    sites = targets.groupBy(code("site_code").alias("code")).agg(F.min(F.trim("site")).alias("site"))
+    payroll = labor.groupBy("site", "week").agg(F.sum("headcount").alias("payroll_hc"))
+    planned = roll_headcount(plan_spine(plan)).groupBy("site", "week").agg(F.sum("hc").alias("plan_hc"))
+    change = sum(sign * F.coalesce(c, F.lit(0.0)) for c, sign in (("hires", 1), ("terminations", -1), ("leave", -1)))
+    before = F.lag("final_hc").over(Window.partitionBy("file").orderBy("row_no"))
+    return (sheets.withColumnRenamed("site", "site_code").withColumn("before", before)
+            .join(sites, code("site_code") == F.col("code"), "left")
+            .join(payroll, ["site", "week"], "left").join(planned, ["site", "week"], "left")
+            .select("file", "row_no", "site_code", "site", "week", "dept_hc",
+                    (F.col("final_hc") - (F.col("dept_hc") + change)).alias("final_diff"),
+                    *[(F.col("dept_hc") - F.col(other)).alias(name) for name, other in (
+                        ("carry_diff", "before"), ("payroll_diff", "payroll_hc"), ("plan_diff", "plan_hc"))]))
