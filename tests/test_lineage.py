@@ -1,5 +1,6 @@
 """Lineage traversals against a brute-force walk, on graphs with a diamond, a cycle and an isolated node."""
 
+import random
 from collections import deque
 
 from pyspark.sql import functions as F
@@ -44,6 +45,30 @@ def test_upstream_and_downstream_match_brute_force(spark):
     assert {r["depth"] for r in up if r["target"] == "d" and r["name"] == "a"} == {2}
 
 
+def distances(edges, start):
+    found, queue = {start: 0}, deque([start])
+    while queue:
+        node = queue.popleft()
+        for a, b in edges:
+            if a == node and b not in found:
+                found[b] = found[node] + 1
+                queue.append(b)
+    return {node: steps for node, steps in found.items() if steps}
+
+
+def test_random_graphs_with_cycles_and_a_long_chain(spark):
+    rng = random.Random(5)
+    edges = [(f"{g}-{rng.randrange(14)}", f"{g}-{rng.randrange(14)}") for g in range(6) for _ in range(18)]
+    edges += [(f"chain-{i}", f"chain-{i + 1}") for i in range(70)] + [(None, "0-1"), ("0-1", None)]
+    starts = [f"{g}-{n}" for g in range(6) for n in range(3)] + ["chain-0", "chain-33"]
+    nodes = spark.createDataFrame([(n, "") for n in {x for e in edges for x in e if x}], "name string, definition string")
+    got = lin.downstream(nodes, spark.createDataFrame(edges, "src string, dst string"),
+                         spark.createDataFrame([(s,) for s in starts], "target string")).collect()
+    for start in starts:
+        want = distances([e for e in edges if None not in e], start)
+        assert {r["name"]: r["depth"] for r in got if r["target"] == start} == want
+
+
 def test_direct_inputs_and_roots(spark):
     nodes, edges = graph(spark)
     targets = spark.createDataFrame([("d",), ("lonely",)], "target string")

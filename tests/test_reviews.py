@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pytest
 
 from tests.builders import items, plan, supply, week
-from wareplan.plans.reviews import absenteeism_trailing, demand_by_category, plan_accuracy_by_lead
+from wareplan.plans.reviews import (absenteeism_trailing, capacity_requirement_review, demand_by_category,
+                                    plan_accuracy_by_lead)
 
 
 def test_absenteeism_sums_hours_over_weeks(spark):
@@ -43,3 +44,24 @@ def test_plan_accuracy_by_lead_means_factors(spark):
     assert {(r["level"], r["site"], r["lead"]): r["factor"] for r in rows} == {
         (0, "1", 0): 0.4, (0, "5", 0): 0.8, (1, "1", 0): 0.4, (1, "5", 0): 0.8, (2, None, 0): pytest.approx(0.6)}
     assert {r["week"] for r in rows if r["level"] == 0} == {date(2026, 3, 7)}
+
+
+def test_capacity_requirement_uses_rates_of_all_history(spark):
+    ahead = week(2)
+    planned = plan(spark, [dict(site="1", activity=a, week=ahead, hc_override=10.0, absenteeism=0.0, pph=10.0)
+                           for a in ("shipping", "ecomm", "cg_receiving", "transfer_out")])
+    rows = spark.createDataFrame([("1", "shipping", 10.0, None, None), ("1", "shipping", 30.0, None, None),
+                                  ("1", "uph_receiving", None, 25.0, 100.0)],
+                                 "site string, activity string, pph double, units_uph double, units_gross double")
+    demand = spark.createDataFrame([("1", ahead, 4000)], "site string, week date, qty long")
+    receipts = spark.createDataFrame([("1", ahead, 600.0, None, 0.0)],
+                                     "site string, week date, po_pcs double, production_pcs double, transfer_in_pcs double")
+    invoicing = spark.createDataFrame([("1", 75.0, None), ("1", None, 25.0)],
+                                      "site string, billable_units double, ecomm_units double")
+    got = {r["flow"]: r for r in capacity_requirement_review(planned, rows, demand, receipts, invoicing).collect()
+           if r["week"] == ahead}
+    assert set(got) == {"outbound", "inbound", "transfer"}
+    assert (got["outbound"]["working_hc"], got["outbound"]["cap_40"], got["outbound"]["volume"]) == (20.0, 8000.0, 4000.0)
+    assert got["outbound"]["required_hc"] == pytest.approx(3000 / 800 + 1000 / 600)
+    assert got["inbound"]["volume"] == 750.0 and got["inbound"]["hc_diff"] == pytest.approx(10 - 750 / 600)
+    assert got["transfer"]["required_hc"] is None and got["transfer"]["hc_diff"] is None

@@ -8,9 +8,10 @@ from ..plans import loads, reviews, workforce
 from ..plans.sheets import consolidate_headcount
 from ..session import work_path
 from ..sources.tables import write_and_reload
-from .facts import ACTIVITIES_SQL, INVOICING_FACT_CTE, LABOR_ROWS_CTE, PLANNED_SITES_SQL
+from .facts import (ACTIVITIES_SQL, DEMAND_FACT_CTE, INVOICING_FACT_CTE, LABOR_ROWS_CTE, PLANNED_SITES_SQL,
+                    RECEIPTS_FACT_CTE)
 from .inputs import Inputs
-from .planning import EVENTS_CTE, PLAN_CTE
+from .planning import EVENTS_CTE, FLOW_CASE, PLAN_CTE
 from .workbooks import HC_SHEET_CONSOLIDATION_SQL as HEADCOUNT_SHEETS
 
 
@@ -50,6 +51,12 @@ def activity_plan_audit(spark: SparkSession, base: str) -> DataFrame:
                                          inputs.raw("attendance"), inputs.site_plan)
 
 
+def capacity_requirement_review(spark: SparkSession, base: str) -> DataFrame:
+    """Planned capacity beside the headcount that demand requires, per site, flow and planned week."""
+    i = Inputs(spark, base)
+    return reviews.capacity_requirement_review(i.site_plan, i.labor_rows, i.demand_fact, i.receipts_fact, i.invoicing_fact)
+
+
 def plan_change_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The weekly full loads of the demand plan as a stored history of changes."""
     history = loads.plan_change_history(Inputs(spark, base).raw("supply_plan"))
@@ -210,3 +217,35 @@ SELECT file, row_no, site_code, c.site, c.week, dept_hc,
        final_hc - (dept_hc - coalesce(terminations, 0) - coalesce(leave, 0) + coalesce(hires, 0)) AS final_diff,
        dept_hc - before AS carry_diff, dept_hc - pay.hc AS payroll_diff, dept_hc - p.hc AS plan_diff
 FROM c LEFT JOIN pay ON pay.site = c.site AND pay.week = c.week LEFT JOIN p ON p.site = c.site AND p.week = c.week"""
+
+CAPACITY_REQUIREMENT_REVIEW_SQL = f"""WITH RECURSIVE {PLAN_CTE}, {LABOR_ROWS_CTE}, {DEMAND_FACT_CTE}, {RECEIPTS_FACT_CTE},
+{INVOICING_FACT_CTE},
+planned AS (
+  SELECT site, {FLOW_CASE} AS flow, week, sum(working_hc) FILTER (WHERE hours = 40) AS working_hc,
+         sum(capacity) FILTER (WHERE hours = 40) AS cap_40, sum(capacity) FILTER (WHERE hours = 45) AS cap_45,
+         sum(capacity) FILTER (WHERE hours = 50) AS cap_50, sum(capacity) FILTER (WHERE hours = 55) AS cap_55
+  FROM ladder WHERE week > DATE '2026-03-21' AND {FLOW_CASE} IS NOT NULL GROUP BY ALL),
+volumes AS (
+  SELECT site, week, 'outbound' AS flow, sum(qty)::DOUBLE AS v FROM demand_fact GROUP BY ALL
+  UNION ALL
+  SELECT site, week, 'inbound', sum(coalesce(po_pcs, 0) + coalesce(production_pcs, 0) + coalesce(transfer_in_pcs, 0))
+  FROM receipts_fact GROUP BY ALL),
+online AS (
+  SELECT site, coalesce(sum(ecomm_units), 0)
+               / nullif(coalesce(sum(billable_units), 0) + coalesce(sum(ecomm_units), 0), 0) AS mix
+  FROM invoicing_fact GROUP BY ALL),
+rates AS (
+  SELECT site, activity, avg(pph) AS pph, coalesce(sum(units_uph), 0) / nullif(sum(units_gross), 0) AS uph
+  FROM labor_rows GROUP BY ALL),
+needs AS (
+  SELECT v.site, v.week, v.flow, coalesce(nullif(r.pph, 0), 15) AS pph,
+         v.v * CASE a.activity WHEN 'shipping' THEN 1 - coalesce(o.mix, 0) WHEN 'ecomm' THEN coalesce(o.mix, 0)
+                    WHEN 'uph_receiving' THEN coalesce(r.uph, 0) ELSE 1 - coalesce(r.uph, 0) END AS volume
+  FROM volumes v
+  JOIN (VALUES ('outbound', 'shipping'), ('outbound', 'ecomm'), ('inbound', 'uph_receiving'), ('inbound', 'cg_receiving'))
+       a(flow, activity) ON a.flow = v.flow
+  LEFT JOIN online o ON o.site = v.site
+  LEFT JOIN rates r ON r.site = v.site AND r.activity = a.activity),
+required AS (SELECT site, week, flow, sum(volume) AS volume, sum(volume / (pph * 40)) AS required_hc FROM needs GROUP BY ALL)
+SELECT p.*, r.volume, r.required_hc, p.working_hc - r.required_hc AS hc_diff
+FROM planned p LEFT JOIN required r ON r.site = p.site AND r.week = p.week AND r.flow = p.flow"""

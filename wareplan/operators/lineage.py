@@ -1,11 +1,11 @@
 """Lineage over node and edge tables: find a metric, its inputs, its ancestors and descendants.
 
-Traversals run for many targets at once as a frontier loop of joins: each
-round joins the frontier to the edges, removes (target, node) pairs already
-reached with a ``left_anti`` join (which also stops on cycles), and cuts the
-plan's lineage with a reliable ``checkpoint`` into ``spark.checkpoint.dir``.
-The loop ends when a round reaches nothing new; it runs at most as many
-rounds as the graph is deep.
+Traversals run for many targets at once and double their reach in every round:
+a table of hops holds the shortest ways of up to 1, 2, 4, ... steps, and what
+was reached last goes on by one hop. A graph that is a thousand steps deep
+takes ten rounds. Each round is cut from the plan's lineage by a reliable
+``checkpoint`` into ``spark.checkpoint.dir``. The hops grow towards all pairs
+of connected nodes, which suits graphs of metrics and columns.
 """
 
 from __future__ import annotations
@@ -42,30 +42,28 @@ def direct_inputs(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _walk(edges: DataFrame, targets: DataFrame, forward: bool) -> DataFrame:
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    step = (edges.select(F.col("dst").alias("from_node"), F.col("src").alias("to_node")) if not forward
-            else edges.select(F.col("src").alias("from_node"), F.col("dst").alias("to_node")))
-    # The edge list is materialised once, so later rounds read it instead of
-    # re-deriving it from its sources.
-    step = step.distinct().checkpoint()
-    seeds = targets.select("target").distinct()
-    reached = seeds.select("target", F.col("target").alias("node"), F.lit(0).alias("depth")).checkpoint()
-    frontier = reached
-    depth = 0
+    """``target, node, depth``: every other node on a way from (``forward``) or to a target, and the fewest steps to it."""
+    checkpoint_dir(edges.sparkSession)
+    start, end = ("src", "dst") if forward else ("dst", "src")
+    hops = (edges.select(F.col(start).alias("from_node"), F.col(end).alias("to_node")).distinct()
+            .where("from_node != to_node").withColumn("steps", F.lit(1)).checkpoint())
+    reached = (targets.select("target").distinct()
+               .select("target", F.col("target").alias("node"), F.lit(0).alias("depth")).checkpoint())
+    reach = 1  # steps that the longest hops take
     while True:
-        depth += 1
-        nxt = (frontier.join(step, frontier["node"] == step["from_node"], "inner")
-               .select("target", F.col("to_node").alias("node"))
-               .distinct()
-               .join(reached.select("target", "node"), ["target", "node"], "left_anti")
-               .withColumn("depth", F.lit(depth))
-               .checkpoint())
-        if nxt.isEmpty():
-            break
-        reached = reached.unionByName(nxt)
-        frontier = nxt
-    return reached.where(F.col("depth") > 0)
+        # Whatever is further away than the last round came lies behind a node where it just arrived.
+        last = reached.where(F.col("depth") == reach - 1)
+        further = (last.join(hops, last["node"] == hops["from_node"])
+                   .groupBy("target", F.col("to_node").alias("node")).agg(F.min(F.col("depth") + F.col("steps")).alias("depth"))
+                   .join(reached.select("target", "node"), ["target", "node"], "left_anti").checkpoint())
+        if further.isEmpty():
+            return reached.where("depth > 0")
+        reached = reached.unionByName(further)
+        onward = hops.select(F.col("from_node").alias("to_node"), F.col("to_node").alias("end"), F.col("steps").alias("more"))
+        longer = hops.join(onward, "to_node").select("from_node", F.col("end").alias("to_node"), F.col("steps") + F.col("more"))
+        hops = (hops.union(longer).where("from_node != to_node").groupBy("from_node", "to_node")
+                .agg(F.min("steps").alias("steps")).checkpoint())
+        reach *= 2
 
 
 def upstream(nodes: DataFrame, edges: DataFrame, targets: DataFrame) -> DataFrame:

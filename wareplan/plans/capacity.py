@@ -164,6 +164,13 @@ def flow_totals(plan: DataFrame, as_of: dt.date = AS_OF, hours: int = 40) -> Dat
                              F.sum(F.when(both, F.col("hc")))).alias("absenteeism")))
 
 
+def flow_capacity(plan: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Working headcount and capacity at every hours level, activities summed to their flow per site and week."""
+    totals = ["working_hc", *[f"cap_{h}" for h in CAPACITY_HOURS]]
+    return (_ladder_wide(plan, as_of).withColumn("flow", flow_of("activity")).where(F.col("flow").isNotNull())
+            .groupBy("site", "flow", "week").agg(*[F.sum(c).alias(c) for c in totals]))
+
+
 def plan_timeline(rows: DataFrame, plan: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Measured weeks up to ``as_of`` (from payroll) and planned weeks after it, one series per activity."""
     actual = actual_fte(rows, as_of).select(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import ratio_or_null, week_ending
 from ..functions.constants import ACTIVITIES, AS_OF, PLANNED_SITES
 from ..operators.filters import member_condition
+from .capacity import flow_capacity
+from .staffing import flow_requirement
 
 CATEGORIES = {"cg": ["DOM_CG", "IMP_CG", "DOM_BED", "IMP_BED"], "uph": ["UPH", "IMP_UPH"]}
 
@@ -79,3 +81,17 @@ def plan_accuracy_by_lead(plan: DataFrame, items: DataFrame, invoicing: DataFram
         F.sum("invoiced").alias("invoiced"), F.avg("factor").alias("factor"))
     return each.withColumn("level", F.lit(0)).select(*columns).unionByName(
         by_lead.withColumns({"snapshot": F.lit(None).cast("timestamp_ntz"), "week": F.lit(None).cast("date")}).select(*columns))
+
+
+def capacity_requirement_review(plan: DataFrame, rows: DataFrame, demand: DataFrame, receipts: DataFrame,
+                                invoicing: DataFrame, as_of: dt.date = AS_OF, hours: float = 40) -> DataFrame:
+    """Planned people and capacity beside the people that the expected volume needs, per site, flow and week to come.
+
+    ``hc_diff`` is positive where the plan has people to spare. Line clearing
+    and transfers have no volume of their own, so nothing is required of them.
+    """
+    planned = flow_capacity(plan, as_of).where(F.col("week") > F.lit(as_of))
+    required = flow_requirement(rows, demand, receipts, invoicing, hours)
+    return (planned.join(required, ["site", "flow", "week"], "left")
+            .select("site", "flow", "week", "working_hc", "cap_40", "cap_45", "cap_50", "cap_55", "volume", "required_hc",
+                    (F.col("working_hc") - F.col("required_hc")).alias("hc_diff")))

@@ -155,6 +155,36 @@ def headcount_gap(drivers: DataFrame, hours: float = 40, adj: float = 0.0, by: l
             .withColumn("hc_gap", F.coalesce("required_hc", F.lit(0.0)) - F.col("current_hc")))
 
 
+def flow_requirement(rows: DataFrame, demand: DataFrame, receipts: DataFrame, invoicing: DataFrame, hours: float = 40
+                     ) -> DataFrame:
+    """Volume and required headcount per site, week and flow (outbound, inbound), wherever the flow has a volume.
+
+    Rates are those of all history, so planned weeks have a requirement too. A
+    site without invoices sells nothing online, one without labor rows of an
+    activity works at the default PPH, and undefined upholstery shares are 0.
+    """
+    of = lambda column, activity: F.when(F.col("activity") == activity, F.col(column))
+    share = lambda part, whole: F.coalesce(F.try_divide(F.coalesce(F.sum(part), F.lit(0.0)), F.sum(whole)), F.lit(0.0))
+    rates = rows.groupBy("site").agg(
+        *[F.avg(of("pph", a)).alias(f"pph_{a}") for a in OUTBOUND_ACTIVITIES + INBOUND_ACTIVITIES],
+        *[share(of("units_uph", a), of("units_gross", a)).alias(f"uph_{a}") for a in INBOUND_ACTIVITIES])
+    online = F.coalesce("ecomm_mix", F.lit(0.0))
+    upholstery = lambda activity: F.coalesce(f"uph_{activity}", F.lit(0.0))
+    shares = {"shipping": 1 - online, "ecomm": online,
+              "uph_receiving": upholstery("uph_receiving"), "cg_receiving": 1 - upholstery("cg_receiving")}
+
+    def flow(volumes: DataFrame, name: str, activities: list[str]) -> DataFrame:
+        parts = {a: F.col("v") * shares[a] for a in activities}
+        needs = [v / (_pph_or_default(F.col(f"pph_{a}")) * F.lit(float(hours))) for a, v in parts.items()]
+        return (volumes.join(rates, "site", "left").join(ecomm_mix(invoicing, ["site"]), "site", "left")
+                .select(*SITE_WEEK, F.lit(name).alias("flow"), sum(parts.values()).alias("volume"),
+                        sum(needs).alias("required_hc")))
+
+    outbound = demand.groupBy(*SITE_WEEK).agg(F.sum("qty").cast("double").alias("v"))
+    inbound = inbound_rowwise(receipts).withColumnRenamed("ib_volume", "v")
+    return flow(outbound, "outbound", OUTBOUND_ACTIVITIES).union(flow(inbound, "inbound", INBOUND_ACTIVITIES))
+
+
 def forecast_terminations(rows: DataFrame, rate: float = TURNOVER_RATE, by: list[str] = SITE_WEEK) -> DataFrame:
     """Expected terminations in the next 60 days per ``by`` group: floor(HC x rate x 8.57 / 13)."""
     return (rows.groupBy(*by).agg(F.sum("headcount").alias("current_hc"))
