@@ -234,6 +234,9 @@ def test_spaced_and_stretched_insults_are_read():
     assert "moron" in read.of(" ".join(sentence.replace(" ", "")))
     assert "moron" in read.of("m" + "o" * 40 + "ron")
     assert "moron" in read.of("m o r o n")
+    assert {"moron", "river"} <= read.of("they,m0r0n;r1v3r/near")
+    assert "moron" in read.of(",".join(["m0r0n"] * 3 + ["p30ple"] * 9))
+    assert "moron" in read.of("th3peoplewhol1venearth1sriversaythaty0uaream0r0nandtheyw1llneverchange")
 
 
 def test_letter_counts_are_of_small_alphabets():
@@ -265,6 +268,15 @@ def replaced(spark, *texts: str) -> list[str]:
     return [r["text"] for r in sorted(got, key=lambda r: r["doc_id"])]
 
 
+def test_surrogates_depend_on_a_secret_key(spark):
+    # A made-up address.
+    docs = spark.createDataFrame([(1, "mail jo.ann@mail.example", "x")], SCHEMA)
+    texts = [pii.replace_personal_data(docs, key).first()["text"] for key in ("one", "one", "two")]
+    assert texts[0] == texts[1] != texts[2]
+    with pytest.raises(ValueError):
+        pii.replace_personal_data(docs, "")
+
+
 def test_forms_without_free_surrogates_grow(spark):
     # Made-up secrets and addresses.
     addresses = [f"{c}@mail.example" for c in "abcdefghijklmnopqrstuvwxyz"] + ["李雷@mail.example"]

@@ -6,7 +6,8 @@ digits become digits and letters letters of the same case and script, a card
 number keeps a valid check digit, a network address four numbers up to 255,
 and a name is replaced by a name of the same gender and script.
 
-Surrogates are drawn by a hash of a secret key and the entity, however it is
+Surrogates are drawn by a SHA-256 digest of a secret key and the entity, so
+nobody without the key can test guesses. It doesn't matter how an entity is
 written: of numbers only the digits count, and of addresses and names not the
 case. First and last names have surrogates of their own, so "Mr Smith", "Mr.
 John Smith" and an untitled "John Smith" in the same text stay one person. Who
@@ -136,10 +137,10 @@ def value_of(entity: Column) -> Column:
     return F.regexp_replace(entity, "^[a-z]+:", "")
 
 
-def surrogate(entity: Column, draw: Column, key: str) -> Column:
-    """The surrogate of an entity in its ``draw``-th draw."""
+def surrogate(entity: Column, draw: Column, seed: Column) -> Column:
+    """The surrogate of an entity in its ``draw``-th draw; ``seed`` is a keyed digest of the two."""
     kind, value = F.substring_index(entity, ":", 1), value_of(entity)
-    number = lambda i, n: F.pmod(F.xxhash64(F.lit(key), entity, draw, F.lit(i) if isinstance(i, (int, str)) else i), F.lit(n))
+    number = lambda i, n: F.pmod(F.xxhash64(seed, F.lit(i) if isinstance(i, (int, str)) else i), F.lit(n))
     pick = lambda words, i: F.get(F.split(F.lit(words), " "), number(i, 16).cast("int"))
 
     def exchanged(char: Column, i: Column) -> Column:
@@ -186,7 +187,8 @@ def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
     known = store(found.select("entity").distinct())
     settled, waiting, draw = None, known, 0
     while True:
-        drawn = store(waiting.withColumn("surrogate", surrogate(F.col("entity"), F.lit(draw), key)))
+        seeded = waiting.withColumn("seed", F.sha2(F.concat_ws("\n", F.lit(key), F.lit(draw), "entity"), 256))
+        drawn = store(seeded.select("entity", surrogate(F.col("entity"), F.lit(draw), F.col("seed")).alias("surrogate")))
         taken = known.select(F.lower(value_of(F.col("entity"))).alias("form"))
         if settled is not None:
             taken = taken.union(settled.select(F.lower("surrogate").alias("form")))
@@ -206,8 +208,11 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     All columns and rows are kept, repeated ones too; null and empty texts
     stay as they are with 0 replaced. Documents without personal data are
     passed on without a shuffle; only the others' entities are joined with
-    their surrogates.
+    their surrogates. Whoever knows ``key`` can test guesses, so it must be a
+    secret; with the same key, surrogates are the same from run to run.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c != "n_replaced"]
     with_data = F.col(text).rlike(ENTITY)

@@ -8,6 +8,7 @@ tables. Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def surrogate_key() -> str:
+    """The secret in ``SURROGATE_KEY``, or one drawn for this call, which makes surrogates that no other run repeats."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, base, "documents"), vocabulary("byte_bpe_50k.json"))
@@ -65,7 +71,7 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "wareplan"))
+    return replace_personal_data(docs, surrogate_key())
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

@@ -36,7 +36,9 @@ LETTER = r"[^\W\d_]"
 DISGUISED = re.compile(rf"{LETTER}[0-9@$!|+€]+{LETTER}|^[0-9@$!|+€]+{LETTER}{{2}}|{LETTER}[0-9@$|+€]+$|({LETTER})\1\1|{LETTER}(?:[.\-_*]{LETTER})+$")
 REPEATED = re.compile(rf"({LETTER})\1\1")  # the only disguise of words that are all letters
 LONG_REPEAT = re.compile(rf"({LETTER})\1{{3,}}")
-MAX_WORD = 40  # longer runs without white space are no words
+MAX_WORD = 40  # longer runs without white space are several words
+BREAKS = re.compile(r"[,;:?\"()\[\]{}<>/\\&=%#~`^]+")  # between words, and never a disguise
+SMALL_ALPHABETS = re.compile(r"[0-9a-zß-ۿ@$!|+€._*'-]+")
 PIECE, STEP = 120, 40  # characters of a spaced-out run that are read at once, and from one piece to the next
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*%&$#=-_/\\~`^+"
 DISGUISE_COST, REPEAT_COST, DROP_COST = math.log(0.1), math.log(0.3), math.log(0.5)
@@ -167,13 +169,20 @@ class Words:
     def __init__(self, model: CharacterModel, describe: Callable[[str], object]):
         self._model, self._describe, self._known = model, describe, {}
 
-    def _restored(self, token: str) -> str:
-        word = token.strip(PUNCTUATION)
-        if len(token) > MAX_WORD:
-            token = LONG_REPEAT.sub(r"\1\1\1", token)
-        if len(token) <= MAX_WORD and (REPEATED if word.isalpha() else DISGUISED).search(token):
-            return self._model.restore(token.strip(".,;:?\"'()[]{}<>"))
-        return word
+    def _restored(self, token: str) -> set[str]:
+        """The words in a token. What is disguised and too long for one word is read like spaced-out letters."""
+        words = set()
+        for part in BREAKS.split(token):
+            word = part.strip(PUNCTUATION)
+            if len(part) > MAX_WORD:
+                part = LONG_REPEAT.sub(r"\1\1\1", part)
+            if not (REPEATED if word.isalpha() else DISGUISED).search(part):
+                words.add(word)
+            elif len(part) <= MAX_WORD:
+                words.add(self._model.restore(part.strip(".'")))
+            else:
+                words.update(*(self._model.read_spaced(" ".join(run)) for run in SMALL_ALPHABETS.findall(part)))
+        return words - {""}
 
     def of(self, text: str | None) -> set:
         text = (text or "").lower()
@@ -182,9 +191,9 @@ class Words:
             known.clear()
         for token in tokens:
             if token not in known:
-                known[token] = self._describe(self._restored(token))
+                known[token] = tuple({self._describe(word) for word in self._restored(token)})
         spaced = {self._describe(word) for run in set(SPACED.findall(text)) for word in self._model.read_spaced(run)}
-        return {known[token] for token in tokens} | spaced
+        return {described for token in tokens for described in known[token]} | spaced
 
 
 def beginnings(word: str) -> list[str]:
