@@ -6,15 +6,13 @@ before it kept. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareplan.llm.jaccard_join import similar_components
 from wareplan.llm.packing import pack_documents
 from wareplan.llm.pii import replace_personal_data
-from wareplan.llm.queries import vocabulary
+from wareplan.llm.queries import surrogate_key, vocabulary
 from wareplan.llm.substring_dedup import free_names, remove_repeats
 from wareplan.llm.toxicity import score_toxicity
 from wareplan.session import work_path
@@ -50,7 +48,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by surrogates."""
-    return with_columns_of(replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "wareplan")), docs)
+    return with_columns_of(replace_personal_data(docs, surrogate_key()), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
