@@ -181,6 +181,17 @@ def test_repeated_passages_match_brute_force(docs, texts):
             assert r["source"] == "s"
 
 
+def test_passages_in_circles_take_few_rows(spark):
+    size, texts = 200, {i: " ".join(words(i, 60)) + " round and" * (100 + i) for i in range(6)}
+    table = spark.createDataFrame([(bytes([i]), t) for i, t in texts.items()], "text_key binary, text string")
+    seen = Counter(t[i:i + size] for t in texts.values() for i in range(len(t) - size + 1))
+    for rows in (10_000, 4):  # in shards, and merged across them
+        found = substring_dedup.repeated_ranges(table, size, rows).collect()
+        assert len(found) <= 5 * len(texts)  # not one for each round
+        starts = {(r["text_key"][0], i) for r in found for i in range(r["first"], r["last"] + 1)}
+        assert starts == {(k, i) for k, t in texts.items() for i in range(len(t) - size + 1) if seen[t[i:i + size]] > 1}
+
+
 def test_columns_named_like_our_own_stay(spark):
     text = " ".join(words(4, 100))
     names = ["text_key", "ranges", "first_starts", "last_starts", "row"]

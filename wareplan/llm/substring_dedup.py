@@ -6,7 +6,9 @@ around anchors that occur at least twice can repeat, and it can only repeat
 around the same anchor. One pass counts the anchors; a second one cuts out, for each
 anchor that is not unique, the stretch of text whose strings it anchors, and
 deals these stretches into shards by anchor. A shard builds one suffix array over
-its different stretches and finds the strings that start more than once.
+its different stretches and finds the strings that start more than once. A text
+whose words go round in circles has the same stretch at many places; it is cut
+out once, with all its places.
 
 Anchors so common that their stretches would not fit a shard are merged across
 shards by Spark instead, string by string, by their 128-bit digests.
@@ -47,8 +49,8 @@ class Anchors:
     def __init__(self, length: int):
         self._length, self._up, self._down = length, _powers(BASE), _powers(pow(BASE, -1, 2 ** 64))
 
-    def of(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Anchor, first and last start of the strings it anchors, in blocks."""
+    def of(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Anchor, first and last start of the strings it anchors, and a hash of their stretch of text, in blocks."""
         for begin in range(0, len(data) - self._length + 1, BLOCK):
             part = np.frombuffer(data, "u1", min(BLOCK + self._length - 1, len(data) - begin), begin)
             n, width = len(part) - RUN + 1, self._length - RUN + 1
@@ -64,7 +66,8 @@ class Anchors:
             least = np.minimum(behind[:n - width + 1], ahead[width - 1:n]) & np.uint64(2 ** 24 - 1)
             first = np.concatenate([[0], np.flatnonzero(np.diff(least)) + 1])
             last = np.concatenate([first[1:] - 1, [len(least) - 1]])
-            yield hashes[least[first].astype("i8")].view("i8"), first + begin, last + begin
+            content = (sums[last + self._length] - sums[first]) * self._down[first]
+            yield hashes[least[first].astype("i8")].view("i8"), first + begin, last + begin, content
 
 
 def prefix_ranks(text: np.ndarray, group: np.ndarray, depth: int) -> np.ndarray:
@@ -122,6 +125,14 @@ def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
+def _placed(places: np.ndarray, firsts: list[int], lasts: list[int]) -> list[tuple[int, int]]:
+    """Ranges within a stretch as ranges of its text, for each place of the stretch; those that touch become one."""
+    if len(places) == 1:
+        return [(places[0] + a, places[0] + z) for a, z in zip(firsts, lasts)]
+    begins, ends = (np.add.outer(places, np.array(r, "i8")).ravel() for r in (firsts, lasts))
+    return [(a, z - 1) for a, z in merged(begins, ends + 1)] if len(begins) else []
+
+
 def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
     """``text_key, first, last``: the starts of strings that occur more than once, as ranges (``docs``: ``text_key, text``)."""
     spark = docs.sparkSession
@@ -129,15 +140,18 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors = Anchors(length)
         for batch in batches:
-            found = [a for t in batch["text"] if t for a, _, _ in anchors.of(t.encode())]
+            found = [(a, a[np.unique(content, return_index=True)[1]])
+                     for t in batch["text"] if t for a, _, _, content in anchors.of(t.encode())]
             if found:
-                anchor, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"anchor": anchor, "n": n})
-
-    shared = write_and_reload(spark, docs.select("text").mapInPandas(count, "anchor long, n long").groupBy("anchor")
-                              .agg(F.sum("n").alias("n")).where("n > 1"), work_path(spark, "anchors", unique=True))
-    number, stretches = shared.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = np.array(sorted(r["anchor"] for r in shared.where(F.col("n") > shard_rows).select("anchor").collect()), "i8")
+                every, different = (np.concatenate(a) for a in zip(*found))
+                anchor, n = np.unique(every, return_counts=True)
+                yield pd.DataFrame({"anchor": anchor, "n": n, "stretches": np.unique(different, return_counts=True)[1]})
+
+    shared = write_and_reload(spark, docs.select("text").mapInPandas(count, "anchor long, n long, stretches long")
+                              .groupBy("anchor").agg(F.sum("n").alias("n"), F.sum("stretches").alias("stretches"))
+                              .where("n > 1"), work_path(spark, "anchors", unique=True))
+    number, stretches = shared.agg(F.count("*"), F.coalesce(F.sum("stretches"), F.lit(0))).first()
+    common = np.array(sorted(r["anchor"] for r in shared.where(F.col("stretches") > shard_rows).select("anchor").collect()), "i8")
     shards = max(1, -(-stretches // shard_rows))
     filters = spark.sparkContext.broadcast((bit_filter(shared, "anchor", number), common))
 
@@ -145,26 +159,27 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
         anchors, (bitmap, common) = Anchors(length), filters.value
         for batch in batches:
             rows = []
-            table = lambda: pd.DataFrame(rows, columns=["text_key", "anchor", "first", "stretch", "common"], dtype=object)
+            table = lambda: pd.DataFrame(rows, columns=["text_key", "anchor", "places", "stretch", "common"], dtype=object)
             for key, text in zip(batch["text_key"], batch["text"]):
                 data = (text or "").encode()
-                for anchor, first, last in anchors.of(data):
+                for anchor, first, last, _ in anchors.of(data):
                     kept = np.flatnonzero(in_filter(bitmap, anchor))
-                    is_common = np.isin(anchor[kept], common)
-                    rows += [(key, a, f, data[f:z + length], c) for a, f, z, c in zip(
-                        anchor[kept].tolist(), first[kept].tolist(), last[kept].tolist(), is_common.tolist())]
+                    is_common, different = np.isin(anchor[kept], common), {}
+                    for a, f, z, c in zip(anchor[kept].tolist(), first[kept].tolist(), last[kept].tolist(), is_common.tolist()):
+                        different.setdefault(data[f:z + length], (a, c, []))[2].append(f)
+                    rows += [(key, a, places, stretch, c) for stretch, (a, c, places) in different.items()]
                     if len(rows) >= STRETCHES_AT_ONCE:
                         yield table()
                         rows = []
             yield table()
 
-    cuts = docs.mapInPandas(cut, "text_key binary, anchor long, first long, stretch binary, common boolean")
+    cuts = docs.mapInPandas(cut, "text_key binary, anchor long, places array<long>, stretch binary, common boolean")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        places, which = {}, np.empty(len(rows), "i8")
+        numbers, which = {}, np.empty(len(rows), "i8")
         for i, pair in enumerate(zip(rows["anchor"], rows["stretch"])):
-            which[i] = places.setdefault(pair, len(places))
-        pairs, times = list(places), np.bincount(which)
+            which[i] = numbers.setdefault(pair, len(numbers))
+        pairs, times = list(numbers), np.bincount(which, [len(p) for p in rows["places"]])
         flags = [np.full(len(s) - length + 1, n > 1) for (_, s), n in zip(pairs, times)]
         mixed_anchors = pd.Series([a for a, _ in pairs]).duplicated(keep=False)
         among = np.flatnonzero(mixed_anchors)
@@ -172,8 +187,8 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
             for i, more in zip(among, repeated_starts([pairs[i][0] for i in among], [pairs[i][1] for i in among], length)):
                 flags[i] = flags[i] | more
         ranges = [_ranges(f) for f in flags]
-        out = [(key, f + a, f + z) for key, f, w in zip(rows["text_key"], rows["first"], which)
-               for a, z in zip(*ranges[w])]
+        out = [(key, a, z) for key, places, w in zip(rows["text_key"], rows["places"], which)
+               for a, z in _placed(places, *ranges[w])]
         return pd.DataFrame(out, columns=["text_key", "first", "last"], dtype=object)
 
     in_shards = (cuts.where("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
@@ -182,8 +197,9 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
         return in_shards
 
     # A common anchor's stretches are mostly copies, so each different one is looked into once.
-    common = cuts.where("common").withColumn("key", F.unhex(F.md5("stretch")))
-    different = common.groupBy("key").agg(F.first("stretch").alias("stretch"), F.count("*").alias("n"))
+    common = write_and_reload(spark, cuts.where("common").select("text_key", "places", "stretch", F.unhex(F.md5("stretch")).alias("key")),
+                              work_path(spark, "common", unique=True))
+    different = common.groupBy("key").agg(F.first("stretch").alias("stretch"), F.sum(F.size("places")).alias("n"))
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -192,17 +208,21 @@ def repeated_ranges(docs: DataFrame, length: int, shard_rows: int) -> DataFrame:
 
     def as_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = []
-            for key, places in zip(rows["key"], rows["places"]):
-                out += [(key, a, z) for a, z in zip(*_ranges(np.bincount(places) > 0))]
-            yield pd.DataFrame(out, columns=["key", "a", "z"], dtype=object)
+            ranges = [_ranges(np.bincount(starts) > 0) for starts in rows["starts"]]
+            yield pd.DataFrame({"key": rows["key"], "firsts": [a for a, _ in ranges], "lasts": [z for _, z in ranges]})
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            out = [(key, a, z) for key, *stretch in zip(*(rows[c] for c in ("text_key", "places", "firsts", "lasts")))
+                   for a, z in _placed(*stretch)]
+            yield pd.DataFrame(out, columns=["text_key", "first", "last"], dtype=object)
 
     each = (different.mapInPandas(strings, "key binary, n long, strings array<binary>")
             .select("key", "n", F.posexplode("strings").alias("pos", "string")))
     again = each.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
-    ranges = (each.join(again, "string").groupBy("key").agg(F.collect_set("pos").alias("places"))
-              .mapInPandas(as_ranges, "key binary, a long, z long"))
-    return in_shards.union(common.join(ranges, "key").select("text_key", F.col("first") + F.col("a"), F.col("first") + F.col("z")))
+    ranges = (each.join(again, "string").groupBy("key").agg(F.collect_set("pos").alias("starts"))
+              .mapInPandas(as_ranges, "key binary, firsts array<long>, lasts array<long>"))
+    return in_shards.union(common.drop("stretch").join(ranges, "key").mapInPandas(place, "text_key binary, first long, last long"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False, shard_rows: int = SHARD_ROWS
