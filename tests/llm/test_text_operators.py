@@ -1,9 +1,11 @@
 """Text operators against brute force and exact round trips, on small rows made up for these tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -255,6 +257,20 @@ def test_letter_counts_are_of_small_alphabets():
     assert set(counts) == {"^^é", "^ét", "été", "té^", "^^м", "^ми", "мир", "ир^"}
 
 
+def test_letters_of_many_different_words_take_little_memory():
+    def texts():
+        numbers = (np.base_repr(n, 26) for n in range(300_000))
+        letters = str.maketrans("0123456789", "qrstuvwxyz")
+        return (" ".join(n.translate(letters) for n in itertools.islice(numbers, 1000)) for _ in range(300))
+
+    tracemalloc.start()
+    got = toxicity.letters_of(texts())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+    assert got == toxicity.threes(Counter(word for text in texts() for word in text.lower().split()))
+
+
 def test_personal_data_is_replaced_alike_everywhere(spark):
     # Made-up personal data.
     text = ("Mail jo.ann@mail.example or +1 (555) 555-0100, card 4111 1111 1111 1111, host 10.20.30.40, "

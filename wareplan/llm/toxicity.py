@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,6 +39,7 @@ LONG_REPEAT = re.compile(rf"({LETTER})\1{{3,}}")
 MAX_WORD = 40  # longer runs without white space are several words
 BREAKS = re.compile(r"[,;:?\"()\[\]{}<>/\\&=%#~`^]+")  # between words, and never a disguise
 SMALL_ALPHABETS = re.compile(r"[0-9a-zß-ۿ@$!|+€._*'-]+")
+WORDS_AT_ONCE = 50_000  # distinct words whose letters are counted together; about a kilobyte each
 PIECE, STEP = 120, 40  # characters of a spaced-out run that are read at once, and from one piece to the next
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*%&$#=-_/\\~`^+"
 DISGUISE_COST, REPEAT_COST, DROP_COST = math.log(0.1), math.log(0.3), math.log(0.5)
@@ -145,18 +146,22 @@ def threes(words: Counter) -> Counter:
                     for c, n in zip(codes.tolist(), np.bincount(which, times[inside]))})
 
 
+def letters_of(texts: Iterable[str]) -> Counter:
+    """``threes`` of all words of many texts, in memory that does not grow with the number of different words."""
+    words, letters = Counter(), Counter()
+    for text in texts:
+        words.update(text.lower().split())
+        if len(words) > WORDS_AT_ONCE:
+            letters.update(threes(words))
+            words.clear()
+    letters.update(threes(words))
+    return letters
+
+
 def letter_counts(docs: DataFrame) -> dict[str, int]:
     """How often three letters follow each other in the words of all documents; small alphabets bound the result."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, letters = Counter(), Counter()
-
-        for batch in batches:
-            for text in batch["text"].dropna():
-                words.update(text.lower().split())
-            if len(words) > 500_000:
-                letters.update(threes(words))
-                words.clear()
-        letters.update(threes(words))
+        letters = letters_of(text for batch in batches for text in batch["text"].dropna())
         yield pd.DataFrame({"letters": list(letters), "n": list(letters.values())}, dtype=object)
 
     counted = docs.select("text").mapInPandas(count, "letters string, n long")
