@@ -7,8 +7,10 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 import xxhash
@@ -17,6 +19,7 @@ from tokenizers import Tokenizer
 
 from wareplan.llm import jaccard_join, lexical_search, simhash, token_alignment
 from wareplan.llm.tokenizer_files import byte_level_encoder
+from wareplan.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, code string, rank int, component_id long"  # names that the operators use too
 
@@ -187,6 +190,15 @@ def test_near_duplicates_around_the_threshold_match_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_components(table).collect()} == dict(enumerate(group))
 
 
+def test_join_leaves_no_sketches_or_prefixes_behind(spark, docs):
+    root = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(root.rglob("*.parquet"))
+    found = jaccard_join.similar_components(docs)
+    left = {c for f in set(root.rglob("*.parquet")) - before if f.is_file() for c in pq.read_schema(f).names}
+    assert left == {"doc_id", "n_shingles", "component_id", "u", "v"}
+    assert found.count() == docs.count()
+
+
 def test_sketches_never_part_alike_sets():
     rng = np.random.default_rng(8)
     parted = 0

@@ -54,8 +54,9 @@ def test_sheets_of_like_names_stay_apart(spark, tmp_path):
     rows = sheets(spark, [dict(file=f, sheet=s, row_no=1, cells=[f, s]) for f, s in [
         ("a/b/T.xlsx", "Łódź"), ("a_b/T.xlsx", "Łódź"), ("a_b/T.xlsx", "dź"), ("a_b/T.xlsx", "dź!")]])
     export_sheets(rows, str(tmp_path / "out"))
-    files = list((tmp_path / "out").glob("*/*/part-*"))
-    assert len(files) == 4 and all(len(f.read_text(encoding="utf-8").splitlines()) == 1 for f in files)
+    files = {str(f.relative_to(tmp_path / "out")): f for f in (tmp_path / "out").rglob("*.csv")}
+    assert set(files) == {"a/b/T.xlsx/Łódź.csv", "a_b/T.xlsx/Łódź.csv", "a_b/T.xlsx/dź.csv", "a_b/T.xlsx/dź 2.csv"}
+    assert all(len(f.read_text(encoding="utf-8").splitlines()) == 1 for f in files.values())
     assert rows.limit(1).select(clean_name(F.lit("Łódź, 1"))).first()[0] == "Łódź 1"
 
 

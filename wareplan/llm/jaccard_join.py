@@ -19,7 +19,7 @@ are fetched and members compared by exact shares.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import work_path
-from ..sources.tables import write_and_reload
+from ..sources.tables import passing_tables, write_and_reload
 from .components import connected_components
 from .hashes import bit_filter, in_filter, mixed
 
@@ -149,7 +149,8 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     return least.to_numpy()
 
 
-def candidate_families(described: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+def candidate_families(described: DataFrame, rare: DataFrame, percent: int,
+                       store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``node, component``: documents tied together by pairs that their sketches can't tell apart.
 
     ``rare`` has the ``doc_id, prefix`` that bring pairs together. In each
@@ -157,9 +158,8 @@ def candidate_families(described: DataFrame, rare: DataFrame, percent: int) -> D
     tie most of a group of copies together at once.
     Only groups that still hold several families go on, where more documents
     than before meet the others, until each has met all outside its family.
+    ``store`` keeps a result under a name and reads it again.
     """
-    spark = rare.sparkSession
-    store = lambda df, name: write_and_reload(spark, df, work_path(spark, name, unique=True))
     own = store(described.join(rare.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(
         F.first(F.struct("n_shingles", "short", "sketch")).alias("own")).select("doc_id", "own.*"), "sketches")
     a, b = own.toDF("a", "size_a", "short_a", "sketch_a"), own.toDF("b", "size_b", "short_b", "sketch_b")
@@ -202,10 +202,19 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     ``percent`` % of all their shingles or more. ``component_id`` is the smallest id
     reached by links. A null text or one without words has 0 shingles and is
     linked with nothing. Rows that share an id are one document; a null id
-    has a null component.
+    has a null component. The result is stored; the sketches and
+    prefixes behind it, which take more room than the texts, are then removed.
     """
     spark = docs.sparkSession
-    store = lambda df, name: write_and_reload(spark, df, work_path(spark, name, unique=True))
+    with passing_tables(spark) as store:
+        found = _components(docs, shingle_words, percent, block_shingles, store)
+        return write_and_reload(spark, found, work_path(spark, "near-duplicates", unique=True))
+
+
+def _components(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int,
+                store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The result of ``similar_components``, which reads what ``store`` keeps."""
+    spark = docs.sparkSession
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(shingle_words)
@@ -241,7 +250,7 @@ def similar_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     by_count = Window.partitionBy("doc_id").orderBy(F.desc("n"), "prefix")
     rare = store(keys.join(together, "prefix").withColumn("place", F.row_number().over(by_count))
                  .where("place >= least").select("doc_id", "prefix"), "rare-prefixes")
-    families = candidate_families(described, rare, percent)
+    families = candidate_families(described, rare, percent, store)
     members = families.join(described.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     # A family too large for one task is cut into blocks, and every two blocks meet in a task of their own.
