@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wareplan.llm import jaccard_join, lexical_search, simhash, token_alignment
+from wareplan.llm.hashes import likely_among
 from wareplan.llm.tokenizer_files import byte_level_encoder
 from wareplan.session import checkpoint_dir
+from wareplan.sources.tables import SHUFFLE_CLEANUP, passing_tables
 
 SCHEMA = "doc_id long, text string, code string, rank int, component_id long"  # names that the operators use too
 
@@ -211,3 +214,31 @@ def test_sketches_never_part_alike_sets():
             assert passed or not alike
             parted += not passed
     assert parted >= 5
+
+
+def test_documents_that_share_many_prefixes_meet_once(spark):
+    groups = {1: [1, 2], 2: [1, 2], 3: [1, 2, 3], 4: [2, 3], 5: [4], 6: [5], 7: [1, 2], 8: [2, 3, 1], 9: [3, 4]}
+    rare = spark.createDataFrame([(d, p) for p, ds in groups.items() for d in ds], "doc_id long, prefix long")
+    assert sorted(map(tuple, jaccard_join.different_groups(rare).collect())) == [
+        (1, 1), (1, 3), (2, 1), (2, 3), (2, 4), (3, 3), (3, 4), (3, 9), (4, 9)]
+
+
+def test_only_likely_rows_go_on_to_a_join(spark):
+    table = spark.range(2000).select((F.col("id") * 2 ** 33).alias("doc_id"), F.lit("text").alias("text"))
+    wanted = spark.createDataFrame([(0,), (7 * 2 ** 33,), (None,)], "node long")
+    likely = {r["doc_id"] for r in likely_among(table, "doc_id", wanted, "node").collect()}
+    assert {0, 7 * 2 ** 33} <= likely and len(likely) < 20
+
+
+def test_passing_tables_leave_no_shuffle_files(spark):
+    folders = (os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", "/tmp")).split(",")
+    files = lambda: {f for d in folders for f in Path(d).glob("**/blockmgr-*/*/shuffle_*")}
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP, None)
+    with passing_tables(spark) as store:
+        assert store(spark.range(1000).groupBy(F.col("id") % 10).count(), "counts").count() == 10
+        for _ in range(50):  # Spark removes them in the background
+            if not (left := files() - before):
+                break
+            time.sleep(0.1)
+        assert not left
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting

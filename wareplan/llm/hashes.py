@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,15 @@ def bit_filter(hashes: DataFrame, column: str, number: int) -> np.ndarray:
 def in_filter(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     low = hashes & (8 * len(bitmap) - 1)
     return (bitmap[low >> 3] >> (low & 7) & 1).astype(bool)
+
+
+def likely_among(df: DataFrame, column: str, wanted: DataFrame, name: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in column ``name`` of ``wanted``, and a few others; a join of the two then moves little else."""
+    hashes = wanted.select(F.xxhash64(name).alias("hash"))
+    bitmap = df.sparkSession.sparkContext.broadcast(bit_filter(hashes, "hash", hashes.count()))
+
+    @F.pandas_udf("boolean")
+    def found(h: pd.Series) -> pd.Series:
+        return pd.Series(in_filter(bitmap.value, h.to_numpy()))
+
+    return df.where(found(F.xxhash64(column)))

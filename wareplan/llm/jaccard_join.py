@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..session import work_path
 from ..sources.tables import passing_tables, write_and_reload
 from .components import connected_components
-from .hashes import bit_filter, in_filter, mixed
+from .hashes import bit_filter, in_filter, likely_among, mixed
 
 #: Size classes: from each bound up to the next.
 CLASSES = [1]
@@ -149,6 +149,19 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     return least.to_numpy()
 
 
+def different_groups(rare: DataFrame) -> DataFrame:
+    """The ``doc_id, prefix`` of one prefix for each set of two documents or more that have a prefix in common.
+
+    Near-copies agree on most of their prefixes, and each would bring the same
+    documents together again. Rows must be distinct. Sets are told apart by
+    their size and 128 bits of hashes.
+    """
+    sets = rare.groupBy("prefix").agg(F.count("*").alias("n"), *(
+        F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"hash_{i}") for i in range(2))).where("n > 1")
+    one_each = sets.groupBy("n", "hash_0", "hash_1").agg(F.min("prefix").alias("prefix"))
+    return rare.join(one_each, "prefix", "left_semi").select("doc_id", "prefix")
+
+
 def candidate_families(described: DataFrame, rare: DataFrame, percent: int,
                        store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``node, component``: documents tied together by pairs that their sketches can't tell apart.
@@ -160,7 +173,8 @@ def candidate_families(described: DataFrame, rare: DataFrame, percent: int,
     than before meet the others, until each has met all outside its family.
     ``store`` keeps a result under a name and reads it again.
     """
-    own = store(described.join(rare.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(
+    ids = store(rare.select("doc_id").distinct(), "grouped-documents")
+    own = store(likely_among(described, "doc_id", ids, "doc_id").join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(
         F.first(F.struct("n_shingles", "short", "sketch")).alias("own")).select("doc_id", "own.*"), "sketches")
     a, b = own.toDF("a", "size_a", "short_a", "sketch_a"), own.toDF("b", "size_b", "short_b", "sketch_b")
 
@@ -249,14 +263,14 @@ def _components(docs: DataFrame, shingle_words: int, percent: int, block_shingle
     # leaves out its ``least - 1`` most frequent ones, which are those that documents have in common by chance.
     by_count = Window.partitionBy("doc_id").orderBy(F.desc("n"), "prefix")
     rare = store(keys.join(together, "prefix").withColumn("place", F.row_number().over(by_count))
-                 .where("place >= least").select("doc_id", "prefix"), "rare-prefixes")
-    families = candidate_families(described, rare, percent, store)
+                 .where("place >= least").select("doc_id", "prefix").distinct(), "rare-prefixes")
+    families = store(candidate_families(described, store(different_groups(rare), "different-groups"), percent, store), "families")
     members = families.join(described.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
     # A family too large for one task is cut into blocks, and every two blocks meet in a task of their own.
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     tasks = (families.join(blocks, "component").withColumnRenamed("node", "doc_id")
-             .join(docs.select("doc_id", "text"), "doc_id")
+             .join(likely_among(docs.select("doc_id", "text"), "doc_id", families, "node"), "doc_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("component", F.least(block, "other").alias("i"), F.greatest(block, "other").alias("j"), "doc_id", "text"))
 
