@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareplan.llm.hashes import is_likely_among
 from wareplan.llm.jaccard_join import similar_components
 from wareplan.llm.packing import pack_documents
 from wareplan.llm.pii import replace_personal_data
@@ -37,8 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = write_and_reload(spark, docs.withColumn(row, F.monotonically_increasing_id()),
                             work_path(spark, "numbered", unique=True))
     groups = similar_components(rows.select(F.col(row).alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row))
-    return rows.join(first, row, "left_semi").select(*docs.columns)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(row))
+    # Only texts that may be copies move to the join.
+    likely = is_likely_among(row, copies, row)
+    return rows.where(~likely).union(rows.where(likely).join(copies, row, "left_anti").select(*rows.columns)).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

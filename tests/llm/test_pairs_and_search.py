@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from wareplan.llm import jaccard_join, lexical_search, simhash, token_alignment
 from wareplan.llm.hashes import likely_among
 from wareplan.llm.tokenizer_files import byte_level_encoder
@@ -242,3 +243,11 @@ def test_passing_tables_leave_no_shuffle_files(spark):
             time.sleep(0.1)
         assert not left
     assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+
+
+def test_one_document_of_each_group_stays_and_other_texts_do_not_move(spark):
+    texts = [" ".join(words(i % 30, 50)) for i in range(40)] + [None, None, ""]
+    table = spark.createDataFrame([(i % 7, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    kept = drop_near_duplicates(spark, table, "")
+    assert Counter(r["text"] for r in kept.collect()) == Counter([*texts[:30], None, None, ""])
+    assert "Union" in kept._jdf.queryExecution().executedPlan().toString()

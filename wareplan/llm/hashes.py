@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -41,13 +41,18 @@ def in_filter(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[low >> 3] >> (low & 7) & 1).astype(bool)
 
 
-def likely_among(df: DataFrame, column: str, wanted: DataFrame, name: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is in column ``name`` of ``wanted``, and a few others; a join of the two then moves little else."""
+def is_likely_among(column: str, wanted: DataFrame, name: str) -> Column:
+    """True for every row whose ``column`` is in column ``name`` of ``wanted``, and for a few others."""
     hashes = wanted.select(F.xxhash64(name).alias("hash"))
-    bitmap = df.sparkSession.sparkContext.broadcast(bit_filter(hashes, "hash", hashes.count()))
+    bitmap = wanted.sparkSession.sparkContext.broadcast(bit_filter(hashes, "hash", hashes.count()))
 
     @F.pandas_udf("boolean")
     def found(h: pd.Series) -> pd.Series:
         return pd.Series(in_filter(bitmap.value, h.to_numpy()))
 
-    return df.where(found(F.xxhash64(column)))
+    return found(F.xxhash64(column))
+
+
+def likely_among(df: DataFrame, column: str, wanted: DataFrame, name: str) -> DataFrame:
+    """Those rows of ``df``; a join with ``wanted`` then moves little else."""
+    return df.where(is_likely_among(column, wanted, name))
