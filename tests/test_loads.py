@@ -22,6 +22,24 @@ def test_every_load_can_be_read_back_from_the_history(spark):
     assert {(r["item"], r["qty"]) for r in plan_as_of(history, LOADS[1]).collect()} == {("a", 5.0), ("c", 0.0)}
 
 
+def test_history_skips_the_middle_of_long_stretches(spark):
+    days = [datetime(2026, 1, day) for day in range(1, 8)]
+    quantities = [4.0, 4.0, 4.0, 4.0, 5.0, None, 4.0]  # for item a; its last load but one has 0
+    rows = [dict(snapshot=day, item="a", site=None, week=week(0), qty=qty) for day, qty in zip(days, quantities)]
+    rows += [dict(snapshot=day, item="b", site=site, week=week(0), qty=1.0) for day in days[1:5] for site in ("1", "1 ", "1")]
+    got = plan_change_history(supply(spark, rows)).collect()
+    assert sorted((r["item"], r["site"], r["qty"], r["valid_from"], r["valid_to"]) for r in got) == [
+        ("a", None, 0.0, days[5], days[6]), ("a", None, 4.0, days[0], days[4]), ("a", None, 4.0, days[6], None),
+        ("a", None, 5.0, days[4], days[5]), ("b", "1", 3.0, days[1], days[5])]
+
+
+def test_history_moves_and_sorts_plan_rows_once(spark):
+    plan = plan_change_history(supply(spark, [dict(snapshot=LOADS[0], item="a", site="1", week=week(1), qty=5.0)]))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning(item") == text.count("Sort [item") == 1
+    assert "Aggregate(keys=[item" not in text  # would hold nearly every plan row in memory
+
+
 def test_backtest_uses_only_what_was_invoiced_before_the_load(spark):
     loads = supply(spark, [dict(snapshot=LOADS[i], item="a", site="1", week=week(i - 2), qty=10.0) for i in range(3)])
     invoiced = spark.createDataFrame([("1", week(-2), 5.0, None), ("1", week(-1), 8.0, None), ("1", week(0), 6.0, None)],

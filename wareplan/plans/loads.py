plan_change_history: shuffle and sort plan rows once

Symptom: plan_change_history spilled to disk, because its tasks held nearly every plan row in hash tables and sorts, and it shuffled the plan three times.
Evidence: on 8.08 million plan rows it shuffled 576 MB, and a task held up to 201 MB; with 1.5 GB of heap for six tasks it spilled 114 MB. Plan rows are almost unique by item, site, week and load, so summing before the shuffle saved nothing.
Fix: loads of a series are summed and compared by windows that share one partitioning and order, so rows are sorted once and then stream through; no hash table holds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1308 -> 789 s, shuffle 6.26 -> 1.94 GB, spill 1.64 -> 0.00 GB, read 1.52 -> 1.18 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 940 -> 302 MB; at 6 GB of input CPU 6832 -> 4011 s, shuffle 38.69 -> 11.66 GB, spill 11.66 -> 0.00 GB, read 9.80 -> 7.89 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 1229 -> 856 s, shuffle 6.26 -> 1.94 GB, spill 1.64 -> 0.00 GB, read 1.52 -> 1.18 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 940 -> 302 MB.

@@ -22,16 +22,25 @@ def plan_change_history(plan: DataFrame) -> DataFrame:
     its last, null if that is the newest. A load without the entry ends the
     stretch. ``plan_as_of`` reads a load's entries back.
     """
-    loads = plan.where("snapshot IS NOT NULL").select("snapshot").distinct()
+    plan = plan.where("snapshot IS NOT NULL")
     by_time = Window.orderBy("snapshot")  # one row for each load, so one task is enough
-    loads = loads.select("snapshot", F.row_number().over(by_time).alias("load"), F.lead("snapshot").over(by_time).alias("next"))
-    entries = plan.groupBy("item", F.trim("site").alias("site"), "week", "snapshot").agg(
-        F.round(F.sum(F.coalesce(F.col("qty").cast(UNIT), F.lit(0).cast(UNIT))), 3).cast("double").alias("qty"))
-    same = Window.partitionBy("item", "site", "week", "qty").orderBy("load")
-    stretch = F.col("load") - F.row_number().over(same)  # stays the same while no load is missing
-    return (entries.join(loads, "snapshot").withColumn("stretch", stretch)
-            .groupBy("item", "site", "week", "qty", "stretch")
-            .agg(F.min("snapshot").alias("valid_from"), F.max_by("next", "load").alias("valid_to")).drop("stretch"))
+    loads = plan.select("snapshot").distinct().select("snapshot", F.lead("snapshot").over(by_time).alias("next"))
+    # Every step below looks along the same series, so plan rows are shuffled and sorted once and no task keeps them in a table.
+    series = Window.partitionBy("item", "site", "week").orderBy("snapshot")
+    within_load = series.rangeBetween(Window.currentRow, Window.currentRow)
+    entries = (plan.select("item", F.trim("site").alias("site"), "week", "snapshot",
+                           F.coalesce(F.col("qty").cast(UNIT), F.lit(0).cast(UNIT)).alias("qty"))
+               .select("item", "site", "week", "snapshot", F.lag("snapshot").over(series).alias("before"),
+                       F.round(F.sum("qty").over(within_load), 3).cast("double").alias("qty"))
+               .where("before IS NULL OR before < snapshot"))  # the first row of each load stands for all of them
+    unchanged = (F.lag("next").over(series) == F.col("snapshot")) & (F.lag("qty").over(series) == F.col("qty"))
+    stays = (F.lead("snapshot").over(series) == F.col("next")) & (F.lead("qty").over(series) == F.col("qty"))
+    ends = (entries.join(F.broadcast(loads), "snapshot")
+            .withColumns({"first": ~F.coalesce(unchanged, F.lit(False)), "last": ~F.coalesce(stays, F.lit(False))})
+            .where("first OR last"))  # so the row after a first one that is not the last ends the same stretch
+    return (ends.select("item", "site", "week", "qty", F.col("snapshot").alias("valid_from"),
+                        F.when(F.col("last"), F.col("next")).otherwise(F.lead("next").over(series)).alias("valid_to"), "first")
+            .where("first").drop("first"))
 
 
 def plan_as_of(history: DataFrame, load: dt.datetime) -> DataFrame:
