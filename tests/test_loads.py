@@ -3,9 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import invoices, items, labor, prices, receipts, supply, week
-from wareplan.plans.loads import fact_load_audit, forecast_backtest, plan_as_of, plan_change_history
+from wareplan.plans.loads import accounted, fact_load_audit, forecast_backtest, plan_as_of, plan_change_history
 
 LOADS = [datetime(2026, 3, day) for day in (3, 10, 17)]
 
@@ -59,3 +60,18 @@ def test_audit_counts_repeats_and_rows_with_two_prices(spark):
     assert {r["outcome"]: (r["raw_rows"], r["repeats"], r["counted"], r["quantity"]) for r in got.collect()} == {
         "kept": (2, 1, 4, 4.0), "not_sellable": (1, 0, 0, 2.0), "unknown_item": (1, 0, 0, 2.0), "site": (1, 0, 0, 2.0),
         "snapshot": (1, 0, 0, 2.0), "activity": (1, 0, 0, 3.0)}
+
+
+def test_audit_takes_equal_rows_together_whatever_is_null(spark):
+    none = dict(snapshot=LOADS[0], item="a", week=week(1))
+    plan = supply(spark, [none, none, none | {"site": "1"}, none | {"qty": 0.0}, none | {"qty": -0.0}, none | {"qty": float("nan")},
+                          none | {"qty": float("nan")}, none | {"snapshot": None}])
+    got = fact_load_audit(plan, items(spark, []), prices(spark, []), receipts(spark, []), invoices(spark, []), labor(spark, []))
+    assert {tuple(r) for r in got.drop("source", "quantity").collect()} == {
+        ("site", 6, 3, 0), ("unknown_item", 1, 0, 0), ("snapshot", 1, 0, 0)}
+
+
+def test_audit_keeps_no_table_of_whole_rows(spark):
+    counted = accounted(supply(spark, []), {"site": F.col("site").isNotNull()}, ["qty"], ["item"])
+    text = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate(keys=[outcome" in text and "Aggregate(keys=[snapshot" not in text

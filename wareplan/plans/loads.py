@@ -77,14 +77,17 @@ def forecast_backtest(plan: DataFrame, items: DataFrame, invoicing: DataFrame, a
 def accounted(rows: DataFrame, rules: dict[str, Column], quantities: list[str], keys: list[str] = ()) -> DataFrame:
     """Rows, repeated rows and quantity per outcome: the first of ``rules`` that a row fails, or ``kept``.
 
-    Equal rows are counted first, so that repeats of one row never travel.
+    Kept rows are counted per ``keys``, all others under null keys. Equal rows
+    meet by sorting: most rows are unique, and a hash table of them takes more
+    memory than the sorted rows.
     """
     failed = [F.when(~F.coalesce(rule, F.lit(False)), name) for name, rule in rules.items()]
     quantity = sum((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in quantities), F.lit(0.0))
-    return (rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-            .groupBy(F.coalesce(*failed, F.lit("kept")).alias("outcome"), *keys)
-            .agg(F.sum("copies").alias("raw_rows"), F.sum(F.col("copies") - 1).alias("repeats"),
-                 F.sum(F.col("copies") * quantity).alias("quantity")))
+    equal = Window.partitionBy(*rows.columns).orderBy(F.lit(0))
+    return (rows.withColumn("repeat", F.row_number().over(equal) > 1)
+            .select(F.coalesce(*failed, F.lit("kept")).alias("outcome"), quantity.alias("quantity"), "repeat", *keys)
+            .groupBy("outcome", *[F.when(F.col("outcome") == "kept", F.col(k)).alias(k) for k in keys])
+            .agg(F.count("*").alias("raw_rows"), F.count_if("repeat").alias("repeats"), F.sum("quantity").alias("quantity")))
 
 
 def fact_load_audit(plan: DataFrame, items: DataFrame, prices: DataFrame, receipts: DataFrame, invoices: DataFrame,
