@@ -4,10 +4,13 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 
 from wareplan.plans.facts import demand_fact, invoicing_fact
+from wareplan.sources.schemas import SUPPLY_PLAN
 from wareplan.streaming import merge
-from wareplan.streaming.demand import start_demand_stream, write_fact
+from wareplan.streaming.demand import apply_files, commits, start_demand_stream, write_fact
+from wareplan.streaming.files import SOURCE_FILE, unseen
 
 from . import builders as b
 from .builders import week
@@ -125,3 +128,28 @@ def test_merge_rewrites_only_the_months_a_batch_touches(spark):
     assert paths == [f"{log[0]['version']}/month=2026-01", f"{log[1]['version']}/month=2026-03"]
     got = sorted(tuple(r) for r in merge.read_fact(spark, store).collect())
     assert got == sorted(tuple(r) for r in invoicing_fact(b.invoices(spark, first + second)).collect())
+
+
+def test_files_are_named_and_their_newest_load_found_in_one_pass(spark):
+    batch = b.supply(spark, plan_rows(T[1], 3) + plan_rows(T[0], 2) + plan_rows(None, 1)).withColumn(
+        SOURCE_FILE, F.when(F.col("snapshot").isNull(), "c").when(F.col("snapshot") == T[1], "b").otherwise("a"))
+    read = spark.sparkContext.accumulator(0)
+    passed = spark.createDataFrame(batch.rdd.map(lambda row: (read.add(1), row)[1]), batch.schema)
+    log = spark.createDataFrame([(["a", "x"],), (["a"],), (None,)], "files array<string>")
+    rows, files = unseen(passed, log, F.max("snapshot"))
+    assert files == {"b": T[1], "c": None} and read.value == 6
+    assert rows.columns == SUPPLY_PLAN.names and rows.count() == 4
+    rows, files = unseen(batch, log.limit(0))
+    assert files == {"a": 2, "b": 3, "c": 1} and rows.count() == 6
+
+
+def test_stream_reads_each_plan_row_twice(spark):
+    state = tempfile.mkdtemp(prefix="state-")
+    items, prices = b.items(spark, [{"item": "i0", "sellable": "Y", "division": "UPH"}]), b.prices(spark, [])
+    batch = b.supply(spark, plan_rows(T[1], 8)).withColumn(SOURCE_FILE, F.lit("a"))
+    read = spark.sparkContext.accumulator(0)
+    passed = spark.createDataFrame(batch.rdd.map(lambda row: (read.add(1), row)[1]), batch.schema)
+    apply_files(spark, passed, items, prices, state, broadcast=True)
+    assert read.value == 16  # for the files and their loads, then for the sums
+    apply_files(spark, batch, items, prices, state, broadcast=True)
+    assert [tuple(r) for r in commits(spark, state).select("batch_id", "max_snapshot", "files").collect()] == [(0, T[1], ["a"])]

demand_fact_stream: name a batch's files and its newest load in one pass

Symptom: demand_fact_stream read every batch of plan rows three times: for the names of its files, for its newest load and for the sums. Each time, rows were shuffled by file name to drop files recorded earlier.
Evidence: over 8.08 million plan rows it read 41.3 million rows and shuffled 80 MB.
Fix: one pass sums the batch up by file, with the newest load of each, and only these few rows meet the log of recorded files. Rows are joined only if some of their files were recorded before, and then by broadcast. The invoice merge names its files the same way.
Effect: at 1 GB of input CPU 937 -> 604 s, shuffle 0.71 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 11.56 -> 10.69 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 235 -> 203 MB; at 6 GB of input CPU 4667 -> 3338 s, shuffle 10.15 -> 6.09 GB, spill 3.39 -> 3.78 GB, read 66.11 -> 61.09 GB, longest task 22 -> 34 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 862 -> 660 s, shuffle 0.71 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 11.56 -> 10.69 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 235 -> 203 MB.

@@ -91,17 +91,23 @@ def write_partials(partials: DataFrame, state: str, batch_id: int, attempt: str)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, items: DataFrame, prices: DataFrame,
-                state: str, broadcast: bool | None = None, files: list[str] | None = None) -> None:
-    """Record one micro-batch: its partial sums in a fresh attempt folder, then a commit row."""
+                state: str, broadcast: bool | None = None, files: dict[str, dt.datetime | None] | None = None) -> None:
+    """Record one micro-batch: its partial sums in a fresh attempt folder, then a commit row.
+
+    ``files`` names the files of its rows, each with its largest snapshot; without it the batch is searched for the largest.
+    """
     _, commits_path = _paths(state)
     done = commits(spark, state)
     if not done.where(F.col("batch_id") == batch_id).isEmpty():
         return
     floor = done.agg(F.max("max_snapshot")).first()[0]
     attempt = "a" + uuid.uuid4().hex
-    batch_max = batch.agg(F.max("snapshot")).first()[0]
+    if files is None:
+        batch_max = batch.agg(F.max("snapshot")).first()[0]
+    else:
+        batch_max = max((s for s in files.values() if s is not None), default=None)
     write_partials(batch_partials(batch, items, prices, floor, broadcast=broadcast), state, batch_id, attempt)
-    (spark.createDataFrame([(int(batch_id), attempt, batch_max, files or [])], COMMIT_SCHEMA)
+    (spark.createDataFrame([(int(batch_id), attempt, batch_max, list(files or []))], COMMIT_SCHEMA)
      .coalesce(1).write.mode("append").parquet(commits_path))
 
 
@@ -126,7 +132,7 @@ def apply_files(spark: SparkSession, batch: DataFrame, items: DataFrame, prices:
                 broadcast: bool | None = None) -> None:
     """Record the rows of those files that no earlier batch recorded, whatever checkpoint they come from."""
     done = commits(spark, state)
-    rows, files = unseen(batch, done)
+    rows, files = unseen(batch, done, F.max("snapshot"))
     if files:
         last = done.agg(F.max("batch_id")).first()[0]
         apply_batch(spark, rows, 0 if last is None else last + 1, items, prices, state, broadcast, files)

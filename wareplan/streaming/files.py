@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,11 +15,15 @@ def file_stream(spark: SparkSession, landing: str, schema: T.StructType, max_byt
             .select("*", F.col("_metadata.file_path").alias(SOURCE_FILE)))
 
 
-def unseen(batch: DataFrame, log: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The rows of files that no entry of ``log`` (column ``files``) lists, and the names of these files.
+def unseen(batch: DataFrame, log: DataFrame, total: Column | None = None) -> tuple[DataFrame, dict[str, object]]:
+    """The rows of files that no entry of ``log`` (column ``files``) lists, and these files, each with ``total`` over its rows.
 
-    A trigger's size bounds the names.
+    One pass sums the batch up by file, so only one row for each file meets
+    the log. A trigger's size bounds the files.
     """
-    seen = log.select(F.explode("files").alias(SOURCE_FILE)).distinct()
-    new = batch.join(seen, SOURCE_FILE, "left_anti")
-    return new.drop(SOURCE_FILE), [r[0] for r in new.select(SOURCE_FILE).distinct().collect()]
+    listed = log.select(F.explode("files").alias(SOURCE_FILE), F.lit(True).alias("listed")).distinct()
+    files = (batch.groupBy(SOURCE_FILE).agg((F.count("*") if total is None else total).alias("total"))
+             .join(listed, SOURCE_FILE, "left").collect())
+    if old := [(f[SOURCE_FILE],) for f in files if f["listed"]]:
+        batch = batch.join(F.broadcast(batch.sparkSession.createDataFrame(old, f"{SOURCE_FILE} string")), SOURCE_FILE, "left_anti")
+    return batch.drop(SOURCE_FILE), {f[SOURCE_FILE]: f["total"] for f in files if not f["listed"]}

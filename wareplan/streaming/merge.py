@@ -139,7 +139,7 @@ def merge_files(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Merge the rows of those files that the store has not merged yet."""
     lines, files = unseen(batch, commit_log(spark, store))
     if files:
-        merge_batch(spark, store, lines, f"stream-{uuid.uuid4().hex}", files)
+        merge_batch(spark, store, lines, f"stream-{uuid.uuid4().hex}", list(files))
 
 
 def merge_stream(spark: SparkSession, landing: str, store: str, checkpoint: str, max_bytes_per_trigger: int = 16 << 30):
